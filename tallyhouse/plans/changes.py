@@ -184,7 +184,7 @@ def replay_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMMAND_OUTCOMES_SQL = f"""{_COMMANDS}
 SELECT seq,
-       CASE WHEN log_no IN (SELECT log_no FROM feed WHERE invalid) THEN 'rejected_log'
+       CASE WHEN bool_or(invalid) OVER (PARTITION BY log_no) THEN 'rejected_log'
             WHEN id IS NULL THEN 'unknown_name' WHEN removed_seq < seq THEN 'already_removed'
             WHEN method = 'remove' THEN 'deleted' WHEN is_update THEN 'updated'
             ELSE 'unknown_method' END AS outcome,
