@@ -1,185 +1,130 @@
-"""The net effect of a run of commands on one name.
+"""The effect of one command, or of several in a row, on the products of a name.
 
 Because of the floor, commands do not commute and cannot simply be summed. But every price command
 is a map ``p -> max(floor, p * factor)`` and every quantity command a map
-``q -> max(floor, q + delta)``, and two such maps in a row are again one of the same form. So
-consecutive runs of commands can be folded separately and their effects merged in order.
-
-A name with an ordinary number of commands is folded as one group. A name with more is folded as a
-tree: first in blocks of neighbouring ``seq`` values, then in blocks of those blocks. As ``seq`` is
-unique, no group at any level exceeds the configured group size, however hot the name.
+``q -> max(floor, q + delta)``, and two such maps in a row are again one of the same form. So any
+run of consecutive commands can be merged into a single effect, without knowing the product.
 
 An effect is a struct of:
 
 - ``seq``: that of its first command, by which effects sort.
 - ``updates``: how many updates it stands for.
-- ``removed_seq``: that of its first remove, or null.
-- ``is_available``: the flag it sets last, or null.
-- ``price``: steps of (``floor``, ``factor``) to take in order. A null factor sets the price.
-- ``quantity``: at most one step of (``floor``, ``delta``).
-
-Price steps are kept apart where possible, so that prices round exactly as they would one command
-at a time. Only a long run of percentages within a tree is multiplied out beforehand, which can
-change the last digits. A quantity that leaves the 64-bit range becomes null.
-
-The algebra is written as SQL fragments, which take and return expression text.
+- ``removes``: whether it deletes the products.
+- ``is_available``: the flag it sets, or null.
+- ``price_floor``, ``price_factor``: null if it leaves the price alone. With a floor but no factor,
+  it sets the price, even one that was null.
+- ``quantity_floor``, ``quantity_delta``: null if it leaves the quantity alone. With a floor but no
+  delta, the change does not fit 64 bits and the quantity becomes null.
+
+A run is an array of effects in ``seq`` order.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import (
     AVAILABLE,
     FLOOR,
-    KNOWN_METHODS,
     PRICE_ABS,
     PRICE_PERCENT,
     QUANTITY_ADD,
     QUANTITY_SUB,
     REMOVE,
-    has_method,
 )
-from tallyhouse.operators.skew import MAX_HEAVY_KEYS, heavy_keys, key_hash_in
-from tallyhouse.settings import group_rows
-
-# The most price steps that a block passes up a tree.
-MAX_PRICE_STEPS = 32
-
-_CODES = {method: code for code, method in enumerate(KNOWN_METHODS)}
-
 
-@dataclass(frozen=True)
-class Level:
-    """One level of a fold: per ``name`` and ``block``, the sorted effects ``parts`` it holds."""
 
-    block: Column
-    groups: DataFrame
+def effect_of_command() -> Column:
+    """The effect of a valid command with a known method."""
+    return F.expr(f"""struct(
+        seq,
+        bigint(method != '{REMOVE}') AS updates,
+        method = '{REMOVE}' AS removes,
+        CASE method WHEN '{AVAILABLE}' THEN try_cast(param AS bigint) END AS is_available,
+        CASE method WHEN '{PRICE_ABS}' THEN greatest({FLOOR}, param)
+                    WHEN '{PRICE_PERCENT}' THEN {FLOOR} END AS price_floor,
+        CASE method WHEN '{PRICE_PERCENT}' THEN 1 + param END AS price_factor,
+        CASE WHEN method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}') THEN {FLOOR}L END AS quantity_floor,
+        CASE method WHEN '{QUANTITY_ADD}' THEN try_cast(param AS bigint)
+                    WHEN '{QUANTITY_SUB}' THEN try_cast(-param AS bigint) END AS quantity_delta)""")
 
 
-def net_effects(commands: DataFrame) -> DataFrame:
-    """``name`` and ``effect`` of each name with an update or a remove. Copies count once."""
-    tops = [levels[-1].groups for levels in fold_trees(commands)]
-    return reduce(DataFrame.union, tops).selectExpr("name", f"{_merged('parts')} AS effect")
-
-
-def fold_trees(commands: DataFrame) -> list[list[Level]]:
-    """The levels, bottom first, that fold the ordinary names and those that fold the hot ones."""
-    commands = commands.where(F.col("name").isNotNull() & has_method(*KNOWN_METHODS))
-    limit = group_rows(commands.sparkSession)
-    seq_range = (F.min("seq").alias("low"), F.max("seq").alias("high"))
-    hot = heavy_keys(commands, ["name"], limit, *seq_range)
-    if not hot:
-        return [_levels(commands, range(0))]
-    if len(hot) == MAX_HEAVY_KEYS:
-        # There may be more hot names than are listed, so every name is treated as hot.
-        return [_levels(commands, _shifts(*commands.agg(*seq_range).first(), limit))]
-    is_hot = key_hash_in(["name"], [name.key_hash for name in hot])
-    shifts = _shifts(min(name.low for name in hot), max(name.high for name in hot), limit)
-    return [_levels(commands.where(~is_hot), range(0)), _levels(commands.where(is_hot), shifts)]
-
-
-def price_after(price: str, effect: str) -> str:
+def price_after(price: Column, effect: Column) -> Column:
     """The price that an effect makes of ``price``."""
-    return f"aggregate({effect}.price, {price}, (p, step) -> {_take_price_step('p', 'step')})"
+    return (
+        F.when(effect.price_floor.isNull(), price)
+        .when(effect.price_factor.isNull(), effect.price_floor)
+        .when(price.isNotNull(), F.greatest(effect.price_floor, _times(price, effect.price_factor)))
+    )
 
 
-def quantity_after(quantity: str, effect: str) -> str:
+def quantity_after(quantity: Column, effect: Column) -> Column:
     """The quantity that an effect makes of ``quantity``."""
-    take = _take_quantity_step("q", "step")
-    return f"aggregate({effect}.quantity, {quantity}, (q, step) -> {take})"
+    floor, moved = effect.quantity_floor, F.try_add(quantity, effect.quantity_delta)
+    return F.when(floor.isNull(), quantity).when(moved < floor, floor).otherwise(moved)
 
 
-def single_price_step(steps: str) -> str:
-    """Price steps multiplied out into at most one.
+def update_total(run: Column) -> Column:
+    """How many updates a run stands for."""
+    return F.aggregate(run.updates, F.lit(0).cast("bigint"), lambda total, more: total + more)
 
-    Only the first step can meet a negative price. For any later one, a negative factor acts as 0.
-    """
-    factor = "a.factor * if(b.factor < 0, 0, b.factor)"
-    return _composed(steps, _price_step(_take_price_step("a.floor", "b"), factor))
 
+def last_flag(run: Column) -> Column:
+    """The availability that a run leaves, or null if it sets none."""
+    return F.try_element_at(F.array_compact(run.is_available), F.lit(-1))
 
-def _shifts(low: int, high: int, limit: int) -> range:
-    """How many low bits of ``seq`` each level below the top ignores to find its blocks."""
-    bits = limit.bit_length() - 1
-    varying = ((low ^ high) % 2**64).bit_length()
-    return range(bits, varying, bits)
 
+def merged(run: Column) -> Column:
+    """One effect that does what a whole run does.
 
-def _levels(commands: DataFrame, shifts: range) -> list[Level]:
-    lowest, *higher = [*(F.shiftright("seq", shift) for shift in shifts), F.lit(0)]
-    code = " ".join(f"WHEN '{method}' THEN {code}" for method, code in _CODES.items())
-    # A set merges the copies of a command in the task that reads them.
-    collected = f"sort_array(collect_set(struct(seq, CASE method {code} END AS code, {_PARAM})))"
-    groups = commands.groupBy("name", lowest.alias("block")).agg(
-        F.expr(f"transform({collected}, command -> {_EFFECT_OF_COMMAND}) AS parts")
+    Percentages are multiplied with each other before they meet a price, so the last digits of that
+    price can differ from what the run itself would give.
+    """
+    price = F.aggregate(
+        F.filter(run, lambda effect: effect.price_floor.isNotNull()),
+        F.expr("struct(double(NULL) AS floor, 1D AS factor)"),
+        _then_price,
+    )
+    quantity = F.aggregate(
+        F.filter(run, lambda effect: effect.quantity_floor.isNotNull()),
+        F.expr("struct(bigint(NULL) AS floor, 0L AS delta)"),
+        _then_quantity,
     )
-    levels = [Level(lowest, groups)]
-    for block in higher:
-        merged = groups.selectExpr(
-            "name", "parts[0].seq AS seq", f"{_merged('parts', MAX_PRICE_STEPS)} AS effect"
-        )
-        groups = merged.groupBy("name", block.alias("block")).agg(
-            F.expr("sort_array(collect_list(effect)) AS parts")
-        )
-        levels.append(Level(block, groups))
-    return levels
-
-
-def _merged(effects: str, max_price_steps: int | None = None) -> str:
-    price = f"flatten({effects}.price)"
-    if max_price_steps is not None:
-        price = f"if(size({price}) > {max_price_steps}, {single_price_step(price)}, {price})"
-    both = _quantity_step(_take_quantity_step("a.floor", "b"), "try_add(a.delta, b.delta)")
-    return f"""struct(
-        {effects}[0].seq AS seq,
-        aggregate({effects}.updates, 0L, (a, b) -> a + b) AS updates,
-        array_min({effects}.removed_seq) AS removed_seq,
-        try_element_at(array_compact({effects}.is_available), -1) AS is_available,
-        {price} AS price,
-        {_composed(f"flatten({effects}.quantity)", both)} AS quantity)"""
-
-
-def _composed(steps: str, a_then_b: str) -> str:
-    """An array of at most one step that does what all ``steps`` do in a row."""
-    return f"""transform(
-        slice({steps}, 1, 1),
-        head -> aggregate(filter({steps}, (step, i) -> i > 0), head, (a, b) -> {a_then_b}))"""
-
-
-def _take_price_step(price: str, step: str) -> str:
-    return f"""CASE
-        WHEN {step}.factor IS NULL THEN {step}.floor
-        WHEN {price} IS NOT NULL THEN greatest({step}.floor, nanvl({price} * {step}.factor, 0)) END"""
 
+    def assemble(price: Column, quantity: Column) -> Column:
+        return F.struct(
+            run[0].seq.alias("seq"),
+            update_total(run).alias("updates"),
+            F.array_contains(run.removes, True).alias("removes"),
+            last_flag(run).alias("is_available"),
+            price.floor.alias("price_floor"),
+            F.when(price.floor.isNotNull(), price.factor).alias("price_factor"),
+            quantity.floor.alias("quantity_floor"),
+            F.when(quantity.floor.isNotNull(), quantity.delta).alias("quantity_delta"),
+        )
 
-def _take_quantity_step(quantity: str, step: str) -> str:
-    moved = f"try_add({quantity}, {step}.delta)"
-    return f"CASE {moved} > {step}.floor WHEN true THEN {moved} WHEN false THEN {step}.floor END"
+    # Passing the two folds through a lambda evaluates each once, however often it is used.
+    return F.zip_with(F.array(price), F.array(quantity), assemble)[0]
 
 
-def _price_step(floor: object, factor: str) -> str:
-    return f"struct(double({floor}) AS floor, double({factor}) AS factor)"
+def _then_price(so_far: Column, effect: Column) -> Column:
+    # Only the first command can meet a negative price. For a later one, a negative factor acts as 0.
+    factor = effect.price_factor
+    factor = F.when(so_far.floor.isNotNull() & (factor < 0), 0.0).otherwise(factor)
+    return F.struct(
+        F.greatest(effect.price_floor, _times(so_far.floor, factor)).alias("floor"),
+        _times(so_far.factor, factor).alias("factor"),
+    )
 
 
-def _quantity_step(floor: object, delta: str) -> str:
-    return f"struct(bigint({floor}) AS floor, try_cast({delta} AS bigint) AS delta)"
+def _then_quantity(so_far: Column, effect: Column) -> Column:
+    lowest = F.try_add(so_far.floor, effect.quantity_delta)
+    fits = so_far.floor.isNull() | lowest.isNotNull()
+    return F.struct(
+        F.greatest(effect.quantity_floor, lowest).alias("floor"),
+        F.when(fits, F.try_add(so_far.delta, effect.quantity_delta)).alias("delta"),
+    )
 
 
-_PARAM = f"if(method = '{REMOVE}', NULL, param) AS param"
-_EFFECT_OF_COMMAND = f"""struct(
-    command.seq AS seq,
-    if(command.code = {_CODES[REMOVE]}, 0L, 1L) AS updates,
-    if(command.code = {_CODES[REMOVE]}, command.seq, NULL) AS removed_seq,
-    if(command.code = {_CODES[AVAILABLE]}, try_cast(command.param AS bigint), NULL) AS is_available,
-    CASE command.code
-        WHEN {_CODES[PRICE_ABS]}
-            THEN array({_price_step(f"greatest({FLOOR}, command.param)", "NULL")})
-        WHEN {_CODES[PRICE_PERCENT]} THEN array({_price_step(FLOOR, "1 + command.param")})
-        ELSE array() END AS price,
-    CASE command.code
-        WHEN {_CODES[QUANTITY_ADD]} THEN array({_quantity_step(FLOOR, "command.param")})
-        WHEN {_CODES[QUANTITY_SUB]} THEN array({_quantity_step(FLOOR, "-command.param")})
-        ELSE array() END AS quantity)"""
+def _times(a: Column, b: Column) -> Column:
+    """A product in which 0 wins over a value that has overflowed to infinity."""
+    return F.nanvl(a * b, F.lit(0.0))

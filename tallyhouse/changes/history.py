@@ -1,8 +1,8 @@
 """The state of a product after each of its updates.
 
-This walks down the trees that ``effects`` builds upward. Each group takes the state before its
-first command from the level above, and works out the state before each of its own parts. A hot
-name's history is thus written by many tasks at once.
+This walks down the trees that ``runs`` builds upward. Each run takes the state before its first
+command from the level above, and works out the state before each of its own effects. A hot name's
+history is thus written by many tasks at once.
 """
 
 from functools import reduce
@@ -10,11 +10,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.effects import Level, fold_trees, price_after, quantity_after
+from tallyhouse.changes.effects import price_after, quantity_after
 from tallyhouse.changes.replay import first_products
+from tallyhouse.changes.runs import Tree, trees
+from tallyhouse.functions.arrays import running_fold
 
-# Appending to an array copies it, so states are accumulated in runs of this length.
-_RUN = 128
+# The fields of a state, and what an effect makes of each.
+_STEPS = {
+    "price": price_after,
+    "quantity": quantity_after,
+    "is_available": lambda flag, effect: F.coalesce(effect.is_available, flag),
+    "update_count": lambda count, effect: count + effect.updates,
+}
 
 
 def update_history(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -22,45 +29,27 @@ def update_history(products: DataFrame, commands: DataFrame) -> DataFrame:
 
     That state holds until ``next_seq``, the name's next update or remove; null if there is none.
     """
-    initial = first_products(products).selectExpr(
-        "name",
-        """struct(first_price AS price, first_quantity AS quantity,
-                  first_is_available AS is_available, first_update_count AS update_count,
-                  false AS removed) AS before""",
-        "bigint(NULL) AS next_seq",
+    stored = first_products(products).selectExpr(
+        "name", *(f"first_{field} AS {field}" for field in _STEPS), "bigint(NULL) AS next_seq"
     )
-    steps = reduce(DataFrame.union, (_descend(tree, initial) for tree in fold_trees(commands)))
-    return steps.where("NOT after.removed").select("seq", "name", "after.*", "next_seq").drop("removed")
-
-
-def _descend(levels: list[Level], states: DataFrame) -> DataFrame:
-    for level in reversed(levels):
-        starts = states.select("name", level.block.alias("block"), "before", "next_seq")
-        groups = level.groups.join(starts, ["name", "block"])
-        states = groups.withColumn("states", F.expr(_running_states("parts", "before"))).selectExpr(
-            "name",
-            """inline(transform(parts, (part, i) -> struct(
-                part.seq AS seq, states[i] AS before, states[i + 1] AS after,
-                coalesce(get(parts, i + 1).seq, next_seq) AS next_seq)))""",
-        )
-    return states
-
-
-def _running_states(effects: str, start: str) -> str:
-    """``start``, followed by the state after each of ``effects``."""
-    state = "element_at(run, -1)"
-    after = f"""struct(
-        {price_after(f"{state}.price", "effect")} AS price,
-        {quantity_after(f"{state}.quantity", "effect")} AS quantity,
-        coalesce(effect.is_available, {state}.is_available) AS is_available,
-        {state}.update_count + effect.updates AS update_count,
-        {state}.removed OR effect.removed_seq IS NOT NULL AS removed)"""
-    next_run = f"""aggregate(
-        slice({effects}, first, {_RUN}),
-        slice(element_at(runs, -1), -1, 1),
-        (run, effect) -> array_append(run, {after}),
-        run -> slice(run, 2, {_RUN}))"""
-    return f"""flatten(aggregate(
-        sequence(1, size({effects}), {_RUN}),
-        array(array({start})),
-        (runs, first) -> array_append(runs, {next_run})))"""
+    return reduce(DataFrame.union, (_descend(tree, stored) for tree in trees(commands)))
+
+
+def _descend(tree: Tree, stored: DataFrame) -> DataFrame:
+    runs = tree.top.join(stored, "name")
+    for shift, level in reversed(tree.levels.items()):
+        starts = _unrolled(runs, after=False).withColumn("block", F.shiftright("seq", shift))
+        runs = level.join(starts, ["block", "name"])
+    updates = _unrolled(runs, after=True).where("NOT removes")
+    return updates.select("seq", "name", *_STEPS, "next_seq")
+
+
+def _unrolled(runs: DataFrame, *, after: bool) -> DataFrame:
+    """One row per effect, up to a run's first remove, with the state before or ``after`` it."""
+    alive = "slice(run, 1, int(coalesce(nullif(array_position(run.removes, true), 0), size(run))))"
+    states = {name: running_fold(F.col("run"), F.col(name), step) for name, step in _STEPS.items()}
+    picked = ", ".join(f"{name}[i + {int(after)}] AS {name}" for name in _STEPS)
+    rows = f"""inline(transform(run, (effect, i) -> struct(
+        effect.seq, effect.removes, {picked},
+        coalesce(get(run, i + 1).seq, next_seq) AS next_seq)))"""
+    return runs.withColumn("run", F.expr(alive)).withColumns(states).selectExpr("name", rows)

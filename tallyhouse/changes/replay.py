@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import AVAILABLE, REMOVE, has_method
-from tallyhouse.changes.effects import net_effects, price_after, quantity_after, single_price_step
+from tallyhouse.changes.effects import last_flag, merged, price_after, quantity_after, update_total
+from tallyhouse.changes.runs import runs_by_name
 from tallyhouse.operators.skew import lookup
 
 
@@ -28,18 +29,19 @@ def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
     Rows that share a name converge in the columns that a command sets, and keep their own values in
     the others.
     """
+    run = F.col("run")
     changes = (
-        net_effects(commands)
+        runs_by_name(commands)
         .join(first_products(products), "name")
-        .selectExpr(
+        .select(
             "name",
-            "effect.removed_seq",
-            "effect.updates",
-            "effect.is_available AS new_is_available",
-            "size(effect.price) > 0 AS sets_price",
-            f"{price_after('first_price', 'effect')} AS new_price",
-            "size(effect.quantity) > 0 AS sets_quantity",
-            f"{quantity_after('first_quantity', 'effect')} AS new_quantity",
+            F.array_contains(run.removes, True).alias("removed"),
+            update_total(run).alias("updates"),
+            last_flag(run).alias("new_is_available"),
+            F.array_max(run.price_floor).isNotNull().alias("sets_price"),
+            F.aggregate(run, "first_price", price_after).alias("new_price"),
+            F.array_max(run.quantity_floor).isNotNull().alias("sets_quantity"),
+            F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
         )
     )
     changed = lookup(products, changes, ["name"], "left", spread_by=["id"]).withColumns(
@@ -50,7 +52,7 @@ def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
             "update_count": F.expr("update_count + coalesce(updates, 0)"),
         }
     )
-    return changed.where("removed_seq IS NULL").select(*products.columns)
+    return changed.where("removed IS NOT TRUE").select(*products.columns)
 
 
 def update_availability(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -87,22 +89,10 @@ def compact(commands: DataFrame) -> DataFrame:
     and a quantity ``q`` becomes ``max(quantity_floor, q + quantity_delta)``. Columns for which a
     name has no command are null, and so are all those of a removed name.
     """
-    steps = net_effects(commands).selectExpr(
-        "name",
-        "effect.removed_seq IS NOT NULL AS removed",
-        "effect.updates",
-        "effect.is_available",
-        f"get({single_price_step('effect.price')}, 0) AS price",
-        "get(effect.quantity, 0) AS quantity",
-    )
-    figures = {
-        "updates": "updates",
-        "is_available": "is_available",
-        "price_floor": "price.floor",
-        "price_factor": "if(price IS NULL, NULL, greatest(nanvl(price.factor, 0), 0) + 0)",
-        "quantity_floor": "quantity.floor",
-        "quantity_delta": "quantity.delta",
-    }
-    return steps.selectExpr(
-        "name", "removed", *(f"if(removed, NULL, {v}) AS {name}" for name, v in figures.items())
+    net = runs_by_name(commands).select("name", F.inline(F.array(merged(F.col("run")))))
+    factor = F.when(F.col("price_factor") > 0, F.col("price_factor")).otherwise(0.0)
+    net = net.withColumn("price_factor", F.when(F.col("price_floor").isNotNull(), factor))
+    figures = net.drop("name", "seq", "removes").columns
+    return net.selectExpr(
+        "name", "removes AS removed", *(f"if(removes, NULL, {name}) AS {name}" for name in figures)
     )

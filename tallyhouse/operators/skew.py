@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. When a side is within Spark's broadcast threshold, the join is
-left to Spark. Beyond it, the keys are counted and the heavy ones are salted: their rows are dealt
-out over as many partitions as they need, and only their partners are replicated.
+A side is broadcast only if its size is within Spark's broadcast threshold. Beyond that, the keys
+are counted and the heavy ones are salted: their rows are dealt out over as many partitions as they
+need, and only their partners are replicated.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,10 @@ MAX_HEAVY_KEYS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within its broadcast threshold."""
+    """Whether ``rows`` is within Spark's broadcast threshold.
+
+    The size comes from the files that the rows are computed from, with no credit for filters.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
@@ -64,10 +67,10 @@ def lookup(
     No salt can tell identical rows apart; ``merge_copies`` allows merging them before a shuffle.
     """
     keys = list(keys)
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
     counted = rows if key_source is None else key_source
-    if is_small(table) or is_small(counted):
-        return rows.join(table, keys, how)
-    salts = _salts(counted, keys, group_rows(rows.sparkSession))
+    salts = {} if is_small(counted) else _salts(counted, keys, group_rows(rows.sparkSession))
     if not salts:
         return rows.join(table, keys, how)
     count = _salt_count(keys, salts)

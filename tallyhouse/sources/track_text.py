@@ -17,8 +17,8 @@ BLOCK_DELIMITER = "===="
 KEY_SEPARATOR = "::"
 
 _GAP = r"[\p{IsWhite_Space}&&[^\n]]*+"
-_KEY = rf"(?:{_GAP}(?:(?!{KEY_SEPARATOR})\P{{IsWhite_Space}})++)*+"
-_VALUE = rf"(?:{_GAP}\P{{IsWhite_Space}}++)*+"
+_KEY = r"|.*?\P{IsWhite_Space}"
+_VALUE = r".*\P{IsWhite_Space}|"
 _ENTRY = rf"(?md)^{_GAP}({_KEY}){_GAP}{KEY_SEPARATOR}{_GAP}({_VALUE})"
 _BEFORE_DELIMITER = AtBoundary(rf"\n(?={BLOCK_DELIMITER})".encode())
 
