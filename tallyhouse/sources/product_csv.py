@@ -58,7 +58,7 @@ def repair_products(
     placed = shift_right(
         lines.drop("field_count"),
         FIELDS[FIELDS.index("category") :],
-        ~is_category(F.col("category")),
+        ~is_category(F.col("category")).eqNullSafe(True),
         F.lit(UNKNOWN_CATEGORY),
     )
     return placed.withColumns(

@@ -49,6 +49,11 @@ def sample_dir(sample_root):
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_root):
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

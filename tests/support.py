@@ -1,6 +1,7 @@
 """Building datasets and comparing results."""
 
 import math
+import pickle
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -52,6 +53,21 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def product_table(spark, *rows):
+    """Products from (name, price, quantity, is_available), with ids from 1 and no updates yet."""
+    fields = ("name", "price", "quantity", "is_available")
+    products = (
+        {"id": id, **dict(zip(fields, row)), "category": "tools", "update_count": 0}
+        for id, row in enumerate(rows, 1)
+    )
+    return frame(spark, products, schemas.PRODUCTS.schema)
+
+
+def log_file(*commands):
+    """A pickled change log of (name, method, param)."""
+    return pickle.dumps([dict(zip(("name", "method", "param"), command)) for command in commands])
+
+
 def numbered_files(contents):
     """Rows of a file table, in the order given."""
     return [(10 * n, f"_file{n}", content) for n, content in enumerate(contents, 1)]
@@ -63,6 +79,14 @@ def delivery(spark, *contents):
     return frame(spark, numbered_files(encoded), schemas.BINARY_FILES)
 
 
+def write_files(folder, contents):
+    """Write texts or bytes, unchanged, under their relative paths."""
+    for name, content in contents.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def write_dataset(folder, **tables):
     """Write a dataset; tables that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
