@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import REMOVE, UPDATE_METHODS, has_method
 from tallyhouse.changes.feed import CheckedFeed
-from tallyhouse.changes.replay import first_products, first_removals
+from tallyhouse.changes.replay import first_removals, products_read_by, replay
 from tallyhouse.operators.skew import lookup
 
 # Frequent-item sketches are merged in this many groups first, so no task gets one from every task.
@@ -14,7 +14,7 @@ _SKETCH_GROUPS = 256
 
 def matched_commands(products: DataFrame, feed: DataFrame) -> DataFrame:
     """Each command of a stored name, with the row it would read and how many it would touch."""
-    return _with_names(feed, first_products(products), "inner").selectExpr(
+    return _with_names(feed, products_read_by(feed, products), "inner").selectExpr(
         "seq",
         "name",
         "method",
@@ -29,7 +29,7 @@ def command_outcomes(products: DataFrame, feed: DataFrame) -> DataFrame:
     """For each command, whether it is applied or why not, and its number of ``rows_affected``."""
     checked = CheckedFeed(feed)
     accepted = checked.accepted()
-    names = first_products(products).join(first_removals(accepted), "name", "left")
+    names = products_read_by(feed, products).join(first_removals(accepted), "name", "left")
     outcome = (
         F.when(F.isnull("matching_rows"), "unknown_name")
         .when(F.col("removed_seq") < F.col("seq"), "already_removed")
@@ -43,19 +43,23 @@ def command_outcomes(products: DataFrame, feed: DataFrame) -> DataFrame:
     ).union(checked.quarantine().selectExpr("seq", "'rejected_log'", "0L"))
 
 
-def category_impact(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare the product table before and after a replay, per category."""
-    survivors = after.selectExpr("id", "update_count AS count_after", "price * quantity AS value")
+def category_impact(products: DataFrame, commands: DataFrame) -> DataFrame:
+    """Compare the product table before and after a replay of ``commands``, per category."""
+    replayed = replay(products.withColumn("count_before", F.col("update_count")), commands)
+    after = replayed.selectExpr(
+        "category", "update_count - count_before AS updates", "price * quantity AS value_after"
+    )
+    before = products.selectExpr("category", "1 AS stored", "price * quantity AS value_before")
     return (
-        before.join(survivors, "id", "left")
+        before.unionByName(after, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            F.expr("count(*) AS products_before"),
-            F.expr("count(count_after) AS products_after"),
-            F.expr("count_if(count_after > update_count) AS products_changed"),
-            F.expr("coalesce(sum(count_after - update_count), 0) AS updates"),
-            F.expr("coalesce(sum(price * quantity), 0) AS value_before"),
-            F.expr("coalesce(sum(value), 0) AS value_after"),
+            F.expr("count(stored) AS products_before"),
+            F.expr("count(updates) AS products_after"),
+            F.expr("count_if(updates > 0) AS products_changed"),
+            F.expr("coalesce(sum(updates), 0) AS updates"),
+            F.expr("coalesce(sum(value_before), 0) AS value_before"),
+            F.expr("coalesce(sum(value_after), 0) AS value_after"),
         )
     )
 

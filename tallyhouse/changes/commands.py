@@ -39,8 +39,7 @@ def has_method(*methods: str) -> Column:
     return F.expr(f"method IS NOT NULL AND method IN ({', '.join(map(repr, methods))})")
 
 
-def is_invalid_update() -> Column:
-    """Whether an update lacks a finite param or, unless it is about price, a whole one."""
-    param = F.col("param")
-    usable = param.isNotNull() & is_finite(param) & (has_method(*PRICE_METHODS) | is_whole(param))
-    return has_method(*UPDATE_METHODS) & ~usable
+def is_invalid_update(method: Column, param: Column) -> Column:
+    """Whether this is an update that lacks a finite param or, except for prices, a whole one."""
+    usable = is_finite(param) & (method.isin(*PRICE_METHODS) | is_whole(param))
+    return method.isNotNull() & method.isin(*UPDATE_METHODS) & ~usable.eqNullSafe(True)

@@ -43,7 +43,7 @@ def effect_of_command() -> Column:
         CASE method WHEN '{PRICE_ABS}' THEN greatest({FLOOR}, param)
                     WHEN '{PRICE_PERCENT}' THEN {FLOOR} END AS price_floor,
         CASE method WHEN '{PRICE_PERCENT}' THEN 1 + param END AS price_factor,
-        CASE WHEN method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}') THEN {FLOOR}L END AS quantity_floor,
+        if(method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}'), {FLOOR}L, NULL) AS quantity_floor,
         CASE method WHEN '{QUANTITY_ADD}' THEN try_cast(param AS bigint)
                     WHEN '{QUANTITY_SUB}' THEN try_cast(-param AS bigint) END AS quantity_delta)""")
 
@@ -107,7 +107,7 @@ def merged(run: Column) -> Column:
 
 
 def _then_price(so_far: Column, effect: Column) -> Column:
-    # Only the first command can meet a negative price. For a later one, a negative factor acts as 0.
+    # Only the first command can meet a negative price. After it, a negative factor acts as 0.
     factor = effect.price_factor
     factor = F.when(so_far.floor.isNotNull() & (factor < 0), 0.0).otherwise(factor)
     return F.struct(

@@ -3,52 +3,67 @@
 The feed delivers at least once. Rows with the same ``seq`` are copies of one command.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method, is_invalid_update
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.sizing import is_small, measured
+from tallyhouse.operators.skew import lookup
+from tallyhouse.storage.scratch import stage
 
 
 class CheckedFeed:
-    """A feed divided into the logs to apply, and those that an invalid update rejects whole."""
+    """A feed divided into the logs to apply, and those that an invalid update rejects whole.
+
+    With ``methods``, only their commands are kept. The others still count in judging a log.
+    """
 
-    def __init__(self, feed: DataFrame) -> None:
-        invalid = feed.where(is_invalid_update())
-        self._rejected = measured(
-            invalid.groupBy("log_no").agg(F.min("seq").alias("first_invalid_seq"))
-        )
-        self._feed = feed
+    def __init__(self, feed: DataFrame, methods: Collection[str] | None = None) -> None:
+        invalid = feed.where(is_invalid_update(feed.method, feed.param))
+        rejected = measured(invalid.groupBy("log_no").agg(F.min("seq").alias("first_invalid_seq")))
+        wanted = feed if methods is None else feed.where(has_method(*methods))
+        marked = lookup(wanted, rejected, ["log_no"], "left", spread_by=["seq"], merge_copies=True)
+        # A replay reads its commands several times, so a join that needs a shuffle is made once.
+        self._marked = marked if is_small(rejected) else stage(marked)
 
     def accepted(self) -> DataFrame:
         """The commands of the sound logs. Copies may remain."""
-        return self._against_rejected("left_anti")
+        return self._marked.where("first_invalid_seq IS NULL").drop("first_invalid_seq")
 
     def quarantine(self) -> DataFrame:
         """Each command of the rejected logs once, with its log's ``first_invalid_seq``."""
-        return self._against_rejected("inner").distinct()
-
-    def _against_rejected(self, how: str) -> DataFrame:
-        return lookup(
-            self._feed, self._rejected, ["log_no"], how, spread_by=["seq"], merge_copies=True
-        )
+        return self._marked.where("first_invalid_seq IS NOT NULL").distinct()
 
 
 def check_logs(feed: DataFrame) -> DataFrame:
-    """One row per log: what it holds, and whether it would be ``accepted``."""
-    commands = feed.groupBy(
-        "log_no",
-        "seq",
-        is_invalid_update().alias("invalid"),
-        has_method(*KNOWN_METHODS).alias("known"),
-    ).agg(F.count("*").alias("copies"))
-    return commands.groupBy("log_no").agg(
-        F.expr("count(*) AS commands"),
-        F.expr("sum(copies - 1) AS repeated_rows"),
-        F.expr("count_if(invalid) AS invalid_updates"),
-        F.expr("min(seq) FILTER (WHERE invalid) AS first_invalid_seq"),
-        F.expr("count_if(NOT known) AS unknown_methods"),
-        F.expr("NOT bool_or(invalid) AS accepted"),
+    """One row per log: what it holds, and whether it would be ``accepted``.
+
+    Each seq is counted once by setting its bit in a word of 64. As a log's commands lie close
+    together, far fewer words than commands are shuffled.
+    """
+    commands = feed.withColumns(
+        {
+            "bit": F.expr("shiftleft(1L, int(seq & 63))"),
+            "invalid": is_invalid_update(feed.method, feed.param),
+            "known": has_method(*KNOWN_METHODS),
+        }
+    )
+    words = commands.groupBy("log_no", F.shiftright("seq", 6)).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("bit_count(bit_or(bit)) AS commands"),
+        F.expr("bit_count(bit_or(if(invalid, bit, 0))) AS invalid_updates"),
+        F.expr("min(if(invalid, seq, NULL)) AS first_invalid_seq"),
+        F.expr("bit_count(bit_or(if(known, 0, bit))) AS unknown_methods"),
+    )
+    return words.groupBy("log_no").agg(
+        F.expr("sum(commands) AS commands"),
+        F.expr("sum(rows - commands) AS repeated_rows"),
+        F.expr("sum(invalid_updates) AS invalid_updates"),
+        F.expr("min(first_invalid_seq) AS first_invalid_seq"),
+        F.expr("sum(unknown_methods) AS unknown_methods"),
+        F.expr("sum(invalid_updates) = 0 AS accepted"),
     )
 
 

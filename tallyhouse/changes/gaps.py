@@ -18,9 +18,10 @@ from tallyhouse.changes.commands import (
     REMOVE,
     has_method,
 )
-from tallyhouse.changes.replay import first_products
+from tallyhouse.changes.replay import products_read_by
 from tallyhouse.operators.iteration import shrink_then_finish
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.sizing import measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
 
 _GAP = ["name", "field"]
@@ -53,7 +54,7 @@ def rolled_back_logs(products: DataFrame, commands: DataFrame) -> DataFrame:
 
 def _gap_commands(products: DataFrame, commands: DataFrame) -> DataFrame:
     """The commands that bear on a gap, with its ``field`` and whether each ``needs`` it closed."""
-    gaps = first_products(products).selectExpr(
+    gaps = products_read_by(commands, products).selectExpr(
         "name", "first_price IS NULL AS no_price", "first_quantity IS NULL AS no_quantity"
     )
     gaps = measured(gaps.where("no_price OR no_quantity"))

@@ -7,21 +7,16 @@ history is thus written by many tasks at once.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.effects import price_after, quantity_after
-from tallyhouse.changes.replay import first_products
+from tallyhouse.changes.replay import products_read_by
 from tallyhouse.changes.runs import Tree, trees
 from tallyhouse.functions.arrays import running_fold
+from tallyhouse.settings import full_width
 
-# The fields of a state, and what an effect makes of each.
-_STEPS = {
-    "price": price_after,
-    "quantity": quantity_after,
-    "is_available": lambda flag, effect: F.coalesce(effect.is_available, flag),
-    "update_count": lambda count, effect: count + effect.updates,
-}
+_STATE = ("price", "quantity", "is_available", "update_count")
 
 
 def update_history(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -29,8 +24,9 @@ def update_history(products: DataFrame, commands: DataFrame) -> DataFrame:
 
     That state holds until ``next_seq``, the name's next update or remove; null if there is none.
     """
-    stored = first_products(products).selectExpr(
-        "name", *(f"first_{field} AS {field}" for field in _STEPS), "bigint(NULL) AS next_seq"
+    state = ", ".join(f"first_{field} AS {field}" for field in _STATE)
+    stored = products_read_by(commands, products).selectExpr(
+        "name", f"struct({state}) AS state", "bigint(NULL) AS next_seq"
     )
     return reduce(DataFrame.union, (_descend(tree, stored) for tree in trees(commands)))
 
@@ -39,17 +35,30 @@ def _descend(tree: Tree, stored: DataFrame) -> DataFrame:
     runs = tree.top.join(stored, "name")
     for shift, level in reversed(tree.levels.items()):
         starts = _unrolled(runs, after=False).withColumn("block", F.shiftright("seq", shift))
+        # Runs are compact until they are unrolled, so Spark would give far too many to one task.
         runs = level.join(starts, ["block", "name"])
+        runs = runs.repartition(full_width(stored.sparkSession), "name", "block")
     updates = _unrolled(runs, after=True).where("NOT removes")
-    return updates.select("seq", "name", *_STEPS, "next_seq")
+    return updates.select("seq", "name", "state.*", "next_seq")
 
 
 def _unrolled(runs: DataFrame, *, after: bool) -> DataFrame:
     """One row per effect, up to a run's first remove, with the state before or ``after`` it."""
     alive = "slice(run, 1, int(coalesce(nullif(array_position(run.removes, true), 0), size(run))))"
-    states = {name: running_fold(F.col("run"), F.col(name), step) for name, step in _STEPS.items()}
-    picked = ", ".join(f"{name}[i + {int(after)}] AS {name}" for name in _STEPS)
     rows = f"""inline(transform(run, (effect, i) -> struct(
-        effect.seq, effect.removes, {picked},
+        effect.seq, effect.removes, states[i + {int(after)}] AS state,
         coalesce(get(run, i + 1).seq, next_seq) AS next_seq)))"""
-    return runs.withColumn("run", F.expr(alive)).withColumns(states).selectExpr("name", rows)
+    return (
+        runs.withColumn("run", F.expr(alive))
+        .withColumn("states", running_fold(F.col("run"), F.col("state"), _state_after))
+        .selectExpr("name", rows)
+    )
+
+
+def _state_after(state: Column, effect: Column) -> Column:
+    return F.struct(
+        price_after(state.price, effect).alias("price"),
+        quantity_after(state.quantity, effect).alias("quantity"),
+        F.coalesce(effect.is_available, state.is_available).alias("is_available"),
+        (state.update_count + effect.updates).alias("update_count"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.commands import AVAILABLE, REMOVE, has_method
 from tallyhouse.changes.effects import last_flag, merged, price_after, quantity_after, update_total
 from tallyhouse.changes.runs import runs_by_name
+from tallyhouse.operators.sizing import measured, narrowed
 from tallyhouse.operators.skew import lookup
 
 
@@ -23,16 +24,21 @@ def first_products(products: DataFrame) -> DataFrame:
     )
 
 
+def products_read_by(commands: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``first_products`` of at least those names that ``commands`` has."""
+    return first_products(narrowed(products, commands, ["name"]))
+
+
 def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
     """The products that remain after ``commands`` are applied in ``seq`` order.
 
     Rows that share a name converge in the columns that a command sets, and keep their own values in
-    the others.
+    the others. With a log that is small enough to broadcast, the table is never shuffled.
     """
     run = F.col("run")
     changes = (
         runs_by_name(commands)
-        .join(first_products(products), "name")
+        .join(products_read_by(commands, products), "name")
         .select(
             "name",
             F.array_contains(run.removes, True).alias("removed"),
@@ -44,7 +50,8 @@ def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
             F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
         )
     )
-    changed = lookup(products, changes, ["name"], "left", spread_by=["id"]).withColumns(
+    matched = lookup(products, changes, ["name"], "left", spread_by=["id"], size_source=commands)
+    changed = matched.withColumns(
         {
             "price": F.expr("if(sets_price, new_price, price)"),
             "quantity": F.expr("if(sets_quantity, new_quantity, quantity)"),
@@ -79,7 +86,8 @@ def first_removals(commands: DataFrame) -> DataFrame:
 
 def mark_removed(products: DataFrame, commands: DataFrame) -> DataFrame:
     """Add ``removed_seq`` to every product; it is null for those that survive."""
-    return lookup(products, first_removals(commands), ["name"], "left", spread_by=["id"])
+    removals = measured(first_removals(commands))
+    return lookup(products, removals, ["name"], "left", spread_by=["id"])
 
 
 def compact(commands: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ prices round exactly as they would one command at a time.
 
 A hot name is shortened first, as a tree: blocks of neighbouring ``seq`` values are merged into one
 effect each, then blocks of those blocks. As ``seq`` is unique, no group at any level exceeds the
-configured group size, however many commands the name has.
+configured group size, however many commands the name has. Only a log that is small enough to
+broadcast is spared the search for hot names.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method
 from tallyhouse.changes.effects import effect_of_command, merged
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.operators.skew import MAX_HEAVY_KEYS, heavy_keys, key_hash_in
 from tallyhouse.settings import group_rows
 
@@ -39,6 +41,8 @@ def runs_by_name(commands: DataFrame) -> DataFrame:
 def trees(commands: DataFrame) -> list[Tree]:
     """A tree without levels for the ordinary names, and one for the hot names if there are any."""
     commands = commands.where(F.col("name").isNotNull() & has_method(*KNOWN_METHODS))
+    if is_small(commands):
+        return [_tree(commands, range(0))]
     limit = group_rows(commands.sparkSession)
     seq_range = (F.min("seq").alias("low"), F.max("seq").alias("high"))
     hot = heavy_keys(commands, ["name"], limit, *seq_range)
@@ -65,7 +69,7 @@ def _tree(commands: DataFrame, shifts: range) -> Tree:
         block = F.shiftright("effect.seq", shift).alias("block")
         levels[shift] = effects.groupBy(block, "name").agg(_run())
         effects = levels[shift].select("name", merged(F.col("run")).alias("effect"))
-    # Few of a name's effects lie in any one task, so grouping them before the shuffle would not pay.
+    # Few of a name's effects lie in any one task, so they are grouped only after the shuffle.
     # The hash comes first because Spark sorts by it far faster than by names that start alike.
     by_name = effects.repartition("name").groupBy(F.xxhash64("name"), "name")
     return Tree(by_name.agg(_run()).select("name", "run"), levels)

@@ -1,89 +1,154 @@
 """The command line: ``python -m tallyhouse <command>``. Results are printed as JSON Lines."""
 
 import argparse
+import logging
 from collections.abc import Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.change_feed import apply_feed_by_week
 from tallyhouse.jobs.run_all import JOBS, run_jobs
 from tallyhouse.reports.custom import KINDS, ReportRequest
 from tallyhouse.reports.deliveries import intake_report
-from tallyhouse.schemas import TABLES
+from tallyhouse.schemas import CHANGE_LOG, INCOMING_TRACKS, PRODUCTS, TABLES
 from tallyhouse.session import create_session
-from tallyhouse.sources.dataset import FORMATS, stored_tables
-from tallyhouse.sources.deliveries import list_folder
+from tallyhouse.sources.dataset import FORMATS, open_deliveries, stored_tables
 from tallyhouse.storage import files
 from tallyhouse.storage.exports import row_as_json
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
-
-_INPUT_HELP = f"delivery folder, with any of the subfolders {', '.join(f.source for f in FORMATS)}"
+from tallyhouse.streaming.log_activity import HOURLY_ACTIVITY, follow_log_activity
+from tallyhouse.streaming.product_changes import follow_change_feed
+from tallyhouse.streaming.product_intake import take_product_files
+from tallyhouse.streaming.review_ratings import RATING_TOTALS, take_review_files
+from tallyhouse.streaming.runner import parquet_stream
+from tallyhouse.streaming.track_inserts import STREAMED_TRACKS, follow_track_feed
+
+_SOURCES = [file_format.source for file_format in FORMATS]
+# The streams over a Parquet feed: their job, the table they keep, and the schema of the feed.
+_FEED_STREAMS = {
+    "product_changes": (follow_change_feed, PRODUCTS, CHANGE_LOG),
+    "track_inserts": (follow_track_feed, STREAMED_TRACKS, INCOMING_TRACKS),
+    "log_activity": (follow_log_activity, HOURLY_ACTIVITY, CHANGE_LOG),
+}
+# The streams over a landing folder: their job, and the table they keep.
+_FILE_STREAMS = {
+    "product_intake": (take_product_files, PRODUCTS),
+    "review_ratings": (take_review_files, RATING_TOTALS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command and print its result."""
+    """Run a command and print its result. Each commit is logged to standard error."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = create_session(arguments.master)
     with scratch_scope(spark):
         try:
             result = arguments.run(spark, arguments)
-        except FileNotFoundError as error:
-            raise SystemExit(f"tallyhouse: {error}") from None
-        for (line,) in result.select(row_as_json(result.columns)).toLocalIterator():
-            print(line)
+        except (FileNotFoundError, AnalysisException) as error:
+            raise SystemExit(f"tallyhouse: {str(error).strip().splitlines()[0]}") from None
+        if result is not None:
+            for (line,) in result.select(row_as_json(result.columns)).toLocalIterator():
+                print(line)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Its result has a function ``run`` of the session and that result."""
+    delivery = argparse.ArgumentParser(add_help=False)
+    delivery.add_argument(
+        "--input",
+        required=True,
+        help=f"folder with a subfolder, or a <name>.parquet, for any of {', '.join(_SOURCES)}",
+    )
+    delivery.add_argument(
+        "--source",
+        action="append",
+        type=_source_path,
+        default=[],
+        metavar="NAME=PATH",
+        help="take a source from another file or subfolder of the input; may be repeated",
+    )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder of the tables, exports and reports")
+
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Load files, report on tables.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    add_command = parser.add_subparsers(required=True, metavar="command").add_parser
 
-    run = commands.add_parser("run", help="load a delivery and write its exports and reports")
-    run.add_argument("--input", required=True, help=_INPUT_HELP)
-    run.add_argument("--output", required=True, help="folder for tables, exports and reports")
+    check = add_command("check", parents=[delivery], help="tell which files would be rejected")
+    check.set_defaults(run=_check)
+
+    run = add_command("run", parents=[delivery, output], help="load a delivery and report on it")
     run.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="default: all")
     run.add_argument("--delivery", help="label under which a file loads once; default: the input")
     run.add_argument("--adopt", help="folder whose stored_<table>.parquet new tables start with")
     run.add_argument("--strict", action="store_true", help="roll back logs that meet a null")
     run.set_defaults(run=_run)
 
-    check = commands.add_parser("check", help="tell which files of a delivery would be rejected")
-    check.add_argument("--input", required=True, help=_INPUT_HELP)
-    check.set_defaults(run=_check)
+    weekly = add_command("weekly", parents=[output], help="apply the change feed week by week")
+    weekly.add_argument("--input", required=True, help="the change feed, as Parquet")
+    weekly.add_argument(
+        "--before",
+        required=True,
+        type=date.fromisoformat,
+        help="take the weeks that ended before this UTC date, usually today's",
+    )
+    weekly.set_defaults(run=_weekly)
+
+    stream = add_command("stream", parents=[output], help="catch up with a feed or landing folder")
+    stream.add_argument("name", choices=[*_FEED_STREAMS, *_FILE_STREAMS])
+    stream.add_argument("--input", required=True, help="the folder in which new files appear")
+    stream.set_defaults(run=_stream)
 
-    report = commands.add_parser("report", help="a top list, statistics or counts of a table")
+    report = add_command("report", parents=[output], help="a top list, statistics or counts")
     report.add_argument("kind", choices=KINDS)
     report.add_argument("table", choices=list(TABLES))
     report.add_argument("field", help="a column, or any Spark SQL expression")
-    report.add_argument("--output", required=True, help="the output folder of earlier runs")
     report.add_argument("--where", help="a Spark SQL predicate")
     report.add_argument("--limit", type=int, help="default: none")
     report.add_argument("--descending", action="store_true")
+    report.add_argument("--export", metavar="NAME", help="write exports/NAME.json, do not print")
     report.set_defaults(run=_report)
     return parser
 
 
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return intake_report(_delivered(spark, arguments)).orderBy("source", "file_no")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    offered = stored_tables(_existing(spark, arguments.adopt)) if arguments.adopt else {}
+    offered = stored_tables(files.existing(spark, arguments.adopt)) if arguments.adopt else {}
     adopt = {name: path for name, path in offered.items() if files.exists(spark, path)}
     return run_jobs(
         Warehouse(spark, arguments.output, adopt),
-        _existing(spark, arguments.input),
+        _delivered(spark, arguments),
         arguments.jobs,
-        arguments.delivery,
+        arguments.delivery or files.absolute(spark, arguments.input),
         strict=arguments.strict,
     )
 
 
-def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    folder = _existing(spark, arguments.input)
-    listings = {f.source: list_folder(spark, f"{folder}/{f.source}") for f in FORMATS}
-    return intake_report(listings).orderBy("source", "file_no")
+def _weekly(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feed = spark.read.schema(CHANGE_LOG).parquet(files.existing(spark, arguments.input))
+    apply_feed_by_week(Warehouse(spark, arguments.output).table(PRODUCTS), feed, arguments.before)
 
 
-def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    folder, warehouse = files.existing(spark, arguments.input), Warehouse(spark, arguments.output)
+    if arguments.name in _FILE_STREAMS:
+        take, table = _FILE_STREAMS[arguments.name]
+        take(folder, warehouse.table(table))
+    else:
+        follow, table, schema = _FEED_STREAMS[arguments.name]
+        follow(parquet_stream(spark, folder, schema), warehouse.table(table)).awaitTermination()
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     request = ReportRequest(
         arguments.table,
         arguments.kind,
@@ -92,11 +157,20 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.limit,
         arguments.descending,
     )
-    table = Table.existing(spark, Warehouse(spark, arguments.output).table_path(request.table))
-    return request.run(table.read()).orderBy("pos")
+    warehouse = Warehouse(spark, arguments.output)
+    rows = request.run(Table.existing(spark, warehouse.table_path(request.table)).read())
+    if arguments.export is None:
+        return rows.orderBy("pos")
+    warehouse.export(arguments.export, rows)
+    return None
+
+
+def _delivered(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    return open_deliveries(spark, files.existing(spark, arguments.input), dict(arguments.source))
 
 
-def _existing(spark: SparkSession, folder: str) -> str:
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"there is no folder {folder}")
-    return folder
+def _source_path(argument: str) -> tuple[str, str]:
+    source, _, path = argument.partition("=")
+    if source not in _SOURCES or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a name among {_SOURCES}")
+    return source, path

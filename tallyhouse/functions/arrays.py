@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A fold copies its accumulator at every step, so long results are built in stretches of this length.
+# A fold copies its accumulator at every step, so results are built in stretches of this length.
 _STRETCH = 64
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{SEPARATOR}\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^{SEPARATOR}]*+'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-RECORD_PATTERN = rf"{_FIELD}(?:{SEPARATOR}{_FIELD})*+"
+# A stretch of a record: plain text, a quotation that starts a field, any other quote, or a lone CR.
+_STRETCH = rf'(?:[^"\r\n]++|(?<![^{SEPARATOR}\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))'
+RECORD_PATTERN = rf"{_STRETCH}*+"
 
 
 def first_record(text: Column) -> Column:
@@ -26,8 +28,7 @@ def first_record(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The non-empty records of a text, each ended by LF or CRLF outside quotes."""
-    records = F.regexp_extract_all(text, F.lit(rf"({RECORD_PATTERN})(?:\r?\n|\z)"), 1)
-    return F.array_remove(records, "")
+    return F.regexp_extract_all(text, F.lit(f"{_STRETCH}++"), 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -6,8 +6,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind tries each run of white space once, which keeps the search linear.
-_OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# Unicode's white space. Python also counts the four information separators, U+001C to U+001F.
+_WHITE_SPACE = "".join(
+    chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+)
 
 
 def is_lowercase_word(text: Column) -> Column:
@@ -17,7 +19,7 @@ def is_lowercase_word(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends. Spark's ``trim`` removes only plain spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def fold_spelling(text: Column) -> Column:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.commands import REMOVE
 from tallyhouse.changes.feed import CheckedFeed, with_log_received_at
 from tallyhouse.changes.gaps import null_operands
 from tallyhouse.changes.replay import mark_removed, replay
@@ -67,7 +68,7 @@ def apply_feed_by_week(table: Table, feed: DataFrame, before: date | None = None
 
 def apply_removals(table: Table, feed: DataFrame) -> DataFrame:
     """Apply only the removes of the sound logs; return the deleted rows with ``removed_seq``."""
-    marked = mark_removed(table.read(), CheckedFeed(feed).accepted())
+    marked = mark_removed(table.read(), CheckedFeed(feed, [REMOVE]).accepted())
     survives = F.isnull("removed_seq")
     table.commit(replace={ROWS: marked.where(survives), LAST_DELETED: marked.where(~survives)})
     return table.read(LAST_DELETED)

@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import measured
 from tallyhouse.sources.deliveries import in_folder
-from tallyhouse.sources.intake import FileFormat, Intake
+from tallyhouse.sources.formats import FileFormat
+from tallyhouse.sources.intake import Intake
 from tallyhouse.storage.tables import QUARANTINE, Table
 
 FILES = "files"
@@ -23,10 +25,12 @@ def pending(table: Table, files: DataFrame, source: str, delivery: str) -> DataF
     """The files that no commit has recorded for this delivery, or ``None`` if none are left."""
     if not table.has(FILES):
         return files
+    done = table.read(FILES).where((F.col("delivery") == delivery) & (F.col("source") == source))
+    if done.isEmpty():
+        return files
     # The files of a folder are numbered anew with every listing, so there the name identifies them.
     identity = "file_name" if in_folder(files) else "file_no"
-    done = table.read(FILES).where((F.col("delivery") == delivery) & (F.col("source") == source))
-    left = files.join(done, identity, "left_anti")
+    left = files.join(measured(done.select(identity)), identity, "left_anti")
     return None if left.isEmpty() else left
 
 
@@ -38,13 +42,11 @@ def read_pending(
     return None if left is None else Intake(left, file_format)
 
 
-def entries(
-    intakes: Sequence[Intake], delivery: str, verdicts: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """The side parts to append for these intakes. ``verdicts`` overrides those of the readers."""
+def entries(intakes: Sequence[Intake], delivery: str) -> dict[str, DataFrame]:
+    """The side parts to append for these intakes: their verdicts and their rejected files."""
     parts = {
-        FILES: [intake.verdicts() for intake in intakes] if verdicts is None else [verdicts],
-        QUARANTINE: [intake.quarantine(verdicts) for intake in intakes],
+        FILES: [intake.verdicts() for intake in intakes],
+        QUARANTINE: [intake.quarantine() for intake in intakes],
     }
     return {name: labelled(reduce(DataFrame.union, rows), delivery) for name, rows in parts.items()}
 

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.reports.deliveries import methods_used
+from tallyhouse.reports.deliveries import LOG_METHODS, methods_used
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.intake import Intake
-from tallyhouse.sources.pickles import raw_pickles
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -16,7 +14,7 @@ def run_log_methods_job(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     A log counts even if a replay would reject it. Files that are no list of flat dicts are listed
     in the report ``unreadable_logs``.
     """
-    intake = Intake(files, raw_pickles(CHANGE_LOG_FILES.source))
+    intake = Intake(files, LOG_METHODS)
     unreadable = intake.verdicts().where("NOT accepted").select("file_no", "file_name", "reason")
     methods, _ = side_by_side(
         warehouse.spark,

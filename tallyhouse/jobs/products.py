@@ -11,6 +11,7 @@ from tallyhouse.changes.replay import replay
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 from tallyhouse.reports.products import ProductReport
 from tallyhouse.schemas import PRODUCTS
@@ -60,11 +61,26 @@ def apply_log_files(
     if files is None:
         return
     for some in [files] if logs_per_commit is None else _in_runs(files, logs_per_commit):
-        intake = Intake(some, CHANGE_LOG_FILES)
-        apply = _apply_strictly if strict else _apply_leniently
-        rows, listed = apply(table.read(), intake.numbered("seq").rows)
-        listing = {ROLLED_BACK if strict else NULL_OPERANDS: ledger.labelled(listed, delivery)}
-        table.commit(append={**listing, **ledger.entries([intake], delivery)}, replace={ROWS: rows})
+        _apply_logs(table, _Logs(some), delivery, strict)
+
+
+def load_and_apply(
+    table: Table,
+    product_files: DataFrame,
+    log_files: DataFrame,
+    delivery: str = DEFAULT_DELIVERY,
+    *,
+    strict: bool = False,
+) -> None:
+    """``load_products``, then ``apply_log_files``. The logs are decoded while the products load."""
+    pending = ledger.pending(table, log_files, CHANGE_LOG_FILES.source, delivery)
+    _, logs = side_by_side(
+        table.spark,
+        lambda: load_products(table, product_files, delivery),
+        lambda: None if pending is None else _Logs(pending),
+    )
+    if logs is not None:
+        _apply_logs(table, logs, delivery, strict)
 
 
 def write_product_report(warehouse: Warehouse, products: DataFrame) -> DataFrame:
@@ -84,23 +100,29 @@ def run_products_job(
 ) -> DataFrame:
     """Append all product files, apply all logs to old and new rows alike, and write the report."""
     table = warehouse.table(PRODUCTS)
-    load_products(table, product_files, delivery)
-    apply_log_files(table, log_files, delivery, strict=strict)
+    load_and_apply(table, product_files, log_files, delivery, strict=strict)
     return write_product_report(warehouse, table.read())
 
 
-def _apply_leniently(products: DataFrame, commands: DataFrame) -> list[DataFrame]:
-    return side_by_side(
-        products.sparkSession,
-        lambda: replay(products, commands),
-        lambda: null_operands(products, commands).drop("seq"),
-    )
+class _Logs:
+    """Decoded log files, and their commands with a ``seq`` that runs through all of them."""
 
+    def __init__(self, files: DataFrame) -> None:
+        self.intake = Intake(files, CHANGE_LOG_FILES)
+        self.commands = measured(self.intake.numbered("seq").rows)
 
-def _apply_strictly(products: DataFrame, commands: DataFrame) -> list[DataFrame]:
-    failed = stage(rolled_back_logs(products, commands))
-    committed = lookup(commands, failed, ["file_no"], "left_anti", spread_by=["seq"])
-    return [replay(products, committed), failed]
+
+def _apply_logs(table: Table, logs: _Logs, delivery: str, strict: bool) -> None:
+    products, commands = table.read(), logs.commands
+    if strict:
+        part, listed = ROLLED_BACK, stage(rolled_back_logs(products, commands))
+        commands = lookup(commands, listed, ["file_no"], "left_anti", spread_by=["seq"])
+    else:
+        part, listed = NULL_OPERANDS, null_operands(products, commands).drop("seq")
+    table.commit(
+        append={part: ledger.labelled(listed, delivery), **ledger.entries([logs.intake], delivery)},
+        replace={ROWS: replay(products, commands)},
+    )
 
 
 def _in_runs(files: DataFrame, length: int) -> Iterator[DataFrame]:

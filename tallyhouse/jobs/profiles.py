@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.reports.profile import Profile
 from tallyhouse.session import side_by_side
+from tallyhouse.storage.scratch import hold
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -13,9 +14,15 @@ from tallyhouse.storage.warehouse import Warehouse
 def write_profile(warehouse: Warehouse, table: Table, profile: Profile) -> DataFrame:
     """Export each top list as ``<table>_<list>.json``; publish and return ``<table>_profile``."""
     rows, name = table.read(), table.definition.name
-    exports = (
-        partial(warehouse.export_list, f"{name}_{title}", top.of(rows))
-        for title, top in profile.top_lists.items()
+
+    def export(title: str) -> DataFrame:
+        return warehouse.export_list(f"{name}_{title}", profile.top_lists[title].of(rows))
+
+    figures, counts, *lists = side_by_side(
+        warehouse.spark,
+        lambda: hold(profile.figures(rows)),
+        lambda: profile.counts(rows),
+        *(partial(export, title) for title in profile.top_lists),
     )
-    lists = dict(zip(profile.top_lists, side_by_side(warehouse.spark, *exports), strict=True))
-    return warehouse.publish(f"{name}_profile", profile.entries(rows, lists))
+    entries = profile.entries(dict(zip(profile.top_lists, lists, strict=True)), figures, counts)
+    return warehouse.publish(f"{name}_profile", entries.hint("rebalance"))

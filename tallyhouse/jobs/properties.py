@@ -1,7 +1,6 @@
 """The property job: load JSON deliveries, then profile the table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
@@ -10,7 +9,6 @@ from tallyhouse.operators.claims import clashing_files
 from tallyhouse.reports.properties import PROPERTY_PROFILE
 from tallyhouse.schemas import PROPERTIES
 from tallyhouse.sources.property_json import PROPERTY_FILES
-from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -24,17 +22,8 @@ def load_properties(table: Table, files: DataFrame, delivery: str = DEFAULT_DELI
     intake = ledger.read_pending(table, files, PROPERTY_FILES, delivery)
     if intake is None:
         return
-    records = intake.records()
-    clashes = clashing_files(records, table.read()).withColumnRenamed("reason", "clash")
-    overruled = {
-        "accepted": F.expr("accepted AND clash IS NULL"),
-        "records": F.expr("if(clash IS NULL, records, 0)"),
-        "reason": F.expr("coalesce(reason, clash)"),
-    }
-    verdicts = intake.verdicts().join(clashes, "file_no", "left").withColumns(overruled)
-    verdicts = stage(verdicts.select(*intake.verdicts().columns))
-    rows = records.join(verdicts.where("accepted"), "file_no", "left_semi")
-    table.commit(append={ROWS: rows, **ledger.entries([intake], delivery, verdicts)})
+    intake.reject(clashing_files(intake.records(), table.read()))
+    table.commit(append={ROWS: intake.records(), **ledger.entries([intake], delivery)})
 
 
 def run_properties_job(

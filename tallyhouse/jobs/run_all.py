@@ -1,12 +1,13 @@
-"""Running the jobs on a delivery folder, which has one subfolder per kind of file."""
+"""Running all jobs, or some of them, on one delivery."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import ledger
+from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.jobs.log_methods import run_log_methods_job
 from tallyhouse.jobs.products import run_products_job
 from tallyhouse.jobs.properties import run_properties_job
@@ -14,8 +15,6 @@ from tallyhouse.jobs.reviews import run_reviews_job
 from tallyhouse.jobs.tracks import run_tracks_job
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.deliveries import list_folder
-from tallyhouse.storage.files import absolute
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -30,35 +29,29 @@ _ACCOUNT_SCHEMA = pa.schema({"table_name": pa.string(), **dict.fromkeys(_COUNTS,
 
 def run_jobs(
     warehouse: Warehouse,
-    input_dir: str,
+    files: Mapping[str, DataFrame],
     jobs: Collection[str] = JOBS,
-    delivery: str | None = None,
+    delivery: str = DEFAULT_DELIVERY,
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Run the chosen jobs, and account for the rows of each table that they load.
+    """Run jobs on the ``files`` of each source, and account for the rows of the tables they load.
 
-    The delivery label defaults to the input folder. Running again under the same label resumes:
-    files that were committed are passed over.
+    Running again under the same ``delivery`` label resumes: committed files are passed over.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {list(JOBS)}")
     spark = warehouse.spark
-    label = delivery or absolute(spark, input_dir)
-
-    def files(source: str) -> DataFrame:
-        return list_folder(spark, f"{input_dir}/{source}")
-
     runners = {
-        "properties": lambda: run_properties_job(warehouse, files("property_files"), label),
-        "reviews": lambda: run_reviews_job(warehouse, files("review_files"), label),
+        "properties": lambda: run_properties_job(warehouse, files["property_files"], delivery),
+        "reviews": lambda: run_reviews_job(warehouse, files["review_files"], delivery),
         "tracks": lambda: run_tracks_job(
-            warehouse, files("track_text_files"), files("track_pickle_files"), label
+            warehouse, files["track_text_files"], files["track_pickle_files"], delivery
         ),
         "products": lambda: run_products_job(
-            warehouse, files("product_files"), files("change_log_files"), label, strict=strict
+            warehouse, files["product_files"], files["change_log_files"], delivery, strict=strict
         ),
-        "log_methods": lambda: run_log_methods_job(warehouse, files("change_log_files")),
+        "log_methods": lambda: run_log_methods_job(warehouse, files["change_log_files"]),
     }
 
     def run_chain(chain: tuple[str, ...]) -> list[dict]:
@@ -68,7 +61,7 @@ def run_jobs(
             with scratch_scope(spark):
                 runners[job]()
             if before is not None:
-                accounts.append(_account(before, warehouse.table(TABLES[job]), label))
+                accounts.append(_account(before, warehouse.table(TABLES[job]), delivery))
         return accounts
 
     by_chain = side_by_side(spark, *(partial(run_chain, chain) for chain in _CHAINS))
@@ -77,7 +70,12 @@ def run_jobs(
 
 
 def _account(before: Table, after: Table, delivery: str) -> dict:
-    rows_before, rows_after = before.read().count(), after.read().count()
+    rows_before, rows_after, files_rejected = side_by_side(
+        after.spark,
+        before.read().count,
+        after.read().count,
+        lambda: ledger.rejected_files(after, delivery),
+    )
     if after.definition.generated_ids:
         added = after.last_id - before.last_id
     else:
@@ -88,5 +86,5 @@ def _account(before: Table, after: Table, delivery: str) -> dict:
         "rows_added": added,
         "rows_deleted": rows_before + added - rows_after,
         "rows_after": rows_after,
-        "files_rejected": ledger.rejected_files(after, delivery),
+        "files_rejected": files_rejected,
     }

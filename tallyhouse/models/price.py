@@ -61,7 +61,8 @@ def predict_prices(properties: DataFrame) -> DataFrame:
         "min(low) AS low", "max(high) AS high", *(f"sum(n * {m}) / sum(n) AS {m}" for m in moments)
     ).first()
     if overall.low is None:
-        return examples.selectExpr("id", "prob_price", "held_out", "double(NULL) AS predicted_price")
+        unknown = F.lit(None).cast("double").alias("predicted_price")
+        return examples.select("id", "prob_price", "held_out", unknown)
 
     within = np.array([[overall["_".join(sorted((a, b)))] for b in variables] for a in names])
     slopes = np.linalg.solve(within[:, :-1] + _RIDGE * np.eye(len(names)), within[:, -1]).tolist()

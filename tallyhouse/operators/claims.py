@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.iteration import shrink_then_finish
 from tallyhouse.operators.keys import repeated_keys
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.sizing import measured, narrowed
+from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
 
 
 def repeated_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that occur more than once among delivered and stored rows, and where they occur."""
     pool = delivered.select("id", "file_no").unionByName(
-        stored.select("id"), allowMissingColumns=True
+        narrowed(stored.select("id"), delivered, ["id"]), allowMissingColumns=True
     )
     return repeated_keys(
         pool,
@@ -53,7 +54,9 @@ def _accept_leaders(claims: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
     ranked = stage(lookup(claims, first, ["id"], "inner", spread_by=["file_no"]))
     leaders = ranked.groupBy("file_no").agg(F.min("first").alias("first")).where("file_no = first")
     behind = ranked.where("file_no > first")
-    beaten = lookup(behind, leaders.select("first"), ["first"], "left_semi", spread_by=claims.columns)
+    beaten = lookup(
+        behind, leaders.select("first"), ["first"], "left_semi", spread_by=["file_no", "id"]
+    )
     beaten = stage(beaten.select("file_no").distinct())
     return beaten, _without_files(claims, beaten.union(leaders.select("file_no")))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.sizing import measured
 from tallyhouse.settings import group_rows
 from tallyhouse.storage.scratch import stage
 
@@ -24,7 +25,7 @@ def shrink_then_finish(
     Returns what each pass settled, in order, followed by the result of ``finish``.
     """
     settled = []
-    rows = stage(rows)
+    rows = measured(rows)
     while rows.count() > group_rows(rows.sparkSession):
         result, still_open = shrink(rows, len(settled))
         settled.append(result)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.numbering import Numbered, number_rows
+from tallyhouse.operators.sizing import narrowed
 from tallyhouse.operators.skew import lookup
 
 
@@ -24,7 +25,8 @@ def rows_to_insert(
     records: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], last_id: int
 ) -> Numbered:
     """The earliest record of each key that ``stored`` lacks, with new ids in arrival order."""
-    absent = keep_first(records, key, order).join(stored, list(key), "left_anti")
+    taken = narrowed(stored.select(*key), records, key)
+    absent = keep_first(records, key, order).join(taken, list(key), "left_anti")
     return number_rows(absent.select(*records.columns), order, "id", after=last_id)
 
 

@@ -24,6 +24,18 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None
     return rows.orderBy(*order).limit(limit).select(place.alias("pos"), "*")
 
 
+def ranked_summary(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows of an aggregate, computed once and led by their place ``pos`` in ``order``.
+
+    A summary is usually short, and is then kept as a local table. One that fills a whole merged top
+    list may be longer than that, and is numbered in parallel instead.
+    """
+    leading = first_rows(rows, order, MAX_MERGED_LIMIT).toArrow()
+    if leading.num_rows < MAX_MERGED_LIMIT:
+        return rows.sparkSession.createDataFrame(leading)
+    return first_rows(rows, order, None)
+
+
 def top_list(
     table: DataFrame,
     sort_field: Column | str,

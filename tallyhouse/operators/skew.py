@@ -10,28 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import group_rows
-from tallyhouse.storage.scratch import stage
 
 # Only this many heavy keys are listed, so a key left out holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within Spark's broadcast threshold.
-
-    The size comes from the files that the rows are computed from, with no credit for filters.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Stage a selective result of large input, so that joins are planned with its true size."""
-    return rows if is_small(rows) else stage(rows)
-
-
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, *more: Column) -> list[Row]:
     """The heaviest keys with over ``limit`` rows: ``key_hash``, ``rows`` and ``more`` aggregates.
 
@@ -57,17 +43,20 @@ def lookup(
     *,
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
+    size_source: DataFrame | None = None,
     merge_copies: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has at most one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
-    tell the rows of one key apart; the salt is their hash, so a retried task deals rows the same
-    way. If ``rows`` is costly to compute, ``key_source`` is a cheaper frame to count keys in.
-    No salt can tell identical rows apart; ``merge_copies`` allows merging them before a shuffle.
+    - ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    - ``spread_by`` names columns that tell the rows of one key apart. The salt is their hash, so a
+      retried task deals rows the same way.
+    - ``key_source`` is a cheaper frame to count keys in, if ``rows`` is costly to compute.
+    - ``size_source`` is a frame known to be as large as ``table``, whose size is checked instead.
+    - ``merge_copies`` allows merging identical rows before a shuffle; no salt can tell them apart.
     """
     keys = list(keys)
-    if is_small(table):
+    if is_small(table if size_source is None else size_source):
         return rows.join(F.broadcast(table), keys, how)
     counted = rows if key_source is None else key_source
     salts = {} if is_small(counted) else _salts(counted, keys, group_rows(rows.sparkSession))

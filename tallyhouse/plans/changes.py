@@ -1,9 +1,11 @@
 """Queries about the decoded change feed and what it does to the product table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.changes.audit import category_impact, command_outcomes, hot_names, matched_commands
-from tallyhouse.changes.commands import PRICE_METHODS, QUANTITY_METHODS, has_method
+from tallyhouse.changes.commands import AVAILABLE, KNOWN_METHODS, PRICE_METHODS, QUANTITY_METHODS
 from tallyhouse.changes.feed import CheckedFeed, check_logs
 from tallyhouse.changes.gaps import null_operands
 from tallyhouse.changes.history import update_history
@@ -41,14 +43,16 @@ runs AS (
     SELECT name, count(*) FILTER (is_update) AS updates, bool_or(method = 'remove') AS removed,
            last(param ORDER BY {order}) FILTER (method = 'available') AS flag,
            list([(method = 'price_abs')::DOUBLE, param] ORDER BY {order}) FILTER (on_price) AS ps,
-           list(if(method = 'quantity_add', param, -param) ORDER BY {order}) FILTER (on_quantity) AS qs
+           list(if(method = 'quantity_add', param, -param) ORDER BY {order})
+               FILTER (on_quantity) AS qs
     FROM commands WHERE {wanted} GROUP BY name
 ), ends AS (
     SELECT runs.*,
            list_reduce(ps, lambda p, c: [0, CASE
                WHEN c[1] = 1 THEN greatest(1, c[2])
                WHEN p[2] IS NOT NULL THEN greatest(1, p[2] * (1 + c[2])) END], [0, price])[2] AS p,
-           list_reduce(qs::BIGINT[], lambda q, d: if(q IS NULL, NULL, greatest(1, q + d)), quantity) AS q
+           list_reduce(qs::BIGINT[], lambda q, d: if(q IS NULL, NULL, greatest(1, q + d)), quantity)
+               AS q
     FROM runs JOIN firsts USING (name)
 ), replayed AS (
     SELECT s.* REPLACE (
@@ -88,7 +92,8 @@ SELECT id, name, is_available, update_count FROM replayed"""
 
 def replay_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability flags brought up to date from the feed; other commands are ignored."""
-    updated = update_availability(_products(spark, data_dir), _commands(spark, data_dir))
+    commands = _commands(spark, data_dir, [AVAILABLE])
+    updated = update_availability(_products(spark, data_dir), commands)
     return updated.select("id", "name", "is_available", "update_count")
 
 
@@ -98,7 +103,7 @@ SELECT id, name, price, update_count FROM replayed"""
 
 def replay_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices brought up to date from the feed; other commands are ignored."""
-    commands = _commands(spark, data_dir).where(has_method(*PRICE_METHODS))
+    commands = _commands(spark, data_dir, PRICE_METHODS)
     updated = replay(_products(spark, data_dir), commands)
     return updated.select("id", "name", "price", "update_count")
 
@@ -109,7 +114,7 @@ SELECT id, name, quantity, update_count FROM replayed"""
 
 def replay_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock levels brought up to date from the feed; other commands are ignored."""
-    commands = _commands(spark, data_dir).where(has_method(*QUANTITY_METHODS))
+    commands = _commands(spark, data_dir, QUANTITY_METHODS)
     updated = replay(_products(spark, data_dir), commands)
     return updated.select("id", "name", "quantity", "update_count")
 
@@ -158,7 +163,8 @@ SELECT seq, log_no, name, method, if(on_price, 'price', 'quantity') AS field
 FROM commands c JOIN firsts USING (name) LEFT JOIN removals USING (name)
 WHERE seq <= coalesce(removed_seq, seq) AND (
     on_quantity AND quantity IS NULL OR method = 'price_percent' AND price IS NULL AND NOT EXISTS (
-        SELECT 1 FROM commands a WHERE a.name = c.name AND a.method = 'price_abs' AND a.seq < c.seq))"""
+        SELECT 1 FROM commands a
+        WHERE a.name = c.name AND a.method = 'price_abs' AND a.seq < c.seq))"""
 
 
 def replay_null_operands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +184,7 @@ FROM stored_products b LEFT JOIN replayed a ON a.id = b.id GROUP BY b.category""
 
 def replay_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, updates and stock value per category, before and after a replay."""
-    products = _products(spark, data_dir)
-    return category_impact(products, replay(products, _commands(spark, data_dir)))
+    return category_impact(_products(spark, data_dir), _commands(spark, data_dir))
 
 
 COMMAND_OUTCOMES_SQL = f"""{_COMMANDS}
@@ -247,5 +252,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_log")
 
 
-def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CheckedFeed(_feed(spark, data_dir)).accepted()
+def _commands(
+    spark: SparkSession, data_dir: str, methods: Collection[str] = KNOWN_METHODS
+) -> DataFrame:
+    return CheckedFeed(_feed(spark, data_dir), methods).accepted()

@@ -24,7 +24,7 @@ def custom_report(
 ) -> DataFrame:
     """Answer any top list, statistics and frequency requests, numbered by ``report`` from 1.
 
-    As the reports differ in their columns, each of their rows is given as the JSON object ``entry``.
+    As the reports differ in their columns, each row is given as the JSON object ``entry``.
     For typed columns, call ``ReportRequest.run`` on a table.
     """
     reports = []

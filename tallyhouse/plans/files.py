@@ -10,10 +10,11 @@ from tallyhouse.jobs.log_methods import run_log_methods_job
 from tallyhouse.jobs.tracks import ARRIVAL_ORDER, TRACK_SOURCES, track_records
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.output import warehouse_for
-from tallyhouse.reports.deliveries import intake_report, pickle_profile, read_all
+from tallyhouse.reports.deliveries import intake_report, pickle_profile
 from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.dataset import FORMATS, PICKLE_FORMATS, read_deliveries, read_table
-from tallyhouse.sources.intake import FileFormat, Intake
+from tallyhouse.sources.formats import FileFormat
+from tallyhouse.sources.intake import Intake, read_all
 from tallyhouse.sources.product_csv import PRODUCT_FILES, repair_products
 from tallyhouse.sources.property_json import PROPERTY_FILES
 from tallyhouse.sources.review_csv import REVIEW_FILES

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.products import apply_log_files, load_products
+from tallyhouse.jobs.products import apply_log_files, load_and_apply, load_products
 from tallyhouse.jobs.tracks import load_tracks
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.plans.products import product_and_log_files
@@ -35,10 +35,11 @@ class StoppingTable(Table):
         self._last_version = self.version + commits
         self._mid_commit = mid_commit
 
-    def _publish(self, state: dict[str, Any]) -> None:
+    def publish(self, state: dict[str, Any]) -> None:
+        """Publish as usual, but raise ``Stopped`` at the planned point."""
         if self.version == self._last_version:
             raise Stopped
-        super()._publish(state)
+        super().publish(state)
         if self.version == self._last_version and not self._mid_commit:
             raise Stopped
 
@@ -49,7 +50,8 @@ def products_job_restart(
     """The product table after a load and replay that were stopped twice and started again.
 
     The first start stops once the products are appended. The second commits half of the logs, and
-    stops with the rest written but not committed. The third finishes; the fourth finds nothing to do.
+    stops with the rest written but not committed. The third finishes, and the fourth finds
+    nothing left to do.
     """
     warehouse = warehouse_for(spark, data_dir, output_dir)
     product_files, log_files = product_and_log_files(spark, data_dir)
@@ -77,9 +79,7 @@ def products_job_second_run(
     warehouse = warehouse_for(spark, data_dir, output_dir)
     product_files, log_files = product_and_log_files(spark, data_dir)
     for delivery in ("first", "second"):
-        table = warehouse.table(PRODUCTS)
-        load_products(table, product_files, delivery)
-        apply_log_files(table, log_files, delivery)
+        load_and_apply(warehouse.table(PRODUCTS), product_files, log_files, delivery)
     return warehouse.table(PRODUCTS).read()
 
 

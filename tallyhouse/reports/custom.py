@@ -21,7 +21,7 @@ class ReportRequest:
 
     - ``top``: whole rows by ``field``, ascending unless ``descending``; ties go to the lower id.
     - ``stats``: the count, total, extremes and mean of the field's non-null values.
-    - ``frequency``: the rows per value, in order of value, or most frequent first if ``descending``.
+    - ``frequency``: the rows per value, by value, or most frequent first if ``descending``.
 
     ``limit`` cuts off a top list or frequency report; ``None`` or a negative number does not.
     """

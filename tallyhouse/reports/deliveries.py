@@ -1,22 +1,18 @@
 """Looking into a delivery without loading it."""
 
-from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import first_rows
-from tallyhouse.session import side_by_side
+from tallyhouse.operators.ranking import ranked_summary
+from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.dataset import FORMATS, PICKLE_FORMATS
-from tallyhouse.sources.intake import FileFormat, Intake
-from tallyhouse.sources.pickles import key_profile, raw_pickles, text_value
-
-
-def read_all(files: Mapping[str, DataFrame], formats: Iterable[FileFormat]) -> list[Intake]:
-    """Parse the ``files`` of several sources side by side, each with its format."""
-    spark = next(iter(files.values())).sparkSession
-    return side_by_side(spark, *(partial(Intake, files[f.source], f) for f in formats))
+from tallyhouse.sources.formats import record_of
+from tallyhouse.sources.intake import read_all
+from tallyhouse.sources.pickles import decode_pickles, if_text
 
 
 def intake_report(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,16 +21,35 @@ def intake_report(files: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def pickle_profile(files: Mapping[str, DataFrame]) -> DataFrame:
-    """Which keys and kinds of value the readable pickles of each source hold, and how often."""
-    intakes = read_all(files, (raw_pickles(file_format.source) for file_format in PICKLE_FORMATS))
-    profiles = (
-        key_profile(intake.records()).select(F.lit(intake.source).alias("source"), "*")
-        for intake in intakes
+    """Per source, key and kind of value, how many ``records`` and readable ``files`` have it."""
+    formats = (replace(file_format, parse=_parse_kinds) for file_format in PICKLE_FORMATS)
+    entries = (
+        intake.records().selectExpr(
+            f"'{intake.source}' AS source", "file_no", "explode(kinds) AS (field, kind)"
+        )
+        for intake in read_all(files, formats)
+    )
+    return (
+        reduce(DataFrame.union, entries)
+        .groupBy("source", "field", "kind")
+        .agg(F.count("*").alias("records"), F.count_distinct("file_no").alias("files"))
     )
-    return reduce(DataFrame.union, profiles)
 
 
 def methods_used(records: DataFrame) -> DataFrame:
-    """The distinct text values of ``method`` in decoded pickles, numbered in code point order."""
-    methods = records.select(text_value("method").alias("method")).dropna().distinct()
-    return first_rows(methods, ["method"], None)
+    """The distinct methods in records of the ``LOG_METHODS`` format, in code point order."""
+    return ranked_summary(records.select("method").dropna().distinct(), ["method"])
+
+
+def _parse_kinds(pieces: DataFrame) -> DataFrame:
+    kinds = "transform(dicts, d -> struct(transform_values(d, (k, v) -> v.kind) AS kinds))"
+    return decode_pickles(pieces).withColumn("records", F.expr(kinds))
+
+
+def _parse_methods(pieces: DataFrame) -> DataFrame:
+    methods = F.transform("dicts", lambda item: record_of({"method": if_text(item["method"])}))
+    return decode_pickles(pieces).withColumn("records", methods)
+
+
+# Change logs read only for their ``method``, so that no missing key or bad param rejects one.
+LOG_METHODS = replace(CHANGE_LOG_FILES, parse=_parse_methods)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.replay import first_products
-from tallyhouse.operators.ranking import first_rows
+from tallyhouse.operators.ranking import first_rows, ranked_summary
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.summaries import above_mean, bounded_mean, statistics
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.exports import Document
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import hold, stage
 
 TOP_LIMIT = 10
 PERCENTS = (5, 25, 50, 75, 95, 99)
@@ -67,8 +67,8 @@ class ProductReport:
         categories = _category_statistics(products, ["price", "quantity"])
         self._categories, self._top, (self._mean, self._dear) = side_by_side(
             products.sparkSession,
-            lambda: first_rows(categories, ["category"], None),
-            lambda: stage(most_updated_names(products)),
+            lambda: ranked_summary(categories, ["category"]),
+            lambda: hold(most_updated_names(products)),
             lambda: _mean_and_most_updated_above_it(products),
         )
 
@@ -150,7 +150,7 @@ def price_tiers(products: DataFrame) -> DataFrame:
 def _mean_and_most_updated_above_it(products: DataFrame) -> tuple[float | None, DataFrame]:
     mean = mean_price(products).first().avg_price
     dear = most_updated(products.where(F.col("price") > F.lit(mean)))
-    return mean, stage(dear.select("pos", "name", "update_count", "price"))
+    return mean, hold(dear.select("pos", "name", "update_count", "price"))
 
 
 def _category_statistics(products: DataFrame, fields: Sequence[str]) -> DataFrame:

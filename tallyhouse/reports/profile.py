@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import first_rows, top_list
+from tallyhouse.operators.ranking import ranked_summary, top_list
 from tallyhouse.operators.summaries import frequencies, statistics
 
 
@@ -33,26 +33,33 @@ class Profile:
     statistics_field: str
     frequency_field: str
 
-    def entries(self, table: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
-        """The profile as rows of section, pos, id, label and value, given its top ``lists``."""
-        sections = {
-            name: lists[name].selectExpr("pos", "id", self.label, f"double({spec.sort_field})")
-            for name, spec in self.top_lists.items()
-        }
-        sections[self.statistics_field] = _statistics_section(table, self.statistics_field)
-        counts = frequencies(table, self.frequency_field, "label", "rows")
-        sections[self.frequency_field] = first_rows(counts, ["label"], None).selectExpr(
-            "pos", "bigint(NULL)", "label", "double(rows)"
-        )
-        named = (
-            rows.toDF("pos", "id", "label", "value").select(F.lit(name).alias("section"), "*")
-            for name, rows in sections.items()
-        )
-        return reduce(DataFrame.union, named)
-
-
-def _statistics_section(table: DataFrame, field: str) -> DataFrame:
-    figures = table.agg(statistics(table, field).alias("s")).selectExpr("""
-        stack(4, 1L, 'sum', double(s.total), 2L, 'min', double(s.minimum),
-                 3L, 'max', double(s.maximum), 4L, 'avg', s.mean) AS (pos, label, value)""")
-    return figures.selectExpr("pos", "bigint(NULL)", "label", "value")
+    def figures(self, table: DataFrame) -> DataFrame:
+        """The sum, min, max and avg of the statistics field, as ``pos``, ``label``, ``value``."""
+        return table.agg(statistics(table, self.statistics_field).alias("s")).selectExpr("""
+            stack(4, 1L, 'sum', double(s.total), 2L, 'min', double(s.minimum),
+                     3L, 'max', double(s.maximum), 4L, 'avg', s.mean) AS (pos, label, value)""")
+
+    def counts(self, table: DataFrame) -> DataFrame:
+        """The rows per value of the frequency field, as ``pos``, ``label``, ``value``."""
+        return ranked_summary(frequencies(table, self.frequency_field, "label", "value"), ["label"])
+
+    def entries(
+        self, lists: Mapping[str, DataFrame], figures: DataFrame, counts: DataFrame
+    ) -> DataFrame:
+        """The parts of a profile put together, as rows of section, pos, id, label and value."""
+        sections = [
+            _section(name, lists[name], "id", self.label, top.sort_field)
+            for name, top in self.top_lists.items()
+        ]
+        sections.append(_section(self.statistics_field, figures))
+        sections.append(_section(self.frequency_field, counts))
+        return reduce(DataFrame.union, sections)
+
+
+def _section(
+    name: str, rows: DataFrame, row_id: str = "NULL", label: str = "label", value: str = "value"
+) -> DataFrame:
+    entries = rows.selectExpr(
+        "pos", f"bigint({row_id}) AS id", f"string({label}) AS label", f"double({value}) AS value"
+    )
+    return entries.select(F.lit(name).alias("section"), "*")

@@ -19,6 +19,12 @@ def piece_bytes(spark: SparkSession) -> int:
     return _at_least(spark, PIECE_BYTES, default=1 << 20, minimum=1)
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many tasks share a step that costs so much per byte that Spark must not merge them."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def _at_least(spark: SparkSession, name: str, default: int, minimum: int) -> int:
     value = int(spark.conf.get(name, str(default)))
     if value < minimum:

@@ -1,11 +1,13 @@
 """Change log files: pickled lists of commands. A file is one transaction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import is_invalid_update
-from tallyhouse.sources.intake import FileFormat, first_fault
-from tallyhouse.sources.pickles import parse_pickles, text_value
+from tallyhouse.sources.formats import FileFormat, record_of
+from tallyhouse.sources.pickles import ShorterLists, decode_pickles, if_text
+
+KEYS = ("name", "method", "param")
 
 
 def parse_change_logs(pieces: DataFrame) -> DataFrame:
@@ -13,18 +15,27 @@ def parse_change_logs(pieces: DataFrame) -> DataFrame:
 
     Unknown names and methods pass; they do nothing when the log is applied.
     """
-    number = F.when(F.col("fields.param.kind") != "text", F.col("fields.param.text"))
-    values = {
-        "name": text_value("name"),
-        "method": text_value("method"),
-        "param": number.try_cast("double"),
-    }
-    missing_keys = (
-        (F.expr(f"record IS NOT NULL AND fields.{key} IS NULL"), f"{key} is missing")
-        for key in values
+    commands = F.transform(F.transform("dicts", _command), _validated)
+    return decode_pickles(pieces).withColumn("records", commands)
+
+
+def _command(entries: Column) -> Column:
+    name, method, param = (entries[key] for key in KEYS)
+    absences = (F.when(entries[key].isNull(), f"{key} is missing") for key in KEYS)
+    return record_of(
+        {
+            "name": if_text(name),
+            "method": if_text(method),
+            "param": F.when(param.kind != "text", param.text).try_cast("double"),
+            "fault": F.coalesce(*absences),
+        }
     )
-    fault = first_fault(*missing_keys, (is_invalid_update(), "param does not suit the method"))
-    return parse_pickles(pieces).withColumns(values).withColumn("fault", fault).drop("fields")
 
 
-CHANGE_LOG_FILES = FileFormat("change_log_files", parse_change_logs)
+def _validated(command: Column) -> Column:
+    invalid = is_invalid_update(command.method, command.param)
+    fault = F.coalesce(command.fault, F.when(invalid, "param does not suit the method"))
+    return command.withField("fault", fault)
+
+
+CHANGE_LOG_FILES = FileFormat("change_log_files", parse_change_logs, ShorterLists())

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 
@@ -17,6 +18,13 @@ _UP_TO_BRACKET = re.compile(rb'(?s)(?:[^][{}"]++|"(?:[^"\\]++|\\.)*+")*+([][{}])
 _NEXT_OBJECT = re.compile(rb"[ \t\r\n]*+,[ \t\r\n]*+(?=\{)")
 
 
+class Cutter(Protocol):
+    """A way to cut the files of one format."""
+
+    def pieces(self, stream: pa.NativeFile, size: int) -> Iterator[bytes]:
+        """All pieces of a file, in order. Each has about ``size`` bytes, or one longer record."""
+
+
 @dataclass(frozen=True)
 class AtBoundary:
     """For formats whose record ends can be recognised anywhere, so pieces are read in parallel.
@@ -68,9 +76,6 @@ class FromStart:
         yield rest
 
 
-Cutter = AtBoundary | FromStart
-
-
 def split_repeating_header(data: bytes) -> tuple[bytes, bytes]:
     """Cut delimited text after its last complete record; the rest starts with the header again."""
     header = _RECORD.match(data)

@@ -1,17 +1,21 @@
 """A dataset: a folder with one ``<name>.parquet`` per stored table, feed and delivery."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
-from tallyhouse.sources.intake import FileFormat
+from tallyhouse.sources.formats import FileFormat
+from tallyhouse.sources.listing import list_files
 from tallyhouse.sources.product_csv import PRODUCT_FILES
 from tallyhouse.sources.property_json import PROPERTY_FILES
 from tallyhouse.sources.review_csv import REVIEW_FILES
 from tallyhouse.sources.track_pickles import TRACK_PICKLE_FILES
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
+from tallyhouse.storage import files
 
 TEXT_FORMATS = (PROPERTY_FILES, REVIEW_FILES, TRACK_TEXT_FILES, PRODUCT_FILES)
 PICKLE_FORMATS = (TRACK_PICKLE_FILES, CHANGE_LOG_FILES)
@@ -43,6 +47,27 @@ def read_deliveries(
     return {f.source: read_table(spark, data_dir, f.source) for f in formats}
 
 
+def open_deliveries(
+    spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The delivered files of every source, whether they lie loose or are packed in a table.
+
+    A source is read from ``<source>.parquet`` if the folder has that, and else from the subfolder
+    ``<source>``. ``paths`` names other files or subfolders for some sources.
+    """
+
+    def open_source(source: str) -> DataFrame:
+        if paths and source in paths:
+            return list_files(spark, files.existing(spark, f"{folder}/{paths[source]}"))
+        if files.exists(spark, table_path(folder, source)):
+            return read_table(spark, folder, source)
+        return list_files(spark, f"{folder}/{source}")
+
+    sources = [file_format.source for file_format in FORMATS]
+    opened = side_by_side(spark, *(partial(open_source, source) for source in sources))
+    return dict(zip(sources, opened, strict=True))
+
+
 def stored_tables(data_dir: str) -> dict[str, str]:
     """For each of the four tables, where a dataset keeps the rows that earlier runs left."""
     return {name: table_path(data_dir, f"stored_{name}") for name in schemas.TABLES}

@@ -5,109 +5,105 @@ either the file's ``content``, or the ``folder`` it lies in and its ``size``. Ta
 of a folder themselves, since Spark's file sources silently skip names that start with ``_``.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.settings import piece_bytes
+from tallyhouse.operators.sizing import size_in_bytes
+from tallyhouse.settings import full_width, piece_bytes
 from tallyhouse.sources.cutting import AtBoundary, Cutter
-from tallyhouse.storage.files import absolute
+from tallyhouse.sources.listing import open_folder
 
-# The columns that identify a piece of a file. Piece 0 is the start of the file.
-PIECE = ("file_no", "file_name", "piece")
-
-LISTING_SCHEMA = "file_no bigint, file_name string, folder string, size bigint"
+# The pieces of a file are numbered from 0.
 _PIECE_SCHEMA = "file_no bigint, file_name string, piece bigint, content binary"
 
 _BYTES_PER_TASK = 64 << 20
 _BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 256 << 10
+# The least that is worth a task of its own, as file content and as compressed in a table.
+_LEAST_BYTES_PER_TASK = 512 << 10
+_LEAST_STORED_BYTES_PER_TASK = 128 << 10
 
-# Markers and unfinished uploads, which are not deliveries.
-_NOT_DATA = re.compile(r"(?:\A|/)(?:\.|_temporary/|_SUCCESS\Z)|\._COPYING_\Z")
-# Hadoop's names for the file systems that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ANYWHERE = AtBoundary(rb"(?s).")
 
 _Reader = Callable[[pa.NativeFile, dict[str, Any]], Iterable[tuple[int, bytes]]]
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder and its subfolders, as a delivery. A missing folder holds no files.
-
-    ``file_name`` is the path within the folder. Files load in the order of these paths, with
-    leading underscores ignored and numbers compared by value: ``_part_2`` precedes ``part_10``.
-    """
-    folder = absolute(spark, folder)
-    file_system, base = open_folder(folder)
-    entries = file_system.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
-    sizes = {entry.path[len(base) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
-    names = sorted((name for name in sizes if not _NOT_DATA.search(name)), key=_load_order)
-    listing = {
-        "file_no": pa.array(range(1, len(names) + 1), pa.int64()),
-        "file_name": pa.array(names, pa.string()),
-        "folder": pa.repeat(folder, len(names)),
-        "size": pa.array((sizes[name] for name in names), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
-
-
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for an absolute folder. This also works inside a task."""
-    scheme, _, rest = folder.partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
-
-
 def in_folder(files: DataFrame) -> bool:
     """Whether a delivery points to files in a folder, as opposed to holding their content."""
     return "content" not in files.columns
 
 
-def read_pieces(files: DataFrame, cutter: Cutter | None) -> DataFrame:
-    """The bytes of a delivery: the ``PIECE`` columns and ``content``.
-
-    Ordinary files are one piece each and are not shuffled. Oversized files are cut, if the format
-    has a ``cutter``, and their pieces are spread over the cluster.
-    """
-    limit = piece_bytes(files.sparkSession)
+def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files of ordinary size, and those to be cut into pieces; ``None`` if there are none."""
     size = F.col("size") if in_folder(files) else F.octet_length("content")
-    oversized = files.where(size > limit)
-    if cutter is None or oversized.isEmpty():
-        return _whole(files)
-    return _whole(files.where(size <= limit)).unionByName(_cut(oversized, cutter, limit))
+    too_large = size > piece_bytes(files.sparkSession)
+    if files.where(too_large).isEmpty():
+        return files, None
+    return files.where(~too_large), files.where(too_large)
 
 
-def _whole(files: DataFrame) -> DataFrame:
-    files = files.withColumn("piece", F.lit(0).cast("bigint"))
+def read_whole(files: DataFrame) -> DataFrame:
+    """Each file as one ``piece``, with ``file_no``, ``file_name`` and its bytes as ``content``."""
     if in_folder(files):
-        return _read_in_tasks(_share_out(files), lambda stream, _: [(0, stream.read())])
-    return files.select(*PIECE, F.col("content").cast("binary"))
+        reads = _share_out(files.withColumn("piece", F.lit(0)))
+        return _read_in_tasks(reads, lambda stream, _: [(0, stream.read())])
+    return _on_idle_cores(_unpacked(files))
 
 
-def _cut(files: DataFrame, cutter: Cutter, limit: int) -> DataFrame:
+def read_cut(files: DataFrame, cutter: Cutter) -> DataFrame:
+    """Like ``read_whole``, but with each file cut into pieces that are spread over the cluster."""
+    limit = piece_bytes(files.sparkSession)
     if in_folder(files) and isinstance(cutter, AtBoundary):
         ranges = files.withColumn("piece", F.expr(f"explode(sequence(0, (size - 1) DIV {limit}))"))
         return _read_in_tasks(
-            _share_out(ranges.withColumn("size", F.lit(limit))),
+            _share_out(ranges.withColumn("size", F.least("size", F.lit(limit)))),
             lambda stream, row: [(row["piece"], cutter.piece(stream, limit, row["piece"]))],
         )
     if in_folder(files):
         files = _share_out(files.withColumn("piece", F.lit(0)))
     pieces = _read_in_tasks(files, lambda stream, _: enumerate(cutter.pieces(stream, limit)))
-    return pieces.repartition("file_no", "piece")
+    return pieces.repartition(full_width(files.sparkSession), "file_no", "piece")
+
+
+def read_bytes(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The unchanged bytes of the files whose ``file_no`` is ``wanted``, beside its other columns.
+
+    A large file of a folder comes in several pieces, which give the file when put together.
+    """
+    if in_folder(files):
+        pieces = read_cut(files.join(wanted, "file_no", "left_semi"), _ANYWHERE)
+    else:
+        pieces = _unpacked(files)
+    return pieces.join(wanted, "file_no")
+
+
+def _unpacked(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_no", "file_name", "0L AS piece", "binary(content) AS content")
+
+
+def _on_idle_cores(pieces: DataFrame) -> DataFrame:
+    """Spread a table of files that is too small to give every core a split of its own.
+
+    Parsing costs far more per byte than Spark assumes when it divides a scan.
+    """
+    size, cores = size_in_bytes(pieces), pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_STORED_BYTES_PER_TASK)
+    if tasks < 2 or size > cores * _BYTES_PER_TASK:
+        return pieces
+    return pieces.repartition(tasks, "file_no")
 
 
 def _share_out(reads: DataFrame) -> DataFrame:
     """Partition a list of reads by the bytes they stand for, which Spark cannot see."""
-    count, cost = reads.agg(F.count("*"), F.sum(F.col("size") + _OPEN_COST_BYTES)).first()
-    tasks = min(count, cost // _BYTES_PER_TASK + 1) if count else 1
-    return reads.repartition(tasks, "file_no", "piece")
+    count, size = reads.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    needed = (size + count * _OPEN_COST_BYTES) // _BYTES_PER_TASK + 1
+    useful = min(reads.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return reads.repartition(max(1, min(count, max(needed, useful))), "file_no", "piece")
 
 
 def _read_in_tasks(files: DataFrame, read: _Reader) -> DataFrame:
@@ -138,8 +134,3 @@ def _batched(pieces: Iterator[dict[str, Any]]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held)
-
-
-def _load_order(name: str) -> tuple[list[str | int], str]:
-    parts = re.split(r"([0-9]+)", re.sub(r"(\A|/)_+", r"\1", name))
-    return [int(part) if index % 2 else part for index, part in enumerate(parts)], name

@@ -1,144 +1,162 @@
 """Reading a delivery under the rule that one bad record rejects its whole file.
 
-Files are parsed once, piece by piece, and the parsed records are staged. A tally with one row per
-piece then holds all that concerns whole files: the verdict, and where each piece's positions
-start. The records themselves are never grouped or sorted by file.
+A file of ordinary size is judged by the task that parses it. So one scan, without a shuffle, yields
+the records of the sound files, the verdicts, and the bytes to quarantine.
+
+An oversized file is parsed in pieces, by many tasks. Its verdict and the positions of its records
+are then worked out from one summary row per piece; the records are never grouped by file.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.numbering import Numbered, reserve_numbers
-from tallyhouse.operators.skew import measured
-from tallyhouse.sources.cutting import AtBoundary, Cutter
-from tallyhouse.sources.deliveries import PIECE, in_folder, read_pieces
+from tallyhouse.operators.sizing import measured
+from tallyhouse.operators.skew import lookup
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.deliveries import by_size, read_bytes, read_cut, read_whole
+from tallyhouse.sources.formats import FileFormat
 from tallyhouse.storage.scratch import stage
 
-_BOOKKEEPING = (*PIECE, "record", "fault", "kept")
-
+# A piece's fault in words. ``offset`` is the number of records in the file's earlier pieces.
+_REASON = "coalesce('record ' || (offset + bad_record) || ': ', '') || fault"
 
-@dataclass(frozen=True)
-class FileFormat:
-    """One kind of delivered file.
 
-    ``parse`` turns pieces into rows. They carry the ``PIECE`` columns, the record's fields, and:
+class Intake:
+    """A parsed delivery: the records of its sound files, and a verdict on every file.
 
-    - ``record``: the position within the piece, from 1. A piece without records still gives one
-      row, where this is null.
-    - ``fault``: why the file must be rejected, or null.
-    - ``kept`` (optional): false for a record that is dropped without rejecting its file.
+    The files are parsed once, when the intake is created.
     """
 
-    source: str
-    parse: Callable[[DataFrame], DataFrame]
-    cutter: Cutter | None = None
-
-
-def decode_text(pieces: DataFrame) -> DataFrame:
-    """Replace the bytes of pieces by their ``text``, with a ``fault`` if they are not UTF-8."""
-    text = F.col("content").cast("string")
-    fault = F.when(~F.is_valid_utf8(text), "the file is not UTF-8 text")
-    return pieces.select(*PIECE, text.alias("text"), fault.alias("fault"))
-
-
-def first_fault(*checks: tuple[Column, str]) -> Column:
-    """The ``fault`` found so far, or else the message of the first condition that holds."""
-    return F.coalesce("fault", *(F.when(failed, message) for failed, message in checks))
-
-
-def each_record(records: Column, name: str) -> Column:
-    """Explode a piece's records as ``index`` and ``name``; a faulty piece gives one empty row."""
-    return F.posexplode_outer(F.when(F.isnull("fault"), records)).alias("index", name)
-
-
-class Intake:
-    """A parsed delivery: the records of its sound files, and a verdict on every file."""
-
     def __init__(self, files: DataFrame, file_format: FileFormat) -> None:
         self.source = file_format.source
         self._files = files
-        parsed = file_format.parse(read_pieces(files, file_format.cutter))
-        self._drops_records = "kept" in parsed.columns
-        if not self._drops_records:
-            parsed = parsed.withColumn("kept", F.col("record").isNotNull())
-        self._fields = [name for name in parsed.columns if name not in _BOOKKEEPING]
-        self._parsed = stage(parsed)
-        self._tally = stage(_tally(self._parsed))
+        ordinary, oversized = by_size(files)
+        reads = [partial(_parse_whole, ordinary, file_format)]
+        if oversized is not None:
+            reads.append(partial(_parse_in_pieces, oversized, file_format))
+        pieces, records = zip(*side_by_side(files.sparkSession, *reads), strict=True)
+        self._pieces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+        self._records = reduce(DataFrame.unionByName, records)
+        # The files that may be rejected without the parsing task having kept their bytes.
+        self._judged_later = oversized
 
     def records(self) -> DataFrame:
         """``file_no``, the position ``pos`` in that file, and the fields of each record."""
-        return self._records_of(self._sound_pieces())
+        kept = self._records.where("kept") if "kept" in self._records.columns else self._records
+        return kept.drop("piece", "record", "kept")
 
     def numbered(self, name: str, after: int = 0) -> Numbered:
         """``records``, led by a column that counts them in load order, on from ``after``."""
-        if self._drops_records:
+        if "kept" in self._records.columns:
             raise ValueError(f"positions in {self.source} have gaps; use number_rows instead")
         order = ["file_no", "piece"]
-        pieces, last = reserve_numbers(self._sound_pieces(), order, "records", "before", after)
-        number = (F.col("before") + F.col("record")).alias(name)
-        return Numbered(self._records_of(pieces, number), last)
+        sound = self._pieces.where("reason IS NULL").select(*order, "records")
+        starts, last = reserve_numbers(sound, order, "records", "before", after)
+        placed = self._records.join(starts, order)
+        columns = self.records().columns
+        return Numbered(placed.selectExpr(f"before + record AS {name}", *columns), last)
+
+    def reject(self, reasons: DataFrame) -> None:
+        """Reject further files, such as those that break a key, by ``file_no`` and ``reason``."""
+        reasons = stage(reasons.selectExpr("file_no", "reason AS objection"))
+        pieces = self._pieces.join(reasons, "file_no", "left")
+        self._pieces = pieces.withColumn("reason", F.nvl("reason", "objection")).drop("objection")
+        self._records = lookup(self._records, reasons, ["file_no"], "left_anti", spread_by=["pos"])
+        self._judged_later = self._files
 
     def verdicts(self) -> DataFrame:
         """One row per file: whether it is ``accepted``, its ``records``, or the ``reason``."""
-        return self._tally.where("piece = 0").select(
-            F.lit(self.source).alias("source"),
+        return self._pieces.where("piece = 0").selectExpr(
+            f"'{self.source}' AS source",
             "file_no",
             "file_name",
-            F.expr("reason IS NULL AS accepted"),
-            F.expr("if(reason IS NULL, file_records, 0) AS records"),
+            "reason IS NULL AS accepted",
+            "if(reason IS NULL, file_records, 0) AS records",
             "reason",
         )
 
-    def quarantine(self, verdicts: DataFrame | None = None) -> DataFrame:
-        """The rejected files with their ``reason`` and their bytes, in order of ``piece``.
-
-        A load that rejects further files for reasons of its own passes its own ``verdicts``.
-        """
-        verdicts = self.verdicts() if verdicts is None else verdicts
-        rejected = measured(verdicts.where("NOT accepted").select("source", "file_no", "reason"))
-        if in_folder(self._files):
-            wanted = self._files.join(rejected, "file_no", "left_semi")
-            content = read_pieces(wanted, AtBoundary(rb"(?s)."))
-        else:
-            content = read_pieces(self._files, None)
-        return content.join(rejected, "file_no").select("source", *PIECE, "reason", "content")
-
-    def _sound_pieces(self) -> DataFrame:
-        return self._tally.where("reason IS NULL").select("file_no", "piece", "offset", "records")
-
-    def _records_of(self, pieces: DataFrame, *leading: Column) -> DataFrame:
-        placed = self._parsed.where("kept").join(pieces, ["file_no", "piece"])
-        pos = (F.col("offset") + F.col("record")).alias("pos")
-        return placed.select(*leading, "file_no", pos, *self._fields)
-
-
-def _tally(parsed: DataFrame) -> DataFrame:
-    # There are only a few different faults. Grouping by them keeps the large aggregate on numbers.
-    by_fault = parsed.groupBy(*PIECE, "fault").agg(
-        F.expr("count(record) AS positions"),
-        F.expr("count_if(kept) AS records"),
-        F.expr("min(record) AS record"),
-    )
-    pieces = (
-        by_fault.repartition("file_no")
-        .groupBy(*PIECE)
-        .agg(
-            F.expr("sum(positions) AS positions"),
-            F.expr("sum(records) AS records"),
-            F.expr("min(struct(record, fault)) FILTER (WHERE fault IS NOT NULL) AS first"),
-        )
+    def quarantine(self) -> DataFrame:
+        """The rejected files with their ``reason`` and their bytes, in order of ``piece``."""
+        columns = ("file_no", "file_name", "piece", "reason", "content")
+        rejected = self._pieces.where("piece = 0 AND reason IS NOT NULL").select(*columns)
+        if self._judged_later is not None:
+            wanted = measured(rejected.where("content IS NULL").select("file_no", "reason"))
+            read_again = read_bytes(self._judged_later, wanted).select(*columns)
+            rejected = rejected.where("content IS NOT NULL").union(read_again)
+        return rejected.selectExpr(f"'{self.source}' AS source", "*")
+
+
+def read_all(files: Mapping[str, DataFrame], formats: Iterable[FileFormat]) -> list[Intake]:
+    """Parse the ``files`` of several sources side by side, each with its format."""
+    spark = next(iter(files.values())).sparkSession
+    return side_by_side(spark, *(partial(Intake, files[f.source], f) for f in formats))
+
+
+def _parse_whole(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame, DataFrame]:
+    summaries, records = _staged(file_format.parse(read_whole(files)))
+    pieces = summaries.withColumn("offset", F.lit(0)).selectExpr(
+        "*", "records AS file_records", f"{_REASON} AS reason"
     )
+    return pieces, _positioned(records.withColumn("offset", F.lit(0)))
+
+
+def _parse_in_pieces(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame, DataFrame]:
+    summaries, records = _staged(file_format.parse(read_cut(files, file_format.cutter)))
     so_far = Window.partitionBy("file_no").orderBy("piece")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reason = F.expr("coalesce('record ' || (offset + first.record) || ': ', '') || first.fault")
-    placed = pieces.withColumn("offset", F.sum("positions").over(so_far) - F.col("positions"))
-    return placed.select(
-        *PIECE,
-        "offset",
-        "records",
-        F.sum("records").over(whole_file).alias("file_records"),
-        F.first(reason, ignorenulls=True).over(whole_file).alias("reason"),
+    pieces = stage(
+        summaries.drop("content")
+        .withColumn("offset", F.sum("positions").over(so_far) - F.col("positions"))
+        .withColumn("file_records", F.sum("records").over(whole_file))
+        .withColumn("reason", F.first(F.expr(_REASON), ignorenulls=True).over(whole_file))
     )
+    sound = pieces.where("reason IS NULL").select("file_no", "piece", "offset")
+    return pieces, _positioned(records.join(sound, ["file_no", "piece"]))
+
+
+def _staged(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write parsed pieces out flat. Returns a summary per piece, and the sound pieces' records.
+
+    Both come from one table, in which the first row of each piece also carries its summary. A piece
+    that is faulty or empty has only that row.
+    """
+    fields = parsed.schema["records"].dataType.elementType.names
+    faults = "records.fault" if "fault" in fields else "array(string(NULL))"
+    kept = "array_remove(records.kept, false)" if "kept" in fields else "records"
+    first_fault = F.expr(f"get(array_compact({faults}), 0)")
+    judged = parsed.withColumn("first_fault", first_fault).selectExpr(
+        "file_no",
+        "piece",
+        "if(coalesce(fault, first_fault) IS NULL, records, NULL) AS sound_records",
+        f"""struct(
+            file_name,
+            bigint(array_size(records)) AS positions,
+            bigint(array_size({kept})) AS records,
+            if(fault IS NULL, array_position({faults}, first_fault), NULL) AS bad_record,
+            coalesce(fault, first_fault) AS fault,
+            if(coalesce(fault, first_fault) IS NULL, NULL, content) AS content
+        ) AS summary""",
+    )
+    exploded = judged.selectExpr(
+        "file_no", "piece", "summary", "posexplode_outer(sound_records) AS (index, item)"
+    )
+    rows = stage(
+        exploded.selectExpr(
+            "file_no",
+            "piece",
+            "index + 1L AS record",
+            "item.*",
+            "if(index > 0, NULL, summary) AS summary",
+        ).drop("fault")
+    )
+    summaries = rows.where("summary IS NOT NULL").select("file_no", "piece", "summary.*")
+    return summaries, rows.where("record IS NOT NULL").drop("summary")
+
+
+def _positioned(records: DataFrame) -> DataFrame:
+    others = [name for name in records.columns if name not in ("file_no", "offset")]
+    return records.select("file_no", F.expr("offset + record AS pos"), *others)

@@ -1,73 +1,59 @@
 """Pickled lists of dicts, decoded without running anything that a pickle asks for.
 
-Python only unpacks the bytes. Each dict becomes a map ``fields`` from key to ``kind`` and ``text``,
-which keeps an absent key apart from None and a number apart from numeric text. All conversion and
+Python only unpacks the bytes. Each dict becomes a map from key to ``kind`` and ``text``, which
+keeps an absent key apart from None and a number apart from numeric text. All conversion and
 validation is done on that map, in Spark.
 """
 
 import io
 import pickle
-from collections.abc import Iterator
-from itertools import accumulate, islice
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, groupby
 from types import NoneType
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tallyhouse.settings import group_rows
-from tallyhouse.sources.intake import FileFormat
+from tallyhouse.schemas import STRING, columns
 
 _KINDS = {str: "text", int: "integer", float: "float", bool: "boolean", NoneType: "none"}
-_SCHEMA = (
-    "file_no bigint, file_name string, piece bigint, record bigint, fault string, "
-    "fields map<string, struct<kind: string, text: string>>"
+_DECODED = columns(
+    fault=STRING, dicts=ArrayType(MapType(STRING, columns(kind=STRING, text=STRING)))
 )
-_PLACE_TYPES = {
-    "file_no": pa.int64(),
-    "file_name": pa.string(),
-    "piece": pa.int64(),
-    "record": pa.int64(),
-    "fault": pa.string(),
-}
-_RECORDS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 1 << 20
 # Python refuses to print huge integers. Beyond this one, all are infinite as doubles anyway.
 _HUGE = 10**400
 
 
-def parse_pickles(pieces: DataFrame) -> DataFrame:
-    """One row of ``fields`` per dict. Anything but one complete list of flat dicts is a fault.
-
-    A pickle cannot be cut before it is decoded, so a long list is divided into pieces afterwards.
-    """
-    per_piece = group_rows(pieces.sparkSession)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in batch.to_pylist())
-        rows = (row for file in files for row in _rows(file, per_piece))
-        while some := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield _to_arrow(some)
-
-    return pieces.mapInArrow(decode, _SCHEMA)
+def decode_pickles(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``dicts``. Anything but one complete list of flat dicts is a ``fault``."""
+    return pieces.mapInArrow(_decode, StructType([*pieces.schema, *_DECODED]))
 
 
-def raw_pickles(source: str) -> FileFormat:
-    """The format that accepts every readable pickle, whatever keys its dicts have."""
-    return FileFormat(source, parse_pickles)
+def if_text(value: Column) -> Column:
+    """A decoded value if it is text, and null otherwise."""
+    return F.when(value.kind == "text", value.text)
 
 
-def text_value(key: str) -> Column:
-    """The value of a key in ``fields`` if it is text, and null otherwise."""
-    return F.expr(f"if(fields['{key}'].kind = 'text', fields['{key}'].text, NULL)")
+class ShorterLists:
+    """Cuts a long pickled list into shorter ones.
 
+    A pickle has no record boundaries that can be found without decoding it, so one task has to hold
+    the whole list. It does nothing else with it: the records are converted in parallel.
+    """
 
-def key_profile(records: DataFrame) -> DataFrame:
-    """For each key and kind of value in decoded pickles, how many records and files have it."""
-    entries = records.select("file_no", F.explode("fields").alias("field", "value"))
-    return entries.groupBy("field", F.col("value.kind").alias("kind")).agg(
-        F.count("*").alias("records"), F.count_distinct("file_no").alias("files")
-    )
+    def pieces(self, stream: pa.NativeFile, size: int) -> Iterator[bytes]:
+        """All pieces of a file, in order. A file that cannot be decoded stays whole."""
+        content = stream.read()
+        _, dicts = _load(content)
+        if not dicts:
+            yield content
+        step = len(dicts) * size // len(content) + 1
+        for start in range(0, len(dicts), step):
+            yield pickle.dumps(dicts[start : start + step])
 
 
 class _DataOnlyUnpickler(pickle.Unpickler):
@@ -75,45 +61,66 @@ class _DataOnlyUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"it refers to {module!a}.{name!a}")
 
 
-def _load(content: bytes) -> list[dict]:
+def _load(content: bytes) -> tuple[str | None, list[dict[str, Any]]]:
+    """A pickle's fault, or else its dicts without the entries whose key is not text."""
     stream = io.BytesIO(content)
-    records = _DataOnlyUnpickler(stream).load()
-    if stream.read(1):
-        raise ValueError("more data follows its end")
-    if type(records) is not list or any(type(record) is not dict for record in records):
-        raise ValueError("it is not a list of dicts")
-    held = {type(item) for record in records for entry in record.items() for item in entry}
-    if not held <= _KINDS.keys():
-        raise ValueError("a dict holds something other than text, numbers, booleans or None")
-    return records
-
-
-def _rows(file: dict[str, Any], per_piece: int) -> Iterator[tuple]:
     # Damaged pickles raise almost any kind of error, and each means the same here.
     try:
-        records, fault = _load(file["content"]), None
+        dicts = _DataOnlyUnpickler(stream).load()
     except Exception as error:
-        records, fault = [], f"the pickle is unusable: {error}"
-    if not records:
-        yield file["file_no"], file["file_name"], 0, None, fault, {}
-    for index, record in enumerate(records):
-        piece, before = divmod(index, per_piece)
-        named = {key: value for key, value in record.items() if type(key) is str}
-        yield file["file_no"], file["file_name"], piece, before + 1, None, named
-
-
-def _to_arrow(rows: list[tuple]) -> pa.RecordBatch:
-    *places, records = zip(*rows, strict=True)
-    values = [value for record in records for value in record.values()]
-    kinds = pa.array([_KINDS[type(value)] for value in values], pa.string())
+        return f"the pickle cannot be decoded: {error}", []
+    if stream.read(1):
+        return "more data follows the end of the pickle", []
+    if type(dicts) is not list or not _types(dicts) <= {dict}:
+        return "the pickle is not a list of dicts", []
+    key_types = _types(chain.from_iterable(dicts))
+    if not key_types | _types(_values(dicts)) <= _KINDS.keys():
+        return "a dict holds something other than text, numbers, booleans or None", []
+    if key_types - {str}:
+        dicts = [{key: item[key] for key in item if type(key) is str} for item in dicts]
+    return None, dicts
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in chain.from_iterable(map(_slices, batches)):
+        faults, lists = zip(*map(_load, pieces["content"].to_pylist()), strict=True)
+        decoded = [_strings(faults), _to_arrow(lists)]
+        yield pa.record_batch([*pieces.columns, *decoded], [*pieces.schema.names, *_DECODED.names])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that are small enough to hold as Python objects."""
+    ends = accumulate(content.as_buffer().size for content in batch["content"])
+    start = 0
+    for _, members in groupby(end // _BYTES_PER_BATCH for end in ends):
+        length = len(list(members))
+        yield batch.slice(start, length)
+        start += length
+
+
+def _to_arrow(lists: Iterable[list[dict[str, Any]]]) -> pa.Array:
+    dicts = list(chain.from_iterable(lists))
+    values = list(_values(dicts))
+    kinds = _strings(list(map(_KINDS.get, map(type, values))))
     texts = _strings([value if type(value) is str else _spell(value) for value in values])
-    fields = pa.MapArray.from_arrays(
-        pa.array(accumulate(map(len, records), initial=0), pa.int32()),
-        _strings([key for record in records for key in record]),
+    maps = pa.MapArray.from_arrays(
+        _offsets(dicts),
+        _strings(list(chain.from_iterable(dicts))),
         pa.StructArray.from_arrays([kinds, texts], ["kind", "text"]),
     )
-    columns = map(pa.array, places, _PLACE_TYPES.values())
-    return pa.record_batch([*columns, fields], [*_PLACE_TYPES, "fields"])
+    return pa.ListArray.from_arrays(_offsets(lists), maps)
+
+
+def _types(items: Iterable[Any]) -> set[type]:
+    return set(map(type, items))
+
+
+def _values(dicts: Iterable[dict]) -> Iterator[Any]:
+    return chain.from_iterable(map(dict.values, dicts))
+
+
+def _offsets(containers: Iterable[Any]) -> pa.Array:
+    return pa.array(accumulate(map(len, containers), initial=0), pa.int32())
 
 
 def _spell(value: float | None) -> str | None:
@@ -122,7 +129,7 @@ def _spell(value: float | None) -> str | None:
     return repr(value if type(value) is float else max(-_HUGE, min(int(value), _HUGE)))
 
 
-def _strings(texts: list[str | None]) -> pa.Array:
+def _strings(texts: Iterable[str | None]) -> pa.Array:
     try:
         return pa.array(texts, pa.string())
     except UnicodeEncodeError:

@@ -11,40 +11,35 @@ from tallyhouse.functions.text import is_lowercase_word
 from tallyhouse.operators.repair import shift_right
 from tallyhouse.schemas import UNKNOWN_CATEGORY
 from tallyhouse.sources.cutting import AtBoundary
-from tallyhouse.sources.deliveries import PIECE
-from tallyhouse.sources.intake import FileFormat, decode_text, each_record, first_fault
+from tallyhouse.sources.formats import FileFormat, decode_text, fail_where
 
 # The first line of a product file, and the names of its fields in the product table.
 HEADER = "name;price;quantity;category;fromCity;isAvailable;views"
 FIELDS = ("name", "price", "quantity", "category", "from_city", "is_available", "views")
 
+_PADDED = ", ".join(f"nullif(get(line, {i}), '') AS {name}" for i, name in enumerate(FIELDS))
+_BY_POSITION = f"""transform(lines, line -> struct(
+    bigint(size(line)) AS field_count,
+    {_PADDED},
+    if(size(line) > {len(FIELDS)}, 'the line has more than {len(FIELDS)} fields', NULL) AS fault
+))"""
+
 
 def parse_product_lines(pieces: DataFrame) -> DataFrame:
     """Each line's ``field_count`` and its fields by position, as text; empty or absent is null.
 
     Lines end at any run of CR and LF. A wrong header or a line with too many fields is a fault.
     """
+    lines = F.array_remove(F.split(F.replace("text", F.lit("\r"), F.lit("\n")), "\n"), "")
     starts_file = F.col("piece") == 0
-    wrong_header = starts_file & ~F.get("lines", 0).eqNullSafe(HEADER)
-    texts = (
-        decode_text(pieces)
-        .withColumn("lines", F.array_remove(F.split("text", r"[\r\n]+"), ""))
-        .withColumn("fault", first_fault((wrong_header, f"the first line must be {HEADER}")))
+    checked = fail_where(
+        decode_text(pieces).withColumn("lines", lines),
+        starts_file & ~F.get("lines", 0).eqNullSafe(HEADER),
+        f"the first line must be {HEADER}",
     )
     body = F.slice("lines", starts_file.cast("int") + 1, F.size("lines"))
-    lines = texts.select(*PIECE, "fault", each_record(body, "line"))
-    field_count = F.array_size("fields").cast("bigint")
-    too_long = (field_count > len(FIELDS), f"the line has more than {len(FIELDS)} fields")
-    return lines.withColumn("fields", split_fields(F.col("line"))).select(
-        *PIECE,
-        F.expr("index + 1 AS record"),
-        first_fault(too_long).alias("fault"),
-        field_count.alias("field_count"),
-        *(
-            F.nullif(unquote(F.get("fields", i)), F.lit("")).alias(name)
-            for i, name in enumerate(FIELDS)
-        ),
-    )
+    values = F.transform(body, lambda line: F.transform(split_fields(line), unquote))
+    return checked.withColumn("lines", values).withColumn("records", F.expr(_BY_POSITION))
 
 
 def repair_products(

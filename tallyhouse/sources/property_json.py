@@ -4,17 +4,17 @@ The fields are declared as variants and converted afterwards. Read directly as t
 missing key would look like a null, and a number would pass as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import PROPERTIES
 from tallyhouse.sources.cutting import FromStart, split_json_array
-from tallyhouse.sources.deliveries import PIECE
-from tallyhouse.sources.intake import FileFormat, decode_text, each_record, first_fault
+from tallyhouse.sources.formats import FileFormat, decode_text, fail_where
 
+_COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in PROPERTIES.schema}
 # The JSON types that each field accepts, named as ``schema_of_variant`` names them. VOID is null.
 _ACCEPTED_TYPES = {
-    **{field.name: (field.dataType.simpleString().upper(), "VOID") for field in PROPERTIES.schema},
+    **{name: (column_type.upper(), "VOID") for name, column_type in _COLUMN_TYPES.items()},
     "id": ("BIGINT",),
     "parking": ("BOOLEAN",),
 }
@@ -23,7 +23,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def parse_properties(pieces: DataFrame) -> DataFrame:
-    """Typed property rows, with ``parking`` as 1 or 0. Unknown keys are ignored."""
+    """Typed properties, with ``parking`` as 1 or 0. Unknown keys are ignored."""
     # ``from_json`` ignores whatever follows the first value. A second array is therefore put after
     # the text, holding the text's hash: it is read back only if the text is exactly one value.
     seal = F.xxhash64("text").cast("string")
@@ -34,28 +34,19 @@ def parse_properties(pieces: DataFrame) -> DataFrame:
     complete = F.expr(
         "if(array_size(arrays) = 2 AND arrays[0] IS NOT NULL, to_json(get(arrays[1], 0).id), NULL)"
     ).eqNullSafe(seal)
-    objects = arrays.withColumn(
-        "fault", first_fault((~complete, "the file is not one complete JSON array of objects"))
-    ).select(*PIECE, "fault", each_record(F.get("arrays", 0), "object"))
-    return objects.select(
-        *PIECE,
-        F.expr("index + 1 AS record"),
-        F.coalesce("fault", *map(_field_fault, _ACCEPTED_TYPES)).alias("fault"),
-        *(
-            F.col(f"object.{field.name}").try_cast(field.dataType).alias(field.name)
-            for field in PROPERTIES.schema
-        ),
-    )
+    checked = fail_where(arrays, ~complete, "the file is not one complete JSON array of objects")
+
+    fields = ", ".join(f"try_cast(item.{n} AS {kind}) AS {n}" for n, kind in _COLUMN_TYPES.items())
+    faults = " ".join(map(_fault_cases, _ACCEPTED_TYPES))
+    records = f"transform(get(arrays, 0), item -> struct({fields}, CASE {faults} END AS fault))"
+    return checked.withColumn("records", F.expr(records))
 
 
-def _field_fault(name: str) -> Column:
+def _fault_cases(name: str) -> str:
     accepted = ", ".join(f"'{kind}'" for kind in _ACCEPTED_TYPES[name])
-    return F.expr(f"""
-        CASE WHEN index IS NULL THEN NULL
-             WHEN object.{name} IS NULL THEN '{name} is missing'
-             WHEN schema_of_variant(object.{name}) NOT IN ({accepted})
-                 THEN '{name} has the wrong type'
-        END""")
+    return f"""
+        WHEN item.{name} IS NULL THEN '{name} is missing'
+        WHEN schema_of_variant(item.{name}) NOT IN ({accepted}) THEN '{name} has the wrong type'"""
 
 
 PROPERTY_FILES = FileFormat("property_files", parse_properties, FromStart(split_json_array))

@@ -1,57 +1,47 @@
 """Review files: semicolon-separated records whose columns are found by each file's own header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import first_record, split_fields, split_records, unquote
 from tallyhouse.functions.numbers import parse_decimal, parse_integer
 from tallyhouse.schemas import REVIEW_SCORES
 from tallyhouse.sources.cutting import FromStart, split_repeating_header
-from tallyhouse.sources.deliveries import PIECE
-from tallyhouse.sources.intake import FileFormat, decode_text, each_record, first_fault
+from tallyhouse.sources.formats import FileFormat, converted, decode_text, fail_where, record_of
 
-HEADERS = ("name", "rating", *REVIEW_SCORES, "comment")
+# The columns of the review table, and the headers under which files have them.
+HEADERS = {"property_name": "name", **{h: h for h in ("rating", *REVIEW_SCORES, "comment")}}
+
+_NUMBERS = {"rating": parse_decimal, **dict.fromkeys(REVIEW_SCORES, parse_integer)}
 
 
 def parse_reviews(pieces: DataFrame) -> DataFrame:
-    """Typed review rows. A missing column or a bad number is a fault.
+    """Typed reviews. A missing column or a bad number is a fault.
 
     Text is not trimmed. An empty field stays empty, while one that a short record lacks is null.
     Other columns are ignored, and of two columns with one name the last counts.
     """
-    header = F.transform(split_fields(first_record(F.col("text"))), unquote)
-    places = F.transform(
-        F.lit(list(HEADERS)),
-        lambda wanted: F.array_max(F.transform("header", lambda h, i: F.when(h == wanted, i))),
+    text = F.col("text")
+    places = (
+        f"int(size(header) - array_position(reverse(header), '{name}')) AS place_of_{column}"
+        for column, name in HEADERS.items()
     )
-    lacks_column = F.exists("places", F.isnull)
-    texts = (
+    headed = (
         decode_text(pieces)
-        .withColumns({"header": header, "records": split_records(F.col("text"))})
-        .withColumn("places", places)
-        .withColumn("fault", first_fault((lacks_column, f"the header must name {HEADERS}")))
-    )
-    body = F.slice("records", 2, F.size("records"))
-    records = texts.select(*PIECE, "fault", "places", each_record(body, "line"))
-    values = records.withColumn("fields", split_fields(F.col("line"))).withColumns(
-        {name: unquote(F.expr(f"get(fields, places[{i}])")) for i, name in enumerate(HEADERS)}
-    )
-    numbers = {
-        "rating": parse_decimal(F.col("rating")),
-        **{score: parse_integer(F.col(score)) for score in REVIEW_SCORES},
-    }
-    bad_numbers = (
-        (F.expr(f"index IS NOT NULL AND {name} IS NULL"), f"{name} is not a valid number")
-        for name in numbers
-    )
-    return values.withColumns(numbers).select(
-        *PIECE,
-        F.expr("index + 1 AS record"),
-        first_fault(*bad_numbers).alias("fault"),
-        F.col("name").alias("property_name"),
-        *numbers,
-        "comment",
+        .withColumn("header", F.transform(split_fields(first_record(text)), unquote))
+        .selectExpr("*", *places)
     )
+    names = list(HEADERS.values())
+    lacks_column = F.size(F.array_except(F.lit(names), "header")) > 0
+    checked = fail_where(headed, lacks_column, f"the header must name {', '.join(names)}")
+
+    lines = F.filter(split_records(text), lambda _, index: index > 0)
+    texts = F.transform(F.transform(lines, split_fields), _by_header)
+    return checked.withColumn("records", converted(texts, _NUMBERS, required=True))
+
+
+def _by_header(fields: Column) -> Column:
+    return record_of({column: unquote(F.get(fields, f"place_of_{column}")) for column in HEADERS})
 
 
 REVIEW_FILES = FileFormat("review_files", parse_reviews, FromStart(split_repeating_header))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_decimal, parse_integer
-from tallyhouse.sources.deliveries import PIECE
-from tallyhouse.sources.intake import FileFormat
-from tallyhouse.sources.pickles import parse_pickles
+from tallyhouse.sources.formats import FileFormat, record_of
+from tallyhouse.sources.pickles import ShorterLists, decode_pickles
 
 
 def parse_pickled_tracks(pieces: DataFrame) -> DataFrame:
@@ -14,31 +13,34 @@ def parse_pickled_tracks(pieces: DataFrame) -> DataFrame:
 
     A number that is None or cannot be converted drops its record, but does not reject the file.
     """
-    typed = parse_pickles(pieces).select(
-        *PIECE,
-        "record",
-        "fault",
-        F.col("fields.artist.text").alias("artist"),
-        F.col("fields.song.text").alias("song"),
-        _unless_absent("duration_ms", _integer("duration_ms"), 0),
-        _unless_absent("year", _integer("year"), 0),
-        _unless_absent("tempo", parse_decimal(F.col("fields.tempo.text")), 0.0),
-        _unless_absent("genre", F.col("fields.genre.text"), ""),
+    tracks = F.transform(F.transform("dicts", _track), _kept_if_converted)
+    return decode_pickles(pieces).withColumn("records", tracks)
+
+
+def _track(entries: Column) -> Column:
+    duration, year, tempo, genre = (entries[k] for k in ("duration_ms", "year", "tempo", "genre"))
+    return record_of(
+        {
+            "artist": entries["artist"].text,
+            "song": entries["song"].text,
+            "duration_ms": F.when(duration.isNull(), 0).otherwise(_integer(duration)),
+            "year": F.when(year.isNull(), 0).otherwise(_integer(year)),
+            "tempo": F.when(tempo.isNull(), 0.0).otherwise(parse_decimal(tempo.text)),
+            "genre": F.when(genre.isNull(), "").otherwise(genre.text),
+        }
     )
-    needed = ("record", "duration_ms", "year", "tempo")
-    return typed.withColumn("kept", F.expr(" AND ".join(f"{n} IS NOT NULL" for n in needed)))
 
 
-def _integer(key: str) -> Column:
+def _integer(value: Column) -> Column:
     """A float is cut toward zero, whereas text must spell an integer: 1.9 passes, '1.9' fails."""
-    text = F.col(f"fields.{key}.text")
-    number = text.try_cast("double")
+    number = value.text.try_cast("double")
     truncated = F.when(number < 2.0**63, number.try_cast("bigint"))
-    return F.when(F.col(f"fields.{key}.kind") == "float", truncated).otherwise(parse_integer(text))
+    return F.when(value.kind == "float", truncated).otherwise(parse_integer(value.text))
 
 
-def _unless_absent(key: str, value: Column, default: object) -> Column:
-    return F.when(F.isnull(f"fields.{key}"), default).otherwise(value).alias(key)
+def _kept_if_converted(track: Column) -> Column:
+    kept = track.duration_ms.isNotNull() & track.year.isNotNull() & track.tempo.isNotNull()
+    return track.withField("kept", kept)
 
 
-TRACK_PICKLE_FILES = FileFormat("track_pickle_files", parse_pickled_tracks)
+TRACK_PICKLE_FILES = FileFormat("track_pickle_files", parse_pickled_tracks, ShorterLists())

@@ -4,53 +4,41 @@ A line splits at its first ``::``, and both sides lose their outer Unicode white
 are ignored. A block with at least one key is a record, and a repeated key keeps its last value.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_decimal, parse_integer
+from tallyhouse.functions.text import strip
 from tallyhouse.schemas import TRACK_FIELDS
 from tallyhouse.sources.cutting import AtBoundary
-from tallyhouse.sources.deliveries import PIECE
-from tallyhouse.sources.intake import FileFormat, Intake, decode_text, each_record, first_fault
+from tallyhouse.sources.formats import FileFormat, converted, decode_text, record_of
+from tallyhouse.sources.intake import Intake
 
 BLOCK_DELIMITER = "===="
 KEY_SEPARATOR = "::"
 
-_GAP = r"[\p{IsWhite_Space}&&[^\n]]*+"
-_KEY = r"|.*?\P{IsWhite_Space}"
-_VALUE = r".*\P{IsWhite_Space}|"
-_ENTRY = rf"(?md)^{_GAP}({_KEY}){_GAP}{KEY_SEPARATOR}{_GAP}({_VALUE})"
-_BEFORE_DELIMITER = AtBoundary(rf"\n(?={BLOCK_DELIMITER})".encode())
-
 _NUMBERS = {"duration_ms": parse_integer, "year": parse_integer, "tempo": parse_decimal}
 
 
 def parse_blocks(pieces: DataFrame) -> DataFrame:
-    """One row per record, with its ``keys`` and ``values`` from the last line to the first."""
-    blocks = F.split("text", rf"(?:\A|\n){BLOCK_DELIMITER}[^\n]*+")
-    records = F.filter(blocks, lambda block: block.contains(KEY_SEPARATOR))
-    return (
-        decode_text(pieces)
-        .select(*PIECE, "fault", each_record(records, "block"))
-        .select(
-            *PIECE,
-            F.expr("index + 1 AS record"),
-            "fault",
-            F.reverse(F.regexp_extract_all("block", F.lit(_ENTRY), 1)).alias("keys"),
-            F.reverse(F.regexp_extract_all("block", F.lit(_ENTRY), 2)).alias("values"),
-        )
-    )
+    """Records as the ``keys`` and ``values`` of their lines, from the last line to the first."""
+    blocks = F.split(F.concat(F.lit("\n"), "text"), rf"\n{BLOCK_DELIMITER}[^\n]*+")
+    records = F.filter(blocks, _has_key)
+    lines = F.transform(records, lambda block: F.reverse(F.filter(F.split(block, "\n"), _has_key)))
+    return decode_text(pieces).withColumn("records", F.transform(lines, _keys_and_values))
 
 
 def parse_text_tracks(pieces: DataFrame) -> DataFrame:
     """Typed track records. An absent key gives null; a number that is given but bad is a fault."""
-    texts = parse_blocks(pieces).withColumns({name: _value_of(name) for name in TRACK_FIELDS})
-    typed = texts.withColumns({name: parse(F.col(name)) for name, parse in _NUMBERS.items()})
-    bad_numbers = (
-        (F.isnull(name) & F.array_contains("keys", name), f"{name} is not a valid number")
-        for name in _NUMBERS
-    )
-    return typed.select(*PIECE, "record", first_fault(*bad_numbers).alias("fault"), *TRACK_FIELDS)
+
+    def texts(block: Column) -> Column:
+        keys, values = block["keys"], block["values"]
+        return record_of({name: _value_of(name, keys, values) for name in TRACK_FIELDS})
+
+    tracks = converted(F.transform("records", texts), _NUMBERS, required=False)
+    return parse_blocks(pieces).withColumn("records", tracks)
 
 
 def block_fields(files: DataFrame) -> DataFrame:
@@ -58,19 +46,35 @@ def block_fields(files: DataFrame) -> DataFrame:
 
     Nothing is converted, so a bad number rejects no file.
     """
-    blocks = Intake(files, FileFormat(TRACK_TEXT_FILES.source, parse_blocks, _BEFORE_DELIMITER))
+    blocks = Intake(files, replace(TRACK_TEXT_FILES, parse=parse_blocks))
     fields = blocks.records().withColumn("field", F.explode(F.array_distinct("keys")))
     return fields.select(
         "file_no",
         "pos",
         "field",
-        _value_of(F.col("field")).alias("value"),
+        _value_of(F.col("field"), F.col("keys"), F.col("values")).alias("value"),
         F.expr("bigint(size(keys) - size(array_remove(keys, field))) AS occurrences"),
     )
 
 
-def _value_of(key: Column | str) -> Column:
-    return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
+def _has_key(text: Column) -> Column:
+    return text.contains(KEY_SEPARATOR)
+
+
+def _keys_and_values(lines: Column) -> Column:
+    def key(line: Column) -> Column:
+        return strip(F.substring_index(line, KEY_SEPARATOR, 1))
+
+    def value(line: Column) -> Column:
+        return strip(F.substr(line, F.instr(line, KEY_SEPARATOR) + len(KEY_SEPARATOR)))
+
+    return record_of({"keys": F.transform(lines, key), "values": F.transform(lines, value)})
+
+
+def _value_of(key: Column | str, keys: Column, values: Column) -> Column:
+    return F.get(values, (F.array_position(keys, key) - 1).cast("int"))
 
 
-TRACK_TEXT_FILES = FileFormat("track_text_files", parse_text_tracks, _BEFORE_DELIMITER)
+TRACK_TEXT_FILES = FileFormat(
+    "track_text_files", parse_text_tracks, AtBoundary(rf"\n(?={BLOCK_DELIMITER})".encode())
+)

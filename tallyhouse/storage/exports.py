@@ -3,12 +3,13 @@
 import json
 from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage import files
+from tallyhouse.storage.scratch import SHORT_RESULT_ROWS
 from tallyhouse.storage.tables import CommitLog
 
 _CHARACTERS_PER_WRITE = 1 << 20
@@ -69,9 +70,8 @@ def read_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _fragments(document: Document, newline: str) -> Iterator[str]:
     inner = newline + "  "
     if isinstance(document, DataFrame):
-        rows = document.orderBy("pos").select(row_as_json(document.drop("pos").columns))
         yield "["
-        for index, (text,) in enumerate(rows.toLocalIterator()):
+        for index, (_, text) in enumerate(_objects_in_order(document)):
             yield ("," if index else "") + inner + text
         yield newline + "]"
     elif isinstance(document, Mapping):
@@ -84,6 +84,14 @@ def _fragments(document: Document, newline: str) -> Iterator[str]:
         yield json.dumps(document, ensure_ascii=False)
 
 
+def _objects_in_order(rows: DataFrame) -> Iterable[Row]:
+    objects = rows.select("pos", row_as_json(name for name in rows.columns if name != "pos"))
+    leading = objects.take(SHORT_RESULT_ROWS + 1)
+    if len(leading) > SHORT_RESULT_ROWS:
+        return objects.orderBy("pos").toLocalIterator()
+    return sorted(leading)
+
+
 def _joined(fragments: Iterable[str]) -> Iterator[str]:
     held, size = [], 0
     for fragment in fragments:

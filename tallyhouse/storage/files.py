@@ -13,6 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path``, after making sure that it is not a typo."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no folder or file {path}")
+    return path
+
+
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of ``folder`` have a name that matches the glob ``pattern``."""
     file_system, location = _locate(spark, folder)
@@ -35,17 +42,14 @@ def write_text(spark: SparkSession, path: str, chunks: Iterable[str], *, replace
     """
     file_system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE if replace else rename.NONE
     try:
         with closing(file_system.create(draft, False)) as stream:
             for chunk in chunks:
                 stream.write(chunk.encode("utf-8"))
-        context = _hadoop(spark, "FileContext").getFileContext(
-            file_system.getUri(), file_system.getConf()
-        )
-        context.rename(draft, target, options)
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            if not replace:
+                raise FileExistsError(f"{path} already exists")
+            _rename_over(spark, file_system, draft, target)
     except Exception:
         file_system.delete(draft, False)
         raise
@@ -74,6 +78,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    open_context = _hadoop(spark, "FileContext").getFileContext
+    open_context(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
 def _locate(spark: SparkSession, path: str):
     location = _hadoop(spark, "Path")(path)
     file_system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.storage.files import NewFolder, unique_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A result with no more rows than this is not worth a table of its own.
+SHORT_RESULT_ROWS = 1_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _root_lock = threading.Lock()
@@ -38,6 +40,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """Compute a top list once. A short one is kept as a local table; any other is staged."""
+    leading = rows.limit(SHORT_RESULT_ROWS + 1).toArrow()
+    if leading.num_rows > SHORT_RESULT_ROWS:
+        return stage(rows)
+    return rows.sparkSession.createDataFrame(leading)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put the scratch data of a block in a new folder, and remove that folder afterwards.

@@ -9,6 +9,7 @@ last id issued. One commit covers all of them.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any, Self
@@ -25,6 +26,8 @@ ROWS = "rows"
 QUARANTINE = "quarantine"
 LAST_ID = "last_id"
 
+_logger = logging.getLogger(__name__)
+
 
 class CommitLog:
     """The numbered JSON records in ``<location>/_commits``. The highest number is current."""
@@ -80,7 +83,7 @@ class Table:
             facts = {}
             if definition.generated_ids:
                 facts[LAST_ID] = table.read(folders=folders).agg(F.max("id")).first()[0] or 0
-            table._publish({"parts": {ROWS: _part(definition.schema, folders)}, "facts": facts})
+            table.publish({"parts": {ROWS: _part(definition.schema, folders)}, "facts": facts})
         return table
 
     @classmethod
@@ -154,11 +157,13 @@ class Table:
         for name, rows in frames.items():
             kept = parts[name]["folders"] if name in parts else []
             parts[name] = _part(rows.schema, [*kept, paths[name]])
-        self._publish({"parts": parts, "facts": {**self._state["facts"], **(facts or {})}})
+        self.publish({"parts": parts, "facts": {**self._state["facts"], **(facts or {})}})
 
-    def _publish(self, state: dict[str, Any]) -> None:
+    def publish(self, state: dict[str, Any]) -> None:
+        """The last step of a commit, which makes the data that it has written visible."""
         self._log.publish(state)
         self._state = state
+        _logger.info("published version %d of %s", self.version, self.location)
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TableDefinition
 from tallyhouse.storage.exports import Document, write_document
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import hold
 from tallyhouse.storage.tables import ROWS, Table
 
 
@@ -43,7 +43,7 @@ class Warehouse:
 
     def export_list(self, name: str, rows: DataFrame) -> DataFrame:
         """Export a top list as a JSON array, and return the very rows that were exported."""
-        rows = stage(rows)
+        rows = hold(rows)
         self.export(name, rows)
         return rows
 

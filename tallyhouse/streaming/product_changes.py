@@ -17,7 +17,8 @@ from tallyhouse.changes.commands import KNOWN_METHODS, has_method
 from tallyhouse.changes.feed import CheckedFeed
 from tallyhouse.changes.replay import replay
 from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.sizing import measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.streaming.runner import feed_table

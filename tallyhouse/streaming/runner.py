@@ -5,6 +5,7 @@ has seen last. A batch that Spark repeats after a stop is therefore recognised a
 checkpoint lies inside the table's folder, so that the two cannot be separated.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.deliveries import LISTING_SCHEMA, list_folder
+from tallyhouse.sources.listing import LISTING_SCHEMA, list_files
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
@@ -65,15 +66,14 @@ def take_landed_files(
     """
     spark = table.spark
     register = f"{_state_folder(table, name)}/register"
-    landed = list_folder(spark, landing)
+    landed = list_files(spark, landing)
     if files.exists(spark, register):
         known = spark.read.schema(LISTING_SCHEMA).parquet(register)
         highest = known.agg(F.max("file_no")).first()[0] or 0
         landed = landed.join(known, "file_name", "left_anti")
         landed = landed.withColumn("file_no", F.col("file_no") + highest)
-    if not landed.isEmpty():
-        entries = landed.coalesce(1).write.option("maxRecordsPerFile", files_per_batch)
-        entries.parquet(register, mode="append")
+    if batches := math.ceil(landed.count() / files_per_batch):
+        landed.repartitionByRange(batches, "file_no").write.parquet(register, mode="append")
     if files.exists(spark, register):
         stream = parquet_stream(spark, register, LISTING_SCHEMA, files_per_batch=1)
         feed_table(stream, table, name, handle).awaitTermination()

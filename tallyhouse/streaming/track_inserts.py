@@ -10,12 +10,12 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.keys import keep_first
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.sizing import narrowed
 from tallyhouse.reports.tracks import complete_offers
 from tallyhouse.schemas import INCOMING_TRACKS, TRACK_KEY, TRACKS
 from tallyhouse.storage.scratch import stage
@@ -38,7 +38,8 @@ def _upsert_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> No
         "element_at(split(input_file_name(), '/'), -2) AS folder",
     )
     offers = keep_first(complete_offers(batch), TRACK_KEY, ["seq"])
-    winners = stage(offers.join(held, list(TRACK_KEY), "left").where("id IS NULL OR seq < held_seq"))
+    paired = offers.join(narrowed(held, batch, TRACK_KEY), list(TRACK_KEY), "left")
+    winners = stage(paired.where("id IS NULL OR seq < held_seq"))
     columns = table.definition.schema.names
     new, last_id = number_rows(winners.where("id IS NULL").drop("id"), ["seq"], "id", table.last_id)
     earlier = winners.where("id IS NOT NULL")

@@ -133,7 +133,9 @@ def property_file_outcomes(data):
     loaded = {rows[0]["file_no"] for rows in accepted_property_files(data)}
     read = (row for row in file_verdicts(data) if row.pop("source") == "property_files")
     clashed = {"accepted": False, "records": 0}
-    return [row | clashed if row["records"] and row["file_no"] not in loaded else row for row in read]
+    return [
+        row | clashed if row["records"] and row["file_no"] not in loaded else row for row in read
+    ]
 
 
 def repeated_property_ids(data):
@@ -158,7 +160,8 @@ def profile(table, label, top_lists, measured, counted):
     for title, (field, limit, wanted) in top_lists.items():
         ranked = sorted((nulls_first(r[field]), r["id"], r[label]) for r in table if wanted(r))
         sections[title] = [
-            (id, text, float(value) if known else None) for (known, value), id, text in ranked[:limit]
+            (id, text, float(value) if known else None)
+            for (known, value), id, text in ranked[:limit]
         ]
     labels = ("sum", "min", "max", "avg")
     sections[measured] = [(None, *pair) for pair in zip(labels, figures(table, measured))]

@@ -121,7 +121,7 @@ def tuples(rows, *columns):
 
 
 def assert_same_rows(rows, expected):
-    """Compare a DataFrame with dicts in any order. Only doubles may differ, in their last digits."""
+    """Compare a DataFrame with dicts in any order. Doubles may differ in their last digits."""
     if expected:
         assert rows.columns == list(expected[0])
     wanted = sorted((tuple(map(_in_utc, row.values())) for row in expected), key=_sort_key)

@@ -76,6 +76,10 @@ def test_a_missing_folder_or_table_is_an_error(run, tmp_path):
         run("report", "top", "tracks", "tempo", "--output", tmp_path)
 
 
+def roughly(row):
+    return row | {key: pytest.approx(v, 1e-12) for key, v in row.items() if type(v) is float}
+
+
 def test_the_overview_of_all_tables(spark, data_dir):
     statements = [
         "FROM stored_properties WHERE floors >= 5 ORDER BY views DESC, id LIMIT 10",
@@ -88,7 +92,7 @@ def test_the_overview_of_all_tables(spark, data_dir):
     ]
     found = tuples(custom_report(spark, data_dir), "report", "pos", "entry")
     assert [(report, pos, json.loads(entry)) for report, pos, entry in found] == [
-        (report, pos, row | {k: pytest.approx(v, 1e-12) for k, v in row.items() if type(v) is float})
+        (report, pos, roughly(row))
         for report, sql in enumerate(statements, 1)
         for pos, row in enumerate(run_sql(data_dir, sql), 1)
     ]

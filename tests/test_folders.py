@@ -3,8 +3,9 @@
 import pytest
 
 from tallyhouse.sources.dataset import FORMATS
-from tallyhouse.sources.deliveries import list_folder, read_pieces
+from tallyhouse.sources.deliveries import read_whole
 from tallyhouse.sources.intake import Intake
+from tallyhouse.sources.listing import list_files
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
 from tests.brute_force import queries as plain
 from tests.support import assert_same_rows, tuples, write_files
@@ -14,14 +15,14 @@ def test_files_load_in_natural_order_whatever_their_names(spark, tmp_path):
     folder = tmp_path / "_new delivery 100% é"
     names = ["a b/_x[1]*#?.txt", "part_1", "_part_2", "part_10", "я%20"]
     write_files(folder, {name: name for name in [*names, "_SUCCESS", ".upload", "_temporary/x"]})
-    listing = list_folder(spark, str(folder))
-    assert tuples(read_pieces(listing, None), "file_no", "file_name", "content") == [
+    listing = list_files(spark, str(folder))
+    assert tuples(read_whole(listing), "file_no", "file_name", "content") == [
         (file_no, name, name.encode()) for file_no, name in enumerate(names, 1)
     ]
 
 
 def test_a_missing_folder_is_an_empty_delivery(spark, tmp_path):
-    intake = Intake(list_folder(spark, str(tmp_path / "absent")), TRACK_TEXT_FILES)
+    intake = Intake(list_files(spark, str(tmp_path / "absent")), TRACK_TEXT_FILES)
     assert intake.verdicts().isEmpty() and intake.records().isEmpty()
 
 
@@ -32,9 +33,10 @@ def test_files_cut_into_tiny_pieces_give_the_same_records(
     files = plain.files(odd_dir, file_format.source)
     place = {file["file_no"]: n for n, file in enumerate(files, 1)}
     write_files(tmp_path, {f"_{place[file['file_no']]}": file["content"] for file in files})
-    intake = Intake(list_folder(spark, str(tmp_path)), file_format)
+    intake = Intake(list_files(spark, str(tmp_path)), file_format)
     expected = plain.records(odd_dir, file_format.source)
-    assert_same_rows(intake.records(), [row | {"file_no": place[row["file_no"]]} for row in expected])
+    renumbered = [row | {"file_no": place[row["file_no"]]} for row in expected]
+    assert_same_rows(intake.records(), renumbered)
 
     kept = {}
     for name, _, content in tuples(intake.quarantine(), "file_name", "piece", "content"):

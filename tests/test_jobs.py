@@ -135,7 +135,8 @@ def test_deleted_and_surviving_rows_make_up_the_table(spark, odd_dir, tmp_path):
     deleted = tuples(changes.replay_removals(spark, odd_dir, str(tmp_path)), "id")
     surviving = tuples(Warehouse(spark, str(tmp_path)).table(PRODUCTS).read(), "id")
     assert deleted and surviving
-    assert sorted(deleted + surviving) == tuples(read_table(spark, odd_dir, "stored_products"), "id")
+    stored = read_table(spark, odd_dir, "stored_products")
+    assert sorted(deleted + surviving) == tuples(stored, "id")
 
 
 def test_weeks_apply_once_each_and_only_when_they_are_over(spark, tmp_path):

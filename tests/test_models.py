@@ -60,7 +60,7 @@ def test_categories_of_odd_products(spark, odd_dir):
 def test_prices_of_held_out_properties(spark, large_dir, tmp_path):
     predictions = models.learn_property_price(spark, large_dir, str(tmp_path))
     labelled = dicts(predictions.where("prob_price > 0"))
-    logs = np.log([[row["prob_price"], row["predicted_price"]] for row in labelled if row["held_out"]])
+    logs = np.log([[r["prob_price"], r["predicted_price"]] for r in labelled if r["held_out"]])
     error, spread = math.sqrt(np.mean((logs[:, 1] - logs[:, 0]) ** 2)), logs[:, 0].std()
     assert 0.15 < len(logs) / len(labelled) < 0.25
     assert error < 0.7 * spread

@@ -14,7 +14,7 @@ from tallyhouse.plans import changes, products, reviews, tracks
 from tallyhouse.reports.products import price_tiers
 from tallyhouse.reports.properties import LEAST_VIEWED_WITH_PARKING
 from tallyhouse.sources.dataset import TEXT_FORMATS, read_table
-from tallyhouse.sources.deliveries import read_pieces
+from tallyhouse.sources.deliveries import read_whole
 from tests.support import configured, frame, tuples
 
 
@@ -47,7 +47,8 @@ def test_lookup_spreads_heavy_and_null_keys(spark, many_partitions, how):
 def test_lookup_broadcasts_only_within_the_threshold(spark, capsys):
     rows, table = spark.range(10**5), spark.range(10**4)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
-        assert "Broadcast" not in plan_of(lookup(rows, table, ["id"], "left", spread_by=["id"]), capsys)
+        joined = lookup(rows, table, ["id"], "left", spread_by=["id"])
+        assert "Broadcast" not in plan_of(joined, capsys)
     assert "Broadcast" in plan_of(lookup(rows, table, ["id"], "left", spread_by=["id"]), capsys)
 
 
@@ -120,7 +121,7 @@ def test_top_rows_per_city_are_cut_before_the_shuffle(spark, sample_dir, capsys)
 
 def test_ordinary_text_files_are_parsed_in_the_jvm_without_a_shuffle(spark, sample_dir, capsys):
     for file_format in TEXT_FORMATS:
-        pieces = read_pieces(read_table(spark, sample_dir, file_format.source), file_format.cutter)
+        pieces = read_whole(read_table(spark, sample_dir, file_format.source))
         assert not re.search("Exchange|Python|Arrow", plan_of(file_format.parse(pieces), capsys))
 
 

@@ -40,7 +40,8 @@ def command(method, param):
 
 def accepted(spark, file_format, contents):
     verdicts = Intake(delivery(spark, *contents), file_format).verdicts()
-    return dict(zip(contents, (ok for _, ok in tuples(verdicts, "file_no", "accepted")), strict=True))
+    in_order = (ok for _, ok in tuples(verdicts, "file_no", "accepted"))
+    return dict(zip(contents, in_order, strict=True))
 
 
 @pytest.mark.parametrize(
@@ -70,7 +71,8 @@ def accepted(spark, file_format, contents):
                 "",
                 "\n" + REVIEW_HEADER,
                 REVIEW_HEADER.replace("comment", "Comment"),
-                *(REVIEW_HEADER + line for line in ("a;4,5;1;1;1;", "a;1;1.0;1;1;", "a;1;1;1", " ")),
+                *(REVIEW_HEADER + line for line in ("a;4,5;1;1;1;", "a;1;1.0;1;1;", "a;1;1;1")),
+                REVIEW_HEADER + " ",
             ],
         ),
         (

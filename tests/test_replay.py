@@ -134,7 +134,7 @@ def test_no_group_of_a_hot_name_exceeds_the_limit(spark, tight_limits):
 def test_seq_may_span_the_whole_64_bit_range(spark):
     products = product_table(spark, ("hot", 50, 5, 0))
     commands = random_log(spark, [-(2**63), *range(-2_100, 2_100), 2**63 - 1], ["hot"])
-    with configured(spark, {GROUP_ROWS: "4096"}):
+    with configured(spark, {GROUP_ROWS: "4096", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(replay(products, commands), one_by_one(products, commands))
 
 
@@ -198,4 +198,5 @@ def test_the_compacted_feed_does_what_the_feed_does(spark, data_dir):
                 expected["quantity"] = max(net["quantity_floor"], quantity + net["quantity_delta"])
             assert row["price"] == pytest.approx(expected["price"], rel=1e-12)
             assert row["quantity"] == expected["quantity"]
-            assert (row["update_count"], row["is_available"]) == (net["updates"], net["is_available"])
+            assert row["update_count"] == net["updates"]
+            assert row["is_available"] == net["is_available"]

@@ -28,7 +28,8 @@ def test_creating_a_table_again_keeps_its_rows(spark, tmp_path):
     assert table.read().dtypes == [("id", "bigint")] and table.read().isEmpty()
     table.commit(append={ROWS: spark.range(2)})
     table.commit(append={ROWS: spark.range(1)})
-    assert tuples(Table.create_if_absent(spark, str(tmp_path), NUMBERS).read()) == [(0,), (0,), (1,)]
+    again = Table.create_if_absent(spark, str(tmp_path), NUMBERS)
+    assert tuples(again.read()) == [(0,), (0,), (1,)]
 
 
 def test_an_adopted_file_is_neither_copied_nor_changed(spark, tmp_path, odd_dir):
@@ -61,7 +62,8 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
 
 def test_omitted_columns_take_defaults_but_nulls_stay(spark):
     rows = product_table(spark, ("a", 1, 1, 1)).drop("update_count", "is_available")
-    assert tuples(conform(rows, PRODUCTS), "is_available", "views", "update_count") == [(0, None, 0)]
+    conformed = conform(rows, PRODUCTS)
+    assert tuples(conformed, "is_available", "views", "update_count") == [(0, None, 0)]
     with pytest.raises(ValueError, match="price"):
         conform(rows.drop("price"), PRODUCTS)
 
