@@ -35,31 +35,7 @@ def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
     Rows that share a name converge in the columns that a command sets, and keep their own values in
     the others. With a log that is small enough to broadcast, the table is never shuffled.
     """
-    run = F.col("run")
-    changes = (
-        runs_by_name(commands)
-        .join(products_read_by(commands, products), "name")
-        .select(
-            "name",
-            F.array_contains(run.removes, True).alias("removed"),
-            update_total(run).alias("updates"),
-            last_flag(run).alias("new_is_available"),
-            F.array_max(run.price_floor).isNotNull().alias("sets_price"),
-            F.aggregate(run, "first_price", price_after).alias("new_price"),
-            F.array_max(run.quantity_floor).isNotNull().alias("sets_quantity"),
-            F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
-        )
-    )
-    matched = lookup(products, changes, ["name"], "left", spread_by=["id"], size_source=commands)
-    changed = matched.withColumns(
-        {
-            "price": F.expr("if(sets_price, new_price, price)"),
-            "quantity": F.expr("if(sets_quantity, new_quantity, quantity)"),
-            "is_available": F.expr("coalesce(new_is_available, is_available)"),
-            "update_count": F.expr("update_count + coalesce(updates, 0)"),
-        }
-    )
-    return changed.where("removed IS NOT TRUE").select(*products.columns)
+    return _apply_runs(products, runs_by_name(commands), commands)
 
 
 def update_availability(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -104,3 +80,40 @@ def compact(commands: DataFrame) -> DataFrame:
     return net.selectExpr(
         "name", "removes AS removed", *(f"if(removes, NULL, {name}) AS {name}" for name in figures)
     )
+
+
+def apply_compacted(products: DataFrame, net_changes: DataFrame) -> DataFrame:
+    """Apply the result of ``compact``, as a copy of the table does to catch up without the log.
+
+    This equals the replay, up to rounding, wherever a name's first price is not null or negative.
+    """
+    effect = """struct(
+        updates, removed AS removes, is_available, price_floor,
+        nullif(price_factor, 0) AS price_factor, quantity_floor, quantity_delta)"""
+    runs = net_changes.selectExpr("name", f"array({effect}) AS run")
+    return _apply_runs(products, runs, net_changes)
+
+
+def _apply_runs(products: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Fold each name's run, made from ``log``, over its first row, and update all its rows."""
+    run = F.col("run")
+    changes = runs.join(products_read_by(log, products), "name").select(
+        "name",
+        F.array_contains(run.removes, True).alias("removed"),
+        update_total(run).alias("updates"),
+        last_flag(run).alias("new_is_available"),
+        F.array_max(run.price_floor).isNotNull().alias("sets_price"),
+        F.aggregate(run, "first_price", price_after).alias("new_price"),
+        F.array_max(run.quantity_floor).isNotNull().alias("sets_quantity"),
+        F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
+    )
+    matched = lookup(products, changes, ["name"], "left", spread_by=["id"], size_source=log)
+    changed = matched.withColumns(
+        {
+            "price": F.expr("if(sets_price, new_price, price)"),
+            "quantity": F.expr("if(sets_quantity, new_quantity, quantity)"),
+            "is_available": F.expr("coalesce(new_is_available, is_available)"),
+            "update_count": F.expr("update_count + coalesce(updates, 0)"),
+        }
+    )
+    return changed.where("removed IS NOT TRUE").select(*products.columns)

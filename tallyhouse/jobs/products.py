@@ -115,14 +115,17 @@ class _Logs:
 def _apply_logs(table: Table, logs: _Logs, delivery: str, strict: bool) -> None:
     products, commands = table.read(), logs.commands
     if strict:
-        part, listed = ROLLED_BACK, stage(rolled_back_logs(products, commands))
-        commands = lookup(commands, listed, ["file_no"], "left_anti", spread_by=["seq"])
+        listed = stage(rolled_back_logs(products, commands))
+        committed = lookup(commands, listed, ["file_no"], "left_anti", spread_by=["seq"])
+        rows = replay(products, committed)
     else:
-        part, listed = NULL_OPERANDS, null_operands(products, commands).drop("seq")
-    table.commit(
-        append={part: ledger.labelled(listed, delivery), **ledger.entries([logs.intake], delivery)},
-        replace={ROWS: replay(products, commands)},
-    )
+        rows, listed = side_by_side(
+            table.spark,
+            lambda: replay(products, commands),
+            lambda: null_operands(products, commands).drop("seq"),
+        )
+    listing = {ROLLED_BACK if strict else NULL_OPERANDS: ledger.labelled(listed, delivery)}
+    table.commit(append=listing | ledger.entries([logs.intake], delivery), replace={ROWS: rows})
 
 
 def _in_runs(files: DataFrame, length: int) -> Iterator[DataFrame]:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import fold_spelling
 from tallyhouse.operators.numbering import Numbered, number_rows
-from tallyhouse.operators.sizing import narrowed
+from tallyhouse.operators.sizing import measured, narrowed
 from tallyhouse.operators.skew import lookup
 
 
@@ -44,3 +45,23 @@ def orphans(children: DataFrame, reference: str, parents: DataFrame, key: str) -
     known = parents.select(F.col(key).alias(reference)).distinct()
     referring = children.where(F.col(reference).isNotNull())
     return lookup(referring, known, [reference], "left_anti", spread_by=["id"])
+
+
+def misspelt_references(
+    children: DataFrame, reference: str, parents: DataFrame, key: str
+) -> DataFrame:
+    """The references that miss a parent only because of case, outer white space or Unicode form.
+
+    One row per such ``name``, with its ``occurrences``, the number of different keys it could mean
+    as ``candidates``, and the first of those in code point order as ``suggestion``.
+    """
+    folded = fold_spelling(F.col("name"))
+    known = parents.select(F.col(key).alias("name")).dropna().distinct()
+    spellings = (
+        known.withColumn("folded", folded)
+        .groupBy("folded")
+        .agg(F.count("*").alias("candidates"), F.min("name").alias("suggestion"))
+    )
+    used = children.groupBy(F.col(reference).alias("name")).agg(F.count("*").alias("occurrences"))
+    unknown = measured(used.join(known, "name", "left_anti").withColumn("folded", folded))
+    return lookup(unknown, spellings, ["folded"], "inner", spread_by=["name"]).drop("folded")

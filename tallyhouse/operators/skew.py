@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import side_by_side
-from tallyhouse.settings import group_rows
+from tallyhouse.settings import full_width, group_rows
 
 # Only this many heavy keys are listed, so a key left out holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
+_SALTS_PER_PARTITION = 16
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, *more: Column) -> list[Row]:
@@ -90,10 +91,15 @@ def join_many_to_many(
 
 
 def _salts(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, list[int]]:
-    """Heavy key hashes by the number of salts they need, rounded up to a power of two."""
+    """Heavy key hashes by the number of salts they need, rounded up to a power of two.
+
+    A few salts per partition already spread a key evenly; more would only copy its partners.
+    """
+    most = _SALTS_PER_PARTITION * full_width(rows.sparkSession)
     salts: dict[int, list[int]] = {}
     for key in heavy_keys(rows, keys, limit):
-        salts.setdefault(1 << ((key.rows - 1) // limit).bit_length(), []).append(key.key_hash)
+        needed = 1 << ((key.rows - 1) // limit).bit_length()
+        salts.setdefault(min(needed, most), []).append(key.key_hash)
     return salts
 
 

@@ -9,13 +9,14 @@ from tallyhouse.changes.commands import AVAILABLE, KNOWN_METHODS, PRICE_METHODS,
 from tallyhouse.changes.feed import CheckedFeed, check_logs
 from tallyhouse.changes.gaps import null_operands
 from tallyhouse.changes.history import update_history
-from tallyhouse.changes.replay import compact, replay, update_availability
+from tallyhouse.changes.replay import apply_compacted, compact, replay, update_availability
 from tallyhouse.jobs.change_feed import (
     QUARANTINED_COMMANDS,
     apply_feed,
     apply_feed_by_week,
     apply_removals,
 )
+from tallyhouse.operators.keys import misspelt_references
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.schemas import PRODUCTS
 from tallyhouse.sources.dataset import read_table
@@ -239,6 +240,19 @@ def compact_change_log(
     return warehouse_for(spark, data_dir, output_dir).publish("compacted_log", net_changes)
 
 
+def products_replay_compacted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the compacted feed, and return the product table as that alone leaves it."""
+    net_changes = compact_change_log(spark, data_dir, output_dir)
+    return apply_compacted(_products(spark, data_dir), net_changes)
+
+
+def check_misspelt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the feed that a replay skips only because they are spelt differently."""
+    return misspelt_references(_feed(spark, data_dir), "name", _products(spark, data_dir), "name")
+
+
 def approx_hot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names that hold about 0.2% or more of the feed."""
     return hot_names(_feed(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.reviews import load_reviews, run_reviews_job
+from tallyhouse.operators.keys import misspelt_references
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.reports.reviews import (
     city_summary,
@@ -114,6 +115,12 @@ def check_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_reviews(*_stored(spark, data_dir))
 
 
+def check_misspelt_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of orphan reviews that are only spelt differently from a property's name."""
+    properties, reviews = _stored(spark, data_dir)
+    return misspelt_references(reviews, "property_name", properties, "name")
+
+
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "stored_properties"),

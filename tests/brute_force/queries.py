@@ -249,10 +249,13 @@ def track_profile(data):
     return profile(loaded_tracks(data), "song", lists, "tempo", "genre")
 
 
+def folded(text):
+    return unicodedata.normalize("NFC", text).strip().lower()
+
+
 def track_twins(data):
-    def folded(row):
-        texts = (unicodedata.normalize("NFC", row[name]) for name in ("artist", "song"))
-        return (*(text.strip().lower() for text in texts), row["year"])
+    def folded_key(row):
+        return (folded(row["artist"]), folded(row["song"]), row["year"])
 
     return [
         {
@@ -260,7 +263,7 @@ def track_twins(data):
             "first_id": min(twin["id"] for twin in twins),
             "group_size": len(twins),
         }
-        for twins in grouped(read_rows(data, "stored_tracks"), folded).values()
+        for twins in grouped(read_rows(data, "stored_tracks"), folded_key).values()
         for row in twins
         if len(twins) > 1
     ]
@@ -328,3 +331,14 @@ def price_tiers(data):
         tiers.append({**counts, **{name: float(value) for name, value in ends.items()}})
         prices = [price for price in prices if price > mean]
     return tiers
+
+
+def misspelt(data, children, reference, parents):
+    known = {row["name"] for row in read_rows(data, f"stored_{parents}")} - {None}
+    spellings = grouped(known, folded)
+    used = Counter(row[reference] for row in read_rows(data, children))
+    return [
+        {"name": name, "occurrences": count, "candidates": len(meant), "suggestion": min(meant)}
+        for name, count in used.items()
+        if name is not None and name not in known and (meant := spellings[folded(name)])
+    ]

@@ -1,11 +1,12 @@
 """Fixtures shared by all tests."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import create_session
+from tallyhouse.session import create_session, side_by_side
 from tests.odd_data import odd_tables
 from tests.support import TIGHT_LIMITS, configured, write_dataset
 
@@ -64,6 +65,21 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def on_every_dataset(spark, sample_dir, odd_dir, empty_dir):
+    """Runs a check of a data folder on the sample, odd and empty tables, all at the same time."""
+
+    def named(check, data_dir):
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"on the dataset {data_dir}")
+            raise
+
+    folders = (sample_dir, odd_dir, empty_dir)
+    return lambda check: side_by_side(spark, *(partial(named, check, path) for path in folders))
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

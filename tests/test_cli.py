@@ -2,16 +2,19 @@
 
 import json
 import pickle
+from datetime import UTC, datetime
 
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.plans.custom import custom_report
 from tallyhouse.reports.custom import ReportRequest
-from tallyhouse.schemas import PROPERTIES
+from tallyhouse.schemas import CHANGE_LOG, PRODUCTS, PROPERTIES
 from tallyhouse.sources.product_csv import HEADER
 from tallyhouse.storage.warehouse import Warehouse
-from tests.support import log_file, run_sql, tuples, write_files
+from tallyhouse.streaming.log_activity import HOURLY_ACTIVITY
+from tests.brute_force import queries as plain
+from tests.support import frame, log_file, run_sql, tuples, write_files
 
 LISTING = {**dict.fromkeys(PROPERTIES.schema.names), "id": 7, "name": "Дом", "parking": True}
 DELIVERY = {
@@ -69,6 +72,43 @@ def test_a_delivery_from_check_to_report(spark, run, tmp_path):
     assert run("report", "frequency", "products", "price", "--output", output) == [(1, 30.0, 1)]
 
 
+def test_single_files_load_and_a_report_is_exported(run, tmp_path):
+    write_files(tmp_path, {"shop/_stock.csv": f"{HEADER}\npear;2;1\nsaw;8;2", "shop/notes": "-"})
+    inbox, output = ("--input", tmp_path), ("--output", tmp_path / "out")
+    source = ("--source", "product_files=shop/_stock.csv")
+    accounts = run("run", *inbox, *output, *source, "--jobs", "products")
+    assert accounts == [("products", 0, 2, 0, 2, 0)]
+
+    request = ("report", "top", "products", "price", *output)
+    assert run(*request, "--descending", "--export", "dearest") == []
+    exported = json.loads((tmp_path / "out" / "exports" / "dearest.json").read_text())
+    assert [row["name"] for row in exported] == ["saw", "pear"]
+    with pytest.raises(SystemExit, match="colour"):
+        run(*request, "--where", "colour = 1")
+    with pytest.raises(SystemExit, match="typo"):
+        run("check", *inbox, "--source", "product_files=typo")
+
+
+def test_a_delivery_may_be_packed_in_tables(run, odd_dir):
+    verdicts = [row[:-1] for row in run("check", "--input", odd_dir)]
+    assert verdicts == sorted(tuple(row.values()) for row in plain.file_verdicts(odd_dir))
+
+
+def test_streams_and_the_weekly_job(spark, run, tmp_path):
+    landing, feed, output = tmp_path / "landing", tmp_path / "feed", tmp_path / "out"
+    write_files(landing, {"_1": f"{HEADER}\npear;2;1"})
+    days = [datetime(2024, 3, day, tzinfo=UTC) for day in (3, 4)]
+    commands = [(n, n, "pear", "price_percent", 1, day, day) for n, day in enumerate(days)]
+    frame(spark, commands, CHANGE_LOG).write.parquet(str(feed))
+
+    run("stream", "product_intake", "--input", landing, "--output", output)
+    run("stream", "log_activity", "--input", feed, "--output", output)
+    run("weekly", "--input", feed, "--output", output, "--before", "2024-03-05")
+    warehouse = Warehouse(spark, str(output))
+    assert tuples(warehouse.table(PRODUCTS).read(), "name", "price") == [("pear", 4.0)]
+    assert tuples(warehouse.table(HOURLY_ACTIVITY).read(), "hour_start") == list(zip(days))
+
+
 def test_a_missing_folder_or_table_is_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="no folder"):
         run("run", "--input", tmp_path / "typo", "--output", tmp_path)

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import pickle
 import re
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tallyhouse.sources.product_csv import PRODUCT_FILES
 from tallyhouse.sources.property_json import PROPERTY_FILES
 from tallyhouse.sources.review_csv import REVIEW_FILES
+from tallyhouse.sources.track_pickles import TRACK_PICKLE_FILES
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
 from tests.brute_force.readers import or_none, text_blocks
 
@@ -78,6 +80,17 @@ def test_broken_json_stays_broken(body, size):
     assert (None in pieces) == (or_none(json.loads, f"[{body}]") is None)
 
 
+@thorough
+@given(st.lists(st.dictionaries(json_texts, st.none() | st.integers() | json_texts)), sizes)
+def test_pickled_lists(dicts, size):
+    def pieces(content):
+        return list(TRACK_PICKLE_FILES.cutter.pieces(pa.BufferReader(content), size))
+
+    whole = pickle.dumps(dicts)
+    assert [item for piece in pieces(whole) for item in pickle.loads(piece)] == dicts
+    assert pieces(whole) and pieces(whole[:-1]) == [whole[:-1]]
+
+
 def test_pieces_stay_near_the_requested_size():
     contents = {
         PROPERTY_FILES: json.dumps([{"id": n} for n in range(5_000)]),

@@ -21,6 +21,20 @@ def test_files_load_in_natural_order_whatever_their_names(spark, tmp_path):
     ]
 
 
+def test_numbers_in_paths_compare_by_value_in_subfolders_too(spark, tmp_path):
+    names = ["0", "00", "2/9", "2/deep/1", "_010/a", "11", f"{10**30}", "day9/x", "day10/_1"]
+    write_files(tmp_path, dict.fromkeys([*names, "2/.hidden", "day9/_SUCCESS"], "abc"))
+    (tmp_path / "empty").mkdir()
+    listing = tuples(list_files(spark, str(tmp_path)), "file_no", "file_name", "size")
+    assert listing == [(file_no, name, 3) for file_no, name in enumerate(names, 1)]
+
+
+def test_a_single_file_is_a_delivery(spark, tmp_path):
+    write_files(tmp_path, {"_wanted": "yes", "other": "no"})
+    pieces = read_whole(list_files(spark, str(tmp_path / "_wanted")))
+    assert tuples(pieces, "file_no", "file_name", "content") == [(1, "_wanted", b"yes")]
+
+
 def test_a_missing_folder_is_an_empty_delivery(spark, tmp_path):
     intake = Intake(list_files(spark, str(tmp_path / "absent")), TRACK_TEXT_FILES)
     assert intake.verdicts().isEmpty() and intake.records().isEmpty()

@@ -6,15 +6,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.replay import replay
+from tallyhouse.operators.keys import misspelt_references
 from tallyhouse.operators.numbering import number_rows, reserve_numbers
-from tallyhouse.operators.ranking import MAX_MERGED_LIMIT, top_list
+from tallyhouse.operators.ranking import MAX_MERGED_LIMIT, ranked_summary, top_list
+from tallyhouse.operators.sizing import narrowed
 from tallyhouse.operators.skew import join_many_to_many, lookup
 from tallyhouse.operators.summaries import above_mean, field_statistics
 from tallyhouse.plans import changes, products, reviews, tracks
 from tallyhouse.reports.products import price_tiers
 from tallyhouse.reports.properties import LEAST_VIEWED_WITH_PARKING
-from tallyhouse.sources.dataset import TEXT_FORMATS, read_table
+from tallyhouse.sources.dataset import FORMATS, TEXT_FORMATS, read_table
 from tallyhouse.sources.deliveries import read_whole
+from tallyhouse.sources.intake import Intake
 from tests.support import configured, frame, tuples
 
 
@@ -52,6 +56,33 @@ def test_lookup_broadcasts_only_within_the_threshold(spark, capsys):
     assert "Broadcast" in plan_of(lookup(rows, table, ["id"], "left", spread_by=["id"]), capsys)
 
 
+def test_only_a_small_batch_narrows_a_large_table(spark):
+    table, batch = spark.range(10**4), spark.range(6).selectExpr("nullif(id % 3, 0) AS id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert tuples(narrowed(table, batch, ["id"])) == [(1,), (2,)]
+        assert narrowed(table, spark.range(10**3), ["id"]) is table
+
+
+def test_a_small_log_is_applied_without_shuffling_a_large_table(spark, sample_dir, capsys):
+    table = read_table(spark, sample_dir, "stored_products")
+    name = table.dropna().first().name
+    schema = "seq bigint, name string, method string, param double"
+    commands = frame(spark, [(1, name, "quantity_add", 5), (2, name, "price_percent", 1)], schema)
+    expected = tuples(replay(table, commands))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        replayed = replay(table, commands)
+        plan = plan_of(replayed, capsys)
+        assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftOuter" in plan
+        assert tuples(replayed) == expected != tuples(table)
+
+
+def test_misspelt_references(spark):
+    parents = frame(spark, zip(["Caf\u00e9", "CAF\u00c9", "CAF\u00c9", "Loft", None]), "key string")
+    names = ["cafe\u0301 ", "cafe\u0301 ", "Loft", "Lofts", "\tloft", "", None]
+    found = misspelt_references(frame(spark, zip(names), "of string"), "of", parents, "key")
+    assert tuples(found) == [("\tloft", 1, 1, "Loft"), ("cafe\u0301 ", 2, 2, "CAF\u00c9")]
+
+
 def test_pairs_of_a_key_that_is_heavy_on_both_sides_are_spread(spark, many_partitions):
     left = spark.range(90).selectExpr("id AS a", "if(id < 60, 0, id % 5) AS key")
     right = spark.range(70).selectExpr("id AS b", "if(id < 30, 0, nullif(id % 9, 8)) AS key")
@@ -87,6 +118,12 @@ def test_top_list_of_any_length(spark, limit):
     assert tuples(found, "pos", "id") == list(enumerate(wanted, 1))
 
 
+@pytest.mark.parametrize("length", [0, *range(MAX_MERGED_LIMIT - 1, MAX_MERGED_LIMIT + 2)])
+def test_a_summary_keeps_every_row(spark, length):
+    ranked = ranked_summary(spark.range(length), [F.desc("id")])
+    assert tuples(ranked) == list(enumerate(reversed(range(length)), 1))
+
+
 def test_totals_stay_exact_beyond_64_bits(spark):
     rows = frame(spark, [(2**63 - 1,), (2**63 - 1,), (1,)], "value bigint")
     assert field_statistics(rows, ["value"]).first().total == 2**64 - 1
@@ -125,6 +162,16 @@ def test_ordinary_text_files_are_parsed_in_the_jvm_without_a_shuffle(spark, samp
         assert not re.search("Exchange|Python|Arrow", plan_of(file_format.parse(pieces), capsys))
 
 
+@pytest.mark.parametrize("file_format", FORMATS, ids=lambda file_format: file_format.source)
+def test_ordinary_files_are_judged_without_a_join_or_a_second_scan(
+    spark, odd_dir, capsys, file_format
+):
+    intake = Intake(read_table(spark, odd_dir, file_format.source), file_format)
+    for rows in (intake.records(), intake.verdicts(), intake.quarantine()):
+        assert not re.search("Exchange|Join", plan_of(rows, capsys))
+        assert not any(odd_dir in path for path in rows.inputFiles())
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -26,6 +26,9 @@ EXPECTED = {
     reviews.city_top_rated: reviews.CITY_TOP_RATED_SQL,
     reviews.check_property_names: reviews.SHARED_NAMES_SQL,
     reviews.check_orphan_reviews: reviews.ORPHAN_REVIEWS_SQL,
+    reviews.check_misspelt_reviews: partial(
+        plain.misspelt, children="stored_reviews", reference="property_name", parents="properties"
+    ),
     reviews.reviews_load: plain.loaded_reviews,
     reviews.reviews_job: plain.loaded_ratings,
     tracks.tracks_dedup_keep_first: tracks.FIRST_OFFERS_SQL,
@@ -65,6 +68,9 @@ EXPECTED = {
     changes.replay_command_outcomes: changes.COMMAND_OUTCOMES_SQL,
     changes.match_commands: changes.MATCHED_COMMANDS_SQL,
     changes.check_change_log: changes.LOG_CHECK_SQL,
+    changes.check_misspelt_commands: partial(
+        plain.misspelt, children="change_log", reference="name", parents="products"
+    ),
     files.read_property_files: partial(plain.records, source="property_files"),
     files.read_review_files: partial(plain.records, source="review_files"),
     files.read_track_text_files: partial(plain.records, source="track_text_files"),
@@ -90,6 +96,7 @@ SIZE_DEPENDENT = [
     reviews.reviews_high_rated,
     reviews.city_review_summary,
     reviews.check_orphan_reviews,
+    reviews.check_misspelt_reviews,
     reviews.reviews_load,
     tracks.tracks_insert_outcomes,
     tracks.tracks_lost_values,
@@ -101,7 +108,10 @@ SIZE_DEPENDENT = [
     changes.replay_history,
     changes.replay_null_operands,
     changes.replay_command_outcomes,
+    changes.replay_removals,
     files.file_intake_report,
+    files.text_block_fields,
+    files.pickle_key_profile,
 ]
 
 
@@ -116,8 +126,8 @@ def check(spark, query, data_dir):
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query(spark, query, data_dir):
-    check(spark, query, data_dir)
+def test_query(spark, query, on_every_dataset):
+    on_every_dataset(partial(check, spark, query))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)

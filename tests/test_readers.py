@@ -13,7 +13,7 @@ from tallyhouse.sources.property_json import PROPERTY_FILES
 from tallyhouse.sources.review_csv import REVIEW_FILES
 from tallyhouse.sources.track_pickles import TRACK_PICKLE_FILES
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
-from tests.support import delivery, tuples
+from tests.support import delivery, frame, tuples
 
 LISTING = {
     "id": 2**63 - 1,
@@ -167,3 +167,15 @@ def test_quarantine_holds_the_whole_file_and_names_its_first_bad_record(spark, a
     assert {piece[:2] for piece in pieces} == {(20, "record 41: year is not a valid number")}
     assert b"".join(piece[3] for piece in pieces).decode() == bad
     assert tuples(intake.records(), "file_no", "song") == [(10, "fine")]
+
+
+def test_a_file_that_the_load_rejects_is_treated_like_a_faulty_one(spark, any_limits):
+    contents = ["song::kept", "song::long\n====\n" * 20, "song::short", "year::soon"]
+    intake = Intake(delivery(spark, *contents), TRACK_TEXT_FILES)
+    intake.reject(frame(spark, [(20, "clash"), (30, "clash")], "file_no bigint, reason string"))
+    assert tuples(intake.records(), "file_no", "song") == [(10, "kept")]
+    assert intake.numbered("id").last == 1
+    verdicts = tuples(intake.verdicts(), "file_no", "accepted", "records")
+    assert verdicts == [(10, True, 1), (20, False, 0), (30, False, 0), (40, False, 0)]
+    quarantined = tuples(intake.quarantine(), "file_no", "content")
+    assert [content.decode() for _, content in quarantined] == contents[1:]

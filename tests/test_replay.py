@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes import runs
 from tallyhouse.changes.history import update_history
-from tallyhouse.changes.replay import compact, replay
+from tallyhouse.changes.replay import apply_compacted, compact, replay
 from tallyhouse.operators import skew
-from tallyhouse.plans.changes import compact_change_log
+from tallyhouse.plans.changes import REPLAY_SQL, compact_change_log, products_replay_compacted
 from tallyhouse.settings import GROUP_ROWS
 from tests.brute_force.readers import UPDATE_METHODS, is_invalid
 from tests.brute_force.shop import Shop
@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     product_table,
     read_rows,
+    run_sql,
     tuples,
 )
 
@@ -134,7 +135,7 @@ def test_no_group_of_a_hot_name_exceeds_the_limit(spark, tight_limits):
 def test_seq_may_span_the_whole_64_bit_range(spark):
     products = product_table(spark, ("hot", 50, 5, 0))
     commands = random_log(spark, [-(2**63), *range(-2_100, 2_100), 2**63 - 1], ["hot"])
-    with configured(spark, {GROUP_ROWS: "4096", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, {GROUP_ROWS: "4096"}):
         assert_same_rows(replay(products, commands), one_by_one(products, commands))
 
 
@@ -200,3 +201,28 @@ def test_the_compacted_feed_does_what_the_feed_does(spark, data_dir):
             assert row["quantity"] == expected["quantity"]
             assert row["update_count"] == net["updates"]
             assert row["is_available"] == net["is_available"]
+
+
+def test_applying_the_compacted_feed_equals_the_replay(spark, data_dir):
+    by_id = sorted(read_rows(data_dir, "stored_products"), key=itemgetter("id"), reverse=True)
+    first_prices = {row["name"]: row["price"] for row in by_id}
+    unpriced = {name for name, price in first_prices.items() if price is None or price < 0} - {None}
+    expected = [
+        row | {"price": None} if row["name"] in unpriced else row
+        for row in run_sql(data_dir, REPLAY_SQL)
+    ]
+    price = F.when(F.col("name").isin(*unpriced), None).otherwise(F.col("price"))
+    caught_up = products_replay_compacted(spark, data_dir)
+    assert_same_rows(caught_up.withColumn("price", price), expected)
+
+
+def test_a_net_change_fills_a_null_price_only_if_it_ignores_the_old_one(spark):
+    products = product_table(spark, ("set", None, 1), ("scaled", None, 1), ("wiped", None, 1))
+    commands = log(
+        spark,
+        ("set", "price_abs", 4),
+        ("scaled", "price_percent", 1),
+        ("wiped", "price_percent", -1),
+    )
+    caught_up = apply_compacted(products, compact(commands))
+    assert tuples(caught_up, "name", "price") == [("scaled", None), ("set", 4.0), ("wiped", 1.0)]

@@ -12,8 +12,15 @@ from tallyhouse.schemas import BIGINT, PRODUCTS, TableDefinition, columns
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.dataset import table_path
 from tallyhouse.storage.exports import read_sorted_lines, write_document, write_sorted_lines
-from tallyhouse.storage.scratch import CHECKPOINT_DIR, scratch_path, scratch_scope, stage
+from tallyhouse.storage.scratch import (
+    CHECKPOINT_DIR,
+    SHORT_RESULT_ROWS,
+    scratch_path,
+    scratch_scope,
+    stage,
+)
 from tallyhouse.storage.tables import ROWS, Table, conform
+from tallyhouse.storage.warehouse import Warehouse
 from tests.support import configured, frame, product_table, read_rows, tuples
 
 NUMBERS = TableDefinition("numbers", columns(id=BIGINT))
@@ -82,6 +89,14 @@ def test_a_document_keeps_order_nulls_and_script_and_replaces_its_predecessor(sp
     assert "Ё" in text
 
 
+@pytest.mark.parametrize("length", [SHORT_RESULT_ROWS, 3 * SHORT_RESULT_ROWS])
+def test_a_list_of_any_length_is_exported_whole(spark, tmp_path, length):
+    rows = spark.range(length).selectExpr(f"{length} - id AS pos", "id")
+    assert tuples(Warehouse(spark, str(tmp_path)).export_list("long", rows)) == tuples(rows)
+    exported = json.loads((tmp_path / "exports" / "long.json").read_text())
+    assert exported == [{"id": id} for id in reversed(range(length))]
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     path = tmp_path / "list.json"
     write_document(spark, str(path), "earlier")
