@@ -19,12 +19,13 @@ from tallyhouse.changes.commands import (
     has_method,
 )
 from tallyhouse.changes.replay import products_read_by
-from tallyhouse.operators.iteration import shrink_then_finish
+from tallyhouse.operators.iteration import settle_earliest, shrink_then_finish
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
 
 _GAP = ["name", "field"]
+_LOGS = "file_no bigint"
 
 
 def null_operands(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def rolled_back_logs(products: DataFrame, commands: DataFrame) -> DataFrame:
     relevant = stage(_gap_commands(products, commands))
     # A log depends on a gap only through the first of its commands about that gap.
     stakes = relevant.groupBy("file_no", *_GAP).agg(F.expr("min_by(needs, seq) AS needs"))
-    settled = shrink_then_finish(stakes, _settle_independent, _settle_in_order, "file_no bigint")
+    settled = shrink_then_finish(stakes, _settle_independent, _settle_in_order, _LOGS)
     failed = reduce(DataFrame.union, settled).withColumn("failed", F.lit(True))
     firsts = relevant.groupBy("file_no", *_GAP).agg(
         F.expr("min(seq) AS seq"), F.expr("min(pos) AS pos"), F.expr("min_by(needs, seq) AS needs")
@@ -83,6 +84,10 @@ def _unmet(commands: DataFrame) -> DataFrame:
 
 def _settle_independent(stakes: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
     """Commit the logs that need nothing, and fail those that no earlier open log could help."""
+    failed_early, is_early = settle_earliest(stakes, "file_no", _settle_in_order, _LOGS)
+    # An early log that has not failed has got all that it needs.
+    stakes = stakes.where(~(is_early & F.col("needs")))
+    stakes = lookup(stakes, failed_early, ["file_no"], "left_anti", spread_by=_GAP)
     needy = stakes.where("needs").select("file_no").distinct().withColumn("needy", F.lit(True))
     marked = stage(lookup(stakes, needy, ["file_no"], "left", spread_by=_GAP))
     closers = (
@@ -98,7 +103,7 @@ def _settle_independent(stakes: DataFrame, _: int) -> tuple[DataFrame, DataFrame
     hopeless = still_open.where("needs AND (maybe_closed IS NULL OR file_no < maybe_closed)")
     failed = hopeless.select("file_no").distinct()
     left = lookup(still_open, failed, ["file_no"], "left_anti", spread_by=_GAP)
-    return failed, left.select(*stakes.columns)
+    return failed_early.union(failed), left.select(*stakes.columns)
 
 
 def _settle_in_order(stakes: pd.DataFrame) -> pd.DataFrame:

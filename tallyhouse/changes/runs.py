@@ -53,9 +53,10 @@ def trees(commands: DataFrame) -> list[Tree]:
 
 
 def _shifts(low: int, high: int, limit: int) -> range:
+    """There is always one level, since a name may be hot only through copies of a few commands."""
     bits_per_level = limit.bit_length() - 1
     varying_bits = ((low ^ high) % 2**64).bit_length()
-    return range(bits_per_level, varying_bits, bits_per_level)
+    return range(bits_per_level, max(varying_bits, bits_per_level + 1), bits_per_level)
 
 
 def _tree(commands: DataFrame, shifts: range) -> Tree:

@@ -26,12 +26,11 @@ def pending(table: Table, files: DataFrame, source: str, delivery: str) -> DataF
     if not table.has(FILES):
         return files
     done = table.read(FILES).where((F.col("delivery") == delivery) & (F.col("source") == source))
-    if done.isEmpty():
-        return files
-    # The files of a folder are numbered anew with every listing, so there the name identifies them.
-    identity = "file_name" if in_folder(files) else "file_no"
-    left = files.join(measured(done.select(identity)), identity, "left_anti")
-    return None if left.isEmpty() else left
+    if not done.isEmpty():
+        # The files of a folder are numbered anew with every listing, so their names identify them.
+        identity = "file_name" if in_folder(files) else "file_no"
+        files = files.join(measured(done.select(identity)), identity, "left_anti")
+    return None if files.isEmpty() else files
 
 
 def read_pending(
@@ -52,8 +51,11 @@ def entries(intakes: Sequence[Intake], delivery: str) -> dict[str, DataFrame]:
 
 
 def labelled(rows: DataFrame, delivery: str) -> DataFrame:
-    """``rows``, led by the label of the delivery they belong to."""
-    return rows.select(F.lit(delivery).alias("delivery"), "*")
+    """Rows for a side part, led by the label of the delivery they belong to.
+
+    Each task has only a few of them, so they are regrouped to avoid a mass of tiny files.
+    """
+    return rows.select(F.lit(delivery).alias("delivery"), "*").hint("rebalance")
 
 
 def rejected_files(table: Table, delivery: str) -> int:

@@ -109,10 +109,15 @@ class _Logs:
 
     def __init__(self, files: DataFrame) -> None:
         self.intake = Intake(files, CHANGE_LOG_FILES)
-        self.commands = measured(self.intake.numbered("seq").rows)
+        commands, self.command_count = self.intake.numbered("seq")
+        self.commands = measured(commands)
 
 
 def _apply_logs(table: Table, logs: _Logs, delivery: str, strict: bool) -> None:
+    entries = ledger.entries([logs.intake], delivery)
+    if logs.command_count == 0:
+        table.commit(append=entries)
+        return
     products, commands = table.read(), logs.commands
     if strict:
         listed = stage(rolled_back_logs(products, commands))
@@ -125,7 +130,7 @@ def _apply_logs(table: Table, logs: _Logs, delivery: str, strict: bool) -> None:
             lambda: null_operands(products, commands).drop("seq"),
         )
     listing = {ROLLED_BACK if strict else NULL_OPERANDS: ledger.labelled(listed, delivery)}
-    table.commit(append=listing | ledger.entries([logs.intake], delivery), replace={ROWS: rows})
+    table.commit(append=listing | entries, replace={ROWS: rows})
 
 
 def _in_runs(files: DataFrame, length: int) -> Iterator[DataFrame]:

@@ -10,12 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.iteration import shrink_then_finish
+from tallyhouse.operators.iteration import settle_earliest, shrink_then_finish
 from tallyhouse.operators.keys import repeated_keys
 from tallyhouse.operators.sizing import measured, narrowed
 from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
 
+_FILES = "file_no bigint"
+
 
 def repeated_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that occur more than once among delivered and stored rows, and where they occur."""
@@ -43,13 +45,15 @@ def clashing_files(delivered: DataFrame, stored: DataFrame) -> DataFrame:
                  'id ' || min(id) || ' comes twice') AS reason""")
     hopeless = claims.where("is_stored OR times > 1").groupBy("file_no").agg(reason)
     rivals = _without_files(claims, hopeless).select("file_no", "id")
-    beaten = shrink_then_finish(rivals, _accept_leaders, _accept_in_order, "file_no bigint")
+    beaten = shrink_then_finish(rivals, _accept_leaders, _accept_in_order, _FILES)
     too_late = F.lit("an earlier file has loaded one of its ids")
     return hopeless.union(reduce(DataFrame.union, beaten).withColumn("reason", too_late))
 
 
 def _accept_leaders(claims: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
     """Accept the files that come first for all of their ids, and reject their rivals."""
+    beaten_early, _ = settle_earliest(claims, "file_no", _accept_in_order, _FILES)
+    claims = _without_files(claims, beaten_early)
     first = claims.groupBy("id").agg(F.min("file_no").alias("first"))
     ranked = stage(lookup(claims, first, ["id"], "inner", spread_by=["file_no"]))
     leaders = ranked.groupBy("file_no").agg(F.min("first").alias("first")).where("file_no = first")
@@ -58,7 +62,8 @@ def _accept_leaders(claims: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
         behind, leaders.select("first"), ["first"], "left_semi", spread_by=["file_no", "id"]
     )
     beaten = stage(beaten.select("file_no").distinct())
-    return beaten, _without_files(claims, beaten.union(leaders.select("file_no")))
+    still_open = _without_files(claims, beaten.union(leaders.select("file_no")))
+    return beaten_early.union(beaten), still_open
 
 
 def _accept_in_order(claims: pd.DataFrame) -> pd.DataFrame:

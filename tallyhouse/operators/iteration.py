@@ -3,7 +3,8 @@
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import measured
 from tallyhouse.settings import group_rows
@@ -31,3 +32,18 @@ def shrink_then_finish(
         settled.append(result)
         rows = stage(still_open)
     return [*settled, rows.groupBy().applyInPandas(finish, schema)]
+
+
+def settle_earliest(
+    rows: DataFrame, order: str, finish: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> tuple[DataFrame, Column]:
+    """Let ``finish`` settle as many of the earliest rows as fit one group.
+
+    This is for problems in which nothing depends on a later value of the column ``order``. It makes
+    a pass advance by a whole group of rows, even along a chain that allows nothing in parallel.
+
+    Returns the result of ``finish``, and a test for the rows that it was given.
+    """
+    earliest = rows.select(order).orderBy(order).limit(group_rows(rows.sparkSession) + 1)
+    is_settled = F.col(order) < earliest.agg(F.max(order)).first()[0]
+    return stage(rows.where(is_settled).groupBy().applyInPandas(finish, schema)), is_settled

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import fold_spelling
 from tallyhouse.operators.numbering import Numbered, number_rows
 from tallyhouse.operators.sizing import measured, narrowed
 from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.summaries import frequencies
 
 
 def keep_first(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,17 +41,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> Data
     return grouped.agg(F.count("*").alias("occurrences"), *details).where("occurrences > 1")
 
 
-def orphans(children: DataFrame, reference: str, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose non-null ``reference`` equals no parent's ``key``."""
-    known = parents.select(F.col(key).alias(reference)).distinct()
-    referring = children.where(F.col(reference).isNotNull())
-    return lookup(referring, known, [reference], "left_anti", spread_by=["id"])
+def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
+    """The children whose non-null ``foreign_key`` equals no parent's ``key``."""
+    known = parents.select(F.col(key).alias(foreign_key)).distinct()
+    referring = children.where(F.col(foreign_key).isNotNull())
+    return lookup(referring, known, [foreign_key], "left_anti", spread_by=["id"])
 
 
-def misspelt_references(
-    children: DataFrame, reference: str, parents: DataFrame, key: str
+def misspelt_keys(
+    children: DataFrame, foreign_key: str, parents: DataFrame, key: str
 ) -> DataFrame:
-    """The references that miss a parent only because of case, outer white space or Unicode form.
+    """The foreign keys that miss a parent only by case, outer white space or Unicode form.
 
     One row per such ``name``, with its ``occurrences``, the number of different keys it could mean
     as ``candidates``, and the first of those in code point order as ``suggestion``.
@@ -62,6 +63,6 @@ def misspelt_references(
         .groupBy("folded")
         .agg(F.count("*").alias("candidates"), F.min("name").alias("suggestion"))
     )
-    used = children.groupBy(F.col(reference).alias("name")).agg(F.count("*").alias("occurrences"))
+    used = frequencies(children, foreign_key, "name", "occurrences")
     unknown = measured(used.join(known, "name", "left_anti").withColumn("folded", folded))
     return lookup(unknown, spellings, ["folded"], "inner", spread_by=["name"]).drop("folded")

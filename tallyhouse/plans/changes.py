@@ -16,11 +16,184 @@ from tallyhouse.jobs.change_feed import (
     apply_feed_by_week,
     apply_removals,
 )
-from tallyhouse.operators.keys import misspelt_references
+from tallyhouse.operators.keys import misspelt_keys
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.schemas import PRODUCTS
 from tallyhouse.sources.dataset import read_table
 
+
+def products_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The product table after the whole change feed, applied in order, each log all or nothing.
+
+    A redelivered command counts once. A log with an invalid update is skipped whole and
+    quarantined. The new table, the quarantine and the list of updates that met a null are published
+    in one commit.
+    """
+    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
+    apply_feed(table, _feed(spark, data_dir))
+    return table.read()
+
+
+def products_replay_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The product table after applying each week's received logs to the previous week's table.
+
+    A log belongs to the UTC week in which it was last received. Each week is one commit, so a
+    restart applies none twice. A late log does not rewrite earlier weeks; ``products_replay`` would
+    put it in its place instead.
+    """
+    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
+    apply_feed_by_week(table, _feed(spark, data_dir))
+    return table.read()
+
+
+def replay_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The availability flags brought up to date from the feed; other commands are ignored.
+
+    The last command of a name wins, and each of them adds 1 to ``update_count``.
+    """
+    commands = _commands(spark, data_dir, [AVAILABLE])
+    updated = update_availability(_products(spark, data_dir), commands)
+    return updated.select("id", "name", "is_available", "update_count")
+
+
+def replay_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices brought up to date from the feed; other commands are ignored.
+
+    Changes apply in order to the price of the name's lowest-id row, and never leave it below 1.
+    """
+    commands = _commands(spark, data_dir, PRICE_METHODS)
+    updated = replay(_products(spark, data_dir), commands)
+    return updated.select("id", "name", "price", "update_count")
+
+
+def replay_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock levels brought up to date from the feed; other commands are ignored.
+
+    The floor of 1 applies after every movement, so movements cannot simply be summed.
+    """
+    commands = _commands(spark, data_dir, QUANTITY_METHODS)
+    updated = replay(_products(spark, data_dir), commands)
+    return updated.select("id", "name", "quantity", "update_count")
+
+
+def replay_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Delete the products that the feed removes, and list them.
+
+    The table is published without them. ``removed_seq`` is the first command that removes a row.
+    """
+    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
+    deleted = apply_removals(table, _feed(spark, data_dir))
+    return deleted.select("id", "name", "category", "removed_seq")
+
+
+def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price, stock and availability after every one of its updates.
+
+    A row shows the name's lowest-id product from ``seq`` until ``next_seq``, so the state at any
+    past point of the feed can be looked up. A null ``next_seq`` marks the current state.
+    """
+    return update_history(_products(spark, data_dir), _commands(spark, data_dir))
+
+
+def replay_null_operands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that a replay loses because the price or quantity they adjust is missing."""
+    lost = null_operands(_products(spark, data_dir), _commands(spark, data_dir))
+    return lost.select("seq", "log_no", "name", "method", "field")
+
+
+def replay_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, updates and stock value per category, before and after a replay.
+
+    This previews a replay and changes nothing. Stock value is price times quantity.
+    """
+    return category_impact(_products(spark, data_dir), _commands(spark, data_dir))
+
+
+def replay_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every command, whether a replay applies it or why not, and how many rows it touches.
+
+    The outcome is the first that fits of ``rejected_log``, ``unknown_name``, ``already_removed``,
+    ``deleted``, ``updated`` and ``unknown_method``.
+    """
+    return command_outcomes(_products(spark, data_dir), _feed(spark, data_dir))
+
+
+def match_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every command of a stored name, the row it would read and how many it would touch.
+
+    Nothing is validated or applied, so the values are the stored ones.
+    """
+    return matched_commands(_products(spark, data_dir), _feed(spark, data_dir))
+
+
+def check_change_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate each log of the feed, and quarantine the commands of those that fail.
+
+    One row per log counts its commands, redelivered rows, invalid updates and unknown methods. Only
+    an invalid update keeps it from being ``accepted``.
+    """
+    feed = _feed(spark, data_dir)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    warehouse.publish(QUARANTINED_COMMANDS, CheckedFeed(feed).quarantine())
+    return check_logs(feed)
+
+
+def compact_change_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the feed shrunk to one net change per name.
+
+    The result is far smaller than the feed and does not depend on the table, so it can be shipped
+    to every copy of it. ``products_replay_compacted`` applies it.
+    """
+    net_changes = compact(_commands(spark, data_dir))
+    return warehouse_for(spark, data_dir, output_dir).publish("compacted_log", net_changes)
+
+
+def products_replay_compacted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the compacted feed, and return the product table as that alone leaves it."""
+    net_changes = compact_change_log(spark, data_dir, output_dir)
+    return apply_compacted(_products(spark, data_dir), net_changes)
+
+
+def check_misspelt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the feed that a replay skips only because they are spelt differently.
+
+    ``occurrences`` counts the rows of the feed, and ``suggestion`` is the product name meant.
+    """
+    return misspelt_keys(_feed(spark, data_dir), "name", _products(spark, data_dir), "name")
+
+
+def approx_hot_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product names that hold about 0.2% or more of the feed.
+
+    One cheap scan shows which names would dominate a replay. The counts are estimates.
+    """
+    return hot_names(_feed(spark, data_dir))
+
+
+def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_products")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "change_log")
+
+
+def _commands(
+    spark: SparkSession, data_dir: str, methods: Collection[str] = KNOWN_METHODS
+) -> DataFrame:
+    return CheckedFeed(_feed(spark, data_dir), methods).accepted()
+
+
+# The same results in DuckDB SQL, which the tests compare with the queries above.
+
 _COMMANDS = """
 WITH RECURSIVE feed AS (
     SELECT DISTINCT *, method IN ('price_abs', 'price_percent') AS on_price,
@@ -62,75 +235,26 @@ runs AS (
         update_count + coalesce(updates, 0) AS update_count)
     FROM stored_products s LEFT JOIN ends USING (name) WHERE removed IS NOT TRUE
 )"""
+
 _WHOLE_REPLAY = f"{_COMMANDS}, {_REPLAYED.format(order='seq', wanted='true')}"
 
 REPLAY_SQL = f"{_WHOLE_REPLAY} SELECT * FROM replayed"
 
-
-def products_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The product table after the whole change feed, applied in order, each log all or nothing."""
-    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
-    apply_feed(table, _feed(spark, data_dir))
-    return table.read()
-
-
 WEEKLY_REPLAY_SQL = f"""{_COMMANDS}, {_REPLAYED.format(order="week, seq", wanted="true")}
 SELECT * FROM replayed"""
 
-
-def products_replay_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The product table after applying each week's received logs to the previous week's table."""
-    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
-    apply_feed_by_week(table, _feed(spark, data_dir))
-    return table.read()
-
-
 AVAILABILITY_SQL = f"""{_COMMANDS}, {_REPLAYED.format(order="seq", wanted="method = 'available'")}
 SELECT id, name, is_available, update_count FROM replayed"""
 
-
-def replay_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The availability flags brought up to date from the feed; other commands are ignored."""
-    commands = _commands(spark, data_dir, [AVAILABLE])
-    updated = update_availability(_products(spark, data_dir), commands)
-    return updated.select("id", "name", "is_available", "update_count")
-
-
 PRICES_SQL = f"""{_COMMANDS}, {_REPLAYED.format(order="seq", wanted="on_price")}
 SELECT id, name, price, update_count FROM replayed"""
 
-
-def replay_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices brought up to date from the feed; other commands are ignored."""
-    commands = _commands(spark, data_dir, PRICE_METHODS)
-    updated = replay(_products(spark, data_dir), commands)
-    return updated.select("id", "name", "price", "update_count")
-
-
 QUANTITIES_SQL = f"""{_COMMANDS}, {_REPLAYED.format(order="seq", wanted="on_quantity")}
 SELECT id, name, quantity, update_count FROM replayed"""
 
-
-def replay_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock levels brought up to date from the feed; other commands are ignored."""
-    commands = _commands(spark, data_dir, QUANTITY_METHODS)
-    updated = replay(_products(spark, data_dir), commands)
-    return updated.select("id", "name", "quantity", "update_count")
-
-
 REMOVALS_SQL = f"""{_COMMANDS}
 SELECT id, name, category, removed_seq FROM stored_products JOIN removals USING (name)"""
 
-
-def replay_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the products that the feed removes, and list them."""
-    table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
-    deleted = apply_removals(table, _feed(spark, data_dir))
-    return deleted.select("id", "name", "category", "removed_seq")
-
-
 HISTORY_SQL = f"""{_COMMANDS}, steps AS MATERIALIZED (
     SELECT c.*, row_number() OVER by_seq AS step, lead(seq) OVER by_seq AS next_seq
     FROM commands c LEFT JOIN removals USING (name)
@@ -153,12 +277,6 @@ HISTORY_SQL = f"""{_COMMANDS}, steps AS MATERIALIZED (
 )
 SELECT * EXCLUDE (step) FROM states WHERE step > 0"""
 
-
-def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price, stock and availability after every one of its updates."""
-    return update_history(_products(spark, data_dir), _commands(spark, data_dir))
-
-
 NULL_OPERANDS_SQL = f"""{_COMMANDS}
 SELECT seq, log_no, name, method, if(on_price, 'price', 'quantity') AS field
 FROM commands c JOIN firsts USING (name) LEFT JOIN removals USING (name)
@@ -167,13 +285,6 @@ WHERE seq <= coalesce(removed_seq, seq) AND (
         SELECT 1 FROM commands a
         WHERE a.name = c.name AND a.method = 'price_abs' AND a.seq < c.seq))"""
 
-
-def replay_null_operands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates that a replay loses because the price or quantity they adjust is missing."""
-    lost = null_operands(_products(spark, data_dir), _commands(spark, data_dir))
-    return lost.select("seq", "log_no", "name", "method", "field")
-
-
 CATEGORY_IMPACT_SQL = f"""{_WHOLE_REPLAY}
 SELECT b.category, count(*) AS products_before, count(a.id) AS products_after,
        count(*) FILTER (a.update_count > b.update_count) AS products_changed,
@@ -182,12 +293,6 @@ SELECT b.category, count(*) AS products_before, count(a.id) AS products_after,
        coalesce(sum(a.price * a.quantity), 0) AS value_after
 FROM stored_products b LEFT JOIN replayed a ON a.id = b.id GROUP BY b.category"""
 
-
-def replay_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, updates and stock value per category, before and after a replay."""
-    return category_impact(_products(spark, data_dir), _commands(spark, data_dir))
-
-
 COMMAND_OUTCOMES_SQL = f"""{_COMMANDS}
 SELECT seq,
        CASE WHEN bool_or(invalid) OVER (PARTITION BY log_no) THEN 'rejected_log'
@@ -197,22 +302,10 @@ SELECT seq,
        if(outcome IN ('deleted', 'updated'), matching_rows, 0) AS rows_affected
 FROM feed LEFT JOIN firsts USING (name) LEFT JOIN removals USING (name)"""
 
-
-def replay_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every command, whether a replay applies it or why not, and how many rows it touches."""
-    return command_outcomes(_products(spark, data_dir), _feed(spark, data_dir))
-
-
 MATCHED_COMMANDS_SQL = f"""{_COMMANDS}
 SELECT seq, name, method, id AS product_id, price, quantity, matching_rows
 FROM feed JOIN firsts USING (name)"""
 
-
-def match_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every command of a stored name, the row it would read and how many it would touch."""
-    return matched_commands(_products(spark, data_dir), _feed(spark, data_dir))
-
-
 LOG_CHECK_SQL = f"""{_COMMANDS}
 SELECT log_no, count(*) AS commands,
        (SELECT count(*) FROM change_log c WHERE c.log_no = f.log_no) - count(*) AS repeated_rows,
@@ -220,53 +313,3 @@ SELECT log_no, count(*) AS commands,
        count(*) FILTER (NOT is_update AND method IS DISTINCT FROM 'remove') AS unknown_methods,
        NOT bool_or(invalid) AS accepted
 FROM feed f GROUP BY log_no"""
-
-
-def check_change_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Validate each log of the feed, and quarantine the commands of those that fail."""
-    feed = _feed(spark, data_dir)
-    warehouse = warehouse_for(spark, data_dir, output_dir)
-    warehouse.publish(QUARANTINED_COMMANDS, CheckedFeed(feed).quarantine())
-    return check_logs(feed)
-
-
-def compact_change_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the feed shrunk to one net change per name."""
-    net_changes = compact(_commands(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).publish("compacted_log", net_changes)
-
-
-def products_replay_compacted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the compacted feed, and return the product table as that alone leaves it."""
-    net_changes = compact_change_log(spark, data_dir, output_dir)
-    return apply_compacted(_products(spark, data_dir), net_changes)
-
-
-def check_misspelt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names in the feed that a replay skips only because they are spelt differently."""
-    return misspelt_references(_feed(spark, data_dir), "name", _products(spark, data_dir), "name")
-
-
-def approx_hot_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product names that hold about 0.2% or more of the feed."""
-    return hot_names(_feed(spark, data_dir))
-
-
-def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_products")
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_log")
-
-
-def _commands(
-    spark: SparkSession, data_dir: str, methods: Collection[str] = KNOWN_METHODS
-) -> DataFrame:
-    return CheckedFeed(_feed(spark, data_dir), methods).accepted()

@@ -65,13 +65,20 @@ def read_change_log_files(
 
 
 def repair_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed product lines, with the fields that a missing category shifted put back in place."""
+    """Typed product lines, with the fields that a missing category shifted put back in place.
+
+    A fourth field that is not one lower-case word is taken to be the city. Such a line is marked
+    ``shifted`` and gets the category ``Unknown``. A bad number becomes null; no line is dropped.
+    """
     files = read_table(spark, data_dir, "product_files")
     return repair_products(Intake(files, PRODUCT_FILES).records())
 
 
 def union_track_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text records, then pickle records, as one list numbered by ``arrival``."""
+    """Text records, then pickle records, as one list numbered by ``arrival``.
+
+    This is the order in which the track load considers them. Repeats and incomplete records remain.
+    """
     formats = TRACK_SOURCES.values()
     records = track_records(read_all(read_deliveries(spark, data_dir, formats), formats))
     return number_rows(records, ARRIVAL_ORDER, "arrival").rows.drop("source_rank")
@@ -83,17 +90,26 @@ def text_block_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickle_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys and kinds of value the schemaless pickles hold."""
+    """Which keys and kinds of value the schemaless pickles hold.
+
+    A load ignores unknown keys and drops records it cannot convert. This shows both beforehand.
+    """
     return pickle_profile(read_deliveries(spark, data_dir, PICKLE_FORMATS))
 
 
 def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every delivered file, how many records it would give or why it would be rejected."""
+    """For every delivered file, how many records it would give or why it would be rejected.
+
+    No table is read or changed, so clashes between property ids do not show here.
+    """
     return intake_report(read_deliveries(spark, data_dir, FORMATS))
 
 
 def log_methods_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The distinct method names in the pickled change logs, in order."""
+    """The distinct method names in the pickled change logs, in order.
+
+    A replay passes over unknown methods silently, so this is how new or misspelt ones are noticed.
+    """
     files = read_table(spark, data_dir, "change_log_files")
     return run_log_methods_job(warehouse_for(spark, data_dir, output_dir), files)
 

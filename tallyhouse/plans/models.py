@@ -12,7 +12,11 @@ from tallyhouse.sources.dataset import read_table
 def learn_missing_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict every product's category, and publish the accuracy as ``category_accuracy``."""
+    """Predict every product's category, and publish the accuracy as ``category_accuracy``.
+
+    It learns from the names, prices and quantities of products that have a category, and is
+    measured on the fifth of them that is ``held_out``.
+    """
     warehouse = warehouse_for(spark, data_dir, output_dir)
     products = read_table(spark, data_dir, "stored_products")
     predictions = warehouse.publish("predicted_categories", predict_categories(products))
@@ -23,7 +27,11 @@ def learn_missing_category(
 def learn_property_price(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every property's price, and publish the held-out error as ``price_error``."""
+    """Estimate every property's price, and publish the held-out error as ``price_error``.
+
+    The estimate comes from city, floors, year and parking. It fills in missing prices and exposes
+    odd ones.
+    """
     warehouse = warehouse_for(spark, data_dir, output_dir)
     properties = read_table(spark, data_dir, "stored_properties")
     predictions = warehouse.publish("predicted_prices", predict_prices(properties))
@@ -32,5 +40,8 @@ def learn_property_price(
 
 
 def learn_rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much convenience, security and functionality each add to a review's rating."""
+    """How much convenience, security and functionality each add to a review's rating.
+
+    One row per term of a least-squares fit over all rated reviews, the intercept included.
+    """
     return rating_weights(read_table(spark, data_dir, "stored_reviews"))

@@ -27,13 +27,20 @@ from tallyhouse.sources.intake import Intake
 
 
 def products_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the product files, apply the change log files, and write the nested report."""
+    """Append the product files, apply the change log files, and write the nested report.
+
+    All files are appended before any command applies, so new products are updated and removed too.
+    Returns the entries of the report, as ``products_report`` does.
+    """
     warehouse = warehouse_for(spark, data_dir, output_dir)
     return run_products_job(warehouse, *product_and_log_files(spark, data_dir))
 
 
 def products_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The product table after appending the repaired lines of the delivered files."""
+    """The product table after appending the repaired lines of the delivered files.
+
+    New rows get consecutive ids in load order and an ``update_count`` of 0. Nothing is merged.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
     load_products(table, read_table(spark, data_dir, "product_files"))
     return table.read()
@@ -42,7 +49,11 @@ def products_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def products_apply_log_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The product table after the change log files; arithmetic on a null leaves it null."""
+    """The product table after the change log files; arithmetic on a null leaves it null.
+
+    Each file is one transaction. One that cannot be read, or holds an invalid command, is
+    quarantined and has no effect.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
     apply_log_files(table, read_table(spark, data_dir, "change_log_files"))
     return table.read()
@@ -51,7 +62,10 @@ def products_apply_log_files(
 def products_apply_logs_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The product table after the change log files; arithmetic on a null rolls back its log."""
+    """The product table after the change log files; arithmetic on a null rolls back its log.
+
+    Later logs see the table as if that log had never come, so losing its price can fail them too.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(PRODUCTS)
     apply_log_files(table, read_table(spark, data_dir, "change_log_files"), strict=True)
     return table.read()
@@ -63,14 +77,6 @@ def check_log_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled_back_logs(_stored(spark, data_dir), intake.numbered("seq").rows)
 
 
-_BY_CATEGORY = """
-SELECT category, sum({0})::{1} AS total_{0}, min({0}) AS min_{0}, max({0}) AS max_{0},
-       avg({0}) AS avg_{0}, count(*) AS product_count
-FROM stored_products GROUP BY category"""
-PRICE_BY_CATEGORY_SQL = _BY_CATEGORY.format("price", "DOUBLE")
-QUANTITY_BY_CATEGORY_SQL = _BY_CATEGORY.format("quantity", "BIGINT")
-
-
 def products_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, lowest, highest and mean price per category."""
     return by_category(_stored(spark, data_dir), "price")
@@ -81,87 +87,57 @@ def products_quantity_by_category(spark: SparkSession, data_dir: str) -> DataFra
     return by_category(_stored(spark, data_dir), "quantity")
 
 
-AVG_PRICE_SQL = "SELECT favg(price) AS avg_price FROM stored_products"
-
-
 def products_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the mean price of the whole table."""
     return mean_price(_stored(spark, data_dir))
 
 
-ABOVE_AVG_PRICE_SQL = f"""
-SELECT id, name, category, price, ({AVG_PRICE_SQL}) AS avg_price
-FROM stored_products WHERE price > ({AVG_PRICE_SQL})"""
-
-
 def products_above_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products priced above the mean of the whole table."""
     dear = above_mean_price(_stored(spark, data_dir))
     return dear.select("id", "name", "category", "price", "avg_price")
 
 
-TOP_UPDATED_SQL = """
-SELECT row_number() OVER (ORDER BY update_count DESC, min(id)) AS pos, name, update_count
-FROM stored_products GROUP BY name, update_count QUALIFY pos <= 10"""
-
-
 def products_top_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often updated products, without repeating a pair of name and count."""
     return most_updated_names(_stored(spark, data_dir))
 
 
-TOP_UPDATED_ABOVE_AVG_SQL = f"""
-SELECT row_number() OVER (ORDER BY update_count DESC, id) AS pos, name, update_count, price,
-       ({AVG_PRICE_SQL}) AS avg_price
-FROM stored_products WHERE price > ({AVG_PRICE_SQL}) QUALIFY pos <= 10"""
-
-
 def products_top_updated_above_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often updated products among those priced above the mean."""
     top = most_updated(above_mean_price(_stored(spark, data_dir)))
     return top.select("pos", "name", "update_count", "price", "avg_price")
 
 
-_CATEGORY_SECTION = """
-SELECT '{0}', row_number() OVER (ORDER BY category), category, count(*),
-       sum({0}), min({0}), max({0}), avg({0}), NULL
-FROM stored_products GROUP BY category"""
-REPORT_ENTRIES_SQL = f"""
-SELECT 'high_price' AS section, pos, name AS label, update_count AS n, NULL::DOUBLE AS total,
-       NULL::DOUBLE AS minimum, NULL::DOUBLE AS maximum, NULL::DOUBLE AS mean, price
-FROM ({TOP_UPDATED_ABOVE_AVG_SQL})
-UNION ALL {_CATEGORY_SECTION.format("price")}
-UNION ALL {_CATEGORY_SECTION.format("quantity")}
-UNION ALL SELECT 'avg_price', 1, NULL, NULL, NULL, NULL, NULL, ({AVG_PRICE_SQL}), NULL
-UNION ALL SELECT 'top_updated', *, NULL, NULL, NULL, NULL, NULL FROM ({TOP_UPDATED_SQL})"""
-
-
 def products_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the four product analyses as one JSON document, and return its entries."""
+    """Write the four product analyses as one JSON document, and return its entries.
+
+    The sections are ``top_updated``, ``price`` and ``quantity`` per category, ``avg_price``, and
+    ``high_price`` for the most updated products above that mean. ``label`` is a name or category,
+    and ``n`` its number of updates or rows.
+    """
     warehouse = warehouse_for(spark, data_dir, output_dir)
     return write_product_report(warehouse, _stored(spark, data_dir))
 
 
-DIVERGING_TWINS_SQL = """
-SELECT p.id, name, p.price, p.quantity,
-       f.id AS first_id, f.price AS first_price, f.quantity AS first_quantity
-FROM stored_products p
-JOIN (SELECT DISTINCT ON (name) * FROM stored_products ORDER BY name, id) f USING (name)
-WHERE p.price IS DISTINCT FROM f.price OR p.quantity IS DISTINCT FROM f.quantity"""
-
-
 def check_product_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose own price or quantity would be lost, as updates read only a name's first row."""
     return diverging_twins(_stored(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and other price percentiles per category."""
+    """Estimates of the median and other price percentiles per category.
+
+    A few very dear products distort the mean; they hardly move these.
+    """
     return price_quantiles(_stored(spark, data_dir))
 
 
 def product_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural tiers of the skewed prices, from keeping those above the mean again and again."""
+    """Natural tiers of the skewed prices, from keeping those above the mean again and again.
+
+    Tier 0 holds every priced product. The last tier is the first whose prices are all equal.
+    """
     return price_tiers(_stored(spark, data_dir))
 
 
@@ -175,3 +151,51 @@ def product_and_log_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_products")
+
+
+# The same results in DuckDB SQL, which the tests compare with the queries above.
+
+_BY_CATEGORY = """
+SELECT category, sum({0})::{1} AS total_{0}, min({0}) AS min_{0}, max({0}) AS max_{0},
+       avg({0}) AS avg_{0}, count(*) AS product_count
+FROM stored_products GROUP BY category"""
+
+PRICE_BY_CATEGORY_SQL = _BY_CATEGORY.format("price", "DOUBLE")
+
+QUANTITY_BY_CATEGORY_SQL = _BY_CATEGORY.format("quantity", "BIGINT")
+
+AVG_PRICE_SQL = "SELECT favg(price) AS avg_price FROM stored_products"
+
+ABOVE_AVG_PRICE_SQL = f"""
+SELECT id, name, category, price, ({AVG_PRICE_SQL}) AS avg_price
+FROM stored_products WHERE price > ({AVG_PRICE_SQL})"""
+
+TOP_UPDATED_SQL = """
+SELECT row_number() OVER (ORDER BY update_count DESC, min(id)) AS pos, name, update_count
+FROM stored_products GROUP BY name, update_count QUALIFY pos <= 10"""
+
+TOP_UPDATED_ABOVE_AVG_SQL = f"""
+SELECT row_number() OVER (ORDER BY update_count DESC, id) AS pos, name, update_count, price,
+       ({AVG_PRICE_SQL}) AS avg_price
+FROM stored_products WHERE price > ({AVG_PRICE_SQL}) QUALIFY pos <= 10"""
+
+_CATEGORY_SECTION = """
+SELECT '{0}', row_number() OVER (ORDER BY category), category, count(*),
+       sum({0}), min({0}), max({0}), avg({0}), NULL
+FROM stored_products GROUP BY category"""
+
+REPORT_ENTRIES_SQL = f"""
+SELECT 'high_price' AS section, pos, name AS label, update_count AS n, NULL::DOUBLE AS total,
+       NULL::DOUBLE AS minimum, NULL::DOUBLE AS maximum, NULL::DOUBLE AS mean, price
+FROM ({TOP_UPDATED_ABOVE_AVG_SQL})
+UNION ALL {_CATEGORY_SECTION.format("price")}
+UNION ALL {_CATEGORY_SECTION.format("quantity")}
+UNION ALL SELECT 'avg_price', 1, NULL, NULL, NULL, NULL, NULL, ({AVG_PRICE_SQL}), NULL
+UNION ALL SELECT 'top_updated', *, NULL, NULL, NULL, NULL, NULL FROM ({TOP_UPDATED_SQL})"""
+
+DIVERGING_TWINS_SQL = """
+SELECT p.id, name, p.price, p.quantity,
+       f.id AS first_id, f.price AS first_price, f.quantity AS first_quantity
+FROM stored_products p
+JOIN (SELECT DISTINCT ON (name) * FROM stored_products ORDER BY name, id) f USING (name)
+WHERE p.price IS DISTINCT FROM f.price OR p.quantity IS DISTINCT FROM f.quantity"""

@@ -26,13 +26,20 @@ from tallyhouse.storage.tables import Table
 
 
 def properties_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the property files, export two top lists, and report view statistics and cities."""
+    """Load the property files, export two top lists, and report view statistics and cities.
+
+    One row per entry of the sections ``cheapest``, ``parking``, ``views`` and ``city``.
+    """
     files = read_table(spark, data_dir, "property_files")
     return run_properties_job(warehouse_for(spark, data_dir, output_dir), files)
 
 
 def properties_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The property table after appending the delivered files that keep its ids unique."""
+    """The property table after appending the delivered files that keep its ids unique.
+
+    A file that repeats an id, or holds one that the table has by its turn, is quarantined whole. So
+    a file sent twice loads once, while the corrected copy of a rejected file does load.
+    """
     return _loaded(spark, data_dir, output_dir).read()
 
 
@@ -49,24 +56,17 @@ def check_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(delivered, _stored(spark, data_dir))
 
 
-CHEAPEST_SQL = """
-SELECT row_number() OVER (ORDER BY prob_price NULLS FIRST, id) AS pos, *
-FROM stored_properties QUALIFY pos <= 26"""
-
-
 def properties_cheapest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: TopList = CHEAPEST
 ) -> DataFrame:
-    """Export the 26 properties with the lowest estimated price."""
+    """Export the 26 properties with the lowest estimated price.
+
+    A missing price counts as the lowest, and ties go to the lower id. ``top`` chooses another list.
+    """
     rows = top.of(_stored(spark, data_dir))
     return warehouse_for(spark, data_dir, output_dir).export_list("properties_cheapest", rows)
 
 
-PARKING_LEAST_VIEWED_SQL = """
-SELECT row_number() OVER (ORDER BY views NULLS FIRST, id) AS pos, *
-FROM stored_properties WHERE parking = 1 QUALIFY pos <= 26"""
-
-
 def properties_parking_least_viewed(
     spark: SparkSession,
     data_dir: str,
@@ -78,28 +78,18 @@ def properties_parking_least_viewed(
     return warehouse_for(spark, data_dir, output_dir).export_list("properties_parking", rows)
 
 
-IN_PRICE_ORDER_SQL = """
-SELECT row_number() OVER (ORDER BY prob_price NULLS FIRST, id) AS pos, * FROM stored_properties"""
-
-
 def properties_sorted_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the whole table as JSON Lines in price order, and return it as read back."""
+    """Export the whole table as JSON Lines in price order, and return it as read back.
+
+    Many files are written in parallel. Their names, and then their lines, give the order ``pos``.
+    """
     folder = warehouse_for(spark, data_dir, output_dir).export_path("properties_by_price")
     write_sorted_lines(_stored(spark, data_dir), ["prob_price", "id"], folder)
     return read_sorted_lines(spark, folder)
 
 
-FIELD_STATS_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{field}' AS field, count({field}) AS filled, sum({field})::BIGINT AS total,
-           min({field}) AS minimum, max({field}) AS maximum, avg({field}) AS mean
-    FROM stored_properties"""
-    for field in NUMERIC_FIELDS
-)
-
-
 def properties_field_stats(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = NUMERIC_FIELDS
 ) -> DataFrame:
@@ -108,16 +98,16 @@ def properties_field_stats(
     return figures.withColumn("total", F.col("total").cast("bigint"))
 
 
-CITY_FREQUENCY_SQL = "SELECT city, count(*) AS property_count FROM stored_properties GROUP BY city"
-
-
 def properties_city_frequency(spark: SparkSession, data_dir: str, field: str = "city") -> DataFrame:
     """The number of properties per city, or per value of another field."""
     return frequencies(_stored(spark, data_dir), field, field, "property_count")
 
 
 def property_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings linked through shared names or addresses, grouped as candidates for one building."""
+    """Listings linked through shared names or addresses, grouped as candidates for one building.
+
+    Links count through chains of any length. ``group_id`` is the lowest id of the group.
+    """
     return duplicate_groups(_stored(spark, data_dir))
 
 
@@ -129,3 +119,27 @@ def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table
     table = warehouse_for(spark, data_dir, output_dir).table(PROPERTIES)
     load_properties(table, read_table(spark, data_dir, "property_files"))
     return table
+
+
+# The same results in DuckDB SQL, which the tests compare with the queries above.
+
+CHEAPEST_SQL = """
+SELECT row_number() OVER (ORDER BY prob_price NULLS FIRST, id) AS pos, *
+FROM stored_properties QUALIFY pos <= 26"""
+
+PARKING_LEAST_VIEWED_SQL = """
+SELECT row_number() OVER (ORDER BY views NULLS FIRST, id) AS pos, *
+FROM stored_properties WHERE parking = 1 QUALIFY pos <= 26"""
+
+IN_PRICE_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY prob_price NULLS FIRST, id) AS pos, * FROM stored_properties"""
+
+FIELD_STATS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{field}' AS field, count({field}) AS filled, sum({field})::BIGINT AS total,
+           min({field}) AS minimum, max({field}) AS maximum, avg({field}) AS mean
+    FROM stored_properties"""
+    for field in NUMERIC_FIELDS
+)
+
+CITY_FREQUENCY_SQL = "SELECT city, count(*) AS property_count FROM stored_properties GROUP BY city"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.reviews import load_reviews, run_reviews_job
-from tallyhouse.operators.keys import misspelt_references
+from tallyhouse.operators.keys import misspelt_keys
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.reports.reviews import (
     city_summary,
@@ -17,48 +17,97 @@ from tallyhouse.reports.reviews import (
 from tallyhouse.schemas import REVIEWS
 from tallyhouse.sources.dataset import read_table
 
-_PAIRS = "stored_properties p JOIN stored_reviews r ON r.property_name = p.name"
-
 
 def reviews_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the review files, then report mean rating, reviews and high ratings per name."""
+    """Load the review files, then report mean rating, reviews and high ratings per name.
+
+    Reviews pair with every property of their name, so a name that two properties share has its
+    counts doubled. Reviews of unknown names are stored, but appear in no report.
+    """
     files = read_table(spark, data_dir, "review_files")
     return run_reviews_job(warehouse_for(spark, data_dir, output_dir), files)
 
 
 def reviews_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The review table after appending the delivered files."""
+    """The review table after appending the delivered files.
+
+    New rows get consecutive ids in load order. Repeated reviews and files load again.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(REVIEWS)
     load_reviews(table, read_table(spark, data_dir, "review_files"))
     return table.read()
 
 
-AVG_RATING_SQL = f"SELECT name, avg(rating) AS avg_rating FROM {_PAIRS} GROUP BY name"
-
-
 def reviews_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of each reviewed property name."""
     properties, reviews = _stored(spark, data_dir)
     return ratings_by_name(properties, rating_totals(reviews)).select("name", "avg_rating")
 
 
-REVIEW_COUNT_SQL = f"SELECT name, count(*) AS review_count FROM {_PAIRS} GROUP BY name"
-
-
 def reviews_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewed name, its reviews times the properties that bear it."""
     properties, reviews = _stored(spark, data_dir)
     return ratings_by_name(properties, rating_totals(reviews)).select("name", "review_count")
 
 
-HIGH_RATED_SQL = f"SELECT name, city, rating FROM {_PAIRS} WHERE rating > 4"
-
-
 def reviews_high_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of property and review rated above 4."""
+    """Every pair of property and review rated above 4.
+
+    Equal rows are all kept, and a review of a name that two properties share appears twice.
+    """
     return high_rated_pairs(*_stored(spark, data_dir))
 
 
+def city_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property counts, prices and review figures per city."""
+    return city_summary(*_stored(spark, data_dir))
+
+
+def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten properties with the most ratings above 4 in each city."""
+    return top_rated_by_city(*_stored(spark, data_dir))
+
+
+def check_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property names that are not unique, and how much they inflate the review reports."""
+    return shared_names(*_stored(spark, data_dir))
+
+
+def check_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that refer to no property.
+
+    The review reports leave these out silently. This only lists them; it blocks and deletes
+    nothing.
+    """
+    return orphan_reviews(*_stored(spark, data_dir))
+
+
+def check_misspelt_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of orphan reviews that are only spelt differently from a property's name.
+
+    ``occurrences`` is the number of reviews that would count again under the name ``suggestion``.
+    """
+    properties, reviews = _stored(spark, data_dir)
+    return misspelt_keys(reviews, "property_name", properties, "name")
+
+
+def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        read_table(spark, data_dir, "stored_properties"),
+        read_table(spark, data_dir, "stored_reviews"),
+    )
+
+
+# The same results in DuckDB SQL, which the tests compare with the queries above.
+
+_PAIRS = "stored_properties p JOIN stored_reviews r ON r.property_name = p.name"
+
+AVG_RATING_SQL = f"SELECT name, avg(rating) AS avg_rating FROM {_PAIRS} GROUP BY name"
+
+REVIEW_COUNT_SQL = f"SELECT name, count(*) AS review_count FROM {_PAIRS} GROUP BY name"
+
+HIGH_RATED_SQL = f"SELECT name, city, rating FROM {_PAIRS} WHERE rating > 4"
+
 CITY_SUMMARY_SQL = f"""
 WITH cities AS (
     SELECT city, count(*) AS property_count, avg(prob_price) AS avg_price
@@ -72,12 +121,6 @@ SELECT c.city, property_count, coalesce(reviewed, 0) AS reviewed_count, avg_pric
        coalesce(pairs, 0) AS review_count, coalesce(high, 0) AS high_rated_count, avg_rating
 FROM cities c LEFT JOIN paired ON c.city IS NOT DISTINCT FROM paired.city"""
 
-
-def city_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Property counts, prices and review figures per city."""
-    return city_summary(*_stored(spark, data_dir))
-
-
 CITY_TOP_RATED_SQL = f"""
 SELECT city, row_number() OVER (PARTITION BY city ORDER BY high_rated_count DESC, id) AS pos,
        id, name, high_rated_count, review_count, avg_rating
@@ -86,43 +129,13 @@ FROM (SELECT city, p.id, name, count(*) FILTER (rating > 4) AS high_rated_count,
       FROM {_PAIRS} GROUP BY city, p.id, name)
 WHERE high_rated_count > 0 QUALIFY pos <= 10"""
 
-
-def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten properties with the most ratings above 4 in each city."""
-    return top_rated_by_city(*_stored(spark, data_dir))
-
-
 SHARED_NAMES_SQL = """
 SELECT name, count(DISTINCT p.id) AS property_count, min(p.id) AS first_id,
        count(DISTINCT r.id) AS review_count, count(r.id) - count(DISTINCT r.id) AS extra_pairs
 FROM stored_properties p LEFT JOIN stored_reviews r ON r.property_name = p.name
 WHERE name IS NOT NULL GROUP BY name HAVING property_count > 1"""
 
-
-def check_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property names that are not unique, and how much they inflate the review reports."""
-    return shared_names(*_stored(spark, data_dir))
-
-
 ORPHAN_REVIEWS_SQL = """
 SELECT id, property_name, rating FROM stored_reviews
 WHERE property_name IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM stored_properties WHERE name = property_name)"""
-
-
-def check_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that refer to no property."""
-    return orphan_reviews(*_stored(spark, data_dir))
-
-
-def check_misspelt_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of orphan reviews that are only spelt differently from a property's name."""
-    properties, reviews = _stored(spark, data_dir)
-    return misspelt_references(reviews, "property_name", properties, "name")
-
-
-def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_table(spark, data_dir, "stored_properties"),
-        read_table(spark, data_dir, "stored_reviews"),
-    )

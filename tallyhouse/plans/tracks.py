@@ -20,81 +20,56 @@ from tallyhouse.reports.tracks import (
 from tallyhouse.schemas import TRACK_KEY, TRACKS
 from tallyhouse.sources.dataset import read_table
 
-_OFFERS = """
-WITH offers AS (
-    SELECT o.* EXCLUDE (received_at), s.id AS stored_id,
-           min(seq) OVER (PARTITION BY artist, song, year) AS first_seq,
-           count(*) OVER (PARTITION BY artist, song, year) AS copies
-    FROM incoming_tracks o LEFT JOIN stored_tracks s USING (artist, song, year)
-    WHERE artist <> '' AND song <> '' AND year <> 0
-)"""
-
 
 def tracks_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the track files, export two top lists, and report tempo statistics and genres."""
+    """Merge the track files, export two top lists, and report tempo statistics and genres.
+
+    One row per entry of the sections ``shortest``, ``recent``, ``tempo`` and ``genre``.
+    """
     return run_tracks_job(warehouse_for(spark, data_dir, output_dir), *track_files(spark, data_dir))
 
 
 def tracks_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The track table after merging the text files and then the pickles into it."""
+    """The track table after merging the text files and then the pickles into it.
+
+    The first complete record of each new (artist, song, year) is inserted, with consecutive ids in
+    order of arrival. Stored rows never change, so loading the same files again adds nothing.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(TRACKS)
     load_tracks(table, *track_files(spark, data_dir))
     return table.read()
 
 
-FIRST_OFFERS_SQL = f"""{_OFFERS}
-SELECT * EXCLUDE (stored_id, first_seq) FROM offers WHERE seq = first_seq"""
-
-
 def tracks_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest complete record of each key in the track feed, and its number of copies."""
     return keep_first(complete_offers(_incoming(spark, data_dir)), TRACK_KEY, ["seq"])
 
 
-INSERTED_OFFERS_SQL = f"""{_OFFERS}
-SELECT (SELECT coalesce(max(id), 0) FROM stored_tracks) + row_number() OVER (ORDER BY seq) AS id,
-       * EXCLUDE (stored_id, first_seq, copies)
-FROM offers WHERE seq = first_seq AND stored_id IS NULL"""
-
-
 def tracks_insert_if_absent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the keys of the track feed that the table lacks, and return the inserted rows."""
+    """Insert the keys of the track feed that the table lacks, and return the inserted rows.
+
+    The complete record with the lowest ``seq`` wins. Skipped records use up no ids.
+    """
     table = warehouse_for(spark, data_dir, output_dir).table(TRACKS)
     return insert_offered_tracks(table, _incoming(spark, data_dir))
 
 
-INSERT_OUTCOMES_SQL = f"""{_OFFERS}
-SELECT seq,
-       CASE WHEN first_seq IS NULL THEN 'incomplete' WHEN stored_id IS NOT NULL THEN 'stored'
-            WHEN first_seq < seq THEN 'repeated' ELSE 'inserted' END AS outcome,
-       stored_id, CASE WHEN stored_id IS NULL THEN first_seq END AS first_seq
-FROM incoming_tracks LEFT JOIN offers USING (seq)"""
-
-
 def tracks_insert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every record of the track feed, whether it would be inserted, or why not."""
-    return insert_outcomes(_stored(spark, data_dir), _incoming(spark, data_dir))
-
+    """For every record of the track feed, whether it would be inserted, or why not.
 
-LOST_VALUES_SQL = f"""{_OFFERS}, winners AS (
-    SELECT artist, song, year, duration_ms, tempo, genre, NULL AS seq FROM stored_tracks
-    UNION ALL
-    SELECT artist, song, year, duration_ms, tempo, genre, seq FROM offers
-    WHERE seq = first_seq AND stored_id IS NULL
-)
-SELECT artist, song, year, w.seq IS NULL AS is_stored, count(*) AS skipped,
-       count(*) FILTER (o.duration_ms IS DISTINCT FROM w.duration_ms) AS other_duration,
-       count(*) FILTER (o.tempo IS DISTINCT FROM w.tempo) AS other_tempo,
-       count(*) FILTER (o.genre IS DISTINCT FROM w.genre) AS other_genre
-FROM offers o JOIN winners w USING (artist, song, year)
-WHERE o.seq IS DISTINCT FROM w.seq
-GROUP BY artist, song, year, w.seq HAVING other_duration + other_tempo + other_genre > 0"""
+    The outcome is ``incomplete``, ``stored`` (see ``stored_id``), ``repeated`` (see ``first_seq``)
+    or ``inserted``.
+    """
+    return insert_outcomes(_stored(spark, data_dir), _incoming(spark, data_dir))
 
 
 def tracks_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where skipped duplicates in the track feed disagree with the record that is kept."""
+    """Where skipped duplicates in the track feed disagree with the record that is kept.
+
+    One row per such key counts the skipped records that have another duration, tempo or genre.
+    """
     return lost_values(_stored(spark, data_dir), _incoming(spark, data_dir))
 
 
@@ -103,11 +78,6 @@ def check_track_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_twins(_stored(spark, data_dir))
 
 
-SHORTEST_SQL = """
-SELECT row_number() OVER (ORDER BY duration_ms NULLS FIRST, id) AS pos, *
-FROM stored_tracks QUALIFY pos <= 26"""
-
-
 def tracks_shortest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: TopList = SHORTEST
 ) -> DataFrame:
@@ -116,11 +86,6 @@ def tracks_shortest(
     return warehouse_for(spark, data_dir, output_dir).export_list("tracks_shortest", rows)
 
 
-RECENT_SHORTEST_SQL = """
-SELECT row_number() OVER (ORDER BY duration_ms NULLS FIRST, id) AS pos, *
-FROM stored_tracks WHERE year > 2010 QUALIFY pos <= 31"""
-
-
 def tracks_recent_shortest(
     spark: SparkSession,
     data_dir: str,
@@ -132,19 +97,11 @@ def tracks_recent_shortest(
     return warehouse_for(spark, data_dir, output_dir).export_list("tracks_recent", rows)
 
 
-TEMPO_STATS_SQL = """
-SELECT sum(tempo) AS total, min(tempo) AS minimum, max(tempo) AS maximum, avg(tempo) AS mean
-FROM stored_tracks"""
-
-
 def tracks_tempo_stats(spark: SparkSession, data_dir: str, field: str = "tempo") -> DataFrame:
     """One row: total, extremes and mean of the tempo, or of another field."""
     return field_statistics(_stored(spark, data_dir), [field]).drop("field", "filled")
 
 
-GENRE_FREQUENCY_SQL = "SELECT genre, count(*) AS track_count FROM stored_tracks GROUP BY genre"
-
-
 def tracks_genre_frequency(spark: SparkSession, data_dir: str, field: str = "genre") -> DataFrame:
     """The number of tracks per whole genre string, or per value of another field."""
     return frequencies(_stored(spark, data_dir), field, field, "track_count")
@@ -158,7 +115,10 @@ def approx_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stored_track_screen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a Bloom filter of the stored keys, and tell from it which offers may be stored."""
+    """Publish a Bloom filter of the stored keys, and tell from it which offers may be stored.
+
+    Where ``maybe_stored`` is false the track is certainly new, and needs no lookup in the table.
+    """
     built = build_filter(_stored(spark, data_dir), TRACK_KEY)
     summary = warehouse_for(spark, data_dir, output_dir).publish("track_key_filter", built)
     offers = complete_offers(_incoming(spark, data_dir))
@@ -180,3 +140,58 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incoming_tracks")
+
+
+# The same results in DuckDB SQL, which the tests compare with the queries above.
+
+_OFFERS = """
+WITH offers AS (
+    SELECT o.* EXCLUDE (received_at), s.id AS stored_id,
+           min(seq) OVER (PARTITION BY artist, song, year) AS first_seq,
+           count(*) OVER (PARTITION BY artist, song, year) AS copies
+    FROM incoming_tracks o LEFT JOIN stored_tracks s USING (artist, song, year)
+    WHERE artist <> '' AND song <> '' AND year <> 0
+)"""
+
+FIRST_OFFERS_SQL = f"""{_OFFERS}
+SELECT * EXCLUDE (stored_id, first_seq) FROM offers WHERE seq = first_seq"""
+
+INSERTED_OFFERS_SQL = f"""{_OFFERS}
+SELECT (SELECT coalesce(max(id), 0) FROM stored_tracks) + row_number() OVER (ORDER BY seq) AS id,
+       * EXCLUDE (stored_id, first_seq, copies)
+FROM offers WHERE seq = first_seq AND stored_id IS NULL"""
+
+INSERT_OUTCOMES_SQL = f"""{_OFFERS}
+SELECT seq,
+       CASE WHEN first_seq IS NULL THEN 'incomplete' WHEN stored_id IS NOT NULL THEN 'stored'
+            WHEN first_seq < seq THEN 'repeated' ELSE 'inserted' END AS outcome,
+       stored_id, CASE WHEN stored_id IS NULL THEN first_seq END AS first_seq
+FROM incoming_tracks LEFT JOIN offers USING (seq)"""
+
+LOST_VALUES_SQL = f"""{_OFFERS}, winners AS (
+    SELECT artist, song, year, duration_ms, tempo, genre, NULL AS seq FROM stored_tracks
+    UNION ALL
+    SELECT artist, song, year, duration_ms, tempo, genre, seq FROM offers
+    WHERE seq = first_seq AND stored_id IS NULL
+)
+SELECT artist, song, year, w.seq IS NULL AS is_stored, count(*) AS skipped,
+       count(*) FILTER (o.duration_ms IS DISTINCT FROM w.duration_ms) AS other_duration,
+       count(*) FILTER (o.tempo IS DISTINCT FROM w.tempo) AS other_tempo,
+       count(*) FILTER (o.genre IS DISTINCT FROM w.genre) AS other_genre
+FROM offers o JOIN winners w USING (artist, song, year)
+WHERE o.seq IS DISTINCT FROM w.seq
+GROUP BY artist, song, year, w.seq HAVING other_duration + other_tempo + other_genre > 0"""
+
+SHORTEST_SQL = """
+SELECT row_number() OVER (ORDER BY duration_ms NULLS FIRST, id) AS pos, *
+FROM stored_tracks QUALIFY pos <= 26"""
+
+RECENT_SHORTEST_SQL = """
+SELECT row_number() OVER (ORDER BY duration_ms NULLS FIRST, id) AS pos, *
+FROM stored_tracks WHERE year > 2010 QUALIFY pos <= 31"""
+
+TEMPO_STATS_SQL = """
+SELECT sum(tempo) AS total, min(tempo) AS minimum, max(tempo) AS maximum, avg(tempo) AS mean
+FROM stored_tracks"""
+
+GENRE_FREQUENCY_SQL = "SELECT genre, count(*) AS track_count FROM stored_tracks GROUP BY genre"

@@ -58,7 +58,8 @@ def open_deliveries(
 
     def open_source(source: str) -> DataFrame:
         if paths and source in paths:
-            return list_files(spark, files.existing(spark, f"{folder}/{paths[source]}"))
+            files.existing(spark, f"{folder}/{paths[source]}")
+            return list_files(spark, folder, only=paths[source])
         if files.exists(spark, table_path(folder, source)):
             return read_table(spark, folder, source)
         return list_files(spark, f"{folder}/{source}")

@@ -12,14 +12,18 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from tallyhouse.operators.sizing import size_in_bytes
+from tallyhouse.operators.skew import lookup
+from tallyhouse.schemas import BIGINT, columns
 from tallyhouse.settings import full_width, piece_bytes
 from tallyhouse.sources.cutting import AtBoundary, Cutter
 from tallyhouse.sources.listing import open_folder
 
 # The pieces of a file are numbered from 0.
-_PIECE_SCHEMA = "file_no bigint, file_name string, piece bigint, content binary"
+_PIECE = columns(piece=BIGINT, content=BinaryType())
 
 _BYTES_PER_TASK = 64 << 20
 _BYTES_PER_BATCH = 16 << 20
@@ -65,8 +69,10 @@ def read_cut(files: DataFrame, cutter: Cutter) -> DataFrame:
             lambda stream, row: [(row["piece"], cutter.piece(stream, limit, row["piece"]))],
         )
     if in_folder(files):
-        files = _share_out(files.withColumn("piece", F.lit(0)))
-    pieces = _read_in_tasks(files, lambda stream, _: enumerate(cutter.pieces(stream, limit)))
+        reads = _share_out(files.withColumn("piece", F.lit(0)))
+    else:
+        reads = _unpacked(files)
+    pieces = _read_in_tasks(reads, lambda stream, _: enumerate(cutter.pieces(stream, limit)))
     return pieces.repartition(full_width(files.sparkSession), "file_no", "piece")
 
 
@@ -76,10 +82,9 @@ def read_bytes(files: DataFrame, wanted: DataFrame) -> DataFrame:
     A large file of a folder comes in several pieces, which give the file when put together.
     """
     if in_folder(files):
-        pieces = read_cut(files.join(wanted, "file_no", "left_semi"), _ANYWHERE)
-    else:
-        pieces = _unpacked(files)
-    return pieces.join(wanted, "file_no")
+        # Spark cannot see how large the files are, so they are read only after the join.
+        return read_cut(files.join(wanted, "file_no"), _ANYWHERE)
+    return lookup(_unpacked(files), wanted, ["file_no"], "inner", spread_by=["piece"])
 
 
 def _unpacked(files: DataFrame) -> DataFrame:
@@ -107,30 +112,33 @@ def _share_out(reads: DataFrame) -> DataFrame:
 
 
 def _read_in_tasks(files: DataFrame, read: _Reader) -> DataFrame:
+    """A row per ``piece`` and ``content`` that ``read`` yields, with the file's other columns."""
+    carried = files.drop("folder", "size", *_PIECE.names).schema
+    schema = StructType([*carried, *_PIECE])
+    arrow_schema = to_arrow_schema(schema)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         opened = cache(open_folder)
         for row in (row for batch in batches for row in batch.to_pylist()):
             if "content" in row:
-                content = row["content"]
-                stream = pa.BufferReader(content.encode() if isinstance(content, str) else content)
+                stream = pa.BufferReader(row["content"])
             else:
                 file_system, base = opened(row["folder"])
                 stream = file_system.open_input_file(f"{base}/{row['file_name']}")
-            file = {"file_no": row["file_no"], "file_name": row["file_name"]}
             with stream:
                 for piece, data in read(stream, row):
-                    yield {**file, "piece": piece, "content": data}
+                    yield {**row, "piece": piece, "content": data}
 
-    return files.mapInArrow(lambda batches: _batched(pieces(batches)), _PIECE_SCHEMA)
+    return files.mapInArrow(lambda batches: _batched(pieces(batches), arrow_schema), schema)
 
 
-def _batched(pieces: Iterator[dict[str, Any]]) -> Iterator[pa.RecordBatch]:
+def _batched(pieces: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for piece in pieces:
         held.append(piece)
         size += len(piece["content"])
         if size >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(held)
+            yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held)
+        yield pa.RecordBatch.from_pylist(held, schema)

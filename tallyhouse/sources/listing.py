@@ -1,6 +1,8 @@
 """Finding the delivered files under a path, and putting them in load order."""
 
+import posixpath
 from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,22 +29,25 @@ _LOAD_ORDER = """transform(
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder and its subfolders, or a single file, as a delivery.
+def list_files(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+    """The files in a folder and its subfolders, as a delivery. A missing folder holds no files.
 
     ``file_name`` is the path within the folder. Files load in the order of these paths, with
     leading underscores ignored and numbers compared by value: ``_part_2`` precedes ``part_10``.
-    A missing folder holds no files.
+    ``only`` is such a path too, and picks out one file or subfolder.
 
     Subfolders are listed by tasks, in parallel, so a delivery of many millions of files should be
     divided among subfolders.
     """
-    folder = absolute(spark, path)
+    folder = absolute(spark, folder)
     file_system, base = open_folder(folder)
-    if (single := file_system.get_file_info(base)).is_file:
-        folder, base, entries = folder.rpartition("/")[0], base.rpartition("/")[0], [single]
+    start = file_system.get_file_info(posixpath.normpath(posixpath.join(base, only or "")))
+    if not PurePosixPath(start.path).is_relative_to(base):
+        raise FileNotFoundError(f"{only} is not inside {folder}")
+    if start.is_file:
+        entries = [start]
     else:
-        entries = file_system.get_file_info(fs.FileSelector(base, allow_not_found=True))
+        entries = file_system.get_file_info(fs.FileSelector(start.path, allow_not_found=True))
     found = spark.createDataFrame(_files_among(entries, base))
     if subfolders := [entry.path for entry in entries if entry.type == fs.FileType.Directory]:
         found = found.union(stage(_list_in_tasks(spark, folder, subfolders)))

@@ -36,7 +36,8 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
+    # Dictionaries slow the write down, and make the files look far smaller than their rows.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -52,7 +52,8 @@ def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
         late = measured(arrived.where(F.col("seq") <= applied).select("name").distinct())
         on_time = lookup(products, late, ["name"], "left_anti", spread_by=["id"])
         rewound = lookup(table.read(version=base), late, ["name"], "left_semi", spread_by=["id"])
-        past = lookup(table.read(APPLIED_COMMANDS), late, ["name"], "left_semi", spread_by=["seq"])
+        archive = table.read(APPLIED_COMMANDS)
+        past = lookup(archive, late, ["name"], "left_semi", spread_by=["seq"], merge_copies=True)
         products, commands = on_time.unionByName(rewound), arrived.unionByName(past)
 
     highest = max((seq for seq in (applied, high) if seq is not None), default=None)

@@ -333,10 +333,10 @@ def price_tiers(data):
     return tiers
 
 
-def misspelt(data, children, reference, parents):
+def misspelt(data, children, column, parents):
     known = {row["name"] for row in read_rows(data, f"stored_{parents}")} - {None}
     spellings = grouped(known, folded)
-    used = Counter(row[reference] for row in read_rows(data, children))
+    used = Counter(row[column] for row in read_rows(data, children))
     return [
         {"name": name, "occurrences": count, "candidates": len(meant), "suggestion": min(meant)}
         for name, count in used.items()

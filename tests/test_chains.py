@@ -12,7 +12,10 @@ from tests.brute_force.queries import grouped
 from tests.support import configured, frame, product_table, tuples
 
 
-@pytest.fixture(params=[(300, "65536"), (7, "2")], ids=["long, in one task", "short, in passes"])
+@pytest.fixture(
+    params=[(300, "65536"), (7, "2"), (300, "256")],
+    ids=["long, in one task", "short, in passes", "long, in passes"],
+)
 def length(spark, request):
     length, group_rows = request.param
     with configured(spark, {GROUP_ROWS: group_rows}):

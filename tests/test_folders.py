@@ -3,12 +3,12 @@
 import pytest
 
 from tallyhouse.sources.dataset import FORMATS
-from tallyhouse.sources.deliveries import read_whole
+from tallyhouse.sources.deliveries import read_bytes, read_whole
 from tallyhouse.sources.intake import Intake
 from tallyhouse.sources.listing import list_files
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
 from tests.brute_force import queries as plain
-from tests.support import assert_same_rows, tuples, write_files
+from tests.support import assert_same_rows, frame, tuples, write_files
 
 
 def test_files_load_in_natural_order_whatever_their_names(spark, tmp_path):
@@ -29,10 +29,13 @@ def test_numbers_in_paths_compare_by_value_in_subfolders_too(spark, tmp_path):
     assert listing == [(file_no, name, 3) for file_no, name in enumerate(names, 1)]
 
 
-def test_a_single_file_is_a_delivery(spark, tmp_path):
-    write_files(tmp_path, {"_wanted": "yes", "other": "no"})
-    pieces = read_whole(list_files(spark, str(tmp_path / "_wanted")))
-    assert tuples(pieces, "file_no", "file_name", "content") == [(1, "_wanted", b"yes")]
+@pytest.mark.parametrize("only", ["a/_stock", "./a/"])
+def test_a_file_that_is_picked_out_keeps_its_whole_name(spark, tmp_path, only):
+    write_files(tmp_path, {"a/_stock": "yes", "b/_stock": "no"})
+    pieces = read_whole(list_files(spark, str(tmp_path), only))
+    assert tuples(pieces, "file_no", "file_name", "content") == [(1, "a/_stock", b"yes")]
+    with pytest.raises(FileNotFoundError, match="not inside"):
+        list_files(spark, str(tmp_path / "b"), f"../{only}")
 
 
 def test_a_missing_folder_is_an_empty_delivery(spark, tmp_path):
@@ -40,6 +43,16 @@ def test_a_missing_folder_is_an_empty_delivery(spark, tmp_path):
     assert intake.verdicts().isEmpty() and intake.records().isEmpty()
 
 
+def test_the_bytes_of_files_are_read_only_after_any_join(spark, tmp_path, capsys):
+    write_files(tmp_path, {"1": "first", "2": "second", "3": ""})
+    wanted = frame(spark, [(2, "late"), (3, None)], "file_no bigint, reason string")
+    pieces = read_bytes(list_files(spark, str(tmp_path)), wanted)
+    assert tuples(pieces, "reason", "content") == [(None, b""), ("late", b"second")]
+    pieces.explain()
+    above_the_read, _ = capsys.readouterr().out.split("MapInArrow")
+    assert "Join" not in above_the_read and "Exchange" not in above_the_read
+
+
 @pytest.mark.parametrize("file_format", FORMATS, ids=lambda file_format: file_format.source)
 def test_files_cut_into_tiny_pieces_give_the_same_records(
     spark, odd_dir, tmp_path, file_format, tight_limits

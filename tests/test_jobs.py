@@ -109,6 +109,15 @@ def test_updates_that_meet_a_null_are_listed_or_rolled_back(spark, tmp_path):
     assert tuples(table.read(QUARANTINE), "file_no", "content") == [(20, b"damaged")] * 2
 
 
+def test_logs_without_a_single_command_do_not_rewrite_the_table(spark, tmp_path):
+    table = shop_with(spark, tmp_path, "a;1;1")
+    version, folders = table.version, table.folders()
+    apply_log_files(table, delivery(spark))
+    assert table.version == version
+    apply_log_files(table, delivery(spark, log_file(), b"damaged"))
+    assert table.folders() == folders and tuples(table.read(QUARANTINE), "file_no") == [(20,)]
+
+
 def test_a_restart_ignores_uncommitted_output_and_records_each_file_once(spark, odd_dir, tmp_path):
     reruns.products_job_restart(spark, odd_dir, str(tmp_path))
     table = Warehouse(spark, str(tmp_path)).table(PRODUCTS)

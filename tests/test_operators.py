@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.replay import replay
-from tallyhouse.operators.keys import misspelt_references
+from tallyhouse.operators.keys import misspelt_keys
 from tallyhouse.operators.numbering import number_rows, reserve_numbers
 from tallyhouse.operators.ranking import MAX_MERGED_LIMIT, ranked_summary, top_list
 from tallyhouse.operators.sizing import narrowed
@@ -76,10 +76,10 @@ def test_a_small_log_is_applied_without_shuffling_a_large_table(spark, sample_di
         assert tuples(replayed) == expected != tuples(table)
 
 
-def test_misspelt_references(spark):
+def test_misspelt_keys(spark):
     parents = frame(spark, zip(["Caf\u00e9", "CAF\u00c9", "CAF\u00c9", "Loft", None]), "key string")
     names = ["cafe\u0301 ", "cafe\u0301 ", "Loft", "Lofts", "\tloft", "", None]
-    found = misspelt_references(frame(spark, zip(names), "of string"), "of", parents, "key")
+    found = misspelt_keys(frame(spark, zip(names), "of string"), "of", parents, "key")
     assert tuples(found) == [("\tloft", 1, 1, "Loft"), ("cafe\u0301 ", 2, 2, "CAF\u00c9")]
 
 

@@ -27,7 +27,7 @@ EXPECTED = {
     reviews.check_property_names: reviews.SHARED_NAMES_SQL,
     reviews.check_orphan_reviews: reviews.ORPHAN_REVIEWS_SQL,
     reviews.check_misspelt_reviews: partial(
-        plain.misspelt, children="stored_reviews", reference="property_name", parents="properties"
+        plain.misspelt, children="stored_reviews", column="property_name", parents="properties"
     ),
     reviews.reviews_load: plain.loaded_reviews,
     reviews.reviews_job: plain.loaded_ratings,
@@ -69,7 +69,7 @@ EXPECTED = {
     changes.match_commands: changes.MATCHED_COMMANDS_SQL,
     changes.check_change_log: changes.LOG_CHECK_SQL,
     changes.check_misspelt_commands: partial(
-        plain.misspelt, children="change_log", reference="name", parents="products"
+        plain.misspelt, children="change_log", column="name", parents="products"
     ),
     files.read_property_files: partial(plain.records, source="property_files"),
     files.read_review_files: partial(plain.records, source="review_files"),

@@ -3,6 +3,7 @@
 import json
 import os
 import pickle
+import random
 
 import pytest
 
@@ -13,7 +14,8 @@ from tallyhouse.sources.property_json import PROPERTY_FILES
 from tallyhouse.sources.review_csv import REVIEW_FILES
 from tallyhouse.sources.track_pickles import TRACK_PICKLE_FILES
 from tallyhouse.sources.track_text import TRACK_TEXT_FILES
-from tests.support import delivery, frame, tuples
+from tests.brute_force.readers import READERS, or_none
+from tests.support import assert_same_rows, delivery, frame, numbered_files, tuples
 
 LISTING = {
     "id": 2**63 - 1,
@@ -111,6 +113,28 @@ def test_which_files_are_rejected(spark, file_format, sound, faulty):
     assert accepted(spark, file_format, list(expected)) == expected
 
 
+@pytest.mark.parametrize(
+    ("file_format", "start", "tokens"),
+    [
+        (REVIEW_FILES, REVIEW_HEADER, ['""', ";", "é", "\\", "\r\n", '"', ";1;2;3;4;", "\n"]),
+        (PRODUCT_FILES, f"{HEADER}\n", ['"', '""', ";", ';"', "é", " ", "\\", "\n", "\r"]),
+        (TRACK_TEXT_FILES, "", ["\n", "\n", "====", ":", "::", "song", "year::1", "\xa0", "\r"]),
+        (PROPERTY_FILES, "[", [listing()[1:-1], listing()[1:], ",", "]", "[", " ", "null"]),
+    ],
+    ids=lambda value: getattr(value, "source", ""),
+)
+def test_scrambled_files_read_as_they_do_in_plain_python(spark, file_format, start, tokens):
+    draw = random.Random(11)
+    contents = [start + "".join(draw.choices(tokens, k=draw.randint(1, 14))) for _ in range(5_000)]
+    expected = [
+        {"file_no": file_no, "pos": pos, **record}
+        for file_no, _, content in numbered_files(contents)
+        for pos, record in enumerate(or_none(READERS[file_format.source], content) or [], 1)
+    ]
+    assert len(expected) > 50
+    assert_same_rows(Intake(delivery(spark, *contents), file_format).records(), expected)
+
+
 def test_properties_keep_their_exact_values(spark):
     records = Intake(delivery(spark, listing()), PROPERTY_FILES).records()
     assert tuples(records) == [(10, 1, *LISTING.values())]

@@ -132,6 +132,17 @@ def test_no_group_of_a_hot_name_exceeds_the_limit(spark, tight_limits):
     assert_same_rows(replay(products, with_copies), one_by_one(products, commands))
 
 
+def test_a_flood_of_copies_is_merged_before_any_shuffle(spark, tight_limits, capsys):
+    copies = spark.range(500).selectExpr(
+        "id % 2 AS seq", "'hot' AS name", "'quantity_add' AS method", "1D AS param"
+    )
+    _, hot = runs.trees(copies)
+    hot.top.explain()
+    assert "partial_collect_set" in capsys.readouterr().out.rpartition("Exchange")[2]
+    replayed = replay(product_table(spark, ("hot", 1, 5, 0)), copies)
+    assert tuples(replayed, "quantity", "update_count") == [(7, 2)]
+
+
 def test_seq_may_span_the_whole_64_bit_range(spark):
     products = product_table(spark, ("hot", 50, 5, 0))
     commands = random_log(spark, [-(2**63), *range(-2_100, 2_100), 2**63 - 1], ["hot"])
