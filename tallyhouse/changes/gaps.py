@@ -63,8 +63,9 @@ def _gap_commands(products: DataFrame, commands: DataFrame) -> DataFrame:
         F.when(F.col("no_price") & has_method(*PRICE_METHODS, REMOVE), "price"),
         F.when(F.col("no_quantity") & has_method(*QUANTITY_METHODS, REMOVE), "quantity"),
     )
+    candidates = commands.where(has_method(*PRICE_METHODS, *QUANTITY_METHODS, REMOVE))
     return (
-        lookup(commands, gaps, ["name"], "inner", spread_by=["seq"], merge_copies=True)
+        lookup(candidates, gaps, ["name"], "inner", spread_by=["seq"], merge_copies=True)
         .distinct()
         .select(
             *commands.columns,

@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyhouse <command>``. Results are printed as JSON Lines."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -16,7 +17,7 @@ from tallyhouse.schemas import CHANGE_LOG, INCOMING_TRACKS, PRODUCTS, TABLES
 from tallyhouse.session import create_session
 from tallyhouse.sources.dataset import FORMATS, open_deliveries, stored_tables
 from tallyhouse.storage import files
-from tallyhouse.storage.exports import row_as_json
+from tallyhouse.storage.exports import row_as_json, write_sorted_lines
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         except (FileNotFoundError, AnalysisException) as error:
             raise SystemExit(f"tallyhouse: {str(error).strip().splitlines()[0]}") from None
         if result is not None:
-            for (line,) in result.select(row_as_json(result.columns)).toLocalIterator():
+            for (line,) in result.select(row_as_json(["*"])).toLocalIterator():
                 print(line)
 
 
@@ -112,8 +113,16 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--where", help="a Spark SQL predicate")
     report.add_argument("--limit", type=int, help="default: none")
     report.add_argument("--descending", action="store_true")
-    report.add_argument("--export", metavar="NAME", help="write exports/NAME.json, do not print")
+    report.add_argument(
+        "--export",
+        metavar="NAME",
+        help="write exports/NAME.json, or without a limit JSON Lines files under exports/NAME",
+    )
     report.set_defaults(run=_report)
+
+    sql = add_command("sql", parents=[output], help="query the tables and reports with Spark SQL")
+    sql.add_argument("query", help="SHOW VIEWS lists what there is to query")
+    sql.set_defaults(run=_sql)
     return parser
 
 
@@ -161,10 +170,19 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | N
     rows = request.run(Table.existing(spark, warehouse.table_path(request.table)).read())
     if arguments.export is None:
         return rows.orderBy("pos")
-    warehouse.export(arguments.export, rows)
+    if request.limit is None or request.limit < 0:
+        folder = write_sorted_lines(rows, ["pos"], warehouse.export_path(arguments.export))
+        print(json.dumps({"folder": folder}))
+    else:
+        warehouse.export(arguments.export, rows)
     return None
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    Warehouse(spark, files.existing(spark, arguments.output)).create_views()
+    return spark.sql(arguments.query)
+
+
 def _delivered(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
     return open_deliveries(spark, files.existing(spark, arguments.input), dict(arguments.source))
 

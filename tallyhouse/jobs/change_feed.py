@@ -11,6 +11,7 @@ from tallyhouse.changes.commands import REMOVE
 from tallyhouse.changes.feed import CheckedFeed, with_log_received_at
 from tallyhouse.changes.gaps import null_operands
 from tallyhouse.changes.replay import mark_removed, replay
+from tallyhouse.jobs.scoping import cleans_up
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import ROWS, Table
@@ -27,6 +28,7 @@ _WEEK = """trunc(date_from_unix_date(int(
 )), 'WEEK')"""
 
 
+@cleans_up
 def apply_feed(table: Table, feed: DataFrame, facts: Mapping[str, Any] | None = None) -> None:
     """Apply the sound logs of a feed in ``seq`` order, in one commit that also records ``facts``.
 
@@ -45,6 +47,7 @@ def apply_feed(table: Table, feed: DataFrame, facts: Mapping[str, Any] | None =
     )
 
 
+@cleans_up
 def apply_feed_by_week(table: Table, feed: DataFrame, before: date | None = None) -> None:
     """Apply each UTC week's logs to the table that the week before left, one commit per week.
 

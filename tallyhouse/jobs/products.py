@@ -10,6 +10,7 @@ from tallyhouse.changes.gaps import null_operands, rolled_back_logs
 from tallyhouse.changes.replay import replay
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
+from tallyhouse.jobs.scoping import cleans_up
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
@@ -28,6 +29,7 @@ NULL_OPERANDS = "null_operands"
 ROLLED_BACK = "rolled_back"
 
 
+@cleans_up
 def load_products(table: Table, files: DataFrame, delivery: str = DEFAULT_DELIVERY) -> None:
     """Append the repaired lines of product files, with new ids in load order. Nothing is merged."""
     intake = ledger.read_pending(table, files, PRODUCT_FILES, delivery)
@@ -40,6 +42,7 @@ def load_products(table: Table, files: DataFrame, delivery: str = DEFAULT_DELIVE
     )
 
 
+@cleans_up
 def apply_log_files(
     table: Table,
     files: DataFrame,
@@ -64,6 +67,7 @@ def apply_log_files(
         _apply_logs(table, _Logs(some), delivery, strict)
 
 
+@cleans_up
 def load_and_apply(
     table: Table,
     product_files: DataFrame,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.jobs.profiles import write_profile
+from tallyhouse.jobs.scoping import cleans_up
 from tallyhouse.operators.claims import clashing_files
 from tallyhouse.reports.properties import PROPERTY_PROFILE
 from tallyhouse.schemas import PROPERTIES
@@ -13,6 +14,7 @@ from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
+@cleans_up
 def load_properties(table: Table, files: DataFrame, delivery: str = DEFAULT_DELIVERY) -> None:
     """Append property files as if one by one, each all or nothing.
 

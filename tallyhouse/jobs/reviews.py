@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
+from tallyhouse.jobs.scoping import cleans_up
 from tallyhouse.reports.reviews import high_rated_pairs, rating_totals, ratings_by_name
 from tallyhouse.schemas import PROPERTIES, REVIEWS
 from tallyhouse.session import side_by_side
@@ -12,6 +13,7 @@ from tallyhouse.storage.tables import LAST_ID, ROWS, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
+@cleans_up
 def load_reviews(table: Table, files: DataFrame, delivery: str = DEFAULT_DELIVERY) -> None:
     """Append review files, with new ids in load order.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.jobs.profiles import write_profile
+from tallyhouse.jobs.scoping import cleans_up
 from tallyhouse.operators.keys import rows_to_insert
 from tallyhouse.reports.tracks import TRACK_PROFILE, complete_offers, is_complete
 from tallyhouse.schemas import TRACK_KEY, TRACKS
@@ -38,6 +39,7 @@ def track_records(intakes: Sequence[Intake]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+@cleans_up
 def load_tracks(
     table: Table,
     text_files: DataFrame | None,

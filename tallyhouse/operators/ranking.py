@@ -20,8 +20,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None
     if unlimited or limit > MAX_MERGED_LIMIT:
         numbered = number_rows(rows, order, "pos").rows
         return numbered if unlimited else numbered.where(F.col("pos") <= limit)
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(limit).select(place.alias("pos"), "*")
+    # The few rows within the limit form one sorted partition, in which these ids count from 0.
+    best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr("monotonically_increasing_id() + 1 AS pos", "*")
 
 
 def ranked_summary(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

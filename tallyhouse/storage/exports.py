@@ -36,12 +36,14 @@ def write_sorted_lines(rows: DataFrame, order: list[Column | str], folder: str)
     """Export rows in parallel as JSON Lines files, whose name order and line order give ``order``.
 
     The files go to a new subfolder, which is returned. Once complete, it takes the place of any
-    earlier export to ``folder``: ``current_export`` names it from then on.
+    earlier export to ``folder``: ``current_export`` names it from then on. As in a document, a
+    column ``pos`` is left out.
     """
     spark = rows.sparkSession
     path = files.unique_path(files.absolute(spark, folder), "export")
-    rows.orderBy(*order).write.json(path, ignoreNullFields=False)
-    CommitLog(spark, folder).publish({"folder": path, "schema": rows.schema.jsonValue()})
+    lines = rows.orderBy(*order).drop("pos")
+    lines.write.json(path, ignoreNullFields=False)
+    CommitLog(spark, folder).publish({"folder": path, "schema": lines.schema.jsonValue()})
     return path
 
 

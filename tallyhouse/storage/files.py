@@ -28,6 +28,13 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

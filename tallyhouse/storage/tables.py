@@ -105,13 +105,18 @@ class Table:
         """The last id issued. Unlike the highest stored id, it does not fall after a delete."""
         return self._state["facts"][LAST_ID]
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the rows and of every side part that has been written."""
+        return list(self._state["parts"])
+
     def fact(self, name: str, default: Any = None) -> Any:
         """A value that an earlier commit recorded."""
         return self._state["facts"].get(name, default)
 
     def has(self, part: str) -> bool:
         """Whether any commit has written to a side part."""
-        return part in self._state["parts"]
+        return part in self.parts
 
     def folders(self, part: str = ROWS) -> list[str]:
         """The Parquet folders that hold a part, oldest first."""

@@ -1,11 +1,13 @@
 """The layout of an output folder."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TableDefinition
+from tallyhouse.storage import files
 from tallyhouse.storage.exports import Document, write_document
 from tallyhouse.storage.scratch import hold
 from tallyhouse.storage.tables import ROWS, Table
@@ -57,3 +59,17 @@ class Warehouse:
     def report(self, name: str) -> DataFrame:
         """The current version of a published report."""
         return Table.existing(self.spark, f"{self.folder}/reports/{name}").read()
+
+    def create_views(self) -> None:
+        """Let Spark SQL read the current tables and reports, as temporary views of their names.
+
+        A side part is named after its table, as in ``products_quarantine``.
+        """
+        for parent in (f"{self.folder}/tables", f"{self.folder}/reports"):
+            for name in files.subfolders(self.spark, parent):
+                # A job that was stopped before its first commit leaves a folder but no table.
+                with suppress(FileNotFoundError):
+                    table = Table.existing(self.spark, f"{parent}/{name}")
+                    for part in table.parts:
+                        view = name if part == ROWS else f"{name}_{part}"
+                        table.read(part).createOrReplaceTempView(f"`{view}`")

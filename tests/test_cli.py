@@ -11,6 +11,7 @@ from tallyhouse.plans.custom import custom_report
 from tallyhouse.reports.custom import ReportRequest
 from tallyhouse.schemas import CHANGE_LOG, PRODUCTS, PROPERTIES
 from tallyhouse.sources.product_csv import HEADER
+from tallyhouse.storage.exports import read_sorted_lines
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.log_activity import HOURLY_ACTIVITY
 from tests.brute_force import queries as plain
@@ -65,6 +66,11 @@ def test_a_delivery_from_check_to_report(spark, run, tmp_path):
     warehouse = Warehouse(spark, str(output))
     assert tuples(warehouse.report("review_ratings")) == [("Дом", 5.0, 1, 1)]
     assert warehouse.report("log_methods").count() == 3
+    (output / "reports" / "never_committed").mkdir()
+    query = """
+        SELECT name, rating, review_count, (SELECT max(file_name) FROM products_quarantine)
+        FROM properties JOIN review_ratings USING (name) JOIN reviews ON property_name = name"""
+    assert run("sql", query, "--output", output) == [("Дом", 5.0, 1, "log_11.pkl")]
 
     write_files(inbox, {"change_log_files/log_1.pkl": log_file(("pear", "price_percent", 1))})
     resumed = run("run", "--input", inbox, "--output", output, "--jobs", "products")
@@ -72,7 +78,7 @@ def test_a_delivery_from_check_to_report(spark, run, tmp_path):
     assert run("report", "frequency", "products", "price", "--output", output) == [(1, 30.0, 1)]
 
 
-def test_single_files_load_and_a_report_is_exported(run, tmp_path):
+def test_single_files_load_and_a_report_is_exported(spark, run, tmp_path):
     write_files(tmp_path, {"shop/_stock.csv": f"{HEADER}\npear;2;1\nsaw;8;2", "shop/notes": "-"})
     inbox, output = ("--input", tmp_path), ("--output", tmp_path / "out")
     source = ("--source", "product_files=shop/_stock.csv")
@@ -80,9 +86,12 @@ def test_single_files_load_and_a_report_is_exported(run, tmp_path):
     assert accounts == [("products", 0, 2, 0, 2, 0)]
 
     request = ("report", "top", "products", "price", *output)
-    assert run(*request, "--descending", "--export", "dearest") == []
+    assert run(*request, "--descending", "--limit", 5, "--export", "dearest") == []
     exported = json.loads((tmp_path / "out" / "exports" / "dearest.json").read_text())
     assert [row["name"] for row in exported] == ["saw", "pear"]
+    run(*request, "--export", "all")
+    lines = read_sorted_lines(spark, str(tmp_path / "out" / "exports" / "all"))
+    assert tuples(lines, "pos", "name") == [(1, "pear"), (2, "saw")]
     with pytest.raises(SystemExit, match="colour"):
         run(*request, "--where", "colour = 1")
     with pytest.raises(SystemExit, match="typo"):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from tallyhouse.jobs import change_feed, ledger
 from tallyhouse.jobs.products import NULL_OPERANDS, ROLLED_BACK, apply_log_files, load_products
@@ -12,6 +13,7 @@ from tallyhouse.plans.output import warehouse_for
 from tallyhouse.schemas import CHANGE_LOG, PRODUCTS, PROPERTIES, TRACKS
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.product_csv import HEADER
+from tallyhouse.storage.scratch import CHECKPOINT_DIR
 from tallyhouse.storage.tables import QUARANTINE, ROWS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.brute_force import queries as plain
@@ -118,6 +120,15 @@ def test_logs_without_a_single_command_do_not_rewrite_the_table(spark, tmp_path)
     assert table.folders() == folders and tuples(table.read(QUARANTINE), "file_no") == [(20,)]
 
 
+def test_a_load_leaves_no_intermediate_results_behind(spark, tmp_path):
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(scratch.iterdir())
+    table = shop_with(spark, tmp_path, "a;1;1")
+    apply_log_files(table, delivery(spark, log_file(("a", "price_abs", 2))), strict=True)
+    assert tuples(table.read(), "name", "price") == [("a", 2.0)]
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_restart_ignores_uncommitted_output_and_records_each_file_once(spark, odd_dir, tmp_path):
     reruns.products_job_restart(spark, odd_dir, str(tmp_path))
     table = Warehouse(spark, str(tmp_path)).table(PRODUCTS)
