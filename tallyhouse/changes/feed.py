@@ -4,6 +4,7 @@ The feed delivers at least once. Rows with the same ``seq`` are copies of one co
 """
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,11 @@ def check_logs(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_log_received_at(feed: DataFrame) -> DataFrame:
-    """Add ``log_received_at``: when the last command of a command's log arrived."""
-    logs = feed.groupBy("log_no").agg(F.max("received_at").alias("log_received_at"))
+def with_log_received_at(feed: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Add ``log_received_at``: when the last command of a command's log arrived.
+
+    With ``since``, logs that were complete before then are left out, and are not even aggregated.
+    """
+    recent = feed if since is None else feed.where(F.col("received_at") >= since)
+    logs = measured(recent.groupBy("log_no").agg(F.max("received_at").alias("log_received_at")))
     return lookup(feed, logs, ["log_no"], "inner", spread_by=["seq"], merge_copies=True)

@@ -1,7 +1,7 @@
 """Jobs that apply the decoded change feed to the product table."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -54,15 +54,15 @@ def apply_feed_by_week(table: Table, feed: DataFrame, before: date | None = None
     A log belongs to the week, Monday to Sunday, in which it was last received; a late log does not
     rewrite earlier weeks. Weeks up to the last one committed are passed over, so a restart applies
     none twice. For the same reason a week must be over before it is applied: while the feed is
-    still growing, pass today's date as ``before`` to take only the weeks that have ended.
+    still growing, pass today's date as ``before`` to take only the weeks that have ended, and run
+    late enough that every log which began to arrive in them has arrived in full.
     """
+    since = None
     if applied := table.fact(LAST_WEEK):
-        wanted = F.col("week") > date.fromisoformat(applied)
-    else:
-        wanted = F.lit(True)
+        since = datetime.fromisoformat(applied).replace(tzinfo=UTC) + timedelta(weeks=1)
+    dated = with_log_received_at(feed, since).withColumn("week", F.expr(_WEEK))
     if before is not None:
-        wanted &= F.col("week") <= before - timedelta(weeks=1)
-    dated = with_log_received_at(feed).withColumn("week", F.expr(_WEEK)).where(wanted)
+        dated = dated.where(F.col("week") <= before - timedelta(weeks=1))
     weekly = stage(dated.select(*feed.columns, "week"), partition_by="week")
     for (week,) in sorted(weekly.select("week").distinct().collect()):
         logs = weekly.where(F.col("week") == week).drop("week")

@@ -44,6 +44,8 @@ def settle_earliest(
 
     Returns the result of ``finish``, and a test for the rows that it was given.
     """
-    earliest = rows.select(order).orderBy(order).limit(group_rows(rows.sparkSession) + 1)
-    is_settled = F.col(order) < earliest.agg(F.max(order)).first()[0]
+    limit = group_rows(rows.sparkSession)
+    earliest = rows.groupBy(order).count().orderBy(order).limit(limit).toArrow().to_pandas()
+    fitting = earliest[order][earliest["count"].cumsum() <= limit]
+    is_settled = F.col(order) <= int(fitting.max()) if len(fitting) else F.lit(False)
     return stage(rows.where(is_settled).groupBy().applyInPandas(finish, schema)), is_settled

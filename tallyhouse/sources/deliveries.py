@@ -63,7 +63,8 @@ def read_cut(files: DataFrame, cutter: Cutter) -> DataFrame:
     """Like ``read_whole``, but with each file cut into pieces that are spread over the cluster."""
     limit = piece_bytes(files.sparkSession)
     if in_folder(files) and isinstance(cutter, AtBoundary):
-        ranges = files.withColumn("piece", F.expr(f"explode(sequence(0, (size - 1) DIV {limit}))"))
+        numbers = F.expr(f"sequence(0, greatest(size - 1, 0) DIV {limit})")
+        ranges = files.withColumn("piece", F.explode(numbers))
         return _read_in_tasks(
             _share_out(ranges.withColumn("size", F.least("size", F.lit(limit)))),
             lambda stream, row: [(row["piece"], cutter.piece(stream, limit, row["piece"]))],

@@ -68,7 +68,7 @@ def _load(content: bytes) -> tuple[str | None, list[dict[str, Any]]]:
     try:
         dicts = _DataOnlyUnpickler(stream).load()
     except Exception as error:
-        return f"the pickle cannot be decoded: {error}", []
+        return f"the pickle cannot be decoded: {str(error) or type(error).__name__}", []
     if stream.read(1):
         return "more data follows the end of the pickle", []
     if type(dicts) is not list or not _types(dicts) <= {dict}:

@@ -10,11 +10,12 @@ last id issued. One commit covers all of them.
 
 import json
 import logging
+import posixpath
 from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,7 +120,7 @@ class Table:
         return part in self.parts
 
     def folders(self, part: str = ROWS) -> list[str]:
-        """The Parquet folders that hold a part, oldest first."""
+        """The Parquet folders that hold a part, oldest first, or the files left of one."""
         return list(self._state["parts"][part]["folders"])
 
     def read(
@@ -134,6 +135,11 @@ class Table:
         schema = self.definition.schema if part == ROWS else StructType.fromJson(stored["schema"])
         return self._scan(schema, stored["folders"] if folders is None else folders)
 
+    def file_of_row(self) -> Column:
+        """For a scan of rows that commits have written, the file that each row lies in."""
+        within_part = F.substring_index(F.input_file_name(), "/", -2)
+        return F.concat(F.lit(f"{self.location}/{ROWS}/"), within_part)
+
     def commit(
         self,
         append: Mapping[str, DataFrame] | None = None,
@@ -143,8 +149,8 @@ class Table:
     ) -> None:
         """Write the given parts, and publish them together once every write has succeeded.
 
-        ``retire`` names folders that stop being part of the table, for a caller that has rewritten
-        just those. Their files stay in place for readers of earlier versions.
+        ``retire`` names files of rows that stop being part of the table, for a caller that has
+        rewritten just those. They stay in place for readers of earlier versions.
         """
         replace = replace or {}
         frames = {**(append or {}), **replace}
@@ -155,7 +161,7 @@ class Table:
             self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in frames.items())
         )
         parts = {
-            name: {**part, "folders": [path for path in part["folders"] if path not in retire]}
+            name: {**part, "folders": self._without(part["folders"], retire)}
             for name, part in self._state["parts"].items()
             if name not in replace
         }
@@ -170,6 +176,17 @@ class Table:
         self._state = state
         _logger.info("published version %d of %s", self.version, self.location)
 
+    def _without(self, folders: list[str], retired: Collection[str]) -> list[str]:
+        affected = {posixpath.dirname(file) for file in retired}
+        paths = []
+        for folder in folders:
+            if folder in affected:
+                names = map(posixpath.basename, self.read(folders=[folder]).inputFiles())
+                paths += [f"{folder}/{name}" for name in sorted(names)]
+            else:
+                paths.append(folder)
+        return [path for path in paths if path not in retired]
+
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)

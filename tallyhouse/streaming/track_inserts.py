@@ -10,6 +10,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -31,11 +32,8 @@ def follow_track_feed(feed: DataFrame, table: Table, every: str | None = None) -
 
 
 def _upsert_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> None:
-    held = table.read().selectExpr(
-        "id",
-        *TRACK_KEY,
-        "seq AS held_seq",
-        "element_at(split(input_file_name(), '/'), -2) AS folder",
+    held = table.read().select(
+        "id", *TRACK_KEY, F.col("seq").alias("held_seq"), table.file_of_row().alias("file")
     )
     offers = keep_first(complete_offers(batch), TRACK_KEY, ["seq"])
     paired = offers.join(narrowed(held, batch, TRACK_KEY), list(TRACK_KEY), "left")
@@ -44,9 +42,8 @@ def _upsert_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> No
     new, last_id = number_rows(winners.where("id IS NULL").drop("id"), ["seq"], "id", table.last_id)
     earlier = winners.where("id IS NOT NULL")
 
-    # Only the folders that hold a beaten row are rewritten. There is one folder per past batch.
-    names = {row.folder for row in earlier.select("folder").distinct().collect()}
-    stale = [folder for folder in table.folders() if folder.rpartition("/")[2] in names]
+    # Only the files that hold a beaten row are rewritten.
+    stale = {row.file for row in earlier.select("file").distinct().collect()}
     unbeaten = table.read(folders=stale).join(earlier, "id", "left_anti")
     table.commit(
         append={ROWS: new.select(*columns).union(earlier.select(*columns)).union(unbeaten)},

@@ -67,6 +67,16 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
     assert tuples(Table.existing(spark, str(tmp_path)).read()) == [(0,)]
 
 
+def test_single_files_can_be_retired_one_after_another(spark, tmp_path):
+    table = Table.create_if_absent(spark, str(tmp_path / "100% é"), NUMBERS)
+    table.commit(append={ROWS: spark.range(6, numPartitions=3)})
+    for id, left in [(0, [2, 3, 4, 5]), (5, [2, 3])]:
+        file_of = dict(table.read().select("id", table.file_of_row()).collect())
+        table.commit(retire={file_of[id]})
+        assert tuples(table.read()) == list(zip(left))
+    assert table.read(version=2).count() == 6
+
+
 def test_omitted_columns_take_defaults_but_nulls_stay(spark):
     rows = product_table(spark, ("a", 1, 1, 1)).drop("update_count", "is_available")
     conformed = conform(rows, PRODUCTS)
