@@ -18,7 +18,7 @@ from tallyhouse.streaming.product_intake import intake_by_category, take_product
 from tallyhouse.streaming.review_ratings import RATING_TOTALS, take_review_files
 from tallyhouse.streaming.runner import parquet_stream
 from tallyhouse.streaming.track_inserts import STREAMED_TRACKS, follow_track_feed
-from tests.support import frame, product_table, tuples, write_files
+from tests.support import configured, frame, product_table, tuples, write_files
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -83,6 +83,18 @@ def test_a_late_track_replaces_a_streamed_row_but_no_stored_one(spark, warehouse
     assert [folder in table.folders() for folder in folders] == [True, False, True]
 
 
+def test_small_batches_are_upserted_into_a_table_too_large_to_broadcast(spark, warehouse, arrive):
+    stored = frame(spark, [(id, "A", f"song {id}", 0, 2000) for id in range(20_000)], TRACKS.schema)
+    warehouse.table(TRACKS).commit(append={ROWS: stored}, facts={LAST_ID: 19_999})
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        for offers in ([(7, "song 1"), (8, "new")], [(1, "song 1"), (2, "new")]):
+            stream = arrive(INCOMING_TRACKS, *((seq, "A", song, seq, 2000) for seq, song in offers))
+            follow_track_feed(stream, warehouse.table(STREAMED_TRACKS)).awaitTermination()
+    rows = warehouse.table(TRACKS).read()
+    assert tuples(rows.where("duration_ms > 0"), "id", "duration_ms") == [(20_000, 2)]
+    assert rows.count() == 20_001
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
 def test_a_stop_neither_loses_nor_repeats_a_batch(warehouse, arrive, committed):
     def command(seq, issued, delay):
