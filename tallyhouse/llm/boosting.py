@@ -113,7 +113,7 @@ def _best_split(cells: Iterable[Row], penalty: float) -> tuple | None:
 
     best, best_gain = None, _UNIT
     for feature, group in groupby(cells, lambda cell: cell[1]):
-        bins = [(number, gradient * _UNIT, hessian * _UNIT) for *_, number, gradient, hessian in group]
+        bins = [(cell[2], cell[3] * _UNIT, cell[4] * _UNIT) for cell in group]
         whole = sum(each[1] for each in bins), sum(each[2] for each in bins)
         low = 0.0, 0.0
         for number, gradient, hessian in bins[:-1]:

@@ -75,15 +75,19 @@ def find_contamination(
     blocks = _item_blocks(items, containment.block_bytes)
     searched = spread(docs).withColumn(found, search(next(blocks)))
     for block in blocks:
-        old, new = F.col(found), F.col(more)
-        is_better = F.struct(new.containment, old.best_item) > F.struct(old.containment, new.best_item)
-        merged = F.when(is_better, new).otherwise(old).withField("n_items", old.n_items + new.n_items)
-        searched = settle(searched).withColumn(more, search(block)).withColumn(found, merged).drop(more)
+        searched = settle(searched).withColumn(more, search(block))
+        searched = searched.withColumn(found, _merged(F.col(found), F.col(more))).drop(more)
     return with_fields(searched, found)
 
 
+def _merged(old: Column, new: Column) -> Column:
+    """The findings of two blocks of items as one."""
+    is_better = F.struct(new.containment, old.best_item) > F.struct(old.containment, new.best_item)
+    return F.when(is_better, new).otherwise(old).withField("n_items", old.n_items + new.n_items)
+
+
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block, each of ``block_bytes`` and at most an item more."""
+    """The distinct items in one or more blocks of ``block_bytes`` and at most an item more."""
     distinct = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("text")).distinct()
     schema = pa.schema({"item_id": pa.int64(), "text": pa.large_binary()})
     block, size = [], 0
@@ -128,7 +132,8 @@ class _Partition:
         is_hit = self._keys[slot] == keys[at]
         hits = np.unique(owner[at[is_hit] // self.banding.bands] << 32 | slot[is_hit])
         slot = hits & 0xFFFFFFFF
-        hit, entry = arrays.ranges(slot, np.searchsorted(self._keys, self._keys[slot], "right") - slot)
+        ends = np.searchsorted(self._keys, self._keys[slot], "right")
+        hit, entry = arrays.ranges(slot, ends - slot)
         return hits[hit] >> 32 << 32 | self._items[entry]
 
 

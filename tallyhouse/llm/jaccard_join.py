@@ -110,7 +110,8 @@ def _classify(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
         F.expr("min(rank).row AS head"),
         F.sum("copies").alias("class_size"),
     )
-    by_text = lookup(labelled.drop("rank", "copies"), classes, ["label"], "inner", spread_by=["digest"])
+    members = labelled.drop("rank", "copies")
+    by_text = lookup(members, classes, ["label"], "inner", spread_by=["digest"])
     ids = rows.select("doc_id", "shard", "row", "digest")
     return lookup(ids, by_text, ["digest"], "inner", spread_by=["row"])
 

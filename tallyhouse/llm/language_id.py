@@ -39,7 +39,7 @@ class LanguageModel(NamedTuple):
 def fit_languages(
     labelled: DataFrame, centroids: int = 4, sample_rows: int = 1_000, coverage: float = 0.995
 ) -> LanguageModel:
-    """Learn up to ``centroids`` for each value of ``lang``, from up to ``sample_rows`` of its texts.
+    """Learn up to ``centroids`` for each ``lang``, from up to ``sample_rows`` of its texts.
 
     The sample is drawn by a hash of the text. A language's radius is the cosine distance from the
     nearest centroid within which the share ``coverage`` of its sample lies. Rows with a null
@@ -58,7 +58,7 @@ def fit_languages(
         return [list(column) for column in zip(*(_vector(text, idf) for text in texts.strings()))]
 
     # Drawing twice the sample first spares the window a sort of the corpus.
-    limits = (F.when(F.col("lang") == lang, 2 * sample_rows / size * _DRAWS) for lang, size in sizes)
+    limits = (F.when(F.col("lang") == lang, 2 * sample_rows / n * _DRAWS) for lang, n in sizes)
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     lowest = drawn.groupBy("lang").agg(F.min("draw")).collect()
     is_drawn = (F.col("draw") < F.coalesce(*limits, F.lit(0))) | F.col("draw").isin(
@@ -79,7 +79,8 @@ def fit_languages(
         .sort_by([("lang", "ascending"), ("centroid", "ascending")])
     )
     matrix = arrays.from_strings(fitted["centroid"])[0].view(np.float32).reshape(-1, _FEATURES)
-    return LanguageModel(idf, matrix.T.copy(), fitted["lang"].to_pylist(), fitted["radius"].to_numpy())
+    radii = fitted["radius"].to_numpy()
+    return LanguageModel(idf, matrix.T.copy(), fitted["lang"].to_pylist(), radii)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -102,9 +102,13 @@ def judge_quality(
 
 
 def _ngram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every unigram and bigram."""
+    """The text and the bucket of every unigram and bigram.
+
+    All bigrams of one token twice count as the same, since each alone is too rare to learn from.
+    """
     tokens = texts.tokens(WORDS_AND_SYMBOLS, lower=True)
-    owner, _, bigrams = tokens.windows(2)
+    owner, first, bigrams = tokens.windows(2)
+    bigrams[tokens.hashes[first] == tokens.hashes[first + 1]] = 0
     buckets = np.concatenate([tokens.hashes, bigrams]) >> 64 - _BUCKET_BITS
     return np.concatenate([tokens.owners(), owner]), buckets.view(np.int64)
 

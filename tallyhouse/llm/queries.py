@@ -62,7 +62,9 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where("quality = 1")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again: the token count and a digest of each form."""
     docs = read_corpus_table(spark, data_dir, "documents")
     encoded = encode_texts(docs, tokenizer_path(RANKS_FILE, tokenizer_dir), round_trip=True)
@@ -163,7 +165,8 @@ WITH split AS MATERIALIZED (
     FROM judged
 )
 SELECT split.doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN covered USING (doc)
 GROUP BY doc, split.doc_id
 """

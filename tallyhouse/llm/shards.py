@@ -82,7 +82,9 @@ class ShardedCorpus:
         rows = rows.toDF(*self._stored, "doc_id", "marked").withColumns(
             {"shard": _shard_number(_shard_bytes(docs)), "row": F.monotonically_increasing_id()}
         )
-        self._rows = _bucketed(rows, "shard")
+        # Parquet cannot store a column that has no type.
+        typed = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "void"}
+        self._rows = _bucketed(rows.withColumns(typed), "shard")
         self.count = max(self._rows.select("shard").distinct().count(), 1)
 
     def exchange(
@@ -108,7 +110,9 @@ class ShardedCorpus:
         asked = self._by_shard(ask_shard, ["text"], _parcel_schema(questions), known)
         return settle(asked.groupBy("to").applyInArrow(answer_range, _parcel_schema(answers)))
 
-    def annotate(self, compute: Callable[..., Sequence], schema: str, *known: DataFrame) -> DataFrame:
+    def annotate(
+        self, compute: Callable[..., Sequence], schema: str, *known: DataFrame
+    ) -> DataFrame:
         """The documents, with the columns of ``schema`` that ``compute`` gives for each shard."""
         fields, stored = arrow_schema(schema), self._stored
 

@@ -31,7 +31,10 @@ _PARTS = "part int, part_start bigint"
 
 
 class OrcLayout(NamedTuple):
-    """The unit of parallel reads, the unit of skipping, and how often a filter skips too little."""
+    """The unit of parallel reads, the unit of skipping, and how often a filter skips too little.
+
+    ORC allows no fewer than 1,000 ``index_rows``.
+    """
 
     stripe_bytes: int = 16 << 20
     index_rows: int = 1_000

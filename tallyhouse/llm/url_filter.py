@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.boosting import BINS, BoostedTrees, Boosting, fit_trees
 from tallyhouse.llm.frames import free_name, settle, with_fields
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.formats import record_of
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -38,7 +39,7 @@ class UrlModel(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, the longest ``rule`` that fits, and its ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A-Z lowered. Both parts are empty if the URL is null
     or has no ``://``. Of equally long rules the first wins; if none fits, the last two are null.
@@ -49,7 +50,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
             & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            record_of({"rule": F.lit(rule.host + rule.path), "verdict": F.lit(rule.verdict)}),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
@@ -68,7 +69,8 @@ def fit_url_model(labelled: DataFrame, options: Boosting = Boosting()) -> UrlMod
     total, blocks = examples.agg(*counts).first()
     blocked_share = (blocks + 1) / (total + 2)
     described, features = _with_features(examples, suffix_counts, blocked_share)
-    return UrlModel(fit_trees(described, features, "blocked", options), suffix_counts, blocked_share)
+    trees = fit_trees(described, features, "blocked", options)
+    return UrlModel(trees, suffix_counts, blocked_share)
 
 
 def judge_urls(
@@ -134,7 +136,8 @@ def _with_features(
         described = lookup(
             described, statistics, [name], "left", spread_by=["page_id", "url"], key_source=urls
         )
-        features[f"{name}_blocked"] = _share_bin(F.coalesce(f"{name}_blocked", F.lit(blocked_share)))
+        blocked = F.coalesce(f"{name}_blocked", F.lit(blocked_share))
+        features[f"{name}_blocked"] = _share_bin(blocked)
         features[f"{name}_examples"] = _count_bin(F.coalesce(f"{name}_examples", F.lit(0)))
     return described.withColumns(features), list(features)
 
