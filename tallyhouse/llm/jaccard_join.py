@@ -8,16 +8,18 @@
 5. Connected components turn those rows into classes.
 
 The links of a bucket of different texts are inherently quadratic to count. Tiles spread that work
-over the cluster and bound the memory of each task.
+over the cluster and bound the memory of each task. Deduplication needs only the classes, and avoids
+it: once single blocks are checked, the members of a bucket's largest class are not compared again.
 """
 
 import hashlib
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -31,7 +33,12 @@ from tallyhouse.settings import full_width
 
 # Each text weighs this much more than its bytes, which bounds the texts of a block as well.
 _TEXT_WEIGHT = 2_048
+_GROUP_BYTES = 2 << 20
 _MATRIX_CELLS = 1 << 22
+_BUCKET = ["band", "key"]
+
+# Takes bucket entries with their ``block``, and checks it against the blocks ``first`` to ``last``.
+_Check = Callable[[DataFrame], DataFrame]
 
 
 class Similarity(NamedTuple):
@@ -59,7 +66,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     class of its own. Repeated rows are copies. A null id names a class only if it has no other.
     Other columns are ignored, and an empty corpus gives no rows.
     """
-    classified = _classify(ShardedCorpus(docs.select("doc_id", "text")), similarity)
+    corpus = ShardedCorpus(docs.select("doc_id", "text"))
+    classified = _classify(corpus, similarity, _all_links)
     return classified.select("doc_id", "class_id", "class_size", "n_links")
 
 
@@ -69,10 +77,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That is the row with the lowest ``doc_id``; among equal ids, the lowest SHA-256 of the text.
     """
     corpus = ShardedCorpus(docs)
-    return corpus.documents(settle(_classify(corpus, similarity).where("row = head")))
+    classified = _classify(corpus, similarity, _connecting_links)
+    return corpus.documents(settle(classified.where("row = head")))
 
 
-def _classify(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
+def _classify(
+    corpus: ShardedCorpus, similarity: Similarity, find: Callable[[DataFrame, _Check], DataFrame]
+) -> DataFrame:
     if similarity.ngram < 1:
         raise ValueError("an n-gram has at least one word")
     banding = choose_banding(similarity.threshold, similarity.recall, similarity.hashes)
@@ -92,9 +103,12 @@ def _classify(corpus: ShardedCorpus, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.col("rank.row"))
     )
-    checked = settle(_check_tiles(corpus, nodes, _tiles(nodes, similarity.block_bytes), similarity))
+    checked = find(
+        _bucket_entries(nodes, similarity.block_bytes),
+        lambda placed: settle(_check_tiles(corpus, nodes, _tiles(placed), similarity)),
+    )
 
-    labels = connected_components(checked.selectExpr("node AS a", "root AS b"))
+    labels = _components(checked)
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = settle(
         nodes.join(labels.join(links, "node"), "node", "left").selectExpr(
@@ -143,24 +157,62 @@ def _ngram_counts(word_counts: np.ndarray, ngram: int) -> np.ndarray:
     return np.maximum(word_counts - ngram + 1, word_counts > 0)
 
 
-def _tiles(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles of ``left`` and ``right`` nodes. One that several bands have is kept for the first."""
-    bucket = ["band", "key"]
-    entries = nodes.select("node", "weight", F.posexplode("bands").alias(*bucket))
-    shared = settle(
-        entries.groupBy(*bucket)
-        .agg(F.count("*").alias("size"), F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-        .where("size > 1")
-        .select(*bucket, F.least("size", "blocks").alias("blocks"))
+def _bucket_entries(nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """The nodes that share a bucket, each in a ``block`` and with its ``share`` of one."""
+    entries = nodes.select("node", "weight", F.posexplode("bands").alias(*_BUCKET))
+    entries = entries.withColumn("share", F.least(F.col("weight") / block_bytes, F.lit(1.0)))
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), _block_count("blocks"))
+    shared = settle(sizes.where("size > 1").drop("size"))
+    placed = lookup(entries, shared, _BUCKET, "inner", spread_by=["node"])
+    return placed.withColumn("block", F.expr("pmod(xxhash64(node, band), blocks)"))
+
+
+def _all_links(entries: DataFrame, check: _Check) -> DataFrame:
+    return check(entries.selectExpr("*", "0L AS first", "blocks - 1 AS last"))
+
+
+def _connecting_links(entries: DataFrame, check: _Check) -> DataFrame:
+    """Enough links to give the classes of ``_all_links``. Their number means nothing."""
+    entries = settle(entries)
+    within_blocks = check(entries.selectExpr("*", "block AS first", "block AS last"))
+    split = entries.where("blocks > 1")
+    if split.isEmpty():
+        return within_blocks
+    labelled = split.join(_components(within_blocks), "node", "left")
+    labelled = settle(labelled.withColumn("label", F.coalesce("label", "node")))
+    sizes = labelled.groupBy(*_BUCKET, "label").count()
+    largest = sizes.groupBy(*_BUCKET).agg(F.expr("max(struct(count, label)).label AS largest"))
+    marked = settle(lookup(labelled, largest, _BUCKET, "inner", spread_by=["node"]))
+
+    # The others get further blocks, and only those are checked against all blocks of the bucket.
+    further = marked.where("label != largest").groupBy(*_BUCKET).agg(_block_count("further"))
+    placed = lookup(marked, further, _BUCKET, "inner", spread_by=["node"]).withColumns(
+        {
+            "block": F.expr("if(label = largest, block, blocks + pmod(xxhash64(node), further))"),
+            "first": F.expr("if(label = largest, blocks, 0)"),
+            "last": F.expr("blocks + further - 1"),
+        }
     )
-    blocks = (
-        lookup(entries, shared, bucket, "inner", spread_by=["node"])
-        .groupBy(*bucket, "blocks", F.expr("pmod(xxhash64(node), blocks) AS block"))
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), F.sum("weight").alias("weight"))
+    return within_blocks.union(check(placed))
+
+
+def _block_count(name: str) -> Column:
+    # Decimals add up alike in any order, so a repeated task cuts the same blocks.
+    return F.ceil(F.sum(F.col("share").cast("decimal(8, 7)"))).cast("bigint").alias(name)
+
+
+def _components(checked: DataFrame) -> DataFrame:
+    return connected_components(checked.selectExpr("node AS a", "root AS b"))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Tiles of ``left`` and ``right`` nodes. One that several bands have is kept for the first."""
+    blocks = placed.groupBy(*_BUCKET, "block", "first", "last").agg(
+        F.sort_array(F.collect_list("node")).alias("nodes"), F.sum("weight").alias("weight")
     )
     tiles = (
-        blocks.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .groupBy(*bucket, F.least("block", "other"), F.greatest("block", "other"))
+        blocks.withColumn("other", F.explode(F.sequence("first", "last")))
+        .groupBy(*_BUCKET, F.least("block", "other"), F.greatest("block", "other"))
         .agg(
             F.expr("flatten(collect_list(nodes) FILTER (WHERE block <= other)) AS left"),
             F.expr("flatten(collect_list(nodes) FILTER (WHERE block >= other)) AS right"),
@@ -181,7 +233,7 @@ def _check_tiles(
     wanted = nodes.join(seats.select("node").distinct(), "node", "left_semi")
     texts = corpus.with_texts(wanted.select("rank.shard", "rank.row", "node", "copies", "bands"))
     weight = tiles.agg(F.sum("weight")).first()[0] or 0
-    groups = max(weight // Similarity().block_bytes, full_width(nodes.sparkSession))
+    groups = max(weight // _GROUP_BYTES, full_width(nodes.sparkSession))
     return (
         seats.join(texts.drop("shard", "row"), "node")
         .withColumn("group", F.pmod(F.xxhash64("tile"), F.lit(groups)))
