@@ -6,6 +6,7 @@ as a short word.
 """
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
@@ -83,7 +84,7 @@ class BytePairCodec:
         if (whole := rank_of(piece)) is not None:
             return [whole]
         # A token is known by its first byte. ``pair`` is the rank it would have with the next.
-        after, before = list(range(1, size + 1)), list(range(-1, size))
+        after, before = array("i", range(1, size + 1)), array("i", range(-1, size))
         pair = [None] * size
         for at in range(size - 1):
             rank = pair[at] = rank_of(piece[at : at + 2])

@@ -50,6 +50,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size_in_bytes(rows) < cores * _SMALLEST_SPLIT else rows
 
 
+def draw(column: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on a column, to draw samples by."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / (1 << 52)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a DDL schema."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -58,8 +63,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from lists, NumPy or Arrow arrays, each converted to the type of its field."""
     typed = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, schema, strict=True)
+        column.cast(kind, safe=False) if isinstance(column, pa.Array) else pa.array(column, kind)
+        for column, kind in zip(columns, schema.types, strict=True)
     ]
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import annotate, spread, sum_counts
+from tallyhouse.llm.frames import annotate, draw, spread, sum_counts
 from tallyhouse.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -24,7 +24,6 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _KMEANS_PASSES = 8
-_DRAWS = 1 << 40
 
 
 class LanguageModel(NamedTuple):
@@ -47,23 +46,23 @@ def fit_languages(
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text")
     labelled = spread(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    drawn = labelled.withColumn("draw", draw("text"))
+    sizes = drawn.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     frequencies = sum_counts(labelled, _document_frequencies, _FEATURES)
-    total = sum(size for _, size in sizes)
+    total = sum(size for _, size, _ in sizes)
     idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
     def vectors(texts: Texts) -> list:
         return [list(column) for column in zip(*(_vector(text, idf) for text in texts.strings()))]
 
     # Drawing twice the sample first spares the window a sort of the corpus.
-    limits = (F.when(F.col("lang") == lang, 2 * sample_rows / n * _DRAWS) for lang, n in sizes)
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-    lowest = drawn.groupBy("lang").agg(F.min("draw")).collect()
-    is_drawn = (F.col("draw") < F.coalesce(*limits, F.lit(0))) | F.col("draw").isin(
-        [draw for _, draw in lowest]
+    shares = (
+        F.when(F.col("lang") == lang, max(2 * sample_rows / size, lowest))
+        for lang, size, lowest in sizes
     )
+    is_drawn = F.col("draw") <= F.coalesce(*shares, F.lit(0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = annotate(drawn.where(is_drawn), vectors, "features array<int>, weights array<float>")
     fitted = (

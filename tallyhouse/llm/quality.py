@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import annotate, spread, sum_counts
+from tallyhouse.llm.frames import annotate, draw, spread, sum_counts
 from tallyhouse.llm.texts import WORDS_AND_SYMBOLS, Texts, Tokens
 
 _BUCKET_BITS = 16
@@ -47,7 +47,9 @@ def fit_log_ratios(
     Null ids are never trusted, and a repeated document counts each time.
     """
     ids = trusted.select("doc_id").dropna().distinct()
-    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    # Drawing twice the sample first bounds what the limit has to merge.
+    share = 2 * sample_rows / max(ids.count(), 1)
+    drawn = ids.where(draw("doc_id") < share).orderBy(draw("doc_id"), "doc_id").limit(sample_rows)
     flagged = spread(docs.select("doc_id", "text")).join(
         F.broadcast(drawn.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
