@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.commands import REMOVE, UPDATE_METHODS, has_method
 from tallyhouse.changes.feed import CheckedFeed
 from tallyhouse.changes.replay import first_removals, products_read_by, replay
+from tallyhouse.changes.runs import Commands
+from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 
 # Frequent-item sketches are merged in this many groups first, so no task gets one from every task.
@@ -27,8 +29,8 @@ def matched_commands(products: DataFrame, feed: DataFrame) -> DataFrame:
 
 def command_outcomes(products: DataFrame, feed: DataFrame) -> DataFrame:
     """For each command, whether it is applied or why not, and its number of ``rows_affected``."""
-    checked = CheckedFeed(feed)
-    accepted = checked.accepted()
+    checked = CheckedFeed(feed, to_fold=False)
+    accepted = measured(checked.accepted().select("seq", "name", "method"))
     names = products_read_by(feed, products).join(first_removals(accepted), "name", "left")
     outcome = (
         F.when(F.isnull("matching_rows"), "unknown_name")
@@ -43,7 +45,7 @@ def command_outcomes(products: DataFrame, feed: DataFrame) -> DataFrame:
     ).union(checked.quarantine().selectExpr("seq", "'rejected_log'", "0L"))
 
 
-def category_impact(products: DataFrame, commands: DataFrame) -> DataFrame:
+def category_impact(products: DataFrame, commands: Commands) -> DataFrame:
     """Compare the product table before and after a replay of ``commands``, per category."""
     replayed = replay(products.withColumn("count_before", F.col("update_count")), commands)
     after = replayed.selectExpr(

@@ -10,7 +10,8 @@ and a ``param``. It affects every product of that name:
 
 A changed price or quantity is raised to ``FLOOR`` after every single command, so 3 - 10 + 4 gives
 5. Relative changes start from the name's lowest-id row, and a null there stays null. Each of the
-five updates adds 1 to ``update_count``. Other methods, and unknown names, do nothing.
+five updates adds 1 to ``update_count``. Other methods, and unknown names, do nothing. A quantity
+that outgrows 64 bits becomes null, and that is reported like any other lost update.
 """
 
 from pyspark.sql import Column

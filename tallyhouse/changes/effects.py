@@ -13,8 +13,9 @@ An effect is a struct of:
 - ``is_available``: the flag it sets, or null.
 - ``price_floor``, ``price_factor``: null if it leaves the price alone. With a floor but no factor,
   it sets the price, even one that was null.
-- ``quantity_floor``, ``quantity_delta``: null if it leaves the quantity alone. With a floor but no
-  delta, the change does not fit 64 bits and the quantity becomes null.
+- ``quantity_floor``, ``quantity_delta``, ``quantity_peak``: wide, exact numbers, or null if it
+  leaves the quantity alone. The peak is the most that the quantity rises on the way. A quantity
+  that would pass 64 bits there cannot be stored and becomes null; any fall lands on the floor.
 
 A run is an array of effects in ``seq`` order.
 """
@@ -32,9 +33,20 @@ from tallyhouse.changes.commands import (
     REMOVE,
 )
 
+MAX_QUANTITY = 2**63 - 1
+_WIDE = "decimal(38, 0)"
+# A change of this size overflows or floors every quantity, as any larger one would.
+_BEYOND = 2**70
+
 
 def effect_of_command() -> Column:
     """The effect of a valid command with a known method."""
+    moves = f"method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}')"
+    signed = f"if(method = '{QUANTITY_SUB}', -param, param)"
+    signed = f"greatest(least({signed}, {_BEYOND}D), -{_BEYOND}D)"
+    # A direct cast would keep only the 17 digits that the double prints with.
+    exact = f"bigint({signed} / {2**32}D) * {2**32}BD + bigint({signed} % {2**32}D)"
+    delta = f"CAST(if({moves}, {exact}, NULL) AS {_WIDE})"
     return F.expr(f"""struct(
         seq,
         bigint(method != '{REMOVE}') AS updates,
@@ -43,9 +55,9 @@ def effect_of_command() -> Column:
         CASE method WHEN '{PRICE_ABS}' THEN greatest({FLOOR}, param)
                     WHEN '{PRICE_PERCENT}' THEN {FLOOR} END AS price_floor,
         CASE method WHEN '{PRICE_PERCENT}' THEN 1 + param END AS price_factor,
-        if(method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}'), {FLOOR}L, NULL) AS quantity_floor,
-        CASE method WHEN '{QUANTITY_ADD}' THEN try_cast(param AS bigint)
-                    WHEN '{QUANTITY_SUB}' THEN try_cast(-param AS bigint) END AS quantity_delta)""")
+        CAST(if({moves}, {FLOOR}, NULL) AS {_WIDE}) AS quantity_floor,
+        {delta} AS quantity_delta,
+        {delta} AS quantity_peak)""")
 
 
 def price_after(price: Column, effect: Column) -> Column:
@@ -59,8 +71,9 @@ def price_after(price: Column, effect: Column) -> Column:
 
 def quantity_after(quantity: Column, effect: Column) -> Column:
     """The quantity that an effect makes of ``quantity``."""
-    floor, moved = effect.quantity_floor, F.try_add(quantity, effect.quantity_delta)
-    return F.when(floor.isNull(), quantity).when(moved < floor, floor).otherwise(moved)
+    moved = F.greatest(effect.quantity_floor, quantity + effect.quantity_delta).try_cast("bigint")
+    fits = quantity + effect.quantity_peak <= MAX_QUANTITY
+    return F.when(effect.quantity_floor.isNull(), quantity).when(fits, moved)
 
 
 def update_total(run: Column) -> Column:
@@ -86,7 +99,7 @@ def merged(run: Column) -> Column:
     )
     quantity = F.aggregate(
         F.filter(run, lambda effect: effect.quantity_floor.isNotNull()),
-        F.expr("struct(bigint(NULL) AS floor, 0L AS delta)"),
+        F.expr("struct(NULL, 0, NULL)").cast(f"struct<floor {_WIDE}, delta {_WIDE}, peak {_WIDE}>"),
         _then_quantity,
     )
 
@@ -100,6 +113,7 @@ def merged(run: Column) -> Column:
             F.when(price.floor.isNotNull(), price.factor).alias("price_factor"),
             quantity.floor.alias("quantity_floor"),
             F.when(quantity.floor.isNotNull(), quantity.delta).alias("quantity_delta"),
+            quantity.peak.alias("quantity_peak"),
         )
 
     # Passing the two folds through a lambda evaluates each once, however often it is used.
@@ -117,11 +131,12 @@ def _then_price(so_far: Column, effect: Column) -> Column:
 
 
 def _then_quantity(so_far: Column, effect: Column) -> Column:
-    lowest = F.try_add(so_far.floor, effect.quantity_delta)
-    fits = so_far.floor.isNull() | lowest.isNotNull()
+    # If even the lowest quantity so far would overflow, every quantity does.
+    always = F.when(so_far.floor + effect.quantity_peak > MAX_QUANTITY, F.expr(f"{_BEYOND}BD"))
     return F.struct(
-        F.greatest(effect.quantity_floor, lowest).alias("floor"),
-        F.when(fits, F.try_add(so_far.delta, effect.quantity_delta)).alias("delta"),
+        F.greatest(effect.quantity_floor, so_far.floor + effect.quantity_delta).alias("floor"),
+        (so_far.delta + effect.quantity_delta).alias("delta"),
+        F.greatest(so_far.peak, so_far.delta + effect.quantity_peak, always).alias("peak"),
     )
 
 

@@ -4,38 +4,79 @@ The feed delivers at least once. Rows with the same ``seq`` are copies of one co
 """
 
 from collections.abc import Collection
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method, is_invalid_update
-from tallyhouse.operators.sizing import is_small, measured
-from tallyhouse.operators.skew import lookup
+from tallyhouse.changes.runs import Divided, can_take_effect, divisions, seq_range
+from tallyhouse.operators.sizing import measured
+from tallyhouse.operators.skew import heaviest, lookup
+from tallyhouse.session import side_by_side
+from tallyhouse.settings import group_rows
 from tallyhouse.storage.scratch import stage
 
 
 class CheckedFeed:
     """A feed divided into the logs to apply, and those that an invalid update rejects whole.
 
-    With ``methods``, only their commands are kept. The others still count in judging a log.
+    One scan finds the rejected logs, and the logs and names that are too large for one task.
+
+    - With ``methods``, only their commands are kept. The others still count in judging a log.
+    - ``rejected_before`` has the ``log_no`` and ``first_invalid_seq`` of logs known to be invalid.
+    - ``to_fold=False`` saves counting the names, for a caller that has no use for ``divided``.
     """
 
-    def __init__(self, feed: DataFrame, methods: Collection[str] | None = None) -> None:
-        invalid = feed.where(is_invalid_update(feed.method, feed.param))
-        rejected = measured(invalid.groupBy("log_no").agg(F.min("seq").alias("first_invalid_seq")))
-        wanted = feed if methods is None else feed.where(has_method(*methods))
-        marked = lookup(wanted, rejected, ["log_no"], "left", spread_by=["seq"], merge_copies=True)
-        # A replay reads its commands several times, so a join that needs a shuffle is made once.
-        self._marked = marked if is_small(rejected) else stage(marked)
+    def __init__(
+        self,
+        feed: DataFrame,
+        methods: Collection[str] | None = None,
+        *,
+        rejected_before: DataFrame | None = None,
+        to_fold: bool = True,
+    ) -> None:
+        is_wanted = F.lit(True) if methods is None else has_method(*methods)
+        keyed = feed.select(
+            "seq",
+            "log_no",
+            F.when(is_wanted & can_take_effect(), F.xxhash64("name")).alias("name_hash"),
+            F.when(is_invalid_update(feed.method, feed.param), feed.seq).alias("invalid_seq"),
+        )
+        rejected, large_logs, self._hot = _notable_keys(keyed, to_fold)
+        if rejected_before is not None:
+            both = rejected.unionByName(rejected_before.select(*rejected.columns))
+            rejected = stage(both.groupBy("log_no").min("first_invalid_seq").toDF(*both.columns))
+        self._wanted = feed.where(is_wanted)
+        self._marked = self._set_aside = lookup(
+            self._wanted,
+            rejected,
+            ["log_no"],
+            "left",
+            spread_by=["seq"],
+            heavy=large_logs,
+            merge_copies=True,
+        )
 
     def accepted(self) -> DataFrame:
         """The commands of the sound logs. Copies may remain."""
-        return self._marked.where("first_invalid_seq IS NULL").drop("first_invalid_seq")
+        return _sound(self._marked)
+
+    def divided(self) -> Divided:
+        """The ``accepted`` commands that can take effect, ready for a replay.
+
+        Those of hot names are read several times, so one scan sets them aside with the quarantine.
+        """
+        parts = []
+        for test, shifts in divisions(self._wanted, self._hot):
+            if shifts:
+                self._set_aside = stage(self._marked.where(test | F.isnotnull("first_invalid_seq")))
+            source = self._set_aside if shifts else self._marked
+            parts.append((_sound(source).where(test & can_take_effect()), shifts))
+        return Divided(self._wanted, parts)
 
     def quarantine(self) -> DataFrame:
         """Each command of the rejected logs once, with its log's ``first_invalid_seq``."""
-        return self._marked.where("first_invalid_seq IS NOT NULL").distinct()
+        return self._set_aside.where("first_invalid_seq IS NOT NULL").distinct()
 
 
 def check_logs(feed: DataFrame) -> DataFrame:
@@ -68,11 +109,30 @@ def check_logs(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_log_received_at(feed: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Add ``log_received_at``: when the last command of a command's log arrived.
-
-    With ``since``, logs that were complete before then are left out, and are not even aggregated.
-    """
-    recent = feed if since is None else feed.where(F.col("received_at") >= since)
-    logs = measured(recent.groupBy("log_no").agg(F.max("received_at").alias("log_received_at")))
+def with_log_received_at(feed: DataFrame) -> DataFrame:
+    """Add ``log_received_at``: when the last command of a command's log arrived."""
+    logs = measured(feed.groupBy("log_no").agg(F.max("received_at").alias("log_received_at")))
     return lookup(feed, logs, ["log_no"], "inner", spread_by=["seq"], merge_copies=True)
+
+
+def _notable_keys(keyed: DataFrame, count_names: bool) -> tuple[DataFrame, list[Row], list[Row]]:
+    """The rejected logs, the heaviest logs and the heaviest names, from one aggregation."""
+    spark, keys = keyed.sparkSession, ["log_no", "name_hash"]
+    counts = keyed.groupingSets([[key] for key in keys[: 1 + count_names]], *keys).agg(
+        (F.grouping("log_no") == 0).alias("is_log"),
+        F.count("*").alias("rows"),
+        F.min("invalid_seq").alias("first_invalid_seq"),
+        *seq_range(),
+    )
+    is_rejected = F.col("is_log") & F.isnotnull("first_invalid_seq")
+    notable = stage(counts.where(is_rejected | (F.col("rows") > group_rows(spark))))
+    logs = notable.where("is_log").withColumn("key_hash", F.xxhash64("log_no"))
+    names = notable.where("name_hash IS NOT NULL").withColumnRenamed("name_hash", "key_hash")
+    large_logs, hot_names = side_by_side(
+        spark, lambda: heaviest(logs, group_rows(spark)), lambda: heaviest(names, group_rows(spark))
+    )
+    return notable.where(is_rejected).select("log_no", "first_invalid_seq"), large_logs, hot_names
+
+
+def _sound(marked: DataFrame) -> DataFrame:
+    return marked.where("first_invalid_seq IS NULL").drop("first_invalid_seq")

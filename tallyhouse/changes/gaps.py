@@ -1,8 +1,9 @@
-"""Updates that do arithmetic on a missing price or quantity.
+"""Change logs that a strict run rolls back: those that would leave a price or quantity null.
 
 A name has a gap in a field if its lowest-id row is null there. A relative update needs the gap
-closed. ``price_abs`` closes a price gap, ``remove`` ends both kinds, and no command opens one. So
-only the commands of the few names that start with a gap have to be looked at.
+closed. ``price_abs`` closes a price gap, ``remove`` ends both kinds, and no sound log opens one.
+So only the commands of the few names that start with a gap have to be looked at. An update that
+would overflow a quantity is treated as the need for a gap that nothing closes.
 """
 
 from functools import reduce
@@ -18,7 +19,8 @@ from tallyhouse.changes.commands import (
     REMOVE,
     has_method,
 )
-from tallyhouse.changes.replay import products_read_by
+from tallyhouse.changes.effects import MAX_QUANTITY
+from tallyhouse.changes.replay import products_read_by, replay_and_report
 from tallyhouse.operators.iteration import settle_earliest, shrink_then_finish
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
@@ -28,18 +30,34 @@ _GAP = ["name", "field"]
 _LOGS = "file_no bigint"
 
 
-def null_operands(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """The updates that meet a null, each once, with the ``field`` that is null."""
-    return _unmet(_gap_commands(products, commands))
-
-
 def rolled_back_logs(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """The logs that fail if meeting a null rolls back the whole log, with their first failure.
+    """The logs that fail if meeting or making a null rolls back the whole log, and where each does.
 
     Commands also need ``file_no``, their log, and ``pos``. A log that is rolled back closes no gap,
-    so its loss can make later logs fail in turn.
+    so its loss can make later logs fail in turn. Each log that overflows takes a further pass.
     """
     relevant = stage(_gap_commands(products, commands))
+    movements = commands.where(has_method(*QUANTITY_METHODS, REMOVE))
+    may_overflow = _may_overflow(products, commands)
+    while True:
+        failures = stage(_first_failures(relevant))
+        if not may_overflow:
+            return failures
+        committed = lookup(movements, failures, ["file_no"], "left_anti", spread_by=["seq"])
+        overflow = replay_and_report(products, committed).lost.orderBy("seq").limit(1)
+        if overflow.isEmpty():
+            return failures
+        relevant = stage(relevant.unionByName(overflow.withColumn("needs", F.lit(True))))
+
+
+def _may_overflow(products: DataFrame, commands: DataFrame) -> bool:
+    """Whether all movements together could take the highest quantity near the end of its range."""
+    moved = commands.where(has_method(*QUANTITY_METHODS)).agg(F.sum(F.abs("param")).alias("part"))
+    parts = moved.union(products.agg(F.greatest(F.max("quantity"), F.lit(0))))
+    return sum(part or 0 for (part,) in parts.collect()) > MAX_QUANTITY / 2
+
+
+def _first_failures(relevant: DataFrame) -> DataFrame:
     # A log depends on a gap only through the first of its commands about that gap.
     stakes = relevant.groupBy("file_no", *_GAP).agg(F.expr("min_by(needs, seq) AS needs"))
     settled = shrink_then_finish(stakes, _settle_independent, _settle_in_order, _LOGS)

@@ -1,64 +1,34 @@
-"""The state of a product after each of its updates.
-
-This walks down the trees that ``runs`` builds upward. Each run takes the state before its first
-command from the level above, and works out the state before each of its own effects. A hot name's
-history is thus written by many tasks at once.
-"""
+"""What each command finds and leaves."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.changes.effects import price_after, quantity_after
+from tallyhouse.changes.prices import with_prices_set
 from tallyhouse.changes.replay import products_read_by
-from tallyhouse.changes.runs import Tree, trees
-from tallyhouse.functions.arrays import running_fold
-from tallyhouse.settings import full_width
-
-_STATE = ("price", "quantity", "is_available", "update_count")
-
-
-def update_history(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """One row per update that takes effect, with the name's lowest-id row right after it.
+from tallyhouse.changes.runs import Commands, Tree, divided, tree_of, trees
+from tallyhouse.changes.states import first_state, lowest_runs, unrolled
 
-    That state holds until ``next_seq``, the name's next update or remove; null if there is none.
-    """
-    state = ", ".join(f"first_{field} AS {field}" for field in _STATE)
-    stored = products_read_by(commands, products).selectExpr(
-        "name", f"struct({state}) AS state", "bigint(NULL) AS next_seq"
-    )
-    return reduce(DataFrame.union, (_descend(tree, stored) for tree in trees(commands)))
 
+def steps(products: DataFrame, commands: Commands, *, carry: bool = False) -> DataFrame:
+    """One row per ``effect`` that is applied, with the lowest-id row ``before`` and ``after``."""
+    commands = divided(commands)
+    stored = products_read_by(commands.commands, products).select("name", first_state())
 
-def _descend(tree: Tree, stored: DataFrame) -> DataFrame:
-    runs = tree.top.join(stored, "name")
-    for shift, level in reversed(tree.levels.items()):
-        starts = _unrolled(runs, after=False).withColumn("block", F.shiftright("seq", shift))
-        # Runs are compact until they are unrolled, so Spark would give far too many to one task.
-        runs = level.join(starts, ["block", "name"])
-        runs = runs.repartition(full_width(stored.sparkSession), "name", "block")
-    updates = _unrolled(runs, after=True).where("NOT removes")
-    return updates.select("seq", "name", "state.*", "next_seq")
+    def exact(tree: Tree) -> Tree:
+        if not tree.levels:
+            return tree
+        starts = stored.selectExpr("name", "state.price AS start")
+        return tree_of(with_prices_set(tree.effects, starts, max(tree.levels)), list(tree.levels))
 
+    parts = (unrolled(lowest_runs(exact(tree), stored)) for tree in trees(commands, carry=carry))
+    return reduce(DataFrame.union, parts)
 
-def _unrolled(runs: DataFrame, *, after: bool) -> DataFrame:
-    """One row per effect, up to a run's first remove, with the state before or ``after`` it."""
-    alive = "slice(run, 1, int(coalesce(nullif(array_position(run.removes, true), 0), size(run))))"
-    rows = f"""inline(transform(run, (effect, i) -> struct(
-        effect.seq, effect.removes, states[i + {int(after)}] AS state,
-        coalesce(get(run, i + 1).seq, next_seq) AS next_seq)))"""
-    return (
-        runs.withColumn("run", F.expr(alive))
-        .withColumn("states", running_fold(F.col("run"), F.col("state"), _state_after))
-        .selectExpr("name", rows)
-    )
 
+def update_history(products: DataFrame, commands: Commands) -> DataFrame:
+    """One row per update that takes effect, with the name's lowest-id row right after it.
 
-def _state_after(state: Column, effect: Column) -> Column:
-    return F.struct(
-        price_after(state.price, effect).alias("price"),
-        quantity_after(state.quantity, effect).alias("quantity"),
-        F.coalesce(effect.is_available, state.is_available).alias("is_available"),
-        (state.update_count + effect.updates).alias("update_count"),
-    )
+    That state holds until ``next_seq``, the name's next update or remove; null if there is none.
+    """
+    updates = steps(products, commands).where("NOT effect.removes")
+    return updates.select("effect.seq", "name", "after.*", "next_seq")

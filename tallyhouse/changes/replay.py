@@ -1,24 +1,37 @@
 """Applying validated commands to the product table."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import AVAILABLE, REMOVE, has_method
 from tallyhouse.changes.effects import last_flag, merged, price_after, quantity_after, update_total
-from tallyhouse.changes.runs import runs_by_name
+from tallyhouse.changes.prices import final_prices
+from tallyhouse.changes.runs import Commands, Tree, divided, trees
+from tallyhouse.changes.states import STATE, first_state, lost_updates, lowest_runs
 from tallyhouse.operators.sizing import measured, narrowed
 from tallyhouse.operators.skew import lookup
+from tallyhouse.storage.scratch import stage
+
+
+class Replayed(NamedTuple):
+    """The remaining ``rows``, the ``lost`` updates, and the ``removed`` names with row counts."""
+
+    rows: DataFrame
+    lost: DataFrame
+    removed: DataFrame
 
 
 def first_products(products: DataFrame) -> DataFrame:
     """Per name, the lowest-id row, which is the one that commands read, and ``matching_rows``."""
-    fields = ("price", "quantity", "is_available", "update_count")
     return (
         products.where("name IS NOT NULL")
         .groupBy("name")
         .agg(
             F.expr("min(id) AS first_id"),
-            *(F.expr(f"min_by({field}, id) AS first_{field}") for field in fields),
+            *(F.expr(f"min_by({field}, id) AS first_{field}") for field in STATE),
             F.expr("count(*) AS matching_rows"),
         )
     )
@@ -29,13 +42,40 @@ def products_read_by(commands: DataFrame, products: DataFrame) -> DataFrame:
     return first_products(narrowed(products, commands, ["name"]))
 
 
-def replay(products: DataFrame, commands: DataFrame) -> DataFrame:
+def replay(products: DataFrame, commands: Commands) -> DataFrame:
     """The products that remain after ``commands`` are applied in ``seq`` order.
 
     Rows that share a name converge in the columns that a command sets, and keep their own values in
     the others. With a log that is small enough to broadcast, the table is never shuffled.
     """
-    return _apply_runs(products, runs_by_name(commands), commands)
+    commands = divided(commands)
+    firsts = products_read_by(commands.commands, products)
+    changes = (_changes(tree, firsts).drop("run", "state") for tree in trees(commands))
+    return apply_changes(products, stage(reduce(DataFrame.unionByName, changes)))
+
+
+def replay_and_report(products: DataFrame, commands: Commands) -> Replayed:
+    """Like ``replay``, and from the same shuffle, what was lost and removed.
+
+    An update is lost if the ``field`` that it adjusts is null, or if it overflows the quantity.
+    """
+    commands = divided(commands)
+    firsts = products_read_by(commands.commands, products)
+    loses = "state.price IS NULL AND sets_price OR new_quantity IS NULL AND sets_quantity"
+    changes, lost = [], []
+    for tree in trees(commands, carry=True):
+        folded = stage(_changes(tree, firsts).withColumn("run", F.expr(f"if({loses}, run, NULL)")))
+        losing = folded.where("run IS NOT NULL").select("name", "state", "run")
+        if tree.levels:
+            # Hot names seldom lose anything. A limit of 0 then lets Spark drop the whole descent.
+            stored = losing.drop("run")
+            losing = lowest_runs(tree, stored.limit(0) if stored.isEmpty() else stored)
+        changes.append(folded.drop("run", "state"))
+        lost.append(lost_updates(losing).select(*commands.commands.columns, "field"))
+    changes = reduce(DataFrame.unionByName, changes)
+    removed = changes.where("removed").selectExpr("name", "matching_rows AS rows")
+    rows = apply_changes(products, changes.drop("matching_rows"))
+    return Replayed(rows, reduce(DataFrame.union, lost), removed)
 
 
 def update_availability(products: DataFrame, commands: DataFrame) -> DataFrame:
@@ -66,48 +106,56 @@ def mark_removed(products: DataFrame, commands: DataFrame) -> DataFrame:
     return lookup(products, removals, ["name"], "left", spread_by=["id"])
 
 
-def compact(commands: DataFrame) -> DataFrame:
-    """One net change per name, which stands in for all its commands.
+def net_effects(commands: Commands) -> DataFrame:
+    """One ``effect`` per ``name``, which stands in for all its commands."""
+
+    def net(tree: Tree) -> DataFrame:
+        effects = tree.top.select("name", F.explode(F.array(merged(F.col("run")))).alias("effect"))
+        if not tree.levels:
+            return effects
+        in_order = F.col("effect").withField("price_floor", F.col("price"))
+        priced = effects.join(final_prices(tree.effects, None), "name", "left")
+        return priced.select("name", in_order.withField("price_factor", F.col("factor")))
+
+    return reduce(DataFrame.union, map(net, trees(commands))).toDF("name", "effect")
+
+
+def compact(effects: DataFrame) -> DataFrame:
+    """``net_effects`` as plain figures.
 
     A price ``p`` that is neither null nor negative becomes ``max(price_floor, p * price_factor)``,
     and a quantity ``q`` becomes ``max(quantity_floor, q + quantity_delta)``. Columns for which a
-    name has no command are null, and so are all those of a removed name.
+    name has no command are null, and so are all those of a removed name, and a rise beyond 64 bits.
     """
-    net = runs_by_name(commands).select("name", F.inline(F.array(merged(F.col("run")))))
-    factor = F.when(F.col("price_factor") > 0, F.col("price_factor")).otherwise(0.0)
-    net = net.withColumn("price_factor", F.when(F.col("price_floor").isNotNull(), factor))
-    figures = net.drop("name", "seq", "removes").columns
-    return net.selectExpr(
-        "name", "removes AS removed", *(f"if(removes, NULL, {name}) AS {name}" for name in figures)
+    figures = {
+        "updates": "updates",
+        "is_available": "is_available",
+        "price_floor": "price_floor",
+        "price_factor": "if(price_floor IS NULL, NULL, if(price_factor > 0, price_factor, 0))",
+        "quantity_floor": "try_cast(quantity_floor AS bigint)",
+        "quantity_delta": f"if(quantity_delta < {-(2**63)}, {-(2**63)}L, "
+        "try_cast(quantity_delta AS bigint))",
+    }
+    return effects.select("name", "effect.*").selectExpr(
+        "name",
+        "removes AS removed",
+        *(f"if(removes, NULL, {figure}) AS {name}" for name, figure in figures.items()),
     )
 
 
-def apply_compacted(products: DataFrame, net_changes: DataFrame) -> DataFrame:
-    """Apply the result of ``compact``, as a copy of the table does to catch up without the log.
+def apply_net_effects(products: DataFrame, effects: DataFrame) -> DataFrame:
+    """Apply ``net_effects``, as a copy of the table does to catch up without the log.
 
-    This equals the replay, up to rounding, wherever a name's first price is not null or negative.
+    This equals the replay, but for the last digits of a price that only percentages have changed.
     """
-    effect = """struct(
-        updates, removed AS removes, is_available, price_floor,
-        nullif(price_factor, 0) AS price_factor, quantity_floor, quantity_delta)"""
-    runs = net_changes.selectExpr("name", f"array({effect}) AS run")
-    return _apply_runs(products, runs, net_changes)
+    runs = Tree(effects.selectExpr("name", "array(effect) AS run"), {}, effects)
+    changes = _changes(runs, products_read_by(effects, products))
+    return apply_changes(products, measured(changes.drop("run", "state")))
 
 
-def _apply_runs(products: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Fold each name's run, made from ``log``, over its first row, and update all its rows."""
-    run = F.col("run")
-    changes = runs.join(products_read_by(log, products), "name").select(
-        "name",
-        F.array_contains(run.removes, True).alias("removed"),
-        update_total(run).alias("updates"),
-        last_flag(run).alias("new_is_available"),
-        F.array_max(run.price_floor).isNotNull().alias("sets_price"),
-        F.aggregate(run, "first_price", price_after).alias("new_price"),
-        F.array_max(run.quantity_floor).isNotNull().alias("sets_quantity"),
-        F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
-    )
-    matched = lookup(products, changes, ["name"], "left", spread_by=["id"], size_source=log)
+def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Update all rows of each name, given at most one row of new values per name."""
+    matched = lookup(products, changes, ["name"], "left", spread_by=["id"])
     changed = matched.withColumns(
         {
             "price": F.expr("if(sets_price, new_price, price)"),
@@ -117,3 +165,26 @@ def _apply_runs(products: DataFrame, runs: DataFrame, log: DataFrame) -> DataFra
         }
     )
     return changed.where("removed IS NOT TRUE").select(*products.columns)
+
+
+def _changes(tree: Tree, firsts: DataFrame) -> DataFrame:
+    """Fold each name's ``run`` over the ``state`` of its first row."""
+    run, runs = F.col("run"), tree.top.join(firsts, "name")
+    if tree.levels:
+        starts = firsts.selectExpr("name", "first_price AS start")
+        runs = runs.join(final_prices(tree.effects, starts), "name", "left")
+    else:
+        runs = runs.withColumn("price", F.aggregate(run, "first_price", price_after))
+    return runs.select(
+        "name",
+        "run",
+        first_state(),
+        "matching_rows",
+        F.array_contains(run.removes, True).alias("removed"),
+        update_total(run).alias("updates"),
+        last_flag(run).alias("new_is_available"),
+        F.array_max(run.price_floor).isNotNull().alias("sets_price"),
+        F.col("price").alias("new_price"),
+        F.array_max(run.quantity_floor).isNotNull().alias("sets_quantity"),
+        F.aggregate(run, "first_quantity", quantity_after).alias("new_quantity"),
+    )

@@ -1,17 +1,18 @@
 """Gathering each name's commands in order, in groups of bounded size.
 
-A name with an ordinary number of commands becomes one run with an effect per command, so its
-prices round exactly as they would one command at a time.
+A name with an ordinary number of commands becomes one run with an effect per command.
 
 A hot name is shortened first, as a tree: blocks of neighbouring ``seq`` values are merged into one
 effect each, then blocks of those blocks. As ``seq`` is unique, no group at any level exceeds the
-configured group size, however many commands the name has.
+configured group size, however many commands the name has. Merging is exact but for percentages,
+which ``prices`` works out separately. Whether a name counts as hot therefore changes no result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method
@@ -20,56 +21,93 @@ from tallyhouse.operators.skew import MAX_HEAVY_KEYS, heavy_keys, key_hash_in
 from tallyhouse.settings import group_rows
 
 
+class Divided(NamedTuple):
+    """The ``parts`` to fold, each with the shifts of its tree. ``commands`` holds them all."""
+
+    commands: DataFrame
+    parts: list[tuple[DataFrame, range]]
+
+
+# Commands that are divided already spare a replay the scan that counts their names.
+Commands = DataFrame | Divided
+
+
 @dataclass(frozen=True)
 class Tree:
-    """``top`` has the ``run`` of each ``name``. ``levels`` has the runs it was merged from.
+    """``top`` has the ``run`` of each ``name``, merged through ``levels`` from single ``effects``.
 
     A level is keyed by how far ``seq`` is shifted right to give its ``block``, lowest level first.
     """
 
     top: DataFrame
     levels: dict[int, DataFrame]
+    effects: DataFrame
+
 
+def can_take_effect() -> Column:
+    """Whether a command has a name and a known method."""
+    return F.col("name").isNotNull() & has_method(*KNOWN_METHODS)
 
-def runs_by_name(commands: DataFrame) -> DataFrame:
-    """``name`` and ``run`` of each name with an update or a remove. Copies count once."""
-    return reduce(DataFrame.union, (tree.top for tree in trees(commands)))
 
+def seq_range() -> tuple[Column, Column]:
+    """The aggregates ``low`` and ``high``."""
+    return F.min("seq").alias("low"), F.max("seq").alias("high")
 
-def trees(commands: DataFrame) -> list[Tree]:
-    """A tree without levels for the ordinary names, and one for the hot names if there are any."""
-    commands = commands.where(F.col("name").isNotNull() & has_method(*KNOWN_METHODS))
+
+def divisions(commands: DataFrame, hot: Sequence[Row]) -> list[tuple[Column, range]]:
+    """A test and the shifts for the ordinary names, and for the ``hot`` ones if there are any."""
     limit = group_rows(commands.sparkSession)
-    seq_range = (F.min("seq").alias("low"), F.max("seq").alias("high"))
-    hot = heavy_keys(commands, ["name"], limit, *seq_range)
     if not hot:
-        return [_tree(commands, range(0))]
-    if len(hot) == MAX_HEAVY_KEYS:
-        # There may be more hot names than are listed, so every name is treated as hot.
-        return [_tree(commands, _shifts(*commands.agg(*seq_range).first(), limit))]
+        return [(F.lit(True), range(0))]
+    if len(hot) >= MAX_HEAVY_KEYS:
+        # There may be more hot names than are listed, so every name takes the bounded way.
+        return [(F.lit(True), _shifts(*commands.agg(*seq_range()).first(), limit))]
     is_hot = key_hash_in(["name"], [name.key_hash for name in hot])
     shifts = _shifts(min(name.low for name in hot), max(name.high for name in hot), limit)
-    return [_tree(commands.where(~is_hot), range(0)), _tree(commands.where(is_hot), shifts)]
+    return [(~is_hot, range(0)), (is_hot, shifts)]
 
 
-def _shifts(low: int, high: int, limit: int) -> range:
-    """There is always one level, since a name may be hot only through copies of a few commands."""
-    bits_per_level = limit.bit_length() - 1
-    varying_bits = ((low ^ high) % 2**64).bit_length()
-    return range(bits_per_level, max(varying_bits, bits_per_level + 1), bits_per_level)
+def divided(commands: Commands) -> Divided:
+    """Count the names of ``commands``, unless that has been done."""
+    if isinstance(commands, Divided):
+        return commands
+    commands = commands.where(can_take_effect())
+    hot = heavy_keys(commands, ["name"], group_rows(commands.sparkSession), *seq_range())
+    parts = [(commands.where(test), shifts) for test, shifts in divisions(commands, hot)]
+    return Divided(commands, parts)
+
 
+def trees(commands: Commands, *, carry: bool = False) -> list[Tree]:
+    """A tree for each part of the commands. Copies count once.
 
-def _tree(commands: DataFrame, shifts: range) -> Tree:
-    effects = commands.select("name", effect_of_command().alias("effect"))
-    levels = {}
+    With ``carry``, the effect of a single command keeps its other columns in a field ``command``.
+    """
+    whole, parts = divided(commands)
+    effect = effect_of_command()
+    if carry:
+        effect = effect.withField("command", F.struct(*whole.drop("name", "seq").columns))
+    # Few commands of an ordinary name lie in any one task, so nothing is done before the shuffle.
+    placed = ((part if shifts else part.repartition("name"), shifts) for part, shifts in parts)
+    return [tree_of(part.select("name", effect.alias("effect")), shifts) for part, shifts in placed]
+
+
+def tree_of(effects: DataFrame, shifts: Sequence[int]) -> Tree:
+    """Merge rows of ``name`` and ``effect`` level by level."""
+    levels, shortened = {}, effects
     for shift in shifts:
         block = F.shiftright("effect.seq", shift).alias("block")
-        levels[shift] = effects.groupBy(block, "name").agg(_run())
-        effects = levels[shift].select("name", merged(F.col("run")).alias("effect"))
-    # Few of a name's effects lie in any one task, so they are grouped only after the shuffle.
+        levels[shift] = shortened.groupBy(block, "name").agg(_run())
+        shortened = levels[shift].select("name", merged(F.col("run")).alias("effect"))
     # The hash comes first because Spark sorts by it far faster than by names that start alike.
-    by_name = effects.repartition("name").groupBy(F.xxhash64("name"), "name")
-    return Tree(by_name.agg(_run()).select("name", "run"), levels)
+    top = shortened.groupBy(F.xxhash64("name"), "name").agg(_run())
+    return Tree(top.select("name", "run"), levels, effects)
+
+
+def _shifts(low: int, high: int, limit: int) -> range:
+    """There is always one level, since a name may be hot only through copies of a few commands."""
+    bits_per_level = limit.bit_length() - 1
+    varying_bits = ((low ^ high) % 2**64).bit_length()
+    return range(bits_per_level, max(varying_bits, bits_per_level + 1), bits_per_level)
 
 
 def _run() -> Column:

@@ -9,15 +9,15 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.change_feed import apply_feed_by_week
 from tallyhouse.jobs.run_all import JOBS, run_jobs
+from tallyhouse.jobs.weekly import apply_feed_by_week
 from tallyhouse.reports.custom import KINDS, ReportRequest
 from tallyhouse.reports.deliveries import intake_report
 from tallyhouse.schemas import CHANGE_LOG, INCOMING_TRACKS, PRODUCTS, TABLES
 from tallyhouse.session import create_session
 from tallyhouse.sources.dataset import FORMATS, open_deliveries, stored_tables
 from tallyhouse.storage import files
-from tallyhouse.storage.exports import row_as_json, write_sorted_lines
+from tallyhouse.storage.exports import current_export, fits_document, row_as_json
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -170,11 +170,10 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | N
     rows = request.run(Table.existing(spark, warehouse.table_path(request.table)).read())
     if arguments.export is None:
         return rows.orderBy("pos")
-    if request.limit is None or request.limit < 0:
-        folder = write_sorted_lines(rows, ["pos"], warehouse.export_path(arguments.export))
+    warehouse.export_list(arguments.export, rows, request.limit)
+    if not fits_document(request.limit):
+        folder, _ = current_export(spark, warehouse.export_path(arguments.export))
         print(json.dumps({"folder": folder}))
-    else:
-        warehouse.export(arguments.export, rows)
     return None
 
 

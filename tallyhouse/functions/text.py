@@ -1,6 +1,7 @@
 """Tests and normal forms for text in any script."""
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,4 +31,8 @@ def fold_spelling(text: Column) -> Column:
     def composed_lowercase(values: pd.Series) -> pd.Series:
         return values.map(lambda v: unicodedata.normalize("NFC", v).lower(), na_action="ignore")
 
-    return composed_lowercase(strip(text))
+    # ASCII needs no normalising, so it is folded in the JVM and Python sees only a null for it.
+    stripped = strip(text)
+    is_ascii = F.octet_length(stripped) == F.length(stripped)
+    others = composed_lowercase(F.when(~is_ascii, stripped))
+    return F.coalesce(others, F.translate(stripped, ascii_uppercase, ascii_lowercase))

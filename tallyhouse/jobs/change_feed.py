@@ -1,77 +1,47 @@
 """Jobs that apply the decoded change feed to the product table."""
 
 from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import REMOVE
-from tallyhouse.changes.feed import CheckedFeed, with_log_received_at
-from tallyhouse.changes.gaps import null_operands
-from tallyhouse.changes.replay import mark_removed, replay
+from tallyhouse.changes.feed import CheckedFeed
+from tallyhouse.changes.replay import mark_removed, replay_and_report
 from tallyhouse.jobs.scoping import cleans_up
-from tallyhouse.session import side_by_side
-from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import ROWS, Table
 
-# Side parts and facts of the product table.
+# Side parts of the product table.
 QUARANTINED_COMMANDS = "quarantined_commands"
 FEED_NULL_OPERANDS = "feed_null_operands"
 LAST_DELETED = "last_deleted"
-LAST_WEEK = "last_week"
-
-# The Monday of the week in which a log was complete, in UTC whatever the session's time zone.
-_WEEK = """trunc(date_from_unix_date(int(
-    (unix_seconds(log_received_at) - pmod(unix_seconds(log_received_at), 86400)) DIV 86400
-)), 'WEEK')"""
 
 
 @cleans_up
-def apply_feed(table: Table, feed: DataFrame, facts: Mapping[str, Any] | None = None) -> None:
-    """Apply the sound logs of a feed in ``seq`` order, in one commit that also records ``facts``.
+def apply_feed(
+    table: Table,
+    feed: DataFrame,
+    *,
+    facts: Mapping[str, Any] | None = None,
+    append: Mapping[str, DataFrame] | None = None,
+    rejected_before: DataFrame | None = None,
+) -> None:
+    """Apply the sound logs of a feed in ``seq`` order, in one commit with ``facts`` and ``append``.
 
     The commands of rejected logs go to the side part ``quarantined_commands``, and the updates that
-    meet a null price or quantity are listed in ``feed_null_operands``.
-    """
-    checked = CheckedFeed(feed)
-    products, commands = table.read(), checked.accepted()
-    rows, nulls = side_by_side(
-        table.spark, lambda: replay(products, commands), lambda: null_operands(products, commands)
-    )
-    table.commit(
-        append={QUARANTINED_COMMANDS: checked.quarantine(), FEED_NULL_OPERANDS: nulls},
-        replace={ROWS: rows},
-        facts=facts,
-    )
-
-
-@cleans_up
-def apply_feed_by_week(table: Table, feed: DataFrame, before: date | None = None) -> None:
-    """Apply each UTC week's logs to the table that the week before left, one commit per week.
-
-    A log belongs to the week, Monday to Sunday, in which it was last received; a late log does not
-    rewrite earlier weeks. Weeks up to the last one committed are passed over, so a restart applies
-    none twice. For the same reason a week must be over before it is applied: while the feed is
-    still growing, pass today's date as ``before`` to take only the weeks that have ended, and run
-    late enough that every log which began to arrive in them has arrived in full.
+    meet a null or overflow are listed in ``feed_null_operands``. The feed is scanned three times:
+    to check it, to fold it, and for the quarantine.
     """
-    since = None
-    if applied := table.fact(LAST_WEEK):
-        since = datetime.fromisoformat(applied).replace(tzinfo=UTC) + timedelta(weeks=1)
-    dated = with_log_received_at(feed, since).withColumn("week", F.expr(_WEEK))
-    if before is not None:
-        dated = dated.where(F.col("week") <= before - timedelta(weeks=1))
-    weekly = stage(dated.select(*feed.columns, "week"), partition_by="week")
-    for (week,) in sorted(weekly.select("week").distinct().collect()):
-        logs = weekly.where(F.col("week") == week).drop("week")
-        apply_feed(table, logs, {LAST_WEEK: week.isoformat()})
+    checked = CheckedFeed(feed, rejected_before=rejected_before)
+    replayed = replay_and_report(table.read(), checked.divided())
+    reports = {QUARANTINED_COMMANDS: checked.quarantine(), FEED_NULL_OPERANDS: replayed.lost}
+    table.commit(append={**reports, **(append or {})}, replace={ROWS: replayed.rows}, facts=facts)
 
 
 def apply_removals(table: Table, feed: DataFrame) -> DataFrame:
     """Apply only the removes of the sound logs; return the deleted rows with ``removed_seq``."""
-    marked = mark_removed(table.read(), CheckedFeed(feed, [REMOVE]).accepted())
+    marked = mark_removed(table.read(), CheckedFeed(feed, [REMOVE], to_fold=False).accepted())
     survives = F.isnull("removed_seq")
     table.commit(replace={ROWS: marked.where(survives), LAST_DELETED: marked.where(~survives)})
     return table.read(LAST_DELETED)

@@ -3,6 +3,10 @@
 A load commits its rows together with the verdict on each file and the bytes of the rejected ones.
 Started again under the same delivery label, it passes over those files, so nothing loads twice.
 Under a new label the same files count as a new delivery.
+
+A file that has changed since is not passed over. If it was rejected, it gets another try. If it was
+loaded, it is refused with a reason, because only its sender knows whether it corrects the earlier
+file or adds to it.
 """
 
 from collections.abc import Sequence
@@ -12,27 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import measured
-from tallyhouse.sources.deliveries import in_folder
+from tallyhouse.sources.deliveries import in_folder, stamp
 from tallyhouse.sources.formats import FileFormat
 from tallyhouse.sources.intake import Intake
 from tallyhouse.storage.tables import QUARANTINE, Table
 
 FILES = "files"
 DEFAULT_DELIVERY = "default"
+CHANGED = "the file has changed since it was loaded; load it under a new delivery label"
 
 
 def pending(table: Table, files: DataFrame, source: str, delivery: str) -> DataFrame | None:
-    """The files that no commit has recorded for this delivery, or ``None`` if none are left."""
+    """The files that this delivery has not recorded as they are, or ``None`` if none are left."""
     if not table.has(FILES):
         return files
-    done = table.read(FILES).where((F.col("delivery") == delivery) & (F.col("source") == source))
-    if not done.isEmpty():
-        # The files of a folder are numbered anew with every listing, so their names identify them.
-        identity = "file_name" if in_folder(files) else "file_no"
-        files = files.join(measured(done.select(identity)), identity, "left_anti")
+    if (compared := _compared(table, files, source, delivery)) is not None:
+        refusal = F.when(F.col("loaded"), CHANGED).alias("refusal")
+        files = compared.where("NOT known").select(*files.columns, refusal)
     return None if files.isEmpty() else files
 
 
+def skipped_files(table: Table, files: DataFrame, source: str, delivery: str) -> int:
+    """How many files are not ``pending``."""
+    compared = _compared(table, files, source, delivery) if table.has(FILES) else None
+    return 0 if compared is None else compared.where("known").count()
+
+
 def read_pending(
     table: Table, files: DataFrame, file_format: FileFormat, delivery: str
 ) -> Intake | None:
@@ -44,7 +53,7 @@ def read_pending(
 def entries(intakes: Sequence[Intake], delivery: str) -> dict[str, DataFrame]:
     """The side parts to append for these intakes: their verdicts and their rejected files."""
     parts = {
-        FILES: [intake.verdicts() for intake in intakes],
+        FILES: [intake.verdicts("stamp") for intake in intakes],
         QUARANTINE: [intake.quarantine() for intake in intakes],
     }
     return {name: labelled(reduce(DataFrame.union, rows), delivery) for name, rows in parts.items()}
@@ -61,3 +70,17 @@ def labelled(rows: DataFrame, delivery: str) -> DataFrame:
 def rejected_files(table: Table, delivery: str) -> int:
     """How many files of a delivery were rejected, for whatever reason."""
     return table.read(FILES).where((F.col("delivery") == delivery) & ~F.col("accepted")).count()
+
+
+def _compared(table: Table, files: DataFrame, source: str, delivery: str) -> DataFrame | None:
+    """Add whether each file is ``known`` as it is, and whether any version of it was ``loaded``."""
+    done = table.read(FILES).where((F.col("delivery") == delivery) & (F.col("source") == source))
+    if done.isEmpty():
+        return None
+    # The files of a folder are numbered anew with every listing, so their names identify them.
+    identity = "file_name" if in_folder(files) else "file_no"
+    stamps = F.collect_set("stamp") if "stamp" in done.columns else F.array().cast("array<bigint>")
+    loaded = F.bool_or("accepted").alias("loaded")
+    versions = measured(done.groupBy(identity).agg(stamps.alias("stamps"), loaded))
+    known = (F.array_size("stamps") == 0) | F.array_contains("stamps", stamp(files))
+    return files.join(versions, identity, "left").withColumn("known", known.eqNullSafe(True))

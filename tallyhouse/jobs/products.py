@@ -6,8 +6,9 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.gaps import null_operands, rolled_back_logs
-from tallyhouse.changes.replay import replay
+from tallyhouse.changes.backfill import replay_in_turns
+from tallyhouse.changes.gaps import rolled_back_logs
+from tallyhouse.changes.replay import replay_and_report
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.jobs.scoping import cleans_up
@@ -20,13 +21,13 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.intake import Intake
 from tallyhouse.sources.product_csv import PRODUCT_FILES, repair_products
-from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import LAST_ID, ROWS, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 # Side parts of the product table.
 NULL_OPERANDS = "null_operands"
 ROLLED_BACK = "rolled_back"
+REMOVED_NAMES = "removed_names"
 
 
 @cleans_up
@@ -54,8 +55,8 @@ def apply_log_files(
     """Apply pickled change logs in order, each all or nothing.
 
     An update that meets a null price or quantity leaves it null and is listed in the side part
-    ``null_operands``. With ``strict`` it rolls back its whole log, which is listed in
-    ``rolled_back``.
+    ``null_operands``, as is one that overflows a quantity. With ``strict`` either rolls back its
+    whole log, which is listed in ``rolled_back``. Deletions are listed in ``removed_names``.
 
     Every commit rewrites the table, so by default there is one. ``logs_per_commit`` spends more
     commits so that less has to be redone after a stop.
@@ -87,6 +88,32 @@ def load_and_apply(
         _apply_logs(table, logs, delivery, strict)
 
 
+@cleans_up
+def load_backlog(
+    table: Table, product_files: DataFrame, log_files: DataFrame, delivery: str = DEFAULT_DELIVERY
+) -> None:
+    """Take each ``file_no`` in turn, first its product file and then its log, all in one commit."""
+    new_products = ledger.pending(table, product_files, PRODUCT_FILES.source, delivery)
+    new_logs = ledger.pending(table, log_files, CHANGE_LOG_FILES.source, delivery)
+    if new_products is None and new_logs is None:
+        return
+    intake, logs = side_by_side(
+        table.spark,
+        lambda: Intake(_or_no_files(new_products, product_files), PRODUCT_FILES),
+        lambda: _Logs(_or_no_files(new_logs, log_files)),
+    )
+    lines, last_id = intake.numbered("id", after=table.last_id)
+    appended = repair_products(lines).withColumn("update_count", F.lit(0))
+    rows = table.read().unionByName(
+        appended.select(*PRODUCTS.schema.names, "file_no"), allowMissingColumns=True
+    )
+    table.commit(
+        append=ledger.entries([intake, logs.intake], delivery),
+        replace={ROWS: replay_in_turns(rows, logs.commands)},
+        facts={LAST_ID: last_id},
+    )
+
+
 def write_product_report(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     """Export the four product analyses as ``products_report.json``, and return them as rows."""
     report = ProductReport(products)
@@ -122,19 +149,20 @@ def _apply_logs(table: Table, logs: _Logs, delivery: str, strict: bool) -> None:
     if logs.command_count == 0:
         table.commit(append=entries)
         return
-    products, commands = table.read(), logs.commands
+    products, commands, listed = table.read(), logs.commands, {}
     if strict:
-        listed = stage(rolled_back_logs(products, commands))
-        committed = lookup(commands, listed, ["file_no"], "left_anti", spread_by=["seq"])
-        rows = replay(products, committed)
-    else:
-        rows, listed = side_by_side(
-            table.spark,
-            lambda: replay(products, commands),
-            lambda: null_operands(products, commands).drop("seq"),
-        )
-    listing = {ROLLED_BACK if strict else NULL_OPERANDS: ledger.labelled(listed, delivery)}
-    table.commit(append=listing | entries, replace={ROWS: rows})
+        failed = listed[ROLLED_BACK] = rolled_back_logs(products, commands)
+        commands = lookup(commands, failed, ["file_no"], "left_anti", spread_by=["seq"])
+    replayed = replay_and_report(products, commands)
+    listed[REMOVED_NAMES] = replayed.removed
+    if not strict:
+        listed[NULL_OPERANDS] = replayed.lost.drop("seq")
+    listings = {part: ledger.labelled(rows, delivery) for part, rows in listed.items()}
+    table.commit(append=listings | entries, replace={ROWS: replayed.rows})
+
+
+def _or_no_files(pending: DataFrame | None, files: DataFrame) -> DataFrame:
+    return files.limit(0) if pending is None else pending
 
 
 def _in_runs(files: DataFrame, length: int) -> Iterator[DataFrame]:

@@ -16,7 +16,8 @@ def write_profile(warehouse: Warehouse, table: Table, profile: Profile) -> DataF
     rows, name = table.read(), table.definition.name
 
     def export(title: str) -> DataFrame:
-        return warehouse.export_list(f"{name}_{title}", profile.top_lists[title].of(rows))
+        top = profile.top_lists[title]
+        return warehouse.export_list(f"{name}_{title}", top.of(rows), top.limit)
 
     figures, counts, *lists = side_by_side(
         warehouse.spark,

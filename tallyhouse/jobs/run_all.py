@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
 from tallyhouse.jobs.log_methods import run_log_methods_job
-from tallyhouse.jobs.products import run_products_job
+from tallyhouse.jobs.products import REMOVED_NAMES, run_products_job
 from tallyhouse.jobs.properties import run_properties_job
 from tallyhouse.jobs.reviews import run_reviews_job
 from tallyhouse.jobs.tracks import run_tracks_job
@@ -23,7 +23,16 @@ from tallyhouse.storage.warehouse import Warehouse
 _CHAINS = (("properties", "reviews"), ("tracks",), ("products",), ("log_methods",))
 JOBS = tuple(job for chain in _CHAINS for job in chain)
 
-_COUNTS = ("rows_before", "rows_added", "rows_deleted", "rows_after", "files_rejected")
+_SOURCES = {
+    "properties": ["property_files"],
+    "reviews": ["review_files"],
+    "tracks": ["track_text_files", "track_pickle_files"],
+    "products": ["product_files", "change_log_files"],
+}
+_COUNTS = (
+    *("rows_before", "rows_added", "rows_deleted", "rows_after"),
+    *("files_rejected", "files_skipped"),
+)
 _ACCOUNT_SCHEMA = pa.schema({"table_name": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())})
 
 
@@ -37,7 +46,8 @@ def run_jobs(
 ) -> DataFrame:
     """Run jobs on the ``files`` of each source, and account for the rows of the tables they load.
 
-    Running again under the same ``delivery`` label resumes: committed files are passed over.
+    Running again under the same ``delivery`` label resumes: committed files are passed over, and
+    counted as ``files_skipped``. It is an error if a table's rows do not add up.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {list(JOBS)}")
@@ -61,7 +71,7 @@ def run_jobs(
             with scratch_scope(spark):
                 runners[job]()
             if before is not None:
-                accounts.append(_account(before, warehouse.table(TABLES[job]), delivery))
+                accounts.append(_account(before, warehouse.table(TABLES[job]), files, delivery))
         return accounts
 
     by_chain = side_by_side(spark, *(partial(run_chain, chain) for chain in _CHAINS))
@@ -69,22 +79,34 @@ def run_jobs(
     return spark.createDataFrame(pa.Table.from_pylist(accounts, _ACCOUNT_SCHEMA))
 
 
-def _account(before: Table, after: Table, delivery: str) -> dict:
-    rows_before, rows_after, files_rejected = side_by_side(
+def _account(before: Table, after: Table, files: Mapping[str, DataFrame], delivery: str) -> dict:
+    """Count the table before and after, and hold that against what the loads say they did."""
+    name = after.definition.name
+
+    def added() -> int:
+        if after.definition.generated_ids:
+            return after.last_id - before.last_id
+        return _appended_total(before, after, ledger.FILES, "records")
+
+    counts = side_by_side(
         after.spark,
         before.read().count,
+        added,
+        lambda: _appended_total(before, after, REMOVED_NAMES, "rows"),
         after.read().count,
         lambda: ledger.rejected_files(after, delivery),
+        lambda: sum(ledger.skipped_files(before, files[s], s, delivery) for s in _SOURCES[name]),
     )
-    if after.definition.generated_ids:
-        added = after.last_id - before.last_id
-    else:
-        added = rows_after - rows_before
-    return {
-        "table_name": after.definition.name,
-        "rows_before": rows_before,
-        "rows_added": added,
-        "rows_deleted": rows_before + added - rows_after,
-        "rows_after": rows_after,
-        "files_rejected": files_rejected,
-    }
+    account = {"table_name": name, **dict(zip(_COUNTS, counts, strict=True))}
+    rows_before, rows_added, rows_deleted, rows_after, *_ = counts
+    if rows_before + rows_added - rows_deleted != rows_after:
+        raise RuntimeError(f"the rows do not add up since version {before.version}: {account}")
+    return account
+
+
+def _appended_total(before: Table, after: Table, part: str, column: str) -> int:
+    """The sum of a column over what has been appended to a side part between two versions."""
+    if not after.has(part):
+        return 0
+    new = after.folders(part)[len(before.folders(part)) if before.has(part) else 0 :]
+    return after.read(part, folders=new).groupBy().sum(column).first()[0] or 0

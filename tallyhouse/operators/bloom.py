@@ -9,18 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import broadcast_limit, is_small, narrowed
 from tallyhouse.operators.skew import lookup
 
 _WORDS = range(4)
 _BLOCK_BITS = 64 * len(_WORDS)
+_BLOCK_ROW_BYTES = 8 * (1 + len(_WORDS))
+_ALL_SET = " AND ".join(f"(bits{word} & mask{word}) <=> mask{word}" for word in _WORDS)
+_BITS_PER_KEY = 12
+# With fewer bits per key than this, over a third of the absent keys would pass.
+_FEWEST_BITS_PER_KEY = 4
 
 
-def build_filter(rows: DataFrame, key: Sequence[str], bits_per_key: int = 12) -> DataFrame:
+def build_filter(
+    rows: DataFrame, key: Sequence[str], bits_per_key: int = _BITS_PER_KEY
+) -> DataFrame:
     """Summarise the keys of ``rows``. At 12 bits per key, about 0.6% of absent keys will pass."""
     blocks = rows.count() * bits_per_key // _BLOCK_BITS + 1
-    words = (F.bit_or(f"mask{word}").alias(f"bits{word}") for word in _WORDS)
-    built = _placed(rows, key, blocks).groupBy("block").agg(*words)
-    return built.withColumn("blocks", F.lit(blocks).cast("bigint"))
+    return _blocks(rows, key, blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def might_contain(
@@ -29,9 +35,28 @@ def might_contain(
     """Add a column ``name`` that is false only where the key is certainly not in ``summary``."""
     any_block = summary.select("blocks").first()
     placed = _placed(rows, key, any_block.blocks if any_block else 1)
-    all_set = " AND ".join(f"(bits{word} & mask{word}) <=> mask{word}" for word in _WORDS)
     found = lookup(placed, summary.drop("blocks"), ["block"], "left", spread_by=spread_by)
-    return found.select(*rows.columns, F.expr(all_set).alias(name))
+    return found.select(*rows.columns, F.expr(_ALL_SET).alias(name))
+
+
+def screened(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``narrowed``, but a batch with too many keys to broadcast sends a filter of them.
+
+    The filter never exceeds the broadcast limit. If it would be too full, ``table`` stays whole.
+    """
+    if (exact := narrowed(table, batch, key)) is not table or is_small(table):
+        return exact
+    most = broadcast_limit(table.sparkSession) // _BLOCK_ROW_BYTES
+    if most < 1 or (keys := batch.count()) * _FEWEST_BITS_PER_KEY > most * _BLOCK_BITS:
+        return table
+    blocks = min(keys * _BITS_PER_KEY // _BLOCK_BITS + 1, most)
+    tested = _placed(table, key, blocks).join(F.broadcast(_blocks(batch, key, blocks)), "block")
+    return tested.where(_ALL_SET).select(*table.columns)
+
+
+def _blocks(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
+    words = (F.bit_or(f"mask{word}").alias(f"bits{word}") for word in _WORDS)
+    return _placed(rows, key, blocks).groupBy("block").agg(*words)
 
 
 def _placed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_spelling
+from tallyhouse.operators.bloom import screened
 from tallyhouse.operators.numbering import Numbered, number_rows
-from tallyhouse.operators.sizing import measured, narrowed
+from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.summaries import frequencies
 
@@ -27,7 +28,7 @@ def rows_to_insert(
     records: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], last_id: int
 ) -> Numbered:
     """The earliest record of each key that ``stored`` lacks, with new ids in arrival order."""
-    taken = narrowed(stored.select(*key), records, key)
+    taken = screened(stored.select(*key), records, key)
     absent = keep_first(records, key, order).join(taken, list(key), "left_anti")
     return number_rows(absent.select(*records.columns), order, "id", after=last_id)
 

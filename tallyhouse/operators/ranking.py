@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.numbering import number_rows
 
 # Up to this length, each task's best rows are merged in one place. Longer lists are range-sorted.
-MAX_MERGED_LIMIT = 1_000
+MAX_MERGED_LIMIT = 10_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:

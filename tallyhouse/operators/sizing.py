@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, NullType, StringType, StructField
 
 from tallyhouse.storage.scratch import stage
 
+# Headers and footers can make the files of a few rows this much larger than the rows.
+_FILE_OVERHEAD_BYTES = 1 << 20
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """The size of ``rows``, from the files they are computed from and with no credit for filters.
@@ -20,10 +24,35 @@ def size_in_bytes(rows: DataFrame) -> int:
     return min(total, int(plan.stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(rows) <= threshold
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether the files behind ``rows`` are within a ``share`` of the broadcast limit.
+
+    That makes it cheap to compute again. It does not bound its size in memory.
+    """
+    return size_in_bytes(rows) <= share * broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the values of ``rows`` are within the broadcast limit, uncompressed.
+
+    Files can be hundreds of times smaller than their values, so a frame that looks small is
+    computed and measured.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0 or size_in_bytes(rows) > limit + _FILE_OVERHEAD_BYTES:
+        return False
+    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(0))
+    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a join side because its files look small."""
+    return rows.hint("merge") if is_small(rows) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -37,7 +66,17 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     A daily batch is usually tiny beside the table it meets. Its keys are then broadcast to filter
     the table as it is scanned, so that later joins and aggregates do not shuffle the whole table.
     """
-    wanted = batch.select(*keys)
-    if is_small(table) or not is_small(wanted):
+    wanted = batch.select(*keys).distinct()
+    if is_small(table) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def _value_bytes(field: StructField) -> Column:
+    """A slot of eight bytes, and the length of a value that does not fit in it."""
+    value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, AtomicType | NullType):
+        value = value.cast("string")
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")

@@ -1,22 +1,25 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only if its size is within Spark's broadcast threshold. Beyond that, the keys
-are counted and the heavy ones are salted: their rows are dealt out over as many partitions as they
-need, and only their partners are replicated.
+A broadcast is forced only for a side whose measured size is within Spark's threshold. Beyond that,
+the keys are counted and the heavy ones are salted: their rows are dealt out over as many partitions
+as they need, and only their partners are replicated.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import is_small
+from tallyhouse.operators.sizing import fits_broadcast, is_small, never_broadcast
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import full_width, group_rows
 
 # Only this many heavy keys are listed, so a key left out holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
 _SALTS_PER_PARTITION = 16
+# Spark plans a join of small inputs itself if one side's files are within this share of its limit.
+_NOT_WORTH_MEASURING = 1 / 8
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, *more: Column) -> list[Row]:
@@ -27,6 +30,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, *more: Column)
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(
         F.count("*").alias("rows"), *more
     )
+    return heaviest(counts, limit)
+
+
+def heaviest(counts: DataFrame, limit: int) -> list[Row]:
+    """Like ``heavy_keys``, for a caller that has counted the ``rows`` of each ``key_hash``."""
     heavy = counts.where(F.col("rows") > limit)
     return heavy.orderBy(F.desc("rows"), "key_hash").take(MAX_HEAVY_KEYS)
 
@@ -44,7 +52,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
-    size_source: DataFrame | None = None,
+    heavy: Sequence[Row] | None = None,
     merge_copies: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has at most one row per key.
@@ -53,14 +61,19 @@ def lookup(
     - ``spread_by`` names columns that tell the rows of one key apart. The salt is their hash, so a
       retried task deals rows the same way.
     - ``key_source`` is a cheaper frame to count keys in, if ``rows`` is costly to compute.
-    - ``size_source`` is a frame known to be as large as ``table``, whose size is checked instead.
+    - ``heavy`` lists the heavy keys, if the caller has counted them already.
     - ``merge_copies`` allows merging identical rows before a shuffle; no salt can tell them apart.
     """
     keys = list(keys)
-    if is_small(table if size_source is None else size_source):
+    if is_small(table, _NOT_WORTH_MEASURING) and is_small(rows):
+        return rows.join(table, keys, how)
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    counted = rows if key_source is None else key_source
-    salts = {} if is_small(counted) else _salts(counted, keys, group_rows(rows.sparkSession))
+    spark, table = rows.sparkSession, never_broadcast(table)
+    if heavy is None:
+        counted = rows if key_source is None else key_source
+        heavy = [] if is_small(counted) else heavy_keys(counted, keys, group_rows(spark))
+    salts = _salts(spark, heavy, group_rows(spark))
     if not salts:
         return rows.join(table, keys, how)
     count = _salt_count(keys, salts)
@@ -78,10 +91,10 @@ def join_many_to_many(
     """
     keys = list(keys)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
-    limit = max(1, group_rows(left.sparkSession) // 32)
-    left_salts, right_salts = side_by_side(
-        left.sparkSession, lambda: _salts(left, keys, limit), lambda: _salts(right, keys, limit)
-    )
+    spark = left.sparkSession
+    limit = max(1, group_rows(spark) // 32)
+    heavy = side_by_side(spark, *(partial(heavy_keys, side, keys, limit) for side in (left, right)))
+    left_salts, right_salts = (_salts(spark, listed, limit) for listed in heavy)
     if not (left_salts or right_salts):
         return left.join(right, keys)
     across, down = _salt_count(keys, left_salts), _salt_count(keys, right_salts)
@@ -90,14 +103,14 @@ def join_many_to_many(
     return left.join(right, [*keys, "_across", "_down"]).drop("_across", "_down")
 
 
-def _salts(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, list[int]]:
+def _salts(spark: SparkSession, heavy: Sequence[Row], limit: int) -> dict[int, list[int]]:
     """Heavy key hashes by the number of salts they need, rounded up to a power of two.
 
     A few salts per partition already spread a key evenly; more would only copy its partners.
     """
-    most = _SALTS_PER_PARTITION * full_width(rows.sparkSession)
+    most = _SALTS_PER_PARTITION * full_width(spark)
     salts: dict[int, list[int]] = {}
-    for key in heavy_keys(rows, keys, limit):
+    for key in heavy:
         needed = 1 << ((key.rows - 1) // limit).bit_length()
         salts.setdefault(min(needed, most), []).append(key.key_hash)
     return salts

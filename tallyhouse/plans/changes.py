@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.changes.audit import category_impact, command_outcomes, hot_names, matched_commands
 from tallyhouse.changes.commands import AVAILABLE, KNOWN_METHODS, PRICE_METHODS, QUANTITY_METHODS
 from tallyhouse.changes.feed import CheckedFeed, check_logs
-from tallyhouse.changes.gaps import null_operands
 from tallyhouse.changes.history import update_history
-from tallyhouse.changes.replay import apply_compacted, compact, replay, update_availability
-from tallyhouse.jobs.change_feed import (
-    QUARANTINED_COMMANDS,
-    apply_feed,
-    apply_feed_by_week,
-    apply_removals,
+from tallyhouse.changes.replay import (
+    apply_net_effects,
+    compact,
+    net_effects,
+    replay,
+    replay_and_report,
+    update_availability,
 )
+from tallyhouse.changes.runs import Divided
+from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS, apply_feed, apply_removals
+from tallyhouse.jobs.weekly import apply_feed_by_week
 from tallyhouse.operators.keys import misspelt_keys
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.schemas import PRODUCTS
 from tallyhouse.sources.dataset import read_table
+from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.tables import Table
 
 
 def products_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +58,7 @@ def replay_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last command of a name wins, and each of them adds 1 to ``update_count``.
     """
-    commands = _commands(spark, data_dir, [AVAILABLE])
+    commands = CheckedFeed(_feed(spark, data_dir), [AVAILABLE], to_fold=False).accepted()
     updated = update_availability(_products(spark, data_dir), commands)
     return updated.select("id", "name", "is_available", "update_count")
 
@@ -98,8 +103,11 @@ def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_null_operands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates that a replay loses because the price or quantity they adjust is missing."""
-    lost = null_operands(_products(spark, data_dir), _commands(spark, data_dir))
+    """The updates that a replay loses because the price or quantity they adjust is missing.
+
+    One that takes a quantity beyond 64 bits is listed too, with the field ``quantity_overflow``.
+    """
+    lost = replay_and_report(_products(spark, data_dir), _commands(spark, data_dir)).lost
     return lost.select("seq", "log_no", "name", "method", "field")
 
 
@@ -138,7 +146,7 @@ def check_change_log(
     """
     feed = _feed(spark, data_dir)
     warehouse = warehouse_for(spark, data_dir, output_dir)
-    warehouse.publish(QUARANTINED_COMMANDS, CheckedFeed(feed).quarantine())
+    warehouse.publish(QUARANTINED_COMMANDS, CheckedFeed(feed, to_fold=False).quarantine())
     return check_logs(feed)
 
 
@@ -148,18 +156,18 @@ def compact_change_log(
     """Publish the feed shrunk to one net change per name.
 
     The result is far smaller than the feed and does not depend on the table, so it can be shipped
-    to every copy of it. ``products_replay_compacted`` applies it.
+    to every copy of it. ``products_replay_compacted`` applies it. A side part ``effects`` has what
+    the figures leave out, such as whether a price is set outright, which matters to a null price.
     """
-    net_changes = compact(_commands(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).publish("compacted_log", net_changes)
+    return _publish_compacted(spark, data_dir, output_dir).read()
 
 
 def products_replay_compacted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the compacted feed, and return the product table as that alone leaves it."""
-    net_changes = compact_change_log(spark, data_dir, output_dir)
-    return apply_compacted(_products(spark, data_dir), net_changes)
+    effects = _publish_compacted(spark, data_dir, output_dir).read("effects")
+    return apply_net_effects(_products(spark, data_dir), effects)
 
 
 def check_misspelt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +196,14 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _commands(
     spark: SparkSession, data_dir: str, methods: Collection[str] = KNOWN_METHODS
-) -> DataFrame:
-    return CheckedFeed(_feed(spark, data_dir), methods).accepted()
+) -> Divided:
+    return CheckedFeed(_feed(spark, data_dir), methods).divided()
+
+
+def _publish_compacted(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
+    effects = stage(net_effects(_commands(spark, data_dir)))
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return warehouse.publish_parts("compacted_log", compact(effects), effects=effects)
 
 
 # The same results in DuckDB SQL, which the tests compare with the queries above.

@@ -10,7 +10,7 @@ from tallyhouse.jobs.log_methods import run_log_methods_job
 from tallyhouse.jobs.tracks import ARRIVAL_ORDER, TRACK_SOURCES, track_records
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.output import warehouse_for
-from tallyhouse.reports.deliveries import intake_report, pickle_profile
+from tallyhouse.reports.deliveries import intake_report, pickle_profile, resent_files
 from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.dataset import FORMATS, PICKLE_FORMATS, read_deliveries, read_table
 from tallyhouse.sources.formats import FileFormat
@@ -105,6 +105,14 @@ def file_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake_report(read_deliveries(spark, data_dir, FORMATS))
 
 
+def check_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered again byte for byte, whatever their names.
+
+    ``repeated_records`` tells how many rows or commands a load would take twice. No load is barred.
+    """
+    return resent_files(read_deliveries(spark, data_dir, FORMATS))
+
+
 def log_methods_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distinct method names in the pickled change logs, in order.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.changes.gaps import rolled_back_logs
 from tallyhouse.jobs.products import (
     apply_log_files,
+    load_backlog,
     load_products,
     run_products_job,
     write_product_report,
@@ -36,6 +37,21 @@ def products_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return run_products_job(warehouse, *product_and_log_files(spark, data_dir))
 
 
+def products_backfill_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The product table as if the product job had run once for each ``file_no`` of a backlog.
+
+    Appends and logs take turns, so rows escape the commands that came before them and a removed
+    name can return. The table is written once, and its nested report is exported.
+    """
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    table = warehouse.table(PRODUCTS)
+    load_backlog(table, *product_and_log_files(spark, data_dir))
+    write_product_report(warehouse, table.read())
+    return table.read()
+
+
 def products_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The product table after appending the repaired lines of the delivered files.
 

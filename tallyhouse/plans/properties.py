@@ -47,7 +47,7 @@ def properties_load_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """What the load made of each property file, including rejections for clashing ids."""
-    return _loaded(spark, data_dir, output_dir).read(FILES).drop("delivery", "source")
+    return _loaded(spark, data_dir, output_dir).read(FILES).drop("delivery", "source", "stamp")
 
 
 def check_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def properties_cheapest(
 
     A missing price counts as the lowest, and ties go to the lower id. ``top`` chooses another list.
     """
-    rows = top.of(_stored(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).export_list("properties_cheapest", rows)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return warehouse.export_list("properties_cheapest", top.of(_stored(spark, data_dir)), top.limit)
 
 
 def properties_parking_least_viewed(
@@ -74,8 +74,8 @@ def properties_parking_least_viewed(
     top: TopList = LEAST_VIEWED_WITH_PARKING,
 ) -> DataFrame:
     """Export the 26 least viewed properties that have parking."""
-    rows = top.of(_stored(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).export_list("properties_parking", rows)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return warehouse.export_list("properties_parking", top.of(_stored(spark, data_dir)), top.limit)
 
 
 def properties_sorted_export(

@@ -82,8 +82,8 @@ def tracks_shortest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: TopList = SHORTEST
 ) -> DataFrame:
     """Export the 26 shortest tracks."""
-    rows = top.of(_stored(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).export_list("tracks_shortest", rows)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return warehouse.export_list("tracks_shortest", top.of(_stored(spark, data_dir)), top.limit)
 
 
 def tracks_recent_shortest(
@@ -93,8 +93,8 @@ def tracks_recent_shortest(
     top: TopList = RECENT_SHORTEST,
 ) -> DataFrame:
     """Export the 31 shortest tracks released after 2010."""
-    rows = top.of(_stored(spark, data_dir))
-    return warehouse_for(spark, data_dir, output_dir).export_list("tracks_recent", rows)
+    warehouse = warehouse_for(spark, data_dir, output_dir)
+    return warehouse.export_list("tracks_recent", top.of(_stored(spark, data_dir)), top.limit)
 
 
 def tracks_tempo_stats(spark: SparkSession, data_dir: str, field: str = "tempo") -> DataFrame:

@@ -2,17 +2,26 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import repeated_keys
 from tallyhouse.operators.ranking import ranked_summary
+from tallyhouse.operators.skew import lookup
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.change_log_pickles import CHANGE_LOG_FILES
 from tallyhouse.sources.dataset import FORMATS, PICKLE_FORMATS
-from tallyhouse.sources.formats import record_of
-from tallyhouse.sources.intake import read_all
+from tallyhouse.sources.formats import FileFormat, record_of
+from tallyhouse.sources.intake import Intake, read_all
 from tallyhouse.sources.pickles import decode_pickles, if_text
+from tallyhouse.sources.product_csv import PRODUCT_FILES
+from tallyhouse.sources.review_csv import REVIEW_FILES
+from tallyhouse.storage.scratch import stage
+
+# The formats whose records load or apply again when their file does; the others have a unique key.
+_KEYLESS_FORMATS = (REVIEW_FILES, PRODUCT_FILES, CHANGE_LOG_FILES)
 
 
 def intake_report(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,6 +29,38 @@ def intake_report(files: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (intake.verdicts() for intake in read_all(files, FORMATS)))
 
 
+def resent_files(files: Mapping[str, DataFrame]) -> DataFrame:
+    """Each file with the content of an earlier one of its source, and the records it would repeat.
+
+    Files are compared by SHA-256, so no content is shuffled, and only the resent ones are parsed.
+    The deliveries must hold their ``content``.
+    """
+
+    def of_source(file_format: FileFormat) -> DataFrame:
+        delivered = files[file_format.source]
+        digest = F.sha2(F.col("content").cast("binary"), 256).alias("digest")
+        digests = stage(delivered.select("file_no", "file_name", digest))
+        groups = repeated_keys(digests, ["digest"], F.min("file_no").alias("first_file_no"))
+        grouped = lookup(digests, groups, ["digest"], "inner", spread_by=["file_no"])
+        resent = stage(grouped.where("file_no != first_file_no"))
+        if file_format in _KEYLESS_FORMATS:
+            numbers = resent.select("file_no")
+            again = lookup(delivered, numbers, ["file_no"], "left_semi", spread_by=[], heavy=[])
+            counts = Intake(again, file_format).verdicts().select("file_no", "records")
+            resent = resent.join(counts, "file_no")
+        return resent.selectExpr(
+            f"'{file_format.source}' AS source",
+            "file_no",
+            "file_name",
+            "first_file_no",
+            "occurrences AS copies",
+            f"{'records' if file_format in _KEYLESS_FORMATS else '0L'} AS repeated_records",
+        )
+
+    spark = next(iter(files.values())).sparkSession
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(of_source, f) for f in FORMATS)))
+
+
 def pickle_profile(files: Mapping[str, DataFrame]) -> DataFrame:
     """Per source, key and kind of value, how many ``records`` and readable ``files`` have it."""
     formats = (replace(file_format, parse=_parse_kinds) for file_format in PICKLE_FORMATS)

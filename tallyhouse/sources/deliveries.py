@@ -1,8 +1,9 @@
 """Deliveries: sets of files, described by a DataFrame with one row per file.
 
 Every row has a unique ``file_no``, which is the load order, and a ``file_name``. Beyond that it has
-either the file's ``content``, or the ``folder`` it lies in and its ``size``. Tasks read the files
-of a folder themselves, since Spark's file sources silently skip names that start with ``_``.
+either the file's ``content``, or the ``folder`` it lies in, its ``size`` and when it was
+``modified``. Tasks read the files of a folder themselves, since Spark's file sources silently skip
+names that start with ``_``. A file with a ``refusal`` is rejected for that reason.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +11,7 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -32,6 +33,8 @@ _OPEN_COST_BYTES = 256 << 10
 _LEAST_BYTES_PER_TASK = 512 << 10
 _LEAST_STORED_BYTES_PER_TASK = 128 << 10
 
+_MAX_PUSHED_NUMBERS = 1_000
+
 _ANYWHERE = AtBoundary(rb"(?s).")
 
 _Reader = Callable[[pa.NativeFile, dict[str, Any]], Iterable[tuple[int, bytes]]]
@@ -42,26 +45,46 @@ def in_folder(files: DataFrame) -> bool:
     return "content" not in files.columns
 
 
-def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The files of ordinary size, and those to be cut into pieces; ``None`` if there are none."""
+def stamp(files: DataFrame) -> Column:
+    """A number that changes with a file: from its content, or from its size and time of writing."""
+    return F.xxhash64("size", "modified") if in_folder(files) else F.xxhash64("content")
+
+
+def is_oversized(files: DataFrame) -> Column:
+    """Whether a file is to be cut into pieces."""
     size = F.col("size") if in_folder(files) else F.octet_length("content")
-    too_large = size > piece_bytes(files.sparkSession)
-    if files.where(too_large).isEmpty():
-        return files, None
-    return files.where(~too_large), files.where(too_large)
+    return size > piece_bytes(files.sparkSession)
+
+
+def only_numbers(files: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """At least the files whose ``file_no`` is ``wanted``, or ``None`` if none is.
+
+    A few numbers are pushed into the scan, which then skips the content of most other files.
+    """
+    numbers = [row.file_no for row in wanted.select("file_no").take(_MAX_PUSHED_NUMBERS + 1)]
+    if len(numbers) > _MAX_PUSHED_NUMBERS:
+        return files
+    return files.where(f"file_no IN ({', '.join(f'{n}L' for n in numbers)})") if numbers else None
 
 
 def read_whole(files: DataFrame) -> DataFrame:
-    """Each file as one ``piece``, with ``file_no``, ``file_name`` and its bytes as ``content``."""
+    """Each file as one ``piece``, with ``file_no``, ``file_name`` and its bytes as ``content``.
+
+    An ``oversized`` file is only marked so, and given no bytes.
+    """
+    files = _stamped(files).withColumn("oversized", is_oversized(files))
     if in_folder(files):
         reads = _share_out(files.withColumn("piece", F.lit(0)))
-        return _read_in_tasks(reads, lambda stream, _: [(0, stream.read())])
-    return _on_idle_cores(_unpacked(files))
+        return _read_in_tasks(
+            reads, lambda stream, row: [(0, b"" if row["oversized"] else stream.read())]
+        )
+    content = F.expr("if(oversized, X'', content)")
+    return _on_idle_cores(_unpacked(files).withColumn("content", content))
 
 
 def read_cut(files: DataFrame, cutter: Cutter) -> DataFrame:
     """Like ``read_whole``, but with each file cut into pieces that are spread over the cluster."""
-    limit = piece_bytes(files.sparkSession)
+    files, limit = _stamped(files), piece_bytes(files.sparkSession)
     if in_folder(files) and isinstance(cutter, AtBoundary):
         numbers = F.expr(f"sequence(0, greatest(size - 1, 0) DIV {limit})")
         ranges = files.withColumn("piece", F.explode(numbers))
@@ -85,11 +108,18 @@ def read_bytes(files: DataFrame, wanted: DataFrame) -> DataFrame:
     if in_folder(files):
         # Spark cannot see how large the files are, so they are read only after the join.
         return read_cut(files.join(wanted, "file_no"), _ANYWHERE)
-    return lookup(_unpacked(files), wanted, ["file_no"], "inner", spread_by=["piece"])
+    some = only_numbers(files, wanted)
+    pieces = _unpacked(files.limit(0) if some is None else some)
+    return lookup(pieces, wanted, ["file_no"], "inner", spread_by=["piece"], heavy=[])
+
+
+def _stamped(files: DataFrame) -> DataFrame:
+    refusal = F.col("refusal") if "refusal" in files.columns else F.lit(None).cast("string")
+    return files.withColumns({"stamp": stamp(files), "refusal": refusal})
 
 
 def _unpacked(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_no", "file_name", "0L AS piece", "binary(content) AS content")
+    return files.withColumns({"piece": F.expr("0L"), "content": F.expr("binary(content)")})
 
 
 def _on_idle_cores(pieces: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 A file of ordinary size is judged by the task that parses it. So one scan, without a shuffle, yields
 the records of the sound files, the verdicts, and the bytes to quarantine.
 
-An oversized file is parsed in pieces, by many tasks. Its verdict and the positions of its records
-are then worked out from one summary row per piece; the records are never grouped by file.
+That scan only notes an oversized file, which many tasks then parse in pieces. Its verdict and
+the positions of its records are worked out from one summary row per piece; the records are never
+grouped by file.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,19 @@ from tallyhouse.operators.numbering import Numbered, reserve_numbers
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.deliveries import by_size, read_bytes, read_cut, read_whole
+from tallyhouse.sources.deliveries import (
+    is_oversized,
+    only_numbers,
+    read_bytes,
+    read_cut,
+    read_whole,
+)
 from tallyhouse.sources.formats import FileFormat
 from tallyhouse.storage.scratch import stage
 
 # A piece's fault in words. ``offset`` is the number of records in the file's earlier pieces.
 _REASON = "coalesce('record ' || (offset + bad_record) || ': ', '') || fault"
+_OVERSIZED = "set aside to be parsed in pieces"
 
 
 class Intake:
@@ -34,15 +42,14 @@ class Intake:
     def __init__(self, files: DataFrame, file_format: FileFormat) -> None:
         self.source = file_format.source
         self._files = files
-        ordinary, oversized = by_size(files)
-        reads = [partial(_parse_whole, ordinary, file_format)]
-        if oversized is not None:
-            reads.append(partial(_parse_in_pieces, oversized, file_format))
-        pieces, records = zip(*side_by_side(files.sparkSession, *reads), strict=True)
-        self._pieces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
-        self._records = reduce(DataFrame.unionByName, records)
+        self._pieces, self._records, set_aside = _parse_whole(files, file_format)
         # The files that may be rejected without the parsing task having kept their bytes.
-        self._judged_later = oversized
+        self._judged_later = None
+        if (large := only_numbers(files, set_aside)) is not None:
+            self._judged_later = large.where(is_oversized(files))
+            pieces, records = _parse_in_pieces(self._judged_later, file_format)
+            self._pieces = self._pieces.unionByName(pieces, allowMissingColumns=True)
+            self._records = self._records.unionByName(records)
 
     def records(self) -> DataFrame:
         """``file_no``, the position ``pos`` in that file, and the fields of each record."""
@@ -68,7 +75,7 @@ class Intake:
         self._records = lookup(self._records, reasons, ["file_no"], "left_anti", spread_by=["pos"])
         self._judged_later = self._files
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, *more: str) -> DataFrame:
         """One row per file: whether it is ``accepted``, its ``records``, or the ``reason``."""
         return self._pieces.where("piece = 0").selectExpr(
             f"'{self.source}' AS source",
@@ -77,6 +84,7 @@ class Intake:
             "reason IS NULL AS accepted",
             "if(reason IS NULL, file_records, 0) AS records",
             "reason",
+            *more,
         )
 
     def quarantine(self) -> DataFrame:
@@ -96,12 +104,18 @@ def read_all(files: Mapping[str, DataFrame], formats: Iterable[FileFormat]) -> l
     return side_by_side(spark, *(partial(Intake, files[f.source], f) for f in formats))
 
 
-def _parse_whole(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame, DataFrame]:
-    summaries, records = _staged(file_format.parse(read_whole(files)))
-    pieces = summaries.withColumn("offset", F.lit(0)).selectExpr(
-        "*", "records AS file_records", f"{_REASON} AS reason"
+def _parse_whole(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame, ...]:
+    """The pieces and records of the files of ordinary size, and the files that were too large."""
+    refusal = F.when(F.col("oversized"), _OVERSIZED).otherwise(F.col("refusal"))
+    whole = read_whole(files).withColumn("refusal", refusal)
+    summaries, records = _staged(file_format.parse(whole))
+    is_set_aside = F.col("fault").eqNullSafe(_OVERSIZED)
+    pieces = summaries.where(~is_set_aside).withColumn("offset", F.lit(0))
+    return (
+        pieces.selectExpr("*", "records AS file_records", f"{_REASON} AS reason"),
+        _positioned(records.withColumn("offset", F.lit(0))),
+        summaries.where(is_set_aside),
     )
-    return pieces, _positioned(records.withColumn("offset", F.lit(0)))
 
 
 def _parse_in_pieces(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame, DataFrame]:
@@ -128,12 +142,15 @@ def _staged(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     faults = "records.fault" if "fault" in fields else "array(string(NULL))"
     kept = "array_remove(records.kept, false)" if "kept" in fields else "records"
     first_fault = F.expr(f"get(array_compact({faults}), 0)")
-    judged = parsed.withColumn("first_fault", first_fault).selectExpr(
+    fault = F.coalesce("refusal", "fault")
+    faulted = parsed.withColumns({"fault": fault, "first_fault": first_fault})
+    judged = faulted.selectExpr(
         "file_no",
         "piece",
         "if(coalesce(fault, first_fault) IS NULL, records, NULL) AS sound_records",
         f"""struct(
             file_name,
+            stamp,
             bigint(array_size(records)) AS positions,
             bigint(array_size({kept})) AS records,
             if(fault IS NULL, array_position({faults}, first_fault), NULL) AS bad_record,

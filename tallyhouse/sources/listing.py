@@ -1,21 +1,24 @@
 """Finding the delivered files under a path, and putting them in load order."""
 
 import posixpath
-from collections.abc import Iterable, Iterator
-from pathlib import PurePosixPath
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.ranking import ranked_summary
+from tallyhouse.schemas import BIGINT, STRING, columns
 from tallyhouse.settings import full_width
-from tallyhouse.storage.files import absolute
+from tallyhouse.storage.files import absolute, exists
 from tallyhouse.storage.scratch import stage
 
-LISTING_SCHEMA = "file_no bigint, file_name string, folder string, size bigint"
+LISTING_SCHEMA = "file_no bigint, file_name string, folder string, size bigint, modified bigint"
+_ENTRY = columns(kind=STRING, file_name=STRING, size=BIGINT, modified=BIGINT)
+_ARROW_ENTRY = to_arrow_schema(_ENTRY)
 
 # Markers and unfinished uploads, which are not deliveries.
 _NOT_DATA = r"(?:\A|/)(?:\.|_temporary/|_SUCCESS\z)|\._COPYING_\z"
@@ -36,25 +39,44 @@ def list_files(spark: SparkSession, folder: str, only: str | None = None) -> Dat
     leading underscores ignored and numbers compared by value: ``_part_2`` precedes ``part_10``.
     ``only`` is such a path too, and picks out one file or subfolder.
 
-    Subfolders are listed by tasks, in parallel, so a delivery of many millions of files should be
-    divided among subfolders.
+    Tasks do the listing, one for the top level and then several for the subfolders, so a delivery
+    of many millions of files should be divided among subfolders.
+    """
+    return in_load_order(list_entries(spark, folder, only), folder)
+
+
+def list_entries(
+    spark: SparkSession, folder: str, only: str | None = None, skip: DataFrame | None = None
+) -> DataFrame:
+    """The ``kind`` ``file`` for each file, and ``sealed`` for each subfolder with a ``_SUCCESS``.
+
+    The subfolders whose ``file_name`` is in ``skip`` are not opened.
     """
     folder = absolute(spark, folder)
-    file_system, base = open_folder(folder)
-    start = file_system.get_file_info(posixpath.normpath(posixpath.join(base, only or "")))
-    if not PurePosixPath(start.path).is_relative_to(base):
+    start = posixpath.normpath(only or ".")
+    if posixpath.isabs(start):
+        start = posixpath.relpath(start, open_folder(folder)[1])
+    if start.split("/")[0] == "..":
         raise FileNotFoundError(f"{only} is not inside {folder}")
-    if start.is_file:
-        entries = [start]
-    else:
-        entries = file_system.get_file_info(fs.FileSelector(start.path, allow_not_found=True))
-    found = spark.createDataFrame(_files_among(entries, base))
-    if subfolders := [entry.path for entry in entries if entry.type == fs.FileType.Directory]:
-        found = found.union(stage(_list_in_tasks(spark, folder, subfolders)))
-    data = found.where(~F.col("file_name").rlike(_NOT_DATA))
-    return ranked_summary(data, [F.expr(_LOAD_ORDER), "file_name"]).select(
-        F.col("pos").alias("file_no"), "file_name", F.lit(folder).alias("folder"), "size"
-    )
+    if not exists(spark, f"{folder}/{start}"):
+        return spark.createDataFrame(_ARROW_ENTRY.empty_table())
+    starts = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_name"))
+    top = _list_in_tasks(starts, folder, _top_level)
+    subfolders = top.where("kind = 'folder'").select("file_name")
+    if skip is not None:
+        subfolders = subfolders.join(skip, "file_name", "left_anti")
+    if tasks := min(subfolders.count(), full_width(spark)):
+        shares = subfolders.repartition(tasks, "file_name")
+        top = top.union(_list_in_tasks(shares, folder, _subtree))
+    return top.where("kind != 'folder'")
+
+
+def in_load_order(entries: DataFrame, folder: str) -> DataFrame:
+    """The data files among the ``entries`` of a folder, numbered as a delivery."""
+    data = entries.where((F.col("kind") == "file") & ~F.col("file_name").rlike(_NOT_DATA))
+    home = F.lit(absolute(entries.sparkSession, folder)).alias("folder")
+    ranked = ranked_summary(data, [F.expr(_LOAD_ORDER), "file_name"])
+    return ranked.select(F.col("pos").alias("file_no"), "file_name", home, "size", "modified")
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -63,19 +85,35 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def _list_in_tasks(spark: SparkSession, folder: str, subfolders: list[str]) -> DataFrame:
+def _list_in_tasks(paths: DataFrame, folder: str, entries_of: Callable) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(folder)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-            yield from _files_among(entries, base).to_batches()
-
-    paths = spark.createDataFrame(pa.table({"path": subfolders}))
-    tasks = min(len(subfolders), full_width(spark))
-    return paths.repartition(tasks, "path").mapInArrow(walk, "file_name string, size bigint")
-
-
-def _files_among(entries: Iterable[fs.FileInfo], base: str) -> pa.Table:
-    sizes = {entry.path[len(base) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
-    columns = {"file_name": list(sizes), "size": list(sizes.values())}
-    return pa.table(columns, pa.schema({"file_name": pa.string(), "size": pa.int64()}))
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            rows = [
+                {
+                    "kind": kind,
+                    "file_name": entry.path[len(base) :].lstrip("/"),
+                    "size": entry.size,
+                    "modified": entry.mtime_ns,
+                }
+                for kind, entry in entries_of(file_system, posixpath.normpath(f"{base}/{name}"))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_ENTRY)
+
+    return stage(paths.mapInArrow(walk, _ENTRY))
+
+
+def _top_level(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    start = file_system.get_file_info(path)
+    for entry in [start] if start.is_file else file_system.get_file_info(fs.FileSelector(path)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield "file" if entry.is_file else "folder", entry
+
+
+def _subtree(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    # The marker is looked for first, so that the listing holds every file written before it.
+    if file_system.get_file_info(f"{path}/_SUCCESS").is_file:
+        yield "sealed", file_system.get_file_info(path)
+    for entry in file_system.get_file_info(fs.FileSelector(path, recursive=True)):
+        if entry.is_file:
+            yield "file", entry

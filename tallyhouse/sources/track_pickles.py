@@ -21,8 +21,8 @@ def _track(entries: Column) -> Column:
     duration, year, tempo, genre = (entries[k] for k in ("duration_ms", "year", "tempo", "genre"))
     return record_of(
         {
-            "artist": entries["artist"].text,
-            "song": entries["song"].text,
+            "artist": _key_text(entries["artist"]),
+            "song": _key_text(entries["song"]),
             "duration_ms": F.when(duration.isNull(), 0).otherwise(_integer(duration)),
             "year": F.when(year.isNull(), 0).otherwise(_integer(year)),
             "tempo": F.when(tempo.isNull(), 0.0).otherwise(parse_decimal(tempo.text)),
@@ -31,6 +31,11 @@ def _track(entries: Column) -> Column:
     )
 
 
+def _key_text(value: Column) -> Column:
+    """The number 0 and False name nothing, so they leave the key incomplete. The text '0' does."""
+    return F.when((value.kind == "text") | ~value.text.isin("0", "0.0", "-0.0"), value.text)
+
+
 def _integer(value: Column) -> Column:
     """A float is cut toward zero, whereas text must spell an integer: 1.9 passes, '1.9' fails."""
     number = value.text.try_cast("double")

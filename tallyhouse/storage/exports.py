@@ -1,6 +1,7 @@
 """JSON exports. Nulls and non-ASCII text are kept, and a reader never sees half an export."""
 
 import json
+import math
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +13,8 @@ from tallyhouse.storage import files
 from tallyhouse.storage.scratch import SHORT_RESULT_ROWS
 from tallyhouse.storage.tables import CommitLog
 
+# A single JSON file is written from one place, so longer lists are not exported as one.
+MAX_DOCUMENT_ROWS = 100_000
 _CHARACTERS_PER_WRITE = 1 << 20
 
 Document = DataFrame | Mapping[str, "Document"] | str | float | None
@@ -22,6 +25,11 @@ def row_as_json(columns: Iterable[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def fits_document(limit: int | None) -> bool:
+    """Whether a list with this limit is short enough for a single JSON file."""
+    return limit is not None and 0 <= limit <= MAX_DOCUMENT_ROWS
+
+
 def write_document(spark: SparkSession, path: str, document: Document) -> None:
     """Write a top list or a report as one JSON file, which replaces an earlier one.
 
@@ -82,6 +90,9 @@ def _fragments(document: Document, newline: str) -> Iterator[str]:
             yield ("," if index else "") + inner + json.dumps(key, ensure_ascii=False) + ": "
             yield from _fragments(value, inner)
         yield newline + "}"
+    elif isinstance(document, float) and not math.isfinite(document):
+        # JSON has no such numbers. Spark writes them in rows as the strings "Infinity" and "NaN".
+        yield f'"{json.dumps(document)}"'
     else:
         yield json.dumps(document, ensure_ascii=False)
 

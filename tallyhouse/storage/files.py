@@ -20,12 +20,13 @@ def existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of ``folder`` have a name that matches the glob ``pattern``."""
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The highest of the names in ``folder`` that match the glob ``pattern``, if any does."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return 0
-    return len(file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
+        return None
+    entries = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    return max((entry.getPath().getName() for entry in entries), default=None)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:

@@ -36,7 +36,8 @@ class CommitLog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._folder = f"{location}/_commits"
-        self.version = files.count_files(spark, self._folder, "*.json")
+        latest = files.last_name(spark, self._folder, "[0-9]" * 10 + ".json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
 
     def read(self, version: int) -> dict[str, Any]:
         """The record of a version."""
@@ -98,7 +99,7 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of commits so far; 0 if the table does not exist."""
+        """The number of the latest commit; 0 if the table does not exist."""
         return self._log.version
 
     @property

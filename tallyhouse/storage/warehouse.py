@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TableDefinition
 from tallyhouse.storage import files
-from tallyhouse.storage.exports import Document, write_document
-from tallyhouse.storage.scratch import hold
+from tallyhouse.storage.exports import Document, fits_document, write_document, write_sorted_lines
+from tallyhouse.storage.scratch import SHORT_RESULT_ROWS, hold, stage
 from tallyhouse.storage.tables import ROWS, Table
 
 
@@ -43,18 +43,29 @@ class Warehouse:
         """Write ``exports/<name>.json``, replacing an earlier export."""
         write_document(self.spark, self.export_path(f"{name}.json"), document)
 
-    def export_list(self, name: str, rows: DataFrame) -> DataFrame:
-        """Export a top list as a JSON array, and return the very rows that were exported."""
-        rows = hold(rows)
+    def export_list(self, name: str, rows: DataFrame, limit: int | None) -> DataFrame:
+        """Export a top list of at most ``limit`` rows, and return the very rows that were exported.
+
+        It becomes a JSON array. One without a limit, or with a huge one, is written in parallel
+        instead, as JSON Lines files under ``exports/<name>``.
+        """
+        if not fits_document(limit):
+            write_sorted_lines(rows, ["pos"], self.export_path(name))
+            return rows
+        rows = hold(rows) if limit <= SHORT_RESULT_ROWS else stage(rows)
         self.export(name, rows)
         return rows
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the current version of the report ``name``, and return a scan of it."""
+        return self.publish_parts(name, rows).read()
+
+    def publish_parts(self, name: str, rows: DataFrame, **side_parts: DataFrame) -> Table:
+        """Publish a report together with side parts."""
         definition = TableDefinition(name, rows.schema)
         report = Table(self.spark, f"{self.folder}/reports/{name}", definition)
-        report.commit(replace={ROWS: rows})
-        return report.read()
+        report.commit(replace={ROWS: rows, **side_parts})
+        return report
 
     def report(self, name: str) -> DataFrame:
         """The current version of a published report."""

@@ -2,7 +2,7 @@
 
 A watermark would bound the memory of redeliveries only by dropping rows that come too late. The
 commands seen so far are kept in a table instead. Copies share their ``received_at``, so a batch is
-compared only with that table's rows from the batch's own span of time, and Parquet skips the rest.
+compared only with that table's rows from the batch's own span of time, and opens no other folder.
 """
 
 from collections.abc import Mapping
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import BIGINT, STRING, TIMESTAMP, TableDefinition, columns
 from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.spans import read_span, span_facts
 from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.streaming.runner import feed_table
 
@@ -38,10 +39,10 @@ def _count_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
     commands = batch.selectExpr(
         "seq", "method", "unix_micros(issued_at) AS issued", "unix_micros(received_at) AS received"
     )
-    new = commands.distinct()
+    new, span = commands.distinct(), commands.agg(F.min("received"), F.max("received")).first()
     if table.has(SEEN):
-        span = commands.agg(F.min("received"), F.max("received")).first()
-        new = new.join(table.read(SEEN).where(F.col("received").between(*span)), "seq", "left_anti")
+        seen = read_span(table, SEEN, *span).where(F.col("received").between(*span))
+        new = new.join(seen, "seq", "left_anti")
     new = stage(new)
     counted = new.selectExpr(
         f"timestamp_micros(issued - pmod(issued, {_HOUR})) AS hour_start",
@@ -53,5 +54,5 @@ def _count_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
     table.commit(
         append={SEEN: new.select("seq", "received")},
         replace={ROWS: counted.union(table.read()).groupBy("hour_start", "method").agg(*sums)},
-        facts=done,
+        facts={**done, **span_facts(table, SEEN, *span)},
     )

@@ -1,8 +1,9 @@
 """Keeping the product table current from the change feed, with late logs put in their place.
 
-Most commands arrive in order and are simply applied to the current table. A name that gets a
-command at or below the highest ``seq`` applied so far is replayed instead, from the rows it had
-when the stream began and the archive of its commands. No log is too late for that.
+Every applied command is archived with the price and quantity that it found. When a name gets a
+command below some that it has had, just those are undone and applied again after it. A batch
+therefore costs what it holds and what it overtakes, however long the stream has run, and no log is
+too late.
 """
 
 from collections.abc import Mapping
@@ -13,27 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.changes.commands import KNOWN_METHODS, has_method
+from tallyhouse.changes.commands import (
+    AVAILABLE,
+    PRICE_METHODS,
+    QUANTITY_METHODS,
+    REMOVE,
+    has_method,
+)
 from tallyhouse.changes.feed import CheckedFeed
-from tallyhouse.changes.replay import replay
+from tallyhouse.changes.history import steps
+from tallyhouse.changes.replay import apply_changes
+from tallyhouse.changes.runs import can_take_effect, seq_range
 from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
 from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.spans import read_span, span_facts
 from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.streaming.runner import feed_table
 
-# Side parts and facts of the product table.
+# Side part and fact of the product table.
 APPLIED_COMMANDS = "applied_commands"
-BASE_VERSION = "stream_base_version"
 LAST_VERSION = "stream_last_version"
-HIGHEST_SEQ = "stream_highest_seq"
+
+_COMMAND = ("seq", "name", "method", "param")
 
 
 def follow_change_feed(feed: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Apply a stream whose batches hold whole logs; publish a complete table after each batch.
 
-    The stream must be the table's only writer, since a late log rebuilds names from the start.
+    The stream must be the table's only writer, since a late log takes names back to saved states.
     """
     return feed_table(feed, table, "change_feed", partial(_apply_batch, table), every)
 
@@ -41,24 +51,69 @@ def follow_change_feed(feed: DataFrame, table: Table, every: str | None = None)
 def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> None:
     if table.fact(LAST_VERSION, table.version) != table.version:
         raise RuntimeError(f"another job has changed {table.location} since the last batch")
-    checked = CheckedFeed(batch)
-    arrived = checked.accepted().where(F.col("name").isNotNull() & has_method(*KNOWN_METHODS))
-    arrived = stage(arrived.select("seq", "name", "method", "param"))
-    low, high = arrived.agg(F.min("seq"), F.max("seq")).first()
-    base, applied = table.fact(BASE_VERSION, table.version), table.fact(HIGHEST_SEQ)
-
-    products, commands = table.read(), arrived
-    if low is not None and applied is not None and low <= applied:
-        late = measured(arrived.where(F.col("seq") <= applied).select("name").distinct())
-        on_time = lookup(products, late, ["name"], "left_anti", spread_by=["id"])
-        rewound = lookup(table.read(version=base), late, ["name"], "left_semi", spread_by=["id"])
-        archive = table.read(APPLIED_COMMANDS)
-        past = lookup(archive, late, ["name"], "left_semi", spread_by=["seq"], merge_copies=True)
-        products, commands = on_time.unionByName(rewound), arrived.unionByName(past)
-
-    highest = max((seq for seq in (applied, high) if seq is not None), default=None)
+    checked = CheckedFeed(batch, to_fold=False)
+    products = table.read()
+    commands = stage(checked.accepted().where(can_take_effect()).select(*_COMMAND))
+    if table.has(APPLIED_COMMANDS):
+        overtaken = _overtaken(table, commands)
+        products = _undone(products, overtaken)
+        commands = commands.union(overtaken.select(*_COMMAND))
+
+    applied = stage(
+        steps(products, commands, carry=True).select(
+            "effect.seq",
+            "name",
+            "effect.command.*",
+            "before.price",
+            "before.quantity",
+            F.lit(table.version + 1).alias("version"),
+            "after",
+        )
+    )
+    spans = span_facts(table, APPLIED_COMMANDS, *applied.agg(*seq_range()).first())
     table.commit(
-        append={APPLIED_COMMANDS: arrived, QUARANTINED_COMMANDS: checked.quarantine()},
-        replace={ROWS: replay(products, commands)},
-        facts={**done, BASE_VERSION: base, LAST_VERSION: table.version + 1, HIGHEST_SEQ: highest},
+        append={
+            APPLIED_COMMANDS: applied.drop("after"),
+            QUARANTINED_COMMANDS: checked.quarantine(),
+        },
+        replace={ROWS: apply_changes(products, _outcomes(applied))},
+        facts={**done, **spans, LAST_VERSION: table.version + 1},
+    )
+
+
+def _overtaken(table: Table, arrived: DataFrame) -> DataFrame:
+    """The archived commands from each name's first new one on, as they were last applied."""
+    low = arrived.agg(F.min("seq")).first()[0]
+    archive = read_span(table, APPLIED_COMMANDS, low, 2**63 - 1).where(F.col("seq") >= F.lit(low))
+    firsts = measured(arrived.groupBy("name").agg(F.min("seq").alias("first_new")))
+    later = lookup(archive, firsts, ["name"], "inner", spread_by=["seq"]).where("seq >= first_new")
+    found = (F.max_by(field, "version").alias(field) for field in ("price", "quantity"))
+    return stage(later.groupBy(*_COMMAND).agg(*found))
+
+
+def _undone(products: DataFrame, overtaken: DataFrame) -> DataFrame:
+    """Take names back to before these commands. Applying them again overwrites the same columns."""
+    changes = overtaken.groupBy("name").agg(
+        F.lit(False).alias("removed"),
+        (-F.count("*")).alias("updates"),
+        F.lit(None).cast("bigint").alias("new_is_available"),
+        F.bool_or(has_method(*PRICE_METHODS)).alias("sets_price"),
+        F.min_by("price", "seq").alias("new_price"),
+        F.bool_or(has_method(*QUANTITY_METHODS)).alias("sets_quantity"),
+        F.min_by("quantity", "seq").alias("new_quantity"),
+    )
+    return apply_changes(products, measured(changes))
+
+
+def _outcomes(applied: DataFrame) -> DataFrame:
+    flag_seq = F.when(has_method(AVAILABLE), F.col("seq"))
+    changes = applied.groupBy("name").agg(
+        F.bool_or(has_method(REMOVE)).alias("removed"),
+        F.count("*").alias("updates"),
+        F.max_by("after.is_available", flag_seq).alias("new_is_available"),
+        F.bool_or(has_method(*PRICE_METHODS)).alias("sets_price"),
+        F.max_by("after.price", "seq").alias("new_price"),
+        F.bool_or(has_method(*QUANTITY_METHODS)).alias("sets_quantity"),
+        F.max_by("after.quantity", "seq").alias("new_quantity"),
     )
+    return measured(changes)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.listing import LISTING_SCHEMA, list_files
+from tallyhouse.operators.sizing import narrowed
+from tallyhouse.sources.listing import LISTING_SCHEMA, in_load_order, list_entries
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table
@@ -62,18 +63,26 @@ def take_landed_files(
 
     Spark's file stream would skip names that start with ``_``. So the new files are first entered
     in a register, and the stream reads the register. A file must appear in ``landing`` complete,
-    under a name that is never used again.
+    under a name that is never used again. A subfolder with a file ``_SUCCESS`` is finished: it is
+    listed one last time, so that a call costs what the open subfolders hold.
     """
     spark = table.spark
-    register = f"{_state_folder(table, name)}/register"
-    landed = list_files(spark, landing)
+    register, sealed = (f"{_state_folder(table, name)}/{part}" for part in ("register", "sealed"))
+    finished = None
+    if files.exists(spark, sealed):
+        finished = spark.read.schema("file_name string").parquet(sealed)
+    entries = unknown = list_entries(spark, landing, skip=finished)
+    highest = 0
     if files.exists(spark, register):
         known = spark.read.schema(LISTING_SCHEMA).parquet(register)
         highest = known.agg(F.max("file_no")).first()[0] or 0
-        landed = landed.join(known, "file_name", "left_anti")
-        landed = landed.withColumn("file_no", F.col("file_no") + highest)
+        unknown = entries.join(narrowed(known, entries, ["file_name"]), "file_name", "left_anti")
+    landed = in_load_order(unknown, landing).withColumn("file_no", F.col("file_no") + highest)
     if batches := math.ceil(landed.count() / files_per_batch):
         landed.repartitionByRange(batches, "file_no").write.parquet(register, mode="append")
+    newly_sealed = entries.where("kind = 'sealed'").select("file_name")
+    if not newly_sealed.isEmpty():
+        newly_sealed.hint("rebalance").write.parquet(sealed, mode="append")
     if files.exists(spark, register):
         stream = parquet_stream(spark, register, LISTING_SCHEMA, files_per_batch=1)
         feed_table(stream, table, name, handle).awaitTermination()

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.bloom import screened
 from tallyhouse.operators.keys import keep_first
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.sizing import narrowed
 from tallyhouse.reports.tracks import complete_offers
 from tallyhouse.schemas import INCOMING_TRACKS, TRACK_KEY, TRACKS
 from tallyhouse.storage.scratch import stage
@@ -36,7 +36,7 @@ def _upsert_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> No
         "id", *TRACK_KEY, F.col("seq").alias("held_seq"), table.file_of_row().alias("file")
     )
     offers = keep_first(complete_offers(batch), TRACK_KEY, ["seq"])
-    paired = offers.join(narrowed(held, batch, TRACK_KEY), list(TRACK_KEY), "left")
+    paired = offers.join(screened(held, batch, TRACK_KEY), list(TRACK_KEY), "left")
     winners = stage(paired.where("id IS NULL OR seq < held_seq"))
     columns = table.definition.schema.names
     new, last_id = number_rows(winners.where("id IS NULL").drop("id"), ["seq"], "id", table.last_id)

@@ -288,6 +288,36 @@ def products_after_two_runs(data):
     return products_after_logs(data, products_after_one_run(data) + again)
 
 
+def products_after_backlog(data):
+    stored, lines = read_rows(data, "stored_products"), repaired_products(data)
+    numbered = zip(lines, with_ids(lines, highest_id(stored), PRODUCTS))
+    appends = grouped(numbered, lambda pair: pair[0]["file_no"])
+    logs, shop = grouped(records(data, "change_log_files"), itemgetter("file_no")), Shop(stored)
+    for file_no in sorted({*appends, *logs}):
+        shop.append(row for _, row in appends[file_no])
+        shop.apply_all(logs[file_no])
+    return shop.rows()
+
+
+def resent_files(data):
+    found = []
+    for source in READERS:
+        repeats = source in ("review_files", "product_files", "change_log_files")
+        counts = Counter(record["file_no"] for record in records(data, source) if repeats)
+        for first, *later in grouped(files(data, source), itemgetter("content")).values():
+            found += [
+                {
+                    "source": source,
+                    **pick(file, ["file_no", "file_name"]),
+                    "first_file_no": first["file_no"],
+                    "copies": 1 + len(later),
+                    "repeated_records": counts[file["file_no"]],
+                }
+                for file in later
+            ]
+    return found
+
+
 def strict_run(data):
     shop = Shop(read_rows(data, "stored_products"))
     failures = [shop.apply_or_roll_back(log) for log in by_file(records(data, "change_log_files"))]

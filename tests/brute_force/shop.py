@@ -13,6 +13,9 @@ RELATIVE = {
 class Shop:
     def __init__(self, products):
         self.by_name = defaultdict(list)
+        self.append(products)
+
+    def append(self, products):
         for product in sorted(products, key=lambda row: row["id"]):
             self.by_name[product["name"]].append(product)
 
@@ -20,7 +23,7 @@ class Shop:
         return [row for rows in self.by_name.values() for row in rows]
 
     def apply(self, command):
-        """Apply a command. Returns the field, if any, in which it met a null."""
+        """Apply a command. Returns the field, if any, in which it met or made a null."""
         name, method, param = (command[key] for key in ("name", "method", "param"))
         rows = [] if name is None else self.by_name[name]
         if rows and method == "remove":
@@ -35,10 +38,12 @@ class Shop:
             field, new = "price", max(1.0, param)
         else:
             field, new = "is_available", int(param)
+        overflows = field == "quantity" and new is not None and new >= 2**63
+        new = None if overflows else new
         self.by_name[name] = [
             {**row, field: new, "update_count": row["update_count"] + 1} for row in rows
         ]
-        return field if new is None else None
+        return "quantity_overflow" if overflows else field if new is None else None
 
     def apply_all(self, commands):
         for command in commands:

@@ -42,6 +42,8 @@ def any_limits(request):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

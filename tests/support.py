@@ -109,6 +109,18 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many any later job reads."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def dicts(rows):
     """A DataFrame's rows as dicts."""
     return rows.toArrow().to_pylist()

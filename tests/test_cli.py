@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.jobs.ledger import CHANGED
 from tallyhouse.plans.custom import custom_report
 from tallyhouse.reports.custom import ReportRequest
 from tallyhouse.schemas import CHANGE_LOG, PRODUCTS, PROPERTIES
@@ -51,10 +52,10 @@ def test_a_delivery_from_check_to_report(spark, run, tmp_path):
     assert not output.exists()
 
     assert run("run", "--input", inbox, "--output", output) == [
-        ("properties", 0, 1, 0, 1, 1),
-        ("reviews", 0, 1, 0, 1, 0),
-        ("tracks", 0, 2, 0, 2, 0),
-        ("products", 0, 2, 1, 1, 1),
+        ("properties", 0, 1, 0, 1, 1, 0),
+        ("reviews", 0, 1, 0, 1, 0, 0),
+        ("tracks", 0, 2, 0, 2, 0, 0),
+        ("products", 0, 2, 1, 1, 1, 0),
     ]
     assert sorted(path.stem for path in (output / "exports").glob("*.json")) == [
         "products_report",
@@ -74,7 +75,7 @@ def test_a_delivery_from_check_to_report(spark, run, tmp_path):
 
     write_files(inbox, {"change_log_files/log_1.pkl": log_file(("pear", "price_percent", 1))})
     resumed = run("run", "--input", inbox, "--output", output, "--jobs", "products")
-    assert resumed == [("products", 1, 0, 0, 1, 1)]
+    assert resumed == [("products", 1, 0, 0, 1, 1, 4)]
     assert run("report", "frequency", "products", "price", "--output", output) == [(1, 30.0, 1)]
 
 
@@ -83,7 +84,7 @@ def test_single_files_load_and_a_report_is_exported(spark, run, tmp_path):
     inbox, output = ("--input", tmp_path), ("--output", tmp_path / "out")
     source = ("--source", "product_files=shop/_stock.csv")
     accounts = run("run", *inbox, *output, *source, "--jobs", "products")
-    assert accounts == [("products", 0, 2, 0, 2, 0)]
+    assert accounts == [("products", 0, 2, 0, 2, 0, 0)]
 
     request = ("report", "top", "products", "price", *output)
     assert run(*request, "--descending", "--limit", 5, "--export", "dearest") == []
@@ -98,6 +99,22 @@ def test_single_files_load_and_a_report_is_exported(spark, run, tmp_path):
         run("check", *inbox, "--source", "product_files=typo")
 
 
+def test_new_content_under_an_old_name_is_never_passed_over_in_silence(spark, run, tmp_path):
+    def load(contents, *more):
+        write_files(tmp_path / "in" / "product_files", contents)
+        folders = "--input", tmp_path / "in", "--output", tmp_path / "out"
+        return run("run", *folders, "--jobs", "products", *more)[0][1:]
+
+    assert load({"_stock.csv": f"{HEADER}\npear", "more.csv": "no header"}) == (0, 1, 0, 1, 1, 0)
+    changed = {"_stock.csv": f"{HEADER}\nplum", "more.csv": f"{HEADER}\nsaw"}
+    assert load(changed) == (1, 1, 0, 2, 2, 0)
+    refused = Warehouse(spark, str(tmp_path / "out")).table(PRODUCTS).read("quarantine")
+    assert tuples(refused.where("file_name = '_stock.csv'"), "reason", "content") == [
+        (CHANGED, changed["_stock.csv"].encode())
+    ]
+    assert load({}, "--delivery", "next") == (2, 2, 0, 4, 0, 0)
+
+
 def test_a_delivery_may_be_packed_in_tables(run, odd_dir):
     verdicts = [row[:-1] for row in run("check", "--input", odd_dir)]
     assert verdicts == sorted(tuple(row.values()) for row in plain.file_verdicts(odd_dir))

@@ -1,28 +1,51 @@
 """What the jobs leave behind: exports, reports, quarantines and the record of loaded files."""
 
 import json
+import pickle
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from tallyhouse.jobs import change_feed, ledger
-from tallyhouse.jobs.products import NULL_OPERANDS, ROLLED_BACK, apply_log_files, load_products
+import pytest
+
+from tallyhouse.jobs import change_feed, ledger, weekly
+from tallyhouse.jobs.products import (
+    NULL_OPERANDS,
+    ROLLED_BACK,
+    apply_log_files,
+    load_products,
+    write_product_report,
+)
 from tallyhouse.jobs.properties import load_properties
+from tallyhouse.jobs.run_all import run_jobs
 from tallyhouse.jobs.tracks import load_tracks
 from tallyhouse.plans import changes, files, products, properties, reruns, reviews, tracks
 from tallyhouse.plans.output import warehouse_for
 from tallyhouse.schemas import CHANGE_LOG, PRODUCTS, PROPERTIES, TRACKS
 from tallyhouse.sources.dataset import read_table
-from tallyhouse.sources.product_csv import HEADER
+from tallyhouse.sources.intake import Intake
+from tallyhouse.sources.product_csv import HEADER, PRODUCT_FILES
+from tallyhouse.storage import tables
 from tallyhouse.storage.scratch import CHECKPOINT_DIR
 from tallyhouse.storage.tables import QUARANTINE, ROWS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.brute_force import queries as plain
 from tests.brute_force.readers import flat_dicts, or_none
-from tests.support import delivery, dicts, frame, log_file, read_rows, run_sql, tuples
+from tests.support import (
+    configured,
+    counting_reads,
+    delivery,
+    dicts,
+    frame,
+    log_file,
+    read_rows,
+    run_sql,
+    tuples,
+)
 
 
 def exported(folder, name):
-    return json.loads((folder / "exports" / f"{name}.json").read_text("utf-8"))
+    text = (folder / "exports" / f"{name}.json").read_text("utf-8")
+    return json.loads(text, parse_constant=lambda constant: pytest.fail(f"{constant} is not JSON"))
 
 
 def shop_with(spark, folder, *lines):
@@ -170,10 +193,80 @@ def test_weeks_apply_once_each_and_only_when_they_are_over(spark, tmp_path):
     shop_with(spark, tmp_path, "a;3;3")
     for before, price, version in [(date(2024, 3, 10), 6.0, 3), (None, 10.0, 4), (None, 10.0, 4)]:
         table = Warehouse(spark, str(tmp_path)).table(PRODUCTS)
-        change_feed.apply_feed_by_week(table, feed, before)
+        weekly.apply_feed_by_week(table, feed, before)
         assert (table.read().first().price, table.version) == (price, version)
 
 
+def test_a_growing_feed_is_applied_once_with_split_logs_and_stragglers(spark, tmp_path, capsys):
+    def at(day, hour):
+        return (datetime(2024, 3, day, hour, tzinfo=UTC),) * 2
+
+    def run(day, *rows):
+        frame(spark, rows, CHANGE_LOG).write.parquet(str(tmp_path / "feed"), mode="append")
+        grown = spark.read.parquet(str(tmp_path / "feed"))
+        weekly.apply_feed_by_week(table, grown, date(2024, 3, day))
+        return tuples(table.read(), "quantity", "update_count")
+
+    table = shop_with(spark, tmp_path, "a;3;10")
+    sunday = [(10, 2, "a", "quantity_add", 5, *at(3, 23))]
+    sunday.append((20, 3, "a", "available", None, *at(3, 23)))
+    assert run(4, *sunday) == [(15, 1)]
+    monday = [(11, 2, "a", "quantity_add", 1, *at(4, 9)), (21, 3, "a", "remove", None, *at(4, 9))]
+    unfinished = [(30 + n, 4, "a", "quantity_add", 1_000, *at(10 + n, 1)) for n in (0, 1)]
+    assert run(11, *monday, *unfinished) == [(16, 2)]
+    straggler = (1, 1, "a", "quantity_add", 100, *at(2, 0))
+    assert run(18, straggler, *sunday) == run(25) == [(2_116, 5)]
+    assert tuples(table.read(change_feed.QUARANTINED_COMMANDS), "seq") == [(20,), (21,)]
+
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    unread = weekly.received_since(feed, table.fact(weekly.SETTLED_UNTIL))
+    unread.explain("formatted")
+    assert "GreaterThanOrEqual(received_at" in capsys.readouterr().out
+    assert unread.isEmpty() and table.fact(weekly.SETTLED_ROWS) == feed.count()
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_feed_is_scanned_at_most_three_times(spark, odd_dir, tmp_path, threshold):
+    rows = read_table(spark, odd_dir, "change_log")
+    feed, reads = counting_reads(rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        change_feed.apply_feed(warehouse_for(spark, odd_dir, str(tmp_path)).table(PRODUCTS), feed)
+    assert 0 < reads.value <= 3 * rows.count()
+
+
+def test_the_content_of_ordinary_files_is_scanned_once(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "product_files")
+    delivered, reads = counting_reads(rows)
+    intake = Intake(delivered, PRODUCT_FILES)
+    assert all(part.count() for part in (intake.records(), intake.verdicts(), intake.quarantine()))
+    assert reads.value == rows.count()
+
+
+def test_the_account_fails_if_a_row_is_lost(spark, tmp_path, monkeypatch):
+    conform = tables.conform
+    monkeypatch.setattr(tables, "conform", lambda *given: conform(*given).where("name != 'b'"))
+    lines = delivery(spark, f"{HEADER}\na\nb")
+    delivered = {"product_files": lines, "change_log_files": delivery(spark)}
+    with pytest.raises(RuntimeError, match="do not add up"):
+        run_jobs(Warehouse(spark, str(tmp_path)), delivered, ["products"])
+
+
+def test_a_report_with_an_infinite_price_is_still_json(spark, tmp_path):
+    table = shop_with(spark, tmp_path, "a;5;1")
+    apply_log_files(table, delivery(spark, log_file(("a", "price_percent", 1e308))))
+    write_product_report(Warehouse(spark, str(tmp_path)), table.read())
+    document = exported(tmp_path, "products_report")
+    assert document["avg_price_and_high_price_products"]["avg_price"] == "Infinity"
+
+
+def test_a_pickled_zero_or_false_names_no_track(spark, tmp_path):
+    keys = [(0, False), ("A", 0.0), (False, "One"), ("0", "0"), (311, "One")]
+    pickled = pickle.dumps([{"artist": by, "song": song, "year": 2000} for by, song in keys])
+    table = Warehouse(spark, str(tmp_path)).table(TRACKS)
+    load_tracks(table, None, delivery(spark, pickled))
+    assert tuples(table.read(), "artist", "song") == [("0", "0"), ("311", "One")]
+
+
 def test_readers_and_the_method_list_report_the_files_they_skip(spark, odd_dir, tmp_path):
     files.read_change_log_files(spark, odd_dir, str(tmp_path))
     files.log_methods_job(spark, odd_dir, str(tmp_path))

@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.replay import replay
+from tallyhouse.changes.replay import products_read_by, replay
+from tallyhouse.operators.bloom import screened
 from tallyhouse.operators.keys import misspelt_keys
 from tallyhouse.operators.numbering import number_rows, reserve_numbers
 from tallyhouse.operators.ranking import MAX_MERGED_LIMIT, ranked_summary, top_list
-from tallyhouse.operators.sizing import narrowed
+from tallyhouse.operators.sizing import is_small, narrowed
 from tallyhouse.operators.skew import join_many_to_many, lookup
 from tallyhouse.operators.summaries import above_mean, field_statistics
 from tallyhouse.plans import changes, products, reviews, tracks
@@ -56,6 +57,25 @@ def test_lookup_broadcasts_only_within_the_threshold(spark, capsys):
     assert "Broadcast" in plan_of(lookup(rows, table, ["id"], "left", spread_by=["id"]), capsys)
 
 
+def test_long_keys_that_compress_well_are_not_broadcast(spark, tmp_path, capsys):
+    keys = spark.range(60_000).selectExpr("repeat('x', 400) || md5(string(id)) AS key")
+    keys.write.parquet(str(tmp_path / "keys"), compression="zstd")
+    table = spark.read.parquet(str(tmp_path / "keys"))
+    rows = spark.range(2_000_000).selectExpr("id", "string(id % 1000) AS key")
+    assert is_small(table) and narrowed(rows, table, ["key"]) is rows
+    joined = lookup(rows, table, ["key"], "left", spread_by=["id"])
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_a_batch_too_large_to_broadcast_still_keeps_a_table_out_of_the_shuffle(spark):
+    table, batch = spark.range(200_000), spark.range(0, 200_000, 50)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert narrowed(table, batch, ["id"]) is table
+        passed = {row.id for row in screened(table, batch, ["id"]).collect()}
+        assert screened(table, table, ["id"]) is table
+    assert passed >= set(range(0, 200_000, 50)) and len(passed) < 6_000
+
+
 def test_only_a_small_batch_narrows_a_large_table(spark):
     table, batch = spark.range(10**4), spark.range(6).selectExpr("nullif(id % 3, 0) AS id")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
@@ -71,8 +91,8 @@ def test_a_small_log_is_applied_without_shuffling_a_large_table(spark, sample_di
     expected = tuples(replay(table, commands))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         replayed = replay(table, commands)
-        plan = plan_of(replayed, capsys)
-        assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftOuter" in plan
+        assert "BroadcastHashJoin LeftSemi" in plan_of(products_read_by(commands, table), capsys)
+        assert "BroadcastHashJoin LeftOuter" in plan_of(replayed, capsys)
         assert tuples(replayed) == expected != tuples(table)
 
 
@@ -145,6 +165,7 @@ def test_a_top_list_filters_in_the_scan_and_sorts_nothing_whole(spark, sample_di
     plan = plan_of(LEAST_VIEWED_WITH_PARKING.of(table), capsys)
     assert "EqualTo(parking,1)" in plan and "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
+    assert "TakeOrderedAndProject" in plan_of(top_list(table, "views", 1_001), capsys)
 
 
 def test_review_reports_do_not_read_comments(spark, sample_dir, capsys):

@@ -55,6 +55,7 @@ EXPECTED = {
     products.products_apply_logs_strict: lambda data: plain.strict_run(data)[0],
     products.check_log_rollbacks: lambda data: plain.strict_run(data)[1],
     products.products_job: plain.product_report,
+    products.products_backfill_job: plain.products_after_backlog,
     products.product_price_tiers: plain.price_tiers,
     changes.products_replay: changes.REPLAY_SQL,
     changes.products_replay_incremental: changes.WEEKLY_REPLAY_SQL,
@@ -82,6 +83,7 @@ EXPECTED = {
     files.text_block_fields: plain.text_block_fields,
     files.pickle_key_profile: plain.pickle_key_profile,
     files.file_intake_report: plain.file_verdicts,
+    files.check_resent_files: plain.resent_files,
     files.log_methods_job: plain.log_methods,
     reruns.products_job_restart: plain.products_after_one_run,
     reruns.products_job_second_run: plain.products_after_two_runs,

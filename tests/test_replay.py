@@ -8,8 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import runs
+from tallyhouse.changes.gaps import rolled_back_logs
 from tallyhouse.changes.history import update_history
-from tallyhouse.changes.replay import apply_compacted, compact, replay
+from tallyhouse.changes.replay import (
+    apply_net_effects,
+    compact,
+    net_effects,
+    replay,
+    replay_and_report,
+)
 from tallyhouse.operators import skew
 from tallyhouse.plans.changes import REPLAY_SQL, compact_change_log, products_replay_compacted
 from tallyhouse.settings import GROUP_ROWS
@@ -100,11 +107,66 @@ def test_extreme_params_do_not_fail_the_job(spark):
         *[("b", "quantity_add", 1e30), ("b", "price_percent", 1e308), ("b", "price_percent", -1)],
         *[("c", "quantity_add", 2), ("c", "price_percent", -3)],
     )
-    assert tuples(replay(products, commands), "name", "price", "quantity") == [
+    replayed = replay_and_report(products, commands)
+    assert tuples(replayed.rows, "name", "price", "quantity") == [
         ("a", math.inf, None),
         ("b", 1.0, None),
         ("c", 10.0, 2**53 + 3),
     ]
+    assert tuples(replayed.lost, "seq", "field") == [(seq, "quantity_overflow") for seq in (1, 3)]
+
+
+def test_any_fall_lands_on_the_floor_and_only_a_true_overflow_is_lost(spark, any_limits):
+    starts = {"fall": 3, "twice": 3, "deep": -(2**63), "exact": 1, "peak": 3, "floor": -(2**62)}
+    products = product_table(spark, *((name, None, start) for name, start in starts.items()))
+    padding = [(name, "quantity_add", 0) for name in starts for _ in range(20)]
+    commands = log(
+        spark,
+        *[("fall", "quantity_sub", 1e19), ("fall", "quantity_add", 4)],
+        *[("twice", "quantity_sub", 5e18)] * 2,
+        *[("deep", "quantity_add", 1e19), ("exact", "quantity_add", 2.0**62)],
+        *[("peak", "quantity_add", 5e18)] * 2,
+        *[("peak", "quantity_sub", 1e300), ("peak", "price_percent", 1)],
+        *[("floor", "quantity_add", 0), ("floor", "quantity_add", 2.0**63)],
+        *padding,
+    )
+    shop = Shop(dicts(products))
+    lost = [(each["seq"], field) for each in dicts(commands) if (field := shop.apply(each))]
+    replayed = replay_and_report(products, commands)
+    quantities = [quantity for _, quantity in tuples(replayed.rows, "id", "quantity")]
+    assert quantities == [5, 1, 10**19 - 2**63, 2**62 + 1, None, None]
+    assert tuples(replayed.lost, "seq", "field") == lost
+
+
+def test_a_strict_run_rolls_back_an_overflow_and_what_depends_on_its_log(spark):
+    products = product_table(spark, ("a", None, 3), ("b", 1, 3))
+    logs = [
+        [("b", "quantity_add", 5e18)],
+        [("a", "price_abs", 2), ("b", "quantity_add", 5e18)],
+        [("a", "price_percent", 1)],
+        [("b", "quantity_sub", 1e19), ("b", "quantity_add", 4)],
+    ]
+    rows = [(10 * n + at, *c, n, at) for n, log in enumerate(logs) for at, c in enumerate(log, 1)]
+    commands = frame(spark, rows, f"{COMMAND_SCHEMA}, file_no bigint, pos bigint")
+    failures = rolled_back_logs(products, commands)
+    assert tuples(failures) == [(1, 2, "b", "quantity_overflow"), (2, 1, "a", "price")]
+
+
+@pytest.mark.parametrize(("group_rows", "listed"), [(16, 10_000), (16, 2), (2**20, 10_000)])
+def test_no_digit_depends_on_which_names_count_as_hot(spark, monkeypatch, group_rows, listed):
+    products = product_table(spark, ("a", 1234.56, 5, 0), ("b", -0.1, 0, 1), ("c", None, 9, 0))
+    sets = [(seq, name, "price_abs", seq / 7) for seq, name in [(301, "b"), (303, "c"), (701, "c")]]
+    commands = random_log(spark, range(0, 1_500, 2), "abc")
+    commands = commands.union(frame(spark, sets, COMMAND_SCHEMA))
+    history = tuples(update_history(products, commands))
+    compacted = tuples(compact(net_effects(commands)))
+    for module in (skew, runs):
+        monkeypatch.setattr(module, "MAX_HEAVY_KEYS", listed)
+    with configured(spark, {GROUP_ROWS: str(group_rows)}):
+        replayed = sorted(dicts(replay(products, commands)), key=itemgetter("id"))
+        assert replayed == one_by_one(products, commands)
+        assert tuples(update_history(products, commands)) == history
+        assert tuples(compact(net_effects(commands))) == compacted
 
 
 def test_prices_round_exactly_as_they_do_one_command_at_a_time(spark):
@@ -180,7 +242,7 @@ def test_compacted_form(spark):
         *[("c", "price_percent", -2), ("d", "price_abs", 7), ("d", "price_percent", 1)],
         *[("e", "price_abs", 7), ("e", "remove", None), ("f", "restock", 1)],
     )
-    assert tuples(compact(commands)) == [
+    assert tuples(compact(net_effects(commands))) == [
         ("a", False, 3, 0, None, None, 5, -6),
         ("b", False, 2, None, 3.0, 1.5, None, None),
         ("c", False, 1, None, 1.0, 0.0, None, None),
@@ -215,19 +277,10 @@ def test_the_compacted_feed_does_what_the_feed_does(spark, data_dir):
 
 
 def test_applying_the_compacted_feed_equals_the_replay(spark, data_dir):
-    by_id = sorted(read_rows(data_dir, "stored_products"), key=itemgetter("id"), reverse=True)
-    first_prices = {row["name"]: row["price"] for row in by_id}
-    unpriced = {name for name, price in first_prices.items() if price is None or price < 0} - {None}
-    expected = [
-        row | {"price": None} if row["name"] in unpriced else row
-        for row in run_sql(data_dir, REPLAY_SQL)
-    ]
-    price = F.when(F.col("name").isin(*unpriced), None).otherwise(F.col("price"))
-    caught_up = products_replay_compacted(spark, data_dir)
-    assert_same_rows(caught_up.withColumn("price", price), expected)
+    assert_same_rows(products_replay_compacted(spark, data_dir), run_sql(data_dir, REPLAY_SQL))
 
 
-def test_a_net_change_fills_a_null_price_only_if_it_ignores_the_old_one(spark):
+def test_a_net_effect_fills_a_null_price_only_if_it_sets_one(spark):
     products = product_table(spark, ("set", None, 1), ("scaled", None, 1), ("wiped", None, 1))
     commands = log(
         spark,
@@ -235,5 +288,5 @@ def test_a_net_change_fills_a_null_price_only_if_it_ignores_the_old_one(spark):
         ("scaled", "price_percent", 1),
         ("wiped", "price_percent", -1),
     )
-    caught_up = apply_compacted(products, compact(commands))
-    assert tuples(caught_up, "name", "price") == [("scaled", None), ("set", 4.0), ("wiped", 1.0)]
+    caught_up = apply_net_effects(products, net_effects(commands))
+    assert tuples(caught_up, "name", "price") == [("scaled", None), ("set", 4.0), ("wiped", None)]

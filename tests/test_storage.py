@@ -39,6 +39,15 @@ def test_creating_a_table_again_keeps_its_rows(spark, tmp_path):
     assert tuples(again.read()) == [(0,), (0,), (1,)]
 
 
+def test_a_table_opens_at_its_latest_version_without_its_oldest_commit(spark, tmp_path):
+    table = Table.create_if_absent(spark, str(tmp_path), NUMBERS)
+    for _ in range(3):
+        table.commit(append={ROWS: spark.range(1)})
+    min((tmp_path / "_commits").glob("*.json")).unlink()
+    reopened = Table.existing(spark, str(tmp_path))
+    assert (reopened.version, reopened.read().count()) == (4, 3)
+
+
 def test_an_adopted_file_is_neither_copied_nor_changed(spark, tmp_path, odd_dir):
     source = Path(table_path(odd_dir, "stored_products"))
     before = source.read_bytes()
@@ -102,11 +111,19 @@ def test_a_document_keeps_order_nulls_and_script_and_replaces_its_predecessor(sp
 @pytest.mark.parametrize("length", [SHORT_RESULT_ROWS, 3 * SHORT_RESULT_ROWS])
 def test_a_list_of_any_length_is_exported_whole(spark, tmp_path, length):
     rows = spark.range(length).selectExpr(f"{length} - id AS pos", "id")
-    assert tuples(Warehouse(spark, str(tmp_path)).export_list("long", rows)) == tuples(rows)
+    assert tuples(Warehouse(spark, str(tmp_path)).export_list("long", rows, length)) == tuples(rows)
     exported = json.loads((tmp_path / "exports" / "long.json").read_text())
     assert exported == [{"id": id} for id in reversed(range(length))]
 
 
+def test_a_list_without_a_limit_is_written_by_tasks(spark, tmp_path, tight_limits):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = spark.range(90).selectExpr("id + 1 AS pos", "id")
+    warehouse.export_list("all", rows, None)
+    assert len(list(tmp_path.glob("exports/all/export-*/*.json"))) == 3
+    assert tuples(read_sorted_lines(spark, warehouse.export_path("all"))) == tuples(rows)
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     path = tmp_path / "list.json"
     write_document(spark, str(path), "earlier")

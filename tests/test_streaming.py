@@ -9,16 +9,20 @@ from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS
 from tallyhouse.plans.reruns import StoppingTable
 from tallyhouse.reports.reviews import ratings_by_name
 from tallyhouse.schemas import CHANGE_LOG, INCOMING_TRACKS, PRODUCTS, TRACKS
+from tallyhouse.sources.listing import list_entries
 from tallyhouse.sources.product_csv import HEADER
+from tallyhouse.storage.spans import read_span
 from tallyhouse.storage.tables import LAST_ID, QUARANTINE, ROWS
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming import log_activity, product_changes
 from tallyhouse.streaming.log_activity import HOURLY_ACTIVITY, follow_log_activity
 from tallyhouse.streaming.product_changes import follow_change_feed
 from tallyhouse.streaming.product_intake import intake_by_category, take_product_files
 from tallyhouse.streaming.review_ratings import RATING_TOTALS, take_review_files
 from tallyhouse.streaming.runner import parquet_stream
 from tallyhouse.streaming.track_inserts import STREAMED_TRACKS, follow_track_feed
-from tests.support import configured, frame, product_table, tuples, write_files
+from tests.brute_force.shop import Shop
+from tests.support import configured, dicts, frame, product_table, tuples, write_files
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -32,9 +36,9 @@ def warehouse(spark, tmp_path):
 def arrive(spark, tmp_path):
     """Adds rows to a feed, and returns the feed as a stream."""
 
-    def arrive(schema, *rows):
-        frame(spark, rows, schema).write.parquet(str(tmp_path / "feed"), mode="append")
-        return parquet_stream(spark, str(tmp_path / "feed"), schema)
+    def arrive(schema, *rows, files_per_batch=None):
+        frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / "feed"), mode="append")
+        return parquet_stream(spark, str(tmp_path / "feed"), schema, files_per_batch)
 
     return arrive
 
@@ -61,6 +65,60 @@ def test_a_late_log_takes_effect_at_its_place(spark, warehouse, arrive):
         after(*late)
 
 
+def watch_reads(monkeypatch, module):
+    """A list that gets the number of rows behind each of a module's reads of its archive."""
+    sizes = []
+
+    def read(*arguments):
+        rows = read_span(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, "read_span", read)
+    return sizes
+
+
+def test_a_batch_reads_only_what_it_overtakes(spark, warehouse, arrive, monkeypatch):
+    rows = product_table(spark, ("hot", 10, 3, 0), ("hot", 99, 99, 1))
+    warehouse.table(PRODUCTS).commit(append={ROWS: rows})
+    archived, seen = (watch_reads(monkeypatch, job) for job in (product_changes, log_activity))
+    changes = [("price_percent", 0.07), ("quantity_sub", 5)]
+    changes += [("price_percent", -0.03), ("quantity_add", 4)]
+    batches = [[] for _ in range(10)]
+    for seq in range(90):
+        # Two commands of every ten arrive a batch late.
+        day = seq // 10 + (seq % 10 in (2, 5))
+        batches[day].append((seq, seq, "hot", *changes[seq % 4], NOON, NOON + timedelta(days=day)))
+    for batch in batches:
+        arrive(CHANGE_LOG, *batch)
+    stream = arrive(CHANGE_LOG, files_per_batch=1)
+    queries = (
+        follow_change_feed(stream, warehouse.table(PRODUCTS)),
+        follow_log_activity(stream, warehouse.table(HOURLY_ACTIVITY)),
+    )
+    for query in queries:
+        query.awaitTermination()
+
+    commands = (dict(zip(CHANGE_LOG.names, command)) for command in sorted(sum(batches, [])))
+    replayed = dicts(warehouse.table(PRODUCTS).read().orderBy("id"))
+    assert replayed == Shop(dicts(rows)).apply_all(commands).rows()
+    assert len(archived) >= 9 and max(archived) <= 20
+    assert len(seen) >= 9 and not any(seen)
+
+
+def test_a_finished_subfolder_is_not_listed_again(spark, warehouse, tmp_path):
+    def after(files):
+        write_files(tmp_path / "landing", files)
+        take_product_files(str(tmp_path / "landing"), warehouse.table(PRODUCTS))
+        return [name for (name,) in tuples(warehouse.table(PRODUCTS).read(), "name")]
+
+    assert after({"1/a": f"{HEADER}\na", "1/_SUCCESS": "", "2/b": f"{HEADER}\nb"}) == ["a", "b"]
+    assert after({"2/c": f"{HEADER}\nc"}) == ["a", "b", "c"]
+    sealed = spark.read.parquet(f"{warehouse.table_path('products')}/streams/product_files/sealed")
+    listed = list_entries(spark, str(tmp_path / "landing"), skip=sealed)
+    assert tuples(listed, "file_name") == [("2/b",), ("2/c",)]
+
+
 def test_a_late_track_replaces_a_streamed_row_but_no_stored_one(spark, warehouse, arrive):
     stored = frame(spark, [(40, "A", "stored", 1, 2000)], TRACKS.schema)
     warehouse.table(TRACKS).commit(append={ROWS: stored}, facts={LAST_ID: 40})
