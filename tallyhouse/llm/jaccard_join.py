@@ -13,8 +13,7 @@ it: once single blocks are checked, the members of a bucket's largest class are
 """
 
 import hashlib
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +27,8 @@ from tallyhouse.llm.minhash import Banding, choose_banding, signatures
 from tallyhouse.llm.shards import ShardedCorpus
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import lookup
-from tallyhouse.settings import full_width
+from tallyhouse.operators.skew import heaviest, lookup
+from tallyhouse.settings import full_width, group_rows
 
 # Each text weighs this much more than its bytes, which bounds the texts of a block as well.
 _TEXT_WEIGHT = 2_048
@@ -161,9 +160,11 @@ def _bucket_entries(nodes: DataFrame, block_bytes: int) -> DataFrame:
     """The nodes that share a bucket, each in a ``block`` and with its ``share`` of one."""
     entries = nodes.select("node", "weight", F.posexplode("bands").alias(*_BUCKET))
     entries = entries.withColumn("share", F.least(F.col("weight") / block_bytes, F.lit(1.0)))
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), _block_count("blocks"))
-    shared = settle(sizes.where("size > 1").drop("size"))
-    placed = lookup(entries, shared, _BUCKET, "inner", spread_by=["node"])
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("rows"), _block_count("blocks"))
+    shared = settle(sizes.where("rows > 1"))
+    hashed = shared.withColumn("key_hash", F.xxhash64(*_BUCKET))
+    heavy = heaviest(hashed, group_rows(nodes.sparkSession))
+    placed = lookup(entries, shared.drop("rows"), _BUCKET, "inner", spread_by=["node"], heavy=heavy)
     return placed.withColumn("block", F.expr("pmod(xxhash64(node, band), blocks)"))
 
 
@@ -227,16 +228,25 @@ def _tiles(placed: DataFrame) -> DataFrame:
 def _check_tiles(
     corpus: ShardedCorpus, nodes: DataFrame, tiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Bring the texts to their tiles, many small tiles to a group, and check them."""
-    sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "nodes")
-    seats = tiles.select("tile", "band", sides).withColumn("node", F.explode("nodes")).drop("nodes")
-    wanted = nodes.join(seats.select("node").distinct(), "node", "left_semi")
-    texts = corpus.with_texts(wanted.select("rank.shard", "rank.row", "node", "copies", "bands"))
+    """Bring the texts to their tiles, many small tiles to a group, and check them.
+
+    The tiles that different bands cut from one set of similar texts tend to have the same lowest
+    node. Small ones are grouped by it, so that a text travels once for many of them.
+    """
     weight = tiles.agg(F.sum("weight")).first()[0] or 0
     groups = max(weight // _GROUP_BYTES, full_width(nodes.sparkSession))
+    home = F.expr(f"if(weight <= {_GROUP_BYTES // 4}, array(left[0], right[0]), array(tile))")
+    sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "nodes")
+    seated = (
+        tiles.select(F.pmod(F.xxhash64(home), F.lit(groups)).alias("group"), "tile", "band", sides)
+        .withColumn("node", F.explode("nodes"))
+        .groupBy("group", "node")
+        .agg(F.collect_list(F.struct("tile", "side", "band")).alias("seats"))
+    )
+    wanted = nodes.join(seated.select("node").distinct(), "node", "left_semi")
+    texts = corpus.with_texts(wanted.select("rank.shard", "rank.row", "node", "copies", "bands"))
     return (
-        seats.join(texts.drop("shard", "row"), "node")
-        .withColumn("group", F.pmod(F.xxhash64("tile"), F.lit(groups)))
+        seated.join(texts.drop("shard", "row"), "node")
         .groupBy("group")
         .applyInArrow(
             lambda rows: _check_group(rows, similarity), "node bigint, root bigint, links bigint"
@@ -245,45 +255,47 @@ def _check_tiles(
 
 
 def _check_group(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("tile", "side", "node")])
-    tile, side, band, node, copies = (
-        rows[name].to_numpy() for name in ("tile", "side", "band", "node", "copies")
-    )
+    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     keys = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    owner, ngrams = _ngram_sets(Texts(rows["text"]), similarity.ngram)
-    sizes = np.bincount(owner)
+    sizes, ngrams = _ngram_sets(Texts(rows["text"]), similarity.ngram)
     offsets = arrays.offsets_of(sizes)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for begin, end in pairwise([*np.flatnonzero(arrays.run_starts(tile)), len(rows)]):
-        seats, cells = slice(begin, end), slice(offsets[begin], offsets[end])
-        split = np.count_nonzero(side[seats] == 0)
-        left, right = slice(0, split), slice(split % (end - begin), end - begin)
-        shared = _shared_counts(owner[cells] - begin, ngrams[cells], left, right)
-        union = sizes[seats][left, None] + sizes[seats][right] - shared
-        linked = shared / union >= similarity.threshold
+    for members, left, right, band in _tiles_in(rows["seats"].combine_chunks()):
+        owner, at = arrays.ranges(offsets[members], sizes[members])
+        shared = _shared_counts(owner, ngrams[at], left, right)
+        a, b = members[left], members[right]
+        linked = shared / (sizes[a, None] + sizes[b] - shared) >= similarity.threshold
         if left == right:
             linked = np.triu(linked, 1)
         if not linked.any():
             continue
         # A pair belongs to the first band that it shares, so it is counted once.
-        for earlier in keys[seats, : band[begin]].T:
-            linked &= earlier[left, None] != earlier[right]
-        a, b = np.nonzero(linked)
-        b += right.start
-        np.add.at(links[seats], a, copies[seats][b])
-        np.add.at(links[seats], b, copies[seats][a])
-        root[seats] = begin + _lowest_connected(a, b, end - begin)
+        for earlier in keys.T[:band]:
+            linked &= earlier[a, None] != earlier[b]
+        a, b = (side[index] for side, index in zip((a, b), np.nonzero(linked), strict=True))
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        root = _connected(root, a, b)
     return pa.table({"node": node, "root": node[root], "links": links}).filter(links > 0)
 
 
+def _tiles_in(seats: pa.ListArray) -> Iterator[tuple[np.ndarray, slice, slice, int]]:
+    """Each tile's rows, which of those are on its left and its right side, and its band."""
+    tile, side, band = (field.to_numpy() for field in seats.flatten().flatten())
+    row, order = seats.value_parent_indices().to_numpy(), np.lexsort((side, tile))
+    for taken in np.split(order, np.flatnonzero(arrays.run_starts(tile[order]))[1:]):
+        split = np.count_nonzero(side[taken] == 0)
+        yield row[taken], slice(0, split), slice(split % len(taken), len(taken)), band[taken[0]]
+
+
 def _ngram_sets(texts: Texts, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and n-gram, by text. N-grams are numbered by their very words."""
+    """The size of each text's set, and all sets end to end. N-grams are numbered by their words."""
     words = texts.tokens()
     owner, first = arrays.ranges(words.offsets[:-1], _ngram_counts(words.counts(), ngram))
     last = np.minimum(first + ngram, words.offsets[owner + 1]) - 1
     pairs = np.sort(owner << 32 | arrays.distinct_strings(words.phrases(first, last))[1])
     pairs = pairs[arrays.run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return texts.total(pairs >> 32), pairs & 0xFFFFFFFF
 
 
 def _shared_counts(owner: np.ndarray, ngrams: np.ndarray, left: slice, right: slice) -> np.ndarray:
@@ -301,13 +313,11 @@ def _shared_counts(owner: np.ndarray, ngrams: np.ndarray, left: slice, right: sl
     return shared
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest that the edges connect it to."""
-    root = np.arange(size)
-    while len(a):
+def _connected(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Update the lowest row that each row is connected to, for further edges."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
     return root
