@@ -64,12 +64,10 @@ class ProductReport:
     """The four product analyses, computed once from one state of the table."""
 
     def __init__(self, products: DataFrame) -> None:
-        categories = _category_statistics(products, ["price", "quantity"])
-        self._categories, self._top, (self._mean, self._dear) = side_by_side(
+        self._top, (self._categories, self._mean, self._dear) = side_by_side(
             products.sparkSession,
-            lambda: ranked_summary(categories, ["category"]),
             lambda: hold(most_updated_names(products)),
-            lambda: _mean_and_most_updated_above_it(products),
+            lambda: _price_analyses(products),
         )
 
     def document(self) -> Document:
@@ -147,10 +145,13 @@ def price_tiers(products: DataFrame) -> DataFrame:
     return products.sparkSession.createDataFrame(pa.Table.from_pylist(tiers, _TIER_SCHEMA))
 
 
-def _mean_and_most_updated_above_it(products: DataFrame) -> tuple[float | None, DataFrame]:
-    mean = mean_price(products).first().avg_price
+def _price_analyses(products: DataFrame) -> tuple[DataFrame, float | None, DataFrame]:
+    """The categories, the mean price that their totals give, and the most updated rows above it."""
+    categories = ranked_summary(_category_statistics(products, ["price", "quantity"]), ["category"])
+    overall = "greatest(min(minimum), least(try_divide(sum(total), sum(filled)), max(maximum)))"
+    ((mean,),) = categories.select("price.*").coalesce(1).selectExpr(overall).collect()
     dear = most_updated(products.where(F.col("price") > F.lit(mean)))
-    return mean, hold(dear.select("pos", "name", "update_count", "price"))
+    return categories, mean, hold(dear.select("pos", "name", "update_count", "price"))
 
 
 def _category_statistics(products: DataFrame, fields: Sequence[str]) -> DataFrame:

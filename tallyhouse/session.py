@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Most small probes find nothing, and would take several jobs to widen to all partitions.
+    "spark.sql.limit.initialNumPartitions": "32",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and streams repeat many similar plans. These two let them share the generated code.

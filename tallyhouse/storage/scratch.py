@@ -18,6 +18,11 @@ from tallyhouse.storage.files import NewFolder, unique_path
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A result with no more rows than this is not worth a table of its own.
 SHORT_RESULT_ROWS = 1_000
+_STAGE_OPTIONS = {
+    # Dictionaries slow the write down, and make the files look far smaller than their rows.
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _root_lock = threading.Lock()
@@ -36,8 +41,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    # Dictionaries slow the write down, and make the files look far smaller than their rows.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_STAGE_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
