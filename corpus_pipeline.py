@@ -6,6 +6,9 @@ exactly the columns they were given, whatever these are called, so an empty inpu
 output. Texts are processed whole. Nulls outside ``doc_id`` and ``text`` are passed on.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tallyhouse.llm.frames import settle
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.quality import fit_log_ratios, judge_quality
 from tallyhouse.llm.queries import RANKS_FILE, read_corpus_table, tokenizer_path, trusted_documents
+from tallyhouse.session import create_session
 from tallyhouse.storage.scratch import scratch_path, scratch_scope
 
 
@@ -85,6 +89,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and leave nothing in scratch space."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("dataset", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments, spark = parser.parse_args(argv), create_session()
+    with scratch_scope(spark):
+        run(spark, arguments.dataset).write.parquet(arguments.output)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Keep each whole row in ``document``, where no result column can replace a part of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
