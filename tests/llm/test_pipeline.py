@@ -45,8 +45,11 @@ def dataset(spark, tmp_path_factory, tokenizer_dir):
     return str(folder)
 
 
-def test_planted_cases_go_and_clean_documents_arrive_unchanged(spark, dataset):
-    rows = decode_ids(corpus_pipeline.run(spark, dataset), tokenizer_path(RANKS_FILE)).collect()
+def test_planted_cases_go_and_clean_documents_stay(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda: spark)
+    corpus_pipeline.main([dataset, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    rows = decode_ids(written, tokenizer_path(RANKS_FILE)).collect()
     expected = {**dict(enumerate(CLEAN)), 105: PLANTED[105], 106: f"{BEFORE} {AFTER}"}
     assert in_order((row.doc_id, row.text) for row in rows) == in_order(expected.items())
     for row in rows:

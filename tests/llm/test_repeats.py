@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import groupby
 
 import duckdb
@@ -19,6 +20,7 @@ from tallyhouse.llm.block_repeats import remove_repeated_words
 from tallyhouse.llm.suffix_array import maximal_repeats
 from tallyhouse.llm.suffix_repeats import remove_repeated_bytes, repeat_groups
 from tests.llm.corpora import corpus, in_order, prose, tangled_rows, words_of
+from tests.test_recovery import LOSSES
 
 
 def removal_marks(sequences, window):
@@ -77,6 +79,19 @@ def test_repeated_bytes_are_removed_exactly(spark, any_shards, min_bytes):
     assert all(without_spans(row) == row.kept_bytes for row in found)
 
 
+def test_answers_still_fit_their_shards_after_shuffle_output_is_lost(spark):
+    rows = tangled_rows()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: remove_repeated_words(corpus(spark, rows)).collect())
+        for _ in range(LOSSES):
+            wait([running], timeout=0.8)
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        found = running.result()
+    got = [(row.doc_id, row.n_words, row.n_removed, words_of(row.kept_text)) for row in found]
+    assert in_order(got) == in_order(expected_words(rows, 13))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.text("ab\x00", min_size=1, max_size=9), st.booleans()), st.integers(1, 4))
 def test_the_interval_scan_finds_every_maximal_repeat_with_all_occurrences(copied, min_length):
