@@ -25,10 +25,12 @@ from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import settle
 from tallyhouse.llm.minhash import Banding, choose_banding, signatures
 from tallyhouse.llm.shards import ShardedCorpus
-from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.texts import Texts, Tokens
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.numbering import reserve_numbers
 from tallyhouse.operators.skew import heaviest, lookup
 from tallyhouse.settings import full_width, group_rows
+from tallyhouse.storage.scratch import scratch_path, scratch_scope
 
 # Each text weighs this much more than its bytes, which bounds the texts of a block as well.
 _TEXT_WEIGHT = 2_048
@@ -53,6 +55,12 @@ class Similarity(NamedTuple):
     hashes: int = 192
     block_bytes: int = 2 << 20
 
+    def banding(self) -> Banding:
+        """The bands and rows that reach the recall. The defaults give 31 bands of 6 rows."""
+        if self.ngram < 1:
+            raise ValueError("an n-gram has at least one word")
+        return choose_banding(self.threshold, self.recall, self.hashes)
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``class_id``, ``class_size`` and ``n_links``, and nothing else.
@@ -75,20 +83,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     That is the row with the lowest ``doc_id``; among equal ids, the lowest SHA-256 of the text.
     """
-    corpus = ShardedCorpus(docs)
-    classified = _classify(corpus, similarity, _connecting_links)
-    return corpus.documents(settle(classified.where("row = head")))
+    corpus, path = ShardedCorpus(docs), scratch_path(docs.sparkSession, "heads")
+    with scratch_scope(docs.sparkSession):
+        classified = _classify(corpus, similarity, _connecting_links)
+        heads = settle(classified.where("row = head").select("shard", "row"), path)
+    return corpus.documents(heads)
 
 
 def _classify(
     corpus: ShardedCorpus, similarity: Similarity, find: Callable[[DataFrame, _Check], DataFrame]
 ) -> DataFrame:
-    if similarity.ngram < 1:
-        raise ValueError("an n-gram has at least one word")
-    banding = choose_banding(similarity.threshold, similarity.recall, similarity.hashes)
     rows = settle(
         corpus.findings(
-            lambda shard: _sketch(shard.texts, similarity.ngram, banding),
+            lambda shard: _sketch(shard.texts, similarity),
             "digest binary, weight bigint, bands array<bigint>",
         )
     ).withColumn("digest", F.expr("if(size(bands) > 0, digest, binary(string(row)))"))
@@ -129,10 +136,22 @@ def _classify(
     return lookup(ids, by_text, ["digest"], "inner", spread_by=["row"])
 
 
-def _sketch(texts: Texts, ngram: int, banding: Banding) -> list:
-    """Each text's index, digest, weight and band keys. A text without words has no keys."""
+def _sketch(texts: Texts, similarity: Similarity) -> list:
+    """Each text's index, digest, weight and band keys."""
     words = texts.tokens()
-    counts = words.counts()
+    keys = _band_keys(words, similarity)
+    key_counts = (words.counts() > 0) * keys.shape[1]
+    return [
+        np.arange(len(texts)),
+        [hashlib.sha256(text).digest() for text in texts.column.to_pylist()],
+        texts.stop - texts.start + _TEXT_WEIGHT,
+        pa.ListArray.from_arrays(arrays.offsets_of(key_counts), keys.ravel()),
+    ]
+
+
+def _band_keys(words: Tokens, similarity: Similarity) -> np.ndarray:
+    """A row of keys for each text that has a word."""
+    counts, ngram, banding = words.counts(), similarity.ngram, similarity.banding()
     # Zeros after each text let a short one have a single, padded n-gram.
     padded = np.insert(words.hashes, np.repeat(words.offsets[1:], ngram - 1), 0)
     sizes = _ngram_counts(counts, ngram)
@@ -143,13 +162,7 @@ def _sketch(texts: Texts, ngram: int, banding: Banding) -> list:
         banding.bands * banding.rows,
         lambda permuted: np.minimum.reduceat(permuted, starts),
     )
-    keys = banding.keys(minima).view(np.int64).ravel()
-    return [
-        np.arange(len(texts)),
-        [hashlib.sha256(text).digest() for text in texts.column.to_pylist()],
-        texts.stop - texts.start + _TEXT_WEIGHT,
-        pa.ListArray.from_arrays(arrays.offsets_of((sizes > 0) * banding.bands), keys),
-    ]
+    return banding.keys(minima).view(np.int64)
 
 
 def _ngram_counts(word_counts: np.ndarray, ngram: int) -> np.ndarray:
@@ -231,22 +244,22 @@ def _check_tiles(
     """Bring the texts to their tiles, many small tiles to a group, and check them.
 
     The tiles that different bands cut from one set of similar texts tend to have the same lowest
-    node. Small ones are grouped by it, so that a text travels once for many of them.
+    node. Groups are filled in that order, so that a text travels once for many of its tiles.
     """
-    weight = tiles.agg(F.sum("weight")).first()[0] or 0
-    groups = max(weight // _GROUP_BYTES, full_width(nodes.sparkSession))
-    home = F.expr(f"if(weight <= {_GROUP_BYTES // 4}, array(left[0], right[0]), array(tile))")
+    homed = tiles.withColumn("home", F.expr("left[0]"))
+    laid_out, weight = reserve_numbers(homed, ["home", "tile"], "weight", "before")
     sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "nodes")
     seated = (
-        tiles.select(F.pmod(F.xxhash64(home), F.lit(groups)).alias("group"), "tile", "band", sides)
+        laid_out.select(F.expr(f"int(before DIV {_GROUP_BYTES}) AS group"), "tile", "band", sides)
         .withColumn("node", F.explode("nodes"))
         .groupBy("group", "node")
         .agg(F.collect_list(F.struct("tile", "side", "band")).alias("seats"))
     )
     wanted = nodes.join(seated.select("node").distinct(), "node", "left_semi")
-    texts = corpus.with_texts(wanted.select("rank.shard", "rank.row", "node", "copies", "bands"))
+    texts = corpus.with_texts(wanted.select("rank.shard", "rank.row", "node", "copies"))
     return (
         seated.join(texts.drop("shard", "row"), "node")
+        .repartitionById(min(weight // _GROUP_BYTES + 1, full_width(nodes.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(
             lambda rows: _check_group(rows, similarity), "node bigint, root bigint, links bigint"
@@ -256,8 +269,10 @@ def _check_tiles(
 
 def _check_group(rows: pa.Table, similarity: Similarity) -> pa.Table:
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    keys = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    sizes, ngrams = _ngram_sets(Texts(rows["text"]), similarity.ngram)
+    words = Texts(rows["text"]).tokens()
+    # Computing the keys of these few texts again is cheaper than shuffling the keys of all.
+    keys = _band_keys(words, similarity)
+    sizes, ngrams = _ngram_sets(words, similarity.ngram)
     offsets = arrays.offsets_of(sizes)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for members, left, right, band in _tiles_in(rows["seats"].combine_chunks()):
@@ -288,14 +303,13 @@ def _tiles_in(seats: pa.ListArray) -> Iterator[tuple[np.ndarray, slice, slice, i
         yield row[taken], slice(0, split), slice(split % len(taken), len(taken)), band[taken[0]]
 
 
-def _ngram_sets(texts: Texts, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngram_sets(words: Tokens, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The size of each text's set, and all sets end to end. N-grams are numbered by their words."""
-    words = texts.tokens()
     owner, first = arrays.ranges(words.offsets[:-1], _ngram_counts(words.counts(), ngram))
     last = np.minimum(first + ngram, words.offsets[owner + 1]) - 1
     pairs = np.sort(owner << 32 | arrays.distinct_strings(words.phrases(first, last))[1])
     pairs = pairs[arrays.run_starts(pairs)]
-    return texts.total(pairs >> 32), pairs & 0xFFFFFFFF
+    return np.bincount(pairs >> 32), pairs & 0xFFFFFFFF
 
 
 def _shared_counts(owner: np.ndarray, ngrams: np.ndarray, left: slice, right: slice) -> np.ndarray:
