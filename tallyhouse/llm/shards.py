@@ -30,7 +30,9 @@ from tallyhouse.storage.scratch import scratch_path
 
 SHARD_BYTES = "spark.tallyhouse.llm.shardBytes"
 _DEFAULT_SHARD_BYTES = 4 << 20
-_SMALL_SHARD_BYTES = 1 << 16
+_SMALL_SHARD_BYTES = 1 << 18
+_USUAL_COMPRESSION = 2
+_BUCKETS_PER_PARTITION = 8
 
 # The addressee of each entry, in ascending order, and the entries' columns by name.
 Entries = tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]
@@ -78,13 +80,14 @@ class ShardedCorpus:
             for index, name in enumerate(self._names)
         ]
         is_marked = F.lit(False) if marked is None else marked.eqNullSafe(True)
+        shard_bytes, self._buckets = _layout(docs)
         rows = docs.select("*", F.col("doc_id").cast("bigint"), is_marked)
         rows = rows.toDF(*self._stored, "doc_id", "marked").withColumns(
-            {"shard": _shard_number(_shard_bytes(docs)), "row": F.monotonically_increasing_id()}
+            {"shard": _shard_number(shard_bytes), "row": F.monotonically_increasing_id()}
         )
         # Parquet cannot store a column that has no type.
         typed = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "void"}
-        self._rows = _bucketed(rows.withColumns(typed), "shard")
+        self._rows = _bucketed(rows.withColumns(typed), "shard", self._buckets)
         self.count = max(self._rows.select("shard").distinct().count(), 1)
 
     def exchange(
@@ -108,7 +111,10 @@ class ShardedCorpus:
             return _parcels(parcels["to"][0].as_py(), *answer(Inbox(parcels)))
 
         asked = self._by_shard(ask_shard, ["text"], _parcel_schema(questions), known)
-        return settle(asked.groupBy("to").applyInArrow(answer_range, _parcel_schema(answers)))
+        # Ranges are numbered from 0, so they can be dealt out in turn, more evenly than by hash.
+        numbered = asked.withColumn("to", F.col("to").cast("int"))
+        dealt = numbered.repartitionById(min(self.count, self._buckets), "to")
+        return settle(dealt.groupBy("to").applyInArrow(answer_range, _parcel_schema(answers)))
 
     def annotate(
         self, compute: Callable[..., Sequence], schema: str, *known: DataFrame
@@ -175,14 +181,20 @@ class ShardedCorpus:
         return shards.cogroup(parcels.groupBy("to")).applyInArrow(with_answers, schema)
 
 
-def _shard_bytes(docs: DataFrame) -> int:
-    """The configured size, or less if a small corpus would leave cores idle."""
-    spark = docs.sparkSession
+def _layout(docs: DataFrame) -> tuple[int, int]:
+    """The size of a shard, and enough buckets for each to get about one.
+
+    Shards are smaller than configured if a small corpus would otherwise leave cores idle.
+    """
+    spark, stored_bytes = docs.sparkSession, size_in_bytes(docs)
     configured = int(spark.conf.get(SHARD_BYTES, str(_DEFAULT_SHARD_BYTES)))
     if not 0 < configured <= 1 << 30:
         raise ValueError(f"{SHARD_BYTES} must be between 1 and 2^30, not {configured}")
-    share = size_in_bytes(docs) // (2 * spark.sparkContext.defaultParallelism)
-    return min(configured, max(share, _SMALL_SHARD_BYTES))
+    cores, text_bytes = spark.sparkContext.defaultParallelism, stored_bytes * _USUAL_COMPRESSION
+    shard_bytes = min(configured, max(text_bytes // (3 * cores), _SMALL_SHARD_BYTES))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    most = min(_BUCKETS_PER_PARTITION * full_width(spark), allowed)
+    return shard_bytes, min(max(text_bytes // shard_bytes, cores), most)
 
 
 def _shard_number(shard_bytes: int) -> Column:
@@ -199,11 +211,10 @@ def _shard_number(shard_bytes: int) -> Column:
     return shard_number.asNondeterministic()(F.octet_length("text").cast("bigint"))
 
 
-def _bucketed(rows: DataFrame, key: str) -> DataFrame:
+def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Write a bucketed table and return its scan. The catalog lists it only while that is made."""
     spark = rows.sparkSession
     name = f"tallyhouse_shards_{uuid.uuid4().hex}"
-    buckets = min(full_width(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.write.bucketBy(buckets, key).option("parquet.enable.dictionary", False)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "shards"), compression="zstd")
     try:
