@@ -9,6 +9,7 @@ records where each part starts. It is written last, and a store without it canno
 """
 
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -111,6 +112,8 @@ def _token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
