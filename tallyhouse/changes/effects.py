@@ -13,9 +13,10 @@ An effect is a struct of:
 - ``is_available``: the flag it sets, or null.
 - ``price_floor``, ``price_factor``: null if it leaves the price alone. With a floor but no factor,
   it sets the price, even one that was null.
-- ``quantity_floor``, ``quantity_delta``, ``quantity_peak``: wide, exact numbers, or null if it
-  leaves the quantity alone. The peak is the most that the quantity rises on the way. A quantity
-  that would pass 64 bits there cannot be stored and becomes null; any fall lands on the floor.
+- ``quantity_floor``, ``quantity_delta``, ``quantity_peak``: null if it leaves the quantity alone.
+  The peak is the most that the quantity rises on the way. A quantity that would pass 64 bits there
+  cannot be stored and becomes null; any fall lands on the floor. A single command keeps its param
+  as a double, and all arithmetic is done on wide, exact decimals.
 
 A run is an array of effects in ``seq`` order.
 """
@@ -43,10 +44,7 @@ def effect_of_command() -> Column:
     """The effect of a valid command with a known method."""
     moves = f"method IN ('{QUANTITY_ADD}', '{QUANTITY_SUB}')"
     signed = f"if(method = '{QUANTITY_SUB}', -param, param)"
-    signed = f"greatest(least({signed}, {_BEYOND}D), -{_BEYOND}D)"
-    # A direct cast would keep only the 17 digits that the double prints with.
-    exact = f"bigint({signed} / {2**32}D) * {2**32}BD + bigint({signed} % {2**32}D)"
-    delta = f"CAST(if({moves}, {exact}, NULL) AS {_WIDE})"
+    delta = f"if({moves}, greatest(least({signed}, {_BEYOND}D), -{_BEYOND}D), NULL)"
     return F.expr(f"""struct(
         seq,
         bigint(method != '{REMOVE}') AS updates,
@@ -55,7 +53,7 @@ def effect_of_command() -> Column:
         CASE method WHEN '{PRICE_ABS}' THEN greatest({FLOOR}, param)
                     WHEN '{PRICE_PERCENT}' THEN {FLOOR} END AS price_floor,
         CASE method WHEN '{PRICE_PERCENT}' THEN 1 + param END AS price_factor,
-        CAST(if({moves}, {FLOOR}, NULL) AS {_WIDE}) AS quantity_floor,
+        if({moves}, {FLOOR}L, NULL) AS quantity_floor,
         {delta} AS quantity_delta,
         {delta} AS quantity_peak)""")
 
@@ -71,9 +69,9 @@ def price_after(price: Column, effect: Column) -> Column:
 
 def quantity_after(quantity: Column, effect: Column) -> Column:
     """The quantity that an effect makes of ``quantity``."""
-    moved = F.greatest(effect.quantity_floor, quantity + effect.quantity_delta).try_cast("bigint")
-    fits = quantity + effect.quantity_peak <= MAX_QUANTITY
-    return F.when(effect.quantity_floor.isNull(), quantity).when(fits, moved)
+    moved = F.greatest(effect.quantity_floor, quantity + _wide(effect.quantity_delta))
+    fits = quantity + _wide(effect.quantity_peak) <= MAX_QUANTITY
+    return F.when(effect.quantity_floor.isNull(), quantity).when(fits, moved.try_cast("bigint"))
 
 
 def update_total(run: Column) -> Column:
@@ -131,15 +129,23 @@ def _then_price(so_far: Column, effect: Column) -> Column:
 
 
 def _then_quantity(so_far: Column, effect: Column) -> Column:
+    delta, peak = _wide(effect.quantity_delta), _wide(effect.quantity_peak)
     # If even the lowest quantity so far would overflow, every quantity does.
-    always = F.when(so_far.floor + effect.quantity_peak > MAX_QUANTITY, F.expr(f"{_BEYOND}BD"))
+    always = F.when(so_far.floor + peak > MAX_QUANTITY, F.expr(f"{_BEYOND}BD"))
     return F.struct(
-        F.greatest(effect.quantity_floor, so_far.floor + effect.quantity_delta).alias("floor"),
-        (so_far.delta + effect.quantity_delta).alias("delta"),
-        F.greatest(so_far.peak, so_far.delta + effect.quantity_peak, always).alias("peak"),
+        F.greatest(effect.quantity_floor, so_far.floor + delta).alias("floor"),
+        (so_far.delta + delta).alias("delta"),
+        F.greatest(so_far.peak, so_far.delta + peak, always).alias("peak"),
     )
 
 
+def _wide(whole: Column) -> Column:
+    """A whole number as a decimal. A direct cast would keep only 17 digits of a double."""
+    low = whole % 2**32
+    high = ((whole - low) / 2**32).cast("decimal(26, 0)")
+    return (high * 2**32 + low.cast("bigint")).cast(_WIDE)
+
+
 def _times(a: Column, b: Column) -> Column:
     """A product in which 0 wins over a value that has overflowed to infinity."""
     return F.nanvl(a * b, F.lit(0.0))
