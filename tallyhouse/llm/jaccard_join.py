@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import settle
-from tallyhouse.llm.minhash import Banding, choose_banding, signatures
+from tallyhouse.llm.minhash import Banding, band_keys, choose_banding, ngram_counts
 from tallyhouse.llm.shards import ShardedCorpus
 from tallyhouse.llm.texts import Texts, Tokens
 from tallyhouse.operators.components import connected_components
@@ -139,7 +139,7 @@ def _classify(
 def _sketch(texts: Texts, similarity: Similarity) -> list:
     """Each text's index, digest, weight and band keys."""
     words = texts.tokens()
-    keys = _band_keys(words, similarity)
+    keys = band_keys(words, similarity.ngram, similarity.banding()).view(np.int64)
     key_counts = (words.counts() > 0) * keys.shape[1]
     return [
         np.arange(len(texts)),
@@ -149,26 +149,6 @@ def _sketch(texts: Texts, similarity: Similarity) -> list:
     ]
 
 
-def _band_keys(words: Tokens, similarity: Similarity) -> np.ndarray:
-    """A row of keys for each text that has a word."""
-    counts, ngram, banding = words.counts(), similarity.ngram, similarity.banding()
-    # Zeros after each text let a short one have a single, padded n-gram.
-    padded = np.insert(words.hashes, np.repeat(words.offsets[1:], ngram - 1), 0)
-    sizes = _ngram_counts(counts, ngram)
-    first = arrays.ranges(arrays.offsets_of(counts + ngram - 1)[:-1], sizes)[1]
-    starts = arrays.offsets_of(sizes)[:-1][sizes > 0]
-    minima = signatures(
-        arrays.window_hashes(padded, ngram)[first],
-        banding.bands * banding.rows,
-        lambda permuted: np.minimum.reduceat(permuted, starts),
-    )
-    return banding.keys(minima).view(np.int64)
-
-
-def _ngram_counts(word_counts: np.ndarray, ngram: int) -> np.ndarray:
-    return np.maximum(word_counts - ngram + 1, word_counts > 0)
-
-
 def _bucket_entries(nodes: DataFrame, block_bytes: int) -> DataFrame:
     """The nodes that share a bucket, each in a ``block`` and with its ``share`` of one."""
     entries = nodes.select("node", "weight", F.posexplode("bands").alias(*_BUCKET))
@@ -271,7 +251,7 @@ def _check_group(rows: pa.Table, similarity: Similarity) -> pa.Table:
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     words = Texts(rows["text"]).tokens()
     # Computing the keys of these few texts again is cheaper than shuffling the keys of all.
-    keys = _band_keys(words, similarity)
+    keys = band_keys(words, similarity.ngram, similarity.banding())
     sizes, ngrams = _ngram_sets(words, similarity.ngram)
     offsets = arrays.offsets_of(sizes)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -305,7 +285,7 @@ def _tiles_in(seats: pa.ListArray) -> Iterator[tuple[np.ndarray, slice, slice, i
 
 def _ngram_sets(words: Tokens, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The size of each text's set, and all sets end to end. N-grams are numbered by their words."""
-    owner, first = arrays.ranges(words.offsets[:-1], _ngram_counts(words.counts(), ngram))
+    owner, first = arrays.ranges(words.offsets[:-1], ngram_counts(words.counts(), ngram))
     last = np.minimum(first + ngram, words.offsets[owner + 1]) - 1
     pairs = np.sort(owner << 32 | arrays.distinct_strings(words.phrases(first, last))[1])
     pairs = pairs[arrays.run_starts(pairs)]

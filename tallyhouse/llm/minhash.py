@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.texts import Tokens
 
 
 class Banding(NamedTuple):
@@ -54,3 +55,24 @@ def signatures(
     short = shingles.astype(np.uint32) | 1
     multipliers = arrays.mix(np.arange(size)).astype(np.uint32) | 1
     return np.ascontiguousarray(np.stack([minima(short * each) for each in multipliers]).T)
+
+
+def band_keys(words: Tokens, ngram: int, banding: Banding) -> np.ndarray:
+    """A row of keys for each text that has a word, from its set of ``ngram``-word shingles."""
+    counts = words.counts()
+    # Zeros after each text let a short one have a single, padded n-gram.
+    padded = np.insert(words.hashes, np.repeat(words.offsets[1:], ngram - 1), 0)
+    sizes = ngram_counts(counts, ngram)
+    first = arrays.ranges(arrays.offsets_of(counts + ngram - 1)[:-1], sizes)[1]
+    starts = arrays.offsets_of(sizes)[:-1][sizes > 0]
+    minima = signatures(
+        arrays.window_hashes(padded, ngram)[first],
+        banding.bands * banding.rows,
+        lambda permuted: np.minimum.reduceat(permuted, starts),
+    )
+    return banding.keys(minima)
+
+
+def ngram_counts(word_counts: np.ndarray, ngram: int) -> np.ndarray:
+    """How many shingles texts of so many words have. Any text with a word has at least one."""
+    return np.maximum(word_counts - ngram + 1, word_counts > 0)
