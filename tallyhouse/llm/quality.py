@@ -3,6 +3,9 @@
 Both are multinomials over hashed unigrams and bigrams of words and symbol runs, as in Xie et al.,
 "Data selection for language models via importance resampling", 2023. A document's score is its
 log-likelihood ratio per n-gram. Nothing is sampled: every document is held against one threshold.
+
+A text that is copied often would swell its own n-grams on the corpus side, and so be rejected for
+its popularity alone. Copies and near copies therefore share the weight of a few documents.
 """
 
 from typing import NamedTuple
@@ -14,10 +17,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import annotate, draw, spread, sum_counts
+from tallyhouse.llm.minhash import Banding, band_keys
 from tallyhouse.llm.texts import WORDS_AND_SYMBOLS, Texts, Tokens
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
+# Copies are counted in a fixed table of cells, which MinHash bands of five-token shingles address.
+_CELL_BITS = 18
+_COPY_NGRAM = 5
+_COPY_BANDING = Banding(bands=8, rows=4)
+_FULLY_COUNTED_COPIES = 4
+# Weights are whole numbers, so that their sums do not depend on partitioning.
+_FULL_WEIGHT = 1 << 16
 _IS_SYMBOL = bytes(value in b"#*$%&|<>" for value in range(256))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -44,22 +55,25 @@ def fit_log_ratios(
 
     Both sides get the same smoothing relative to their size: ``prior`` per bucket on the trusted
     side. A bucket too rare to judge then has a ratio near 1, and without trusted text all have.
-    Null ids are never trusted, and a repeated document counts each time.
+    Null ids are never trusted. Repeated rows are copies, and weigh as such on both sides.
     """
     ids = trusted.select("doc_id").dropna().distinct()
     # Drawing twice the sample first bounds what the limit has to merge.
     share = 2 * sample_rows / max(ids.count(), 1)
     drawn = ids.where(draw("doc_id") < share).orderBy(draw("doc_id"), "doc_id").limit(sample_rows)
-    flagged = spread(docs.select("doc_id", "text")).join(
-        F.broadcast(drawn.withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
+    docs = spread(docs.select("doc_id", "text"))
+    flagged = docs.join(F.broadcast(drawn.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    cell_weights = _cell_weights(docs)
 
     def count(texts: Texts, rows: pa.RecordBatch) -> np.ndarray:
-        owner, buckets = _ngram_buckets(texts)
+        tokens, weights = _model_tokens(texts), np.zeros(len(texts))
+        weights[tokens.counts() > 0] = cell_weights[_copy_cells(tokens)].min(axis=1)
+        owner, buckets = _ngram_buckets(tokens)
         side = rows["trusted"].is_valid().to_numpy(zero_copy_only=False) * _BUCKETS
-        return np.bincount(side[owner] + buckets, minlength=2 * _BUCKETS)
+        return np.bincount(side[owner] + buckets, weights[owner], 2 * _BUCKETS).astype(np.int64)
 
-    others, target = sum_counts(flagged, count, 2 * _BUCKETS, F.col("trusted")).reshape(2, -1)
+    totals = sum_counts(flagged, count, 2 * _BUCKETS, F.col("trusted"))
+    others, target = totals.reshape(2, -1) / _FULL_WEIGHT
     corpus = others + target
     expected = corpus * (target.sum() / max(corpus.sum(), 1))
     return np.log((target + prior) / (expected + prior))
@@ -85,7 +99,7 @@ def judge_quality(
         words = texts.tokens()
         continuation_bytes = texts.owner(np.flatnonzero(texts.data >> 6 == 2))
         symbols = np.flatnonzero(np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool))
-        owner, buckets = _ngram_buckets(texts)
+        owner, buckets = _ngram_buckets(_model_tokens(texts))
         return [
             words.counts(),
             texts.total(words.owners(), words.stop - words.start) - texts.total(continuation_bytes),
@@ -103,12 +117,31 @@ def judge_quality(
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
-def _ngram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _model_tokens(texts: Texts) -> Tokens:
+    return texts.tokens(WORDS_AND_SYMBOLS, lower=True)
+
+
+def _copy_cells(tokens: Tokens) -> np.ndarray:
+    """A cell per band for each text that has a token. Near copies share at least one of them."""
+    return (band_keys(tokens, _COPY_NGRAM, _COPY_BANDING) >> 64 - _CELL_BITS).view(np.int64)
+
+
+def _cell_weights(docs: DataFrame) -> np.ndarray:
+    """What a document may weigh in each cell: fully, unless far more than usual crowd into it."""
+
+    def count(texts: Texts, _: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(_copy_cells(_model_tokens(texts)).ravel(), minlength=1 << _CELL_BITS)
+
+    sizes = sum_counts(docs, count, 1 << _CELL_BITS)
+    usual = _FULLY_COUNTED_COPIES + 2 * np.median(sizes)
+    return np.ceil(_FULL_WEIGHT * usual / np.maximum(sizes, usual)).astype(np.int32)
+
+
+def _ngram_buckets(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every unigram and bigram.
 
     All bigrams of one token twice count as the same, since each alone is too rare to learn from.
     """
-    tokens = texts.tokens(WORDS_AND_SYMBOLS, lower=True)
     owner, first, bigrams = tokens.windows(2)
     bigrams[tokens.hashes[first] == tokens.hashes[first + 1]] = 0
     buckets = np.concatenate([tokens.hashes, bigrams]) >> 64 - _BUCKET_BITS

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality import QualityRules, fit_log_ratios, judge_quality
-from tests.llm.corpora import corpus, in_order, prose, tangled_rows, words_of
+from tests.llm.corpora import corpus, edited, in_order, prose, tangled_rows, words_of
 
 
 def expected_measures(doc_id, text):
@@ -51,6 +51,28 @@ def test_unlabelled_junk_goes_and_the_score_does_not_grow_with_length(spark):
     assert judged[200].quality_score == pytest.approx(judged[100].quality_score, rel=0.2)
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_being_copied_neither_condemns_clean_text_nor_saves_junk(spark, edits):
+    rng = random.Random(10)
+    good = [prose(rng, 100) for _ in range(200)]
+    # Deliberately corrupted text, made up for this test.
+    junk = [prose(rng, 100).replace(" ", " ~~ ") for _ in range(30)]
+    good += [edited(rng, good[-1], edits) for _ in range(1_000)]
+    junk += [edited(rng, junk[-1], edits) for _ in range(300)]
+    docs = corpus(spark, enumerate(good + junk))
+    kept = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 150"))).where("kept")
+    assert {row.doc_id for row in kept.collect()} == set(range(len(good)))
+
+
+def test_the_ratios_do_not_depend_on_order_or_partitions(spark):
+    rows = tangled_rows() * 7
+    first, second = (
+        fit_log_ratios(docs, docs.where("doc_id < 200"))
+        for docs in (corpus(spark, rows), corpus(spark, rows[::-1]).coalesce(1))
+    )
+    assert first.any() and np.array_equal(first, second)
+
+
 def test_the_verdicts_agree_with_labels_that_were_not_used(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir, "documents")
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
