@@ -10,6 +10,7 @@ The corpus is only scanned, never shuffled. A benchmark too large for one broadc
 for each block of its items.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -35,6 +36,13 @@ from tallyhouse.llm.texts import ROW_BYTES, WORDS_WITHOUT_SYMBOLS, Texts, Tokens
 
 _FOUND = "contaminated boolean, n_items bigint, containment double, best_item bigint"
 _FILTER_BITS = 20
+# Patterns and their replacements: invisible characters, punctuation beyond ASCII, and the scripts
+# that are written without spaces.
+_RESPELLINGS = (
+    (r"\p{Cf}", ""),
+    (r"[^\x00-\x7F\pL\pM\pN]", " "),
+    (r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]", r" \0 "),
+)
 
 
 class Containment(NamedTuple):
@@ -58,7 +66,8 @@ def find_contamination(
 
     Adds ``contaminated``, the ``n_items`` found, the highest ``containment`` among them or 0, and
     the ``best_item`` that has it; of equals, the lowest id. Words are runs of letters and digits,
-    with A-Z lowered, so ASCII punctuation and spacing do not hide an item.
+    or single characters in scripts without spaces. Case, Unicode form, punctuation, spacing and
+    invisible characters do not hide an item.
 
     A null or empty text, or one shorter than a shingle, matches nothing, as a document or as an
     item. A repeated item counts once, and with no items all documents are clean. Long texts,
@@ -100,8 +109,16 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     yield pa.Table.from_pylist(block, schema)
 
 
-def _words(texts: Texts) -> Tokens:
-    return texts.tokens(WORDS_WITHOUT_SYMBOLS, lower=True)
+def _normalised(texts: Texts) -> Texts:
+    folded = (unicodedata.normalize("NFKC", text).casefold() for text in texts.strings())
+    spelt = pa.array(folded, pa.large_string())
+    for pattern, replacement in _RESPELLINGS:
+        spelt = pc.replace_substring_regex(spelt, pattern, replacement)
+    return Texts(spelt)
+
+
+def _words(normalised: Texts) -> Tokens:
+    return normalised.tokens(WORDS_WITHOUT_SYMBOLS)
 
 
 class _Partition:
@@ -143,7 +160,7 @@ class _ItemIndex:
     def __init__(self, options: Containment, items: pa.Table) -> None:
         items = items.sort_by("item_id", null_placement="at_start")
         self._options, self._ids = options, items["item_id"].combine_chunks()
-        words = _words(Texts(items["text"]))
+        words = _words(_normalised(Texts(items["text"])))
         item, first, hashes = words.windows(options.ngram)
         spans = np.bincount(item, minlength=len(items))
         strings, codes = arrays.distinct_strings(words.phrases(first, first + options.ngram - 1))
@@ -161,6 +178,7 @@ class _ItemIndex:
 
     def search(self, texts: Texts) -> list:
         """The columns of ``_FOUND``."""
+        texts = _normalised(texts)
         n_items, best = np.zeros((2, len(texts)), np.int64)
         highest = np.zeros(len(texts))
         pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *self._candidates(texts)]))
