@@ -42,16 +42,18 @@ def fit_languages(
 
     The sample is drawn by a hash of the text. A language's radius is the cosine distance from the
     nearest centroid within which the share ``coverage`` of its sample lies. Rows with a null
-    ``lang`` or without a letter teach nothing, and repeated rows count each time.
+    ``lang`` or without a letter teach nothing. Repeated texts count each time in the document
+    frequencies, but once in the sample.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text")
     labelled = spread(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     drawn = labelled.withColumn("draw", draw("text"))
-    sizes = drawn.groupBy("lang").agg(F.count("*"), F.min("draw")).take(MAX_LANGUAGES + 1)
+    measures = F.count("*").alias("rows"), F.approx_count_distinct("draw"), F.min("draw")
+    sizes = drawn.groupBy("lang").agg(*measures).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     frequencies = sum_counts(labelled, _document_frequencies, _FEATURES)
-    total = sum(size for _, size, _ in sizes)
+    total = sum(size.rows for size in sizes)
     idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
     def vectors(texts: Texts) -> list:
@@ -59,12 +61,13 @@ def fit_languages(
 
     # Drawing twice the sample first spares the window a sort of the corpus.
     shares = (
-        F.when(F.col("lang") == lang, max(2 * sample_rows / size, lowest))
-        for lang, size, lowest in sizes
+        F.when(F.col("lang") == lang, max(2 * sample_rows / distinct, lowest))
+        for lang, _, distinct, lowest in sizes
     )
     is_drawn = F.col("draw") <= F.coalesce(*shares, F.lit(0))
+    chosen = drawn.where(is_drawn).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = annotate(drawn.where(is_drawn), vectors, "features array<int>, weights array<float>")
+    sample = annotate(chosen, vectors, "features array<int>, weights array<float>")
     fitted = (
         sample.drop("text")
         .withColumn("place", place)

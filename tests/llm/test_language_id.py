@@ -53,6 +53,14 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, labelled):
     assert all(np.array_equal(a, b) for a, b in zip(first, second))
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark, labelled):
+    model = fit_languages(corpus(spark, labelled * 30, LABELLED), sample_rows=20)
+    rng = random.Random(8)
+    found = predictions(spark, model, [prose(rng, 60, style) for _, style in STYLES])
+    assert [lang for lang, _, _ in found] == ["aa", "bb", "bb"]
+    assert all(score > 0.5 and not rejected for _, score, rejected in found)
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_languages(corpus(spark, [], LABELLED))
     assert predictions(spark, model, ["some words"]) == [("und", 0.0, True)]
