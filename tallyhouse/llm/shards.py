@@ -147,6 +147,21 @@ class ShardedCorpus:
         layout = f"doc_id bigint, shard bigint, row bigint, {schema}"
         return self._by_shard(search_shard, ["text"], layout, known)
 
+    def visit(self, wanted: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
+        """Bring rows that name a ``shard`` and a ``row`` to their texts, without copying those.
+
+        ``compute`` takes a shard's texts, the index of the one that each row names, and the rows.
+        It gives the columns of ``schema``.
+        """
+        fields = arrow_schema(schema)
+
+        def visit_shard(rows: pa.Table, named: pa.Table) -> pa.Table:
+            owner = pc.index_in(named["row"], rows["row"]).to_numpy()
+            return pa.table(record_batch(compute(Texts(rows["text"]), owner, named), fields))
+
+        shards = self._rows.select("shard", "row", "text").groupBy("shard")
+        return shards.cogroup(wanted.groupBy("shard")).applyInArrow(visit_shard, schema)
+
     def with_texts(self, wanted: DataFrame) -> DataFrame:
         """Add ``text`` to rows that name a ``shard`` and a ``row``."""
         return self._fetch(wanted, ["text"])

@@ -12,16 +12,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.anchors import HIT, HOT, anchor_verdicts, probe_anchors
 from tallyhouse.llm.frames import settle
+from tallyhouse.llm.repeat_chains import maximal_groups
 from tallyhouse.llm.shards import Entries, Inbox, Shard, ShardedCorpus, hash_range
 from tallyhouse.llm.suffix_array import maximal_repeats
 from tallyhouse.llm.texts import SPANS, Texts
-from tallyhouse.operators.skew import lookup
 from tallyhouse.settings import group_rows
 
 _RESULT = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept_bytes binary"
@@ -76,14 +75,17 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """The repeats of at least ``min_bytes``, with one row for each of their occurrences.
+    """Maximal repeats of at least ``min_bytes``, with one row for each of their occurrences.
 
-    Returns ``group_id``, ``length``, ``occurrences``, ``doc_id`` and the byte ``start``. Repeats
-    within one document and between repeated rows count too.
+    Returns ``group_id``, ``length``, ``occurrences``, ``doc_id`` and the byte ``start``. A group
+    cannot be extended either way without losing an occurrence, and has no limit on its length.
 
-    The suffix array finds a long repeat fragment by fragment. Overlapping pieces that occur in the
-    same places are joined here, so a group grows until its occurrences differ. Where it runs
-    through a passage that occurs in further places, that passage is a group of its own.
+    Every string of ``min_bytes`` that occurs twice lies in a group with exactly its occurrences.
+    A frequent passage within a longer, rarer repeat is therefore a group beside that repeat. Only
+    a repeat whose every such string also occurs elsewhere may be left to the groups that cover it.
+
+    Repeats within one document and between repeated rows count too, whatever their ids. Null and
+    empty texts and an empty corpus have none, and other columns are ignored.
     """
 
     def find(shard: Shard, probed: Inbox, repeats: Inbox) -> list:
@@ -94,10 +96,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     corpus, *known = _find_repeats(docs, min_bytes)
     found = settle(corpus.findings(find, "piece bigint, start bigint, length bigint", *known))
-    places = ["row", "start"]
-    groups = settle(_join_pieces(found, places))
-    members = lookup(found.drop("length"), groups, ["piece"], "inner", spread_by=places)
-    return members.selectExpr("piece AS group_id", "length", "occurrences", "doc_id", "start")
+    return maximal_groups(corpus, found)
 
 
 def _find_repeats(docs: DataFrame, min_bytes: int) -> tuple[ShardedCorpus, DataFrame, DataFrame]:
@@ -228,28 +227,3 @@ def _occurrences(
     entry, place = arrays.members(fragments.number, repeats.numbers("number", np.uint32))
     start = fragments.start[place] + repeats.numbers("offset", np.uint16)[entry]
     return entry, start, repeats.numbers("length", np.uint16)[entry]
-
-
-def _join_pieces(found: DataFrame, places: list[str]) -> DataFrame:
-    """The first ``piece`` of each chain of overlapping pieces, with the ``length`` of the chain."""
-    origins = settle(found.groupBy("piece").agg(F.min("start").alias("origin")))
-    pieces = (
-        lookup(found, origins, ["piece"], "inner", spread_by=places)
-        .groupBy("piece", "origin", "length")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.expr("bit_xor(xxhash64(row, start - origin))").alias("pattern"),
-            F.min("row").alias("row"),
-        )
-        .withColumn("stop", F.col("origin") + F.col("length"))
-    )
-    same_places = ["row", "pattern", "occurrences"]
-    along = Window.partitionBy(*same_places).orderBy("origin", "piece")
-    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", F.col("origin") > reached)
-        .withColumn("chain", F.count_if("opens").over(along))
-        .groupBy(*same_places, "chain")
-        .agg(F.expr("min_by(piece, origin) AS piece"), F.expr("max(stop) - min(origin) AS length"))
-        .select("piece", "length", "occurrences")
-    )

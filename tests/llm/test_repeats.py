@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import groupby
+from os.path import commonprefix
 
 import duckdb
 import numpy as np
@@ -131,6 +132,46 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark, any_shards):
     ]
 
 
+def maximal_extension(texts, repeat):
+    """The length and the places of ``repeat``, once extended as far as all occurrences agree."""
+    places = [
+        (doc_id, at)
+        for doc_id, text in enumerate(texts)
+        if repeat in text
+        for at in range(len(text))
+        if text.startswith(repeat, at)
+    ]
+    left = len(commonprefix([texts[doc_id][:at][::-1] for doc_id, at in places]))
+    right = len(commonprefix([texts[doc_id][at:] for doc_id, at in places]))
+    return left + right, tuple((doc_id, at - left) for doc_id, at in places)
+
+
+def test_groups_are_maximal_where_repeats_run_through_more_frequent_ones(spark, any_shards):
+    rng = random.Random(2)
+    short, long = prose(rng, 14), prose(rng, 110)
+    outer = " ".join([long, prose(rng, 20), short, prose(rng, 3), long, prose(rng, 20), short])
+    texts = [outer, outer, f"é{outer}!", f"A{long}B", f"{short}{short}", "ab" * 50, "", None]
+    groups = defaultdict(list)
+    for row in repeat_groups(corpus(spark, enumerate(texts))).collect():
+        groups[row.group_id, row.length, row.occurrences].append((row.doc_id, row.start))
+    found = {(length, tuple(sorted(places))) for (_, length, _), places in groups.items()}
+    assert len(found) == len(groups)
+    assert all(count == len(places) for (_, _, count), places in groups.items())
+
+    texts = [(text or "").encode() for text in texts]
+    assert (len(texts[0]), ((0, 0), (1, 0), (2, 2))) in found
+    for length, places in found:
+        doc_id, start = places[0]
+        assert maximal_extension(texts, texts[doc_id][start : start + length]) == (length, places)
+    windows = {text[at : at + 50] for text in texts for at in range(len(text) - 49)}
+    extended = (maximal_extension(texts, window) for window in windows)
+    assert {(length, places) for length, places in extended if len(places) > 1} <= found
+
+
+def test_an_empty_corpus_has_no_groups(spark):
+    assert repeat_groups(corpus(spark, [])).collect() == []
+
+
 def test_the_word_query_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
