@@ -27,9 +27,10 @@ from tallyhouse.sources.listing import open_folder
 _PIECE = columns(piece=BIGINT, content=BinaryType())
 
 _BYTES_PER_TASK = 64 << 20
+_READS_PER_TASK = 4_096
 _BYTES_PER_BATCH = 16 << 20
-_OPEN_COST_BYTES = 256 << 10
-# The least that is worth a task of its own, as file content and as compressed in a table.
+# The least that is worth a task of its own: files to open, their content, and that in a table.
+_LEAST_READS_PER_TASK = 256
 _LEAST_BYTES_PER_TASK = 512 << 10
 _LEAST_STORED_BYTES_PER_TASK = 128 << 10
 
@@ -135,10 +136,15 @@ def _on_idle_cores(pieces: DataFrame) -> DataFrame:
 
 
 def _share_out(reads: DataFrame) -> DataFrame:
-    """Partition a list of reads by the bytes they stand for, which Spark cannot see."""
+    """Partition a list of reads by the bytes they stand for, which Spark cannot see.
+
+    Starting a task costs more than parsing hundreds of small files, and each task leaves a file for
+    every later scan to open. Once all cores have a task, tasks are therefore filled up.
+    """
     count, size = reads.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    needed = (size + count * _OPEN_COST_BYTES) // _BYTES_PER_TASK + 1
-    useful = min(reads.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    needed = max(size // _BYTES_PER_TASK, count // _READS_PER_TASK) + 1
+    worthwhile = max(size // _LEAST_BYTES_PER_TASK, count // _LEAST_READS_PER_TASK)
+    useful = min(reads.sparkSession.sparkContext.defaultParallelism, worthwhile)
     return reads.repartition(max(1, min(count, max(needed, useful))), "file_no", "piece")
 
 

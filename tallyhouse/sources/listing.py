@@ -23,11 +23,11 @@ _ARROW_ENTRY = to_arrow_schema(_ENTRY)
 # Markers and unfinished uploads, which are not deliveries.
 _NOT_DATA = r"(?:\A|/)(?:\.|_temporary/|_SUCCESS\z)|\._COPYING_\z"
 # A path without leading underscores and zeros, as its runs of text and of digits. Each number is
-# led by its length, so that it compares by value.
-_LOAD_ORDER = """transform(
+# led by its length, so that it compares by value. The runs are joined by the lowest character.
+_LOAD_ORDER = """array_join(transform(
     regexp_extract_all(
         regexp_replace(file_name, '(?<![^/])_+|(?<![0-9])0+(?=[0-9])', ''), '[0-9]+|[^0-9]+', 0),
-    part -> if(part RLIKE '^[0-9]', lpad(length(part), 4, '0') || part, part))"""
+    part -> if(part RLIKE '^[0-9]', lpad(length(part), 4, '0') || part, part)), chr(0))"""
 # Hadoop's names for the file systems that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -75,7 +75,8 @@ def in_load_order(entries: DataFrame, folder: str) -> DataFrame:
     """The data files among the ``entries`` of a folder, numbered as a delivery."""
     data = entries.where((F.col("kind") == "file") & ~F.col("file_name").rlike(_NOT_DATA))
     home = F.lit(absolute(entries.sparkSession, folder)).alias("folder")
-    ranked = ranked_summary(data, [F.expr(_LOAD_ORDER), "file_name"])
+    # A sort by the expression itself would evaluate it anew for every comparison of two paths.
+    ranked = ranked_summary(data.withColumn("place", F.expr(_LOAD_ORDER)), ["place", "file_name"])
     return ranked.select(F.col("pos").alias("file_no"), "file_name", home, "size", "modified")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.operators.ranking import ranked_summary
 from tallyhouse.sources.dataset import FORMATS
 from tallyhouse.sources.deliveries import read_bytes, read_whole
 from tallyhouse.sources.intake import Intake
@@ -29,6 +30,37 @@ def test_numbers_in_paths_compare_by_value_in_subfolders_too(spark, tmp_path):
     assert listing == [(file_no, name, 3) for file_no, name in enumerate(names, 1)]
 
 
+def test_paths_are_taken_apart_before_the_sort_compares_them(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, order):
+        rows.orderBy(*order).explain()
+        return ranked_summary(rows, order)
+
+    monkeypatch.setattr("tallyhouse.sources.listing.ranked_summary", explained)
+    names = ["a", "a2", "a10", "a 1", "a-1", "ab"]
+    write_files(tmp_path, dict.fromkeys(names, "abc"))
+    listing = list_files(spark, str(tmp_path))
+    assert tuples(listing, "file_no", "file_name") == list(enumerate(names, 1))
+    (sort,) = (line for line in capsys.readouterr().out.splitlines() if "Sort [" in line)
+    assert "regexp" not in sort
+
+
+def test_small_files_fill_their_tasks_and_still_reach_every_core(spark):
+    def tasks(count, size):
+        listing = spark.range(count).selectExpr(
+            "id AS file_no",
+            "string(id) AS file_name",
+            "'file:/unread' AS folder",
+            f"{size}L AS size",
+            "0L AS modified",
+        )
+        return read_whole(listing).rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert cores <= tasks(10_000 * cores, 2_000) <= 3 * cores
+    assert tasks(500 * cores, 10) == cores
+    assert tasks(6_400, 1 << 20) >= 100
+
+
 @pytest.mark.parametrize("only", ["a/_stock", "./a/"])
 def test_a_file_that_is_picked_out_keeps_its_whole_name(spark, tmp_path, only):
     write_files(tmp_path, {"a/_stock": "yes", "b/_stock": "no"})
