@@ -20,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.frames import arrow_schema, once_per_worker, record_batch, text_bytes
 from tallyhouse.llm.texts import Texts, slices
-from tallyhouse.llm.word_cache import CACHED_SLICE_BYTES, WordCache
+from tallyhouse.llm.word_cache import CACHED_SLICE_BYTES, WordCache, encode_in_runs
 from tallyhouse.settings import full_width
 from tallyhouse.storage.files import read_text
 
@@ -118,18 +120,37 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    token_sizes = _token_sizes(tokenizer)
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_chunks(chunks: list[bytes]) -> list[list[int]]:
-        return encode([chunk.decode("utf-8", "replace") for chunk in chunks])
+    def encode_chunks(chunks: list[bytes]) -> list[list[int]] | pa.ListArray:
+        texts = [chunk.decode("utf-8", "replace") for chunk in chunks]
+        return encode(texts) if token_sizes is None else encode_in_runs(texts, encode, token_sizes)
 
     if _splits_by_pattern(json.loads(definition)):
         return WordCache(encode_chunks).encode
     return lambda texts: pa.array(encode(Texts(texts).strings()), pa.list_(pa.int32()))
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokens of any text spell exactly its bytes."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    ids = list(vocabulary.values())
+    if (
+        not isinstance(model, BPE)
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or not vocabulary.keys() >= set(ByteLevel.alphabet())
+        or len(set(ids)) < len(ids)
+    ):
+        return None
+    sizes = np.zeros(max(ids) + 1, np.int32)
+    sizes[ids] = list(map(len, vocabulary))
+    return sizes
+
+
 def _splits_by_pattern(definition: dict) -> bool:
     """Whether a tokenizer does nothing to a text but split it as ``WordCache`` assumes."""
     splitter = definition.get("pre_tokenizer") or {}

@@ -7,6 +7,7 @@ before.
 """
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Larger slices than usual, because each one is compared with the whole cache.
 CACHED_SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 48 << 20
+_CHUNKS_PER_RUN = 32
 _IDS = pa.list_(pa.int32())
 
 # Gives the token ids of each chunk.
-ChunkEncoder = Callable[[list[bytes]], list[list[int]]]
+ChunkEncoder = Callable[[list[bytes]], list[list[int]] | pa.ListArray]
 
 
 class WordCache:
@@ -61,6 +63,23 @@ class WordCache:
         return self._ids.take(slots)
 
 
+def encode_in_runs(
+    chunks: list[str], encode: Callable[[list[str]], list[list[int]]], token_sizes: np.ndarray
+) -> pa.ListArray:
+    """The ids of each chunk, for an ``encode`` that spends as much on a text as on a word in it.
+
+    Chunks are joined wherever the joined text could safely be cut again. Their ids are told apart
+    by ``token_sizes``, the number of bytes that each id stands for.
+    """
+    data, offsets = arrays.from_strings(pa.array(chunks, pa.large_string()))
+    apart = ~np.isin(offsets, _safe_cuts(data, offsets[:0]))
+    apart[::_CHUNKS_PER_RUN] = True
+    runs = arrays.to_strings(data, offsets[apart]).cast(pa.large_string())
+    ids = np.fromiter(chain.from_iterable(encode(runs.to_pylist())), np.int32)
+    bounds = np.searchsorted(arrays.offsets_of(token_sizes[ids]), offsets)
+    return pa.ListArray.from_arrays(bounds, ids)
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(data[3:] <= ord(".")) + 3
     byte, before = data[at], data[at - 1]
