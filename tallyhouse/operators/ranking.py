@@ -10,6 +10,8 @@ from tallyhouse.operators.sizing import measured
 
 # Up to this length, each task's best rows are merged in one place. Longer lists are range-sorted.
 MAX_MERGED_LIMIT = 10_000
+# A column that only orders a summary, and is left out of it.
+SORT_KEY = "_sort_key"
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:
@@ -33,10 +35,10 @@ def ranked_summary(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     list may be longer than that, and is numbered in parallel instead.
     """
     rows = measured(rows)
-    leading = first_rows(rows, order, MAX_MERGED_LIMIT).toArrow()
+    leading = first_rows(rows, order, MAX_MERGED_LIMIT).drop(SORT_KEY).toArrow()
     if leading.num_rows < MAX_MERGED_LIMIT:
         return rows.sparkSession.createDataFrame(leading)
-    return first_rows(rows, order, None)
+    return first_rows(rows, order, None).drop(SORT_KEY)
 
 
 def top_list(

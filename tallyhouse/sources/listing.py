@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.operators.ranking import ranked_summary
+from tallyhouse.operators.ranking import SORT_KEY, ranked_summary
 from tallyhouse.schemas import BIGINT, STRING, columns
 from tallyhouse.settings import full_width
 from tallyhouse.storage.files import absolute, exists
@@ -76,7 +76,7 @@ def in_load_order(entries: DataFrame, folder: str) -> DataFrame:
     data = entries.where((F.col("kind") == "file") & ~F.col("file_name").rlike(_NOT_DATA))
     home = F.lit(absolute(entries.sparkSession, folder)).alias("folder")
     # A sort by the expression itself would evaluate it anew for every comparison of two paths.
-    ranked = ranked_summary(data.withColumn("place", F.expr(_LOAD_ORDER)), ["place", "file_name"])
+    ranked = ranked_summary(data.withColumn(SORT_KEY, F.expr(_LOAD_ORDER)), [SORT_KEY, "file_name"])
     return ranked.select(F.col("pos").alias("file_no"), "file_name", home, "size", "modified")
 
 
