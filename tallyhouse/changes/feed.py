@@ -5,7 +5,7 @@ The feed delivers at least once. Rows with the same ``seq`` are copies of one co
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method, is_invalid_update
@@ -25,6 +25,7 @@ class CheckedFeed:
     - With ``methods``, only their commands are kept. The others still count in judging a log.
     - ``rejected_before`` has the ``log_no`` and ``first_invalid_seq`` of logs known to be invalid.
     - ``to_fold=False`` saves counting the names, for a caller that has no use for ``divided``.
+    - ``applied_until`` is the highest ``seq`` applied so far. Commands up to it are ``late``.
     """
 
     def __init__(
@@ -34,7 +35,9 @@ class CheckedFeed:
         *,
         rejected_before: DataFrame | None = None,
         to_fold: bool = True,
+        applied_until: int | None = None,
     ) -> None:
+        self._applied_until = F.lit(applied_until)
         is_wanted = F.lit(True) if methods is None else has_method(*methods)
         keyed = feed.select(
             "seq",
@@ -42,7 +45,9 @@ class CheckedFeed:
             F.when(is_wanted & can_take_effect(), F.xxhash64("name")).alias("name_hash"),
             F.when(is_invalid_update(feed.method, feed.param), feed.seq).alias("invalid_seq"),
         )
-        rejected, large_logs, self._hot = _notable_keys(keyed, to_fold)
+        rejected, large_logs, self._hot, self._names = _notable_keys(
+            keyed, to_fold, self._applied_until
+        )
         if rejected_before is not None:
             both = rejected.unionByName(rejected_before.select(*rejected.columns))
             rejected = stage(both.groupBy("log_no").min("first_invalid_seq").toDF(*both.columns))
@@ -61,18 +66,28 @@ class CheckedFeed:
         """The commands of the sound logs. Copies may remain."""
         return _sound(self._marked)
 
-    def divided(self) -> Divided:
+    def late(self) -> DataFrame:
+        """The ``accepted`` commands that can take effect, and may belong before applied ones."""
+        return self.accepted().where(can_take_effect() & (F.col("seq") <= self._applied_until))
+
+    def divided(self, overtaken: DataFrame | None = None) -> Divided:
         """The ``accepted`` commands that can take effect, ready for a replay.
 
         Those of hot names are read several times, so one scan sets them aside with the quarantine.
+        The commands that ``late`` ones have ``overtaken`` join them, and can make a name hot.
         """
+        wanted, marked, hot = self._wanted, self._marked, self._hot
+        if overtaken is not None:
+            wanted = wanted.unionByName(overtaken, allowMissingColumns=True)
+            marked = marked.unionByName(overtaken, allowMissingColumns=True)
+            hot = _hot_together(self._names, overtaken)
         parts = []
-        for test, shifts in divisions(self._wanted, self._hot):
+        for test, shifts in divisions(wanted, hot):
             if shifts:
-                self._set_aside = stage(self._marked.where(test | F.isnotnull("first_invalid_seq")))
-            source = self._set_aside if shifts else self._marked
+                self._set_aside = stage(marked.where(test | F.isnotnull("first_invalid_seq")))
+            source = self._set_aside if shifts else marked
             parts.append((_sound(source).where(test & can_take_effect()), shifts))
-        return Divided(self._wanted, parts)
+        return Divided(wanted, parts)
 
     def quarantine(self) -> DataFrame:
         """Each command of the rejected logs once, with its log's ``first_invalid_seq``."""
@@ -115,8 +130,13 @@ def with_log_received_at(feed: DataFrame) -> DataFrame:
     return lookup(feed, logs, ["log_no"], "inner", spread_by=["seq"], merge_copies=True)
 
 
-def _notable_keys(keyed: DataFrame, count_names: bool) -> tuple[DataFrame, list[Row], list[Row]]:
-    """The rejected logs, the heaviest logs and the heaviest names, from one aggregation."""
+def _notable_keys(
+    keyed: DataFrame, count_names: bool, applied_until: Column
+) -> tuple[DataFrame, list[Row], list[Row], DataFrame]:
+    """The rejected logs, the heaviest logs and names, and the counts of heavy or late names.
+
+    All come from one aggregation.
+    """
     spark, keys = keyed.sparkSession, ["log_no", "name_hash"]
     counts = keyed.groupingSets([[key] for key in keys[: 1 + count_names]], *keys).agg(
         (F.grouping("log_no") == 0).alias("is_log"),
@@ -125,13 +145,23 @@ def _notable_keys(keyed: DataFrame, count_names: bool) -> tuple[DataFrame, list[
         *seq_range(),
     )
     is_rejected = F.col("is_log") & F.isnotnull("first_invalid_seq")
-    notable = stage(counts.where(is_rejected | (F.col("rows") > group_rows(spark))))
+    is_late_name = F.isnotnull("name_hash") & (F.col("low") <= applied_until)
+    notable = stage(counts.where(is_rejected | is_late_name | (F.col("rows") > group_rows(spark))))
     logs = notable.where("is_log").withColumn("key_hash", F.xxhash64("log_no"))
     names = notable.where("name_hash IS NOT NULL").withColumnRenamed("name_hash", "key_hash")
     large_logs, hot_names = side_by_side(
         spark, lambda: heaviest(logs, group_rows(spark)), lambda: heaviest(names, group_rows(spark))
     )
-    return notable.where(is_rejected).select("log_no", "first_invalid_seq"), large_logs, hot_names
+    rejected = notable.where(is_rejected).select("log_no", "first_invalid_seq")
+    return rejected, large_logs, hot_names, names.select("key_hash", "rows", "low", "high")
+
+
+def _hot_together(names: DataFrame, commands: DataFrame) -> list[Row]:
+    """The heaviest names, once further ``commands`` are added to the counts in ``names``."""
+    singles = commands.select(F.xxhash64("name"), F.lit(1), "seq", "seq").toDF(*names.columns)
+    totals = F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
+    counts = names.union(singles).groupBy("key_hash").agg(*totals)
+    return heaviest(counts, group_rows(names.sparkSession))
 
 
 def _sound(marked: DataFrame) -> DataFrame:

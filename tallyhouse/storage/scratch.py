@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tallyhouse.storage.files import NewFolder, unique_path
 
@@ -45,6 +45,13 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_with_summary(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """``stage`` the rows, and take named aggregates of them as they are written."""
+    summary = Observation()
+    staged = stage(rows.observe(summary, *aggregates))
+    return staged, Row(**summary.get)
+
+
 def hold(rows: DataFrame) -> DataFrame:
     """Compute a top list once. A short one is kept as a local table; any other is staged."""
     leading = rows.limit(SHORT_RESULT_ROWS + 1).toArrow()

@@ -25,6 +25,11 @@ def read_span(table: Table, part: str, low: int | None, high: int | None) -> Dat
     return table.read(part, folders=folders)
 
 
+def highest_value(table: Table, part: str) -> int | None:
+    """A value that no folder of ``part`` exceeds; null if they are all empty."""
+    return max((last for _, last in _spans(table, part) if last is not None), default=None)
+
+
 def _spans(table: Table, part: str) -> list[list[int | None]]:
     recorded = table.fact(f"spans:{part}", [])
     unrecorded = len(table.folders(part)) - len(recorded) if table.has(part) else 0

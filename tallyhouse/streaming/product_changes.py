@@ -24,12 +24,12 @@ from tallyhouse.changes.commands import (
 from tallyhouse.changes.feed import CheckedFeed
 from tallyhouse.changes.history import steps
 from tallyhouse.changes.replay import apply_changes
-from tallyhouse.changes.runs import can_take_effect, seq_range
+from tallyhouse.changes.runs import Divided, seq_range
 from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS
 from tallyhouse.operators.sizing import measured
 from tallyhouse.operators.skew import lookup
-from tallyhouse.storage.scratch import stage
-from tallyhouse.storage.spans import read_span, span_facts
+from tallyhouse.storage.scratch import stage, stage_with_summary
+from tallyhouse.storage.spans import highest_value, read_span, span_facts
 from tallyhouse.storage.tables import ROWS, Table
 from tallyhouse.streaming.runner import feed_table
 
@@ -51,16 +51,16 @@ def follow_change_feed(feed: DataFrame, table: Table, every: str | None = None)
 def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> None:
     if table.fact(LAST_VERSION, table.version) != table.version:
         raise RuntimeError(f"another job has changed {table.location} since the last batch")
-    checked = CheckedFeed(batch, to_fold=False)
+    checked = CheckedFeed(batch, applied_until=highest_value(table, APPLIED_COMMANDS))
     products = table.read()
-    commands = stage(checked.accepted().where(can_take_effect()).select(*_COMMAND))
-    if table.has(APPLIED_COMMANDS):
-        overtaken = _overtaken(table, commands)
+    overtaken = _overtaken(table, checked.late()) if table.has(APPLIED_COMMANDS) else None
+    if overtaken is not None:
         products = _undone(products, overtaken)
-        commands = commands.union(overtaken.select(*_COMMAND))
+        overtaken = overtaken.select(*_COMMAND)
+    commands, parts = checked.divided(overtaken)
 
-    applied = stage(
-        steps(products, commands, carry=True).select(
+    applied, span = stage_with_summary(
+        steps(products, Divided(commands.select(*_COMMAND), parts), carry=True).select(
             "effect.seq",
             "name",
             "effect.command.*",
@@ -68,9 +68,10 @@ def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
             "before.quantity",
             F.lit(table.version + 1).alias("version"),
             "after",
-        )
+        ),
+        *seq_range(),
     )
-    spans = span_facts(table, APPLIED_COMMANDS, *applied.agg(*seq_range()).first())
+    spans = span_facts(table, APPLIED_COMMANDS, span.low, span.high)
     table.commit(
         append={
             APPLIED_COMMANDS: applied.drop("after"),
@@ -81,11 +82,17 @@ def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
     )
 
 
-def _overtaken(table: Table, arrived: DataFrame) -> DataFrame:
-    """The archived commands from each name's first new one on, as they were last applied."""
-    low = arrived.agg(F.min("seq")).first()[0]
+def _overtaken(table: Table, late: DataFrame) -> DataFrame | None:
+    """The archived commands from each name's first late one on, as they were last applied.
+
+    ``None`` if no command is late.
+    """
+    firsts, (low,) = stage_with_summary(
+        late.groupBy("name").agg(F.min("seq").alias("first_new")), F.min("first_new").alias("low")
+    )
+    if low is None:
+        return None
     archive = read_span(table, APPLIED_COMMANDS, low, 2**63 - 1).where(F.col("seq") >= F.lit(low))
-    firsts = measured(arrived.groupBy("name").agg(F.min("seq").alias("first_new")))
     later = lookup(archive, firsts, ["name"], "inner", spread_by=["seq"]).where("seq >= first_new")
     found = (F.max_by(field, "version").alias(field) for field in ("price", "quantity"))
     return stage(later.groupBy(*_COMMAND).agg(*found))

@@ -5,10 +5,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tallyhouse.session import create_session, side_by_side
 from tests.odd_data import odd_tables
-from tests.support import TIGHT_LIMITS, configured, write_dataset
+from tests.support import TIGHT_LIMITS, configured, counting_reads, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,16 @@ def any_limits(request):
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture
+def parquet_reads(spark, monkeypatch):
+    """An accumulator of the rows that are read from any Parquet files, staged ones included."""
+    reads, scan = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda *given: counting_reads(scan(*given), reads)[0]
+    )
+    return reads
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     if "TEST_DATA_DIR" not in os.environ:

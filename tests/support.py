@@ -109,9 +109,9 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
-def counting_reads(rows):
+def counting_reads(rows, reads=None):
     """The same rows, and an accumulator of how many any later job reads."""
-    reads = rows.sparkSession.sparkContext.accumulator(0)
+    reads = reads or rows.sparkSession.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.changes.feed import CheckedFeed
 from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS
 from tallyhouse.plans.reruns import StoppingTable
 from tallyhouse.reports.reviews import ratings_by_name
@@ -22,7 +23,15 @@ from tallyhouse.streaming.review_ratings import RATING_TOTALS, take_review_files
 from tallyhouse.streaming.runner import parquet_stream
 from tallyhouse.streaming.track_inserts import STREAMED_TRACKS, follow_track_feed
 from tests.brute_force.shop import Shop
-from tests.support import configured, dicts, frame, product_table, tuples, write_files
+from tests.support import (
+    configured,
+    counting_reads,
+    dicts,
+    frame,
+    product_table,
+    tuples,
+    write_files,
+)
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -106,6 +115,50 @@ def test_a_batch_reads_only_what_it_overtakes(spark, warehouse, arrive, monkeypa
     assert len(seen) >= 9 and not any(seen)
 
 
+def test_a_hot_name_and_a_late_log_do_not_multiply_the_scans_of_a_batch(
+    spark, warehouse, arrive, tight_limits, parquet_reads
+):
+    warehouse.table(PRODUCTS).commit(append={ROWS: product_table(spark, ("hot", 10, 3, 0))})
+    stream = arrive(CHANGE_LOG, (2, 2, "hot", "quantity_add", 4))
+    follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+
+    batch = [(1, 1, "hot", "quantity_sub", 10)]
+    batch += [(n, n, f"item {n}" if n % 100 else "hot", "quantity_add", 1) for n in range(3, 2_001)]
+    stream, _ = counting_reads(arrive(CHANGE_LOG, *batch), parquet_reads)
+    before = parquet_reads.value
+    follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+    assert len(batch) < parquet_reads.value - before < 5 * len(batch)
+    assert tuples(warehouse.table(PRODUCTS).read(), "quantity", "update_count") == [(25, 22)]
+
+
+def test_overtaken_commands_count_towards_a_hot_name(spark, tight_limits):
+    def commands(name, seqs):
+        return frame(spark, [(seq, seq, name, "quantity_add", 1) for seq in seqs], CHANGE_LOG)
+
+    batch = commands("a", [1, *range(20, 29)]).union(commands("b", range(30, 40)))
+    checked = CheckedFeed(batch, applied_until=11)
+    assert tuples(checked.late(), "seq") == [(1,)]
+    (ordinary, _), (hot, shifts) = checked.divided(commands("a", range(2, 12))).parts
+    assert tuples(ordinary, "name") == [("b",)] * 10
+    assert tuples(hot, "name") == [("a",)] * 20 and shifts
+
+
+def test_empty_batches_nulls_and_copies_of_the_last_command(spark, warehouse, arrive):
+    rows = product_table(spark, ("a", 10, 3, 0), (None, 10, 3, 0))
+    warehouse.table(PRODUCTS).commit(append={ROWS: rows})
+
+    def after(*commands):
+        stream = arrive(CHANGE_LOG, *commands)
+        follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+        return tuples(warehouse.table(PRODUCTS).read(), "name", "quantity", "update_count")
+
+    assert after() == [(None, 3, 0), ("a", 3, 0)]
+    last, idle = (5, None, "a", "quantity_add", 4), [(1, 1, None, "remove"), (9, 1, "a", None)]
+    assert after(last, last, *idle) == after(last, *idle) == [(None, 3, 0), ("a", 7, 1)]
+    spans = warehouse.table(PRODUCTS).fact(f"spans:{product_changes.APPLIED_COMMANDS}")
+    assert spans == [[None, None], [5, 5], [5, 5]]
+
+
 def test_a_finished_subfolder_is_not_listed_again(spark, warehouse, tmp_path):
     def after(files):
         write_files(tmp_path / "landing", files)
