stream_products_replay: make fewer passes over each batch

Symptom: A batch was scanned four times, and its applied commands were written to scratch space and then copied into the archive.
Evidence: A feed of 2.4 M rows took 38,753,853 rows read, 186 stages and 126 scans; the copy read 2.2 M rows and the search for late commands 1.6 M.
Fix: Write the archive once and take the new values from it, set late commands aside in the same scan as hot names and the quarantine, and list heavy keys only if the count found some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1699 -> 1513 s, shuffle 4.91 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 6.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 6001 -> 4870 s, shuffle 29.20 -> 25.80 GB, spill 0.00 -> 0.00 GB, read 62.31 -> 38.35 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1672 -> 1632 s, shuffle 6.19 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 7.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.commands import KNOWN_METHODS, has_method, is_invalid_update
 from tallyhouse.changes.runs import Divided, can_take_effect, divisions, seq_range
 from tallyhouse.operators.sizing import measured
-from tallyhouse.operators.skew import heaviest, lookup
+from tallyhouse.operators.skew import MAX_HEAVY_KEYS, heaviest, key_hash_in, lookup
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import group_rows
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import stage, stage_with_summary
 
 
 class CheckedFeed:
@@ -61,14 +61,23 @@ class CheckedFeed:
             heavy=large_logs,
             merge_copies=True,
         )
+        # The hashes of the names whose commands ``late`` has set aside.
+        self._names_aside: set[int] = set()
 
     def accepted(self) -> DataFrame:
         """The commands of the sound logs. Copies may remain."""
         return _sound(self._marked)
 
     def late(self) -> DataFrame:
-        """The ``accepted`` commands that can take effect, and may belong before applied ones."""
-        return self.accepted().where(can_take_effect() & (F.col("seq") <= self._applied_until))
+        """The ``accepted`` commands that can take effect, and may belong before applied ones.
+
+        The scan that finds them also sets aside the quarantine and the commands of hot names.
+        """
+        is_late = can_take_effect() & (F.col("seq") <= self._applied_until)
+        self._names_aside = {name.key_hash for name in self._hot}
+        is_hot = key_hash_in(["name"], sorted(self._names_aside)) if self._hot else F.lit(False)
+        self._put_aside(is_late | is_hot)
+        return _sound(self._set_aside).where(is_late)
 
     def divided(self, overtaken: DataFrame | None = None) -> Divided:
         """The ``accepted`` commands that can take effect, ready for a replay.
@@ -76,23 +85,29 @@ class CheckedFeed:
         Those of hot names are read several times, so one scan sets them aside with the quarantine.
         The commands that ``late`` ones have ``overtaken`` join them, and can make a name hot.
         """
-        wanted, marked, hot = self._wanted, self._marked, self._hot
-        if overtaken is not None:
-            wanted = wanted.unionByName(overtaken, allowMissingColumns=True)
-            marked = marked.unionByName(overtaken, allowMissingColumns=True)
-            hot = _hot_together(self._names, overtaken)
-        parts = []
+
+        def with_overtaken(rows: DataFrame) -> DataFrame:
+            if overtaken is None:
+                return rows
+            return rows.unionByName(overtaken, allowMissingColumns=True)
+
+        hot = self._hot if overtaken is None else _hot_together(self._names, overtaken)
+        is_aside = len(hot) < MAX_HEAVY_KEYS and all(n.key_hash in self._names_aside for n in hot)
+        wanted, parts = with_overtaken(self._wanted), []
         for test, shifts in divisions(wanted, hot):
-            if shifts:
-                self._set_aside = stage(marked.where(test | F.isnotnull("first_invalid_seq")))
-            source = self._set_aside if shifts else marked
-            parts.append((_sound(source).where(test & can_take_effect()), shifts))
+            if shifts and not is_aside:
+                self._put_aside(test)
+            sound = _sound(self._set_aside) if shifts else self.accepted()
+            parts.append((with_overtaken(sound).where(test & can_take_effect()), shifts))
         return Divided(wanted, parts)
 
     def quarantine(self) -> DataFrame:
         """Each command of the rejected logs once, with its log's ``first_invalid_seq``."""
         return self._set_aside.where("first_invalid_seq IS NOT NULL").distinct()
 
+    def _put_aside(self, test: Column) -> None:
+        self._set_aside = stage(self._marked.where(test | F.isnotnull("first_invalid_seq")))
+
 
 def check_logs(feed: DataFrame) -> DataFrame:
     """One row per log: what it holds, and whether it would be ``accepted``.
@@ -146,11 +161,18 @@ def _notable_keys(
     )
     is_rejected = F.col("is_log") & F.isnotnull("first_invalid_seq")
     is_late_name = F.isnotnull("name_hash") & (F.col("low") <= applied_until)
-    notable = stage(counts.where(is_rejected | is_late_name | (F.col("rows") > group_rows(spark))))
+    is_heavy = F.col("rows") > group_rows(spark)
+    notable, has_heavy = stage_with_summary(
+        counts.where(is_rejected | is_late_name | is_heavy),
+        F.bool_or(is_heavy & F.col("is_log")).alias("log"),
+        F.bool_or(is_heavy & F.isnotnull("name_hash")).alias("name"),
+    )
     logs = notable.where("is_log").withColumn("key_hash", F.xxhash64("log_no"))
     names = notable.where("name_hash IS NOT NULL").withColumnRenamed("name_hash", "key_hash")
     large_logs, hot_names = side_by_side(
-        spark, lambda: heaviest(logs, group_rows(spark)), lambda: heaviest(names, group_rows(spark))
+        spark,
+        lambda: heaviest(logs, group_rows(spark)) if has_heavy.log else [],
+        lambda: heaviest(names, group_rows(spark)) if has_heavy.name else [],
     )
     rejected = notable.where(is_rejected).select("log_no", "first_invalid_seq")
     return rejected, large_logs, hot_names, names.select("key_hash", "rows", "low", "high")

@@ -13,7 +13,7 @@ import logging
 import posixpath
 from collections.abc import Collection, Mapping
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,13 @@ class CommitLog:
         return f"{self._folder}/{version:010d}.json"
 
 
+class Draft(NamedTuple):
+    """A ``folder`` of a table that no commit lists yet, and a scan of its ``rows``."""
+
+    folder: str
+    rows: DataFrame
+
+
 class Table:
     """The latest committed state of the table at a location; empty if there is none yet."""
 
@@ -141,17 +148,25 @@ class Table:
         within_part = F.substring_index(F.input_file_name(), "/", -2)
         return F.concat(F.lit(f"{self.location}/{ROWS}/"), within_part)
 
+    def draft(self, part: str, rows: DataFrame) -> Draft:
+        """Write rows of a side part ahead of their commit, so that its other parts can use them."""
+        folder = files.unique_path(f"{self.location}/{part}", "batch")
+        rows.write.parquet(folder)
+        return Draft(folder, self._scan(rows.schema, [folder]))
+
     def commit(
         self,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         facts: Mapping[str, Any] | None = None,
         retire: Collection[str] = (),
+        drafts: Mapping[str, Draft] | None = None,
     ) -> None:
         """Write the given parts, and publish them together once every write has succeeded.
 
         ``retire`` names files of rows that stop being part of the table, for a caller that has
-        rewritten just those. They stay in place for readers of earlier versions.
+        rewritten just those. They stay in place for readers of earlier versions. ``drafts`` are
+        appended to their side parts as they are.
         """
         replace = replace or {}
         frames = {**(append or {}), **replace}
@@ -161,6 +176,8 @@ class Table:
         side_by_side(
             self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in frames.items())
         )
+        for name, draft in (drafts or {}).items():
+            paths[name], frames[name] = draft
         parts = {
             name: {**part, "folders": self._without(part["folders"], retire)}
             for name, part in self._state["parts"].items()

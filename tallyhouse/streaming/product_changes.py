@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from tallyhouse.changes.commands import (
     REMOVE,
     has_method,
 )
+from tallyhouse.changes.effects import effect_of_command, price_after, quantity_after
 from tallyhouse.changes.feed import CheckedFeed
 from tallyhouse.changes.history import steps
 from tallyhouse.changes.replay import apply_changes
@@ -59,26 +60,22 @@ def _apply_batch(table: Table, batch: DataFrame, done: Mapping[str, Any]) -> Non
         overtaken = overtaken.select(*_COMMAND)
     commands, parts = checked.divided(overtaken)
 
-    applied, span = stage_with_summary(
-        steps(products, Divided(commands.select(*_COMMAND), parts), carry=True).select(
-            "effect.seq",
-            "name",
-            "effect.command.*",
-            "before.price",
-            "before.quantity",
-            F.lit(table.version + 1).alias("version"),
-            "after",
-        ),
-        *seq_range(),
+    applied = steps(products, Divided(commands.select(*_COMMAND), parts), carry=True).select(
+        "effect.seq",
+        "name",
+        "effect.command.*",
+        "before.price",
+        "before.quantity",
+        F.lit(table.version + 1).alias("version"),
     )
-    spans = span_facts(table, APPLIED_COMMANDS, span.low, span.high)
+    span = Observation()
+    archived = table.draft(APPLIED_COMMANDS, applied.observe(span, *seq_range()))
+    spans = span_facts(table, APPLIED_COMMANDS, **span.get)
     table.commit(
-        append={
-            APPLIED_COMMANDS: applied.drop("after"),
-            QUARANTINED_COMMANDS: checked.quarantine(),
-        },
-        replace={ROWS: apply_changes(products, _outcomes(applied))},
+        append={QUARANTINED_COMMANDS: checked.quarantine()},
+        replace={ROWS: apply_changes(products, _outcomes(archived.rows))},
         facts={**done, **spans, LAST_VERSION: table.version + 1},
+        drafts={APPLIED_COMMANDS: archived},
     )
 
 
@@ -113,14 +110,15 @@ def _undone(products: DataFrame, overtaken: DataFrame) -> DataFrame:
 
 
 def _outcomes(applied: DataFrame) -> DataFrame:
-    flag_seq = F.when(has_method(AVAILABLE), F.col("seq"))
+    """The new values of each name: what its last command makes of the state that it found."""
+    effect, flag_seq = effect_of_command(), F.when(has_method(AVAILABLE), F.col("seq"))
     changes = applied.groupBy("name").agg(
         F.bool_or(has_method(REMOVE)).alias("removed"),
         F.count("*").alias("updates"),
-        F.max_by("after.is_available", flag_seq).alias("new_is_available"),
+        F.max_by(effect.is_available, flag_seq).alias("new_is_available"),
         F.bool_or(has_method(*PRICE_METHODS)).alias("sets_price"),
-        F.max_by("after.price", "seq").alias("new_price"),
+        F.max_by(price_after(applied.price, effect), "seq").alias("new_price"),
         F.bool_or(has_method(*QUANTITY_METHODS)).alias("sets_quantity"),
-        F.max_by("after.quantity", "seq").alias("new_quantity"),
+        F.max_by(quantity_after(applied.quantity, effect), "seq").alias("new_quantity"),
     )
     return measured(changes)

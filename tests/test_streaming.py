@@ -131,6 +131,51 @@ def test_a_hot_name_and_a_late_log_do_not_multiply_the_scans_of_a_batch(
     assert tuples(warehouse.table(PRODUCTS).read(), "quantity", "update_count") == [(25, 22)]
 
 
+@pytest.mark.parametrize("name", ["hot", "item {}"])
+def test_a_batch_with_a_late_log_is_scanned_three_times(
+    spark, warehouse, arrive, tight_limits, name
+):
+    warehouse.table(PRODUCTS).commit(append={ROWS: product_table(spark, ("a", 10, 3, 0))})
+    stream = arrive(CHANGE_LOG, (2, 2, "a", "quantity_add", 4))
+    follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+
+    batch = [(0, 0, "a", "available"), (1, 1, "a", "quantity_sub", 10)]
+    batch += [(n, n, name.format(n), "quantity_add", 1) for n in range(3, 40)]
+    stream, reads = counting_reads(arrive(CHANGE_LOG, *batch))
+    follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+    assert reads.value == 3 * len(batch)
+    assert tuples(warehouse.table(PRODUCTS).read(), "quantity", "update_count") == [(5, 2)]
+    assert tuples(warehouse.table(PRODUCTS).read(QUARANTINED_COMMANDS), "seq") == [(0,)]
+
+
+def test_applied_commands_are_read_back_once(spark, warehouse, arrive, tight_limits, parquet_reads):
+    rows = product_table(spark, *((f"item {n}", 10, 3, 0) for n in range(50)))
+    warehouse.table(PRODUCTS).commit(append={ROWS: rows})
+    batch = [(n, n, f"item {n % 50}", "quantity_add", 1) for n in range(500)]
+    follow_change_feed(arrive(CHANGE_LOG, *batch), warehouse.table(PRODUCTS)).awaitTermination()
+    assert len(batch) < parquet_reads.value < 2 * len(batch)
+    assert warehouse.table(PRODUCTS).read(product_changes.APPLIED_COMMANDS).count() == len(batch)
+
+
+def test_the_last_command_of_a_batch_may_meet_a_null_or_overflow(spark, warehouse, arrive):
+    twins = ("a", None, None, None), ("a", 5, 5, 1)
+    rows = product_table(spark, *twins, ("b", None, 2**62, 0), ("c", -2, 3, 0), (None, 1, 1, 1))
+    warehouse.table(PRODUCTS).commit(append={ROWS: rows})
+    batch = [(1, 1, "a", "quantity_add", 1), (2, 1, "a", "price_percent", 0.5)]
+    batch += [(3, 1, "b", "price_abs", 0.5), (4, 1, "b", "quantity_add", 2.0**62)]
+    batch += [(5, 1, "c", "price_percent", -3), (6, 1, "c", "available", 7), (7, 1, None, "remove")]
+    stream = arrive(CHANGE_LOG, *batch, *batch)
+    follow_change_feed(stream, warehouse.table(PRODUCTS)).awaitTermination()
+    fields = "id", "price", "quantity", "is_available", "update_count"
+    assert tuples(warehouse.table(PRODUCTS).read(), *fields) == [
+        (1, None, None, None, 2),
+        (2, None, None, 1, 2),
+        (3, 1.0, None, 0, 2),
+        (4, 4.0, 3, 7, 2),
+        (5, 1.0, 1, 1, 0),
+    ]
+
+
 def test_overtaken_commands_count_towards_a_hot_name(spark, tight_limits):
     def commands(name, seqs):
         return frame(spark, [(seq, seq, name, "quantity_add", 1) for seq in seqs], CHANGE_LOG)
