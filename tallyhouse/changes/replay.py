@@ -1,9 +1,10 @@
 """Applying validated commands to the product table."""
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import AVAILABLE, REMOVE, has_method
@@ -54,10 +55,13 @@ def replay(products: DataFrame, commands: Commands) -> DataFrame:
     return apply_changes(products, stage(reduce(DataFrame.unionByName, changes)))
 
 
-def replay_and_report(products: DataFrame, commands: Commands) -> Replayed:
+def replay_and_report(
+    products: DataFrame, commands: Commands, heavy_names: Sequence[Row] | None = None
+) -> Replayed:
     """Like ``replay``, and from the same shuffle, what was lost and removed.
 
     An update is lost if the ``field`` that it adjusts is null, or if it overflows the quantity.
+    ``heavy_names`` is as in ``apply_changes``.
     """
     commands = divided(commands)
     firsts = products_read_by(commands.commands, products)
@@ -74,7 +78,7 @@ def replay_and_report(products: DataFrame, commands: Commands) -> Replayed:
         lost.append(lost_updates(losing).select(*commands.commands.columns, "field"))
     changes = reduce(DataFrame.unionByName, changes)
     removed = changes.where("removed").selectExpr("name", "matching_rows AS rows")
-    rows = apply_changes(products, changes.drop("matching_rows"))
+    rows = apply_changes(products, changes.drop("matching_rows"), heavy_names)
     return Replayed(rows, reduce(DataFrame.union, lost), removed)
 
 
@@ -153,9 +157,14 @@ def apply_net_effects(products: DataFrame, effects: DataFrame) -> DataFrame:
     return apply_changes(products, measured(changes.drop("run", "state")))
 
 
-def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Update all rows of each name, given at most one row of new values per name."""
-    matched = lookup(products, changes, ["name"], "left", spread_by=["id"])
+def apply_changes(
+    products: DataFrame, changes: DataFrame, heavy_names: Sequence[Row] | None = None
+) -> DataFrame:
+    """Update all rows of each name, given at most one row of new values per name.
+
+    ``heavy_names`` lists the ``heavy_keys`` among the products, if the caller has counted them.
+    """
+    matched = lookup(products, changes, ["name"], "left", spread_by=["id"], heavy=heavy_names)
     changed = matched.withColumns(
         {
             "price": F.expr("if(sets_price, new_price, price)"),

@@ -1,9 +1,9 @@
 """Jobs that apply the decoded change feed to the product table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.commands import REMOVE
@@ -26,15 +26,16 @@ def apply_feed(
     facts: Mapping[str, Any] | None = None,
     append: Mapping[str, DataFrame] | None = None,
     rejected_before: DataFrame | None = None,
+    heavy_names: Sequence[Row] | None = None,
 ) -> None:
     """Apply the sound logs of a feed in ``seq`` order, in one commit with ``facts`` and ``append``.
 
     The commands of rejected logs go to the side part ``quarantined_commands``, and the updates that
     meet a null or overflow are listed in ``feed_null_operands``. The feed is scanned three times:
-    to check it, to fold it, and for the quarantine.
+    to check it, to fold it, and for the quarantine. ``heavy_names`` is as in ``apply_changes``.
     """
     checked = CheckedFeed(feed, rejected_before=rejected_before)
-    replayed = replay_and_report(table.read(), checked.divided())
+    replayed = replay_and_report(table.read(), checked.divided(), heavy_names)
     reports = {QUARANTINED_COMMANDS: checked.quarantine(), FEED_NULL_OPERANDS: replayed.lost}
     table.commit(append={**reports, **(append or {})}, replace={ROWS: replayed.rows}, facts=facts)
 

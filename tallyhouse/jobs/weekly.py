@@ -15,8 +15,9 @@ from tallyhouse.changes.feed import with_log_received_at
 from tallyhouse.changes.runs import seq_range
 from tallyhouse.jobs.change_feed import QUARANTINED_COMMANDS, apply_feed
 from tallyhouse.jobs.scoping import cleans_up
-from tallyhouse.operators.sizing import measured
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.sizing import is_small, measured
+from tallyhouse.operators.skew import heavy_keys, lookup
+from tallyhouse.settings import group_rows
 from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.spans import read_span, span_facts
 from tallyhouse.storage.tables import Table
@@ -32,6 +33,7 @@ _WEEK = """trunc(date_from_unix_date(int(
     (unix_seconds(log_received_at) - pmod(unix_seconds(log_received_at), 86400)) DIV 86400
 )), 'WEEK')"""
 _DAY_MICROS = 86_400_000_000
+_END_OF_TIME = 2**63 - 1
 # Settled values are kept as bits in words of 64.
 _BIT = "shiftleft(1L, int(seq & 63))"
 
@@ -54,29 +56,38 @@ def apply_feed_by_week(table: Table, feed: DataFrame, before: date | None = None
         recent, settled_rows = feed, 0
 
     weekly = _by_week(table, _unsettled(table, recent))
-    pending = weekly.groupBy("week").agg(F.min(_received()).alias("first"), *seq_range())
+    words = _words_by_week(weekly)
+    pending = words.groupBy("week").agg(
+        F.min("first").alias("first"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
     pending = sorted(pending.collect())
     due = [row for row in pending if before is None or row.week + timedelta(weeks=1) <= before]
 
     # ``marks[n]`` holds once the first n pending weeks are committed.
-    end = recent.agg(F.max(_received()) + 1).first()[0] or until or 0
-    times = [min((row.first for row in pending[n:]), default=end) for n in range(len(due) + 1)]
+    firsts = [row.first for row in pending]
+    times = [min(firsts[n:], default=_END_OF_TIME) for n in range(len(due) + 1)]
     if before is not None:
         # A row dated in the future must not make the coming weeks look like the past.
         times = [min(time, (before - date(1970, 1, 1)).days * _DAY_MICROS) for time in times]
-    counts = recent.agg(*(F.count_if(_received() < time) for time in times)).first()
+    earlier = (F.count_if(_received() < time) for time in times)
+    end, *counts = recent.agg(F.nvl(F.max(_received()) + 1, F.lit(until or 0)), *earlier).first()
+    times = [min(time, end) for time in times]
     marks = [{SETTLED_UNTIL: t, SETTLED_ROWS: settled_rows + n} for t, n in zip(times, counts)]
 
+    heavy_names = None
     for row, mark in zip(due, marks[1:], strict=True):
         logs = weekly.where(F.col("week") == row.week).drop("week")
-        words = logs.groupBy(_word()).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+        if heavy_names is None and not (is_small(logs) or is_small(table.read())):
+            # No command adds or renames a product, so one count serves all later weeks too.
+            heavy_names = heavy_keys(table.read(), ["name"], group_rows(table.spark))
         spans = span_facts(table, SETTLED_SEQS, row.low, row.high)
         apply_feed(
             table,
             logs,
             facts={LAST_WEEK: row.week.isoformat(), **mark, **spans},
-            append={SETTLED_SEQS: words},
+            append={SETTLED_SEQS: words.where(F.col("week") == row.week).select("word", "bits")},
             rejected_before=None if until is None else _rejected_before(table, logs),
+            heavy_names=heavy_names,
         )
     if not due and until is not None and recent is feed:
         table.commit(facts=marks[0])
@@ -106,6 +117,14 @@ def _by_week(table: Table, rows: DataFrame) -> DataFrame:
     return stage(dated.withColumn("week", F.greatest("week", last)), partition_by="week")
 
 
+def _words_by_week(weekly: DataFrame) -> DataFrame:
+    """The ``bits`` that each ``week`` sets in a ``word``, with their first receipt and range."""
+    words = weekly.groupBy("week", _word()).agg(
+        F.expr(f"bit_or({_BIT}) AS bits"), F.min(_received()).alias("first"), *seq_range()
+    )
+    return stage(words, partition_by="week")
+
+
 def _rejected_before(table: Table, logs: DataFrame) -> DataFrame:
     numbers = logs.agg(F.min("log_no"), F.max("log_no")).first()
     return table.read(QUARANTINED_COMMANDS).where(F.col("log_no").between(*numbers))
