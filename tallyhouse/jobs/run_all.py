@@ -1,10 +1,11 @@
 """Running all jobs, or some of them, on one delivery."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import ledger
 from tallyhouse.jobs.ledger import DEFAULT_DELIVERY
@@ -88,22 +89,32 @@ def _account(before: Table, after: Table, files: Mapping[str, DataFrame], delive
             return after.last_id - before.last_id
         return _appended_total(before, after, ledger.FILES, "records")
 
-    counts = side_by_side(
+    (rows_before, rows_after), rows_added, rows_deleted, *file_counts = side_by_side(
         after.spark,
-        before.read().count,
+        lambda: _row_counts(before, after),
         added,
         lambda: _appended_total(before, after, REMOVED_NAMES, "rows"),
-        after.read().count,
         lambda: ledger.rejected_files(after, delivery),
         lambda: sum(ledger.skipped_files(before, files[s], s, delivery) for s in _SOURCES[name]),
     )
+    counts = rows_before, rows_added, rows_deleted, rows_after, *file_counts
     account = {"table_name": name, **dict(zip(_COUNTS, counts, strict=True))}
-    rows_before, rows_added, rows_deleted, rows_after, *_ = counts
     if rows_before + rows_added - rows_deleted != rows_after:
         raise RuntimeError(f"the rows do not add up since version {before.version}: {account}")
     return account
 
 
+def _row_counts(before: Table, after: Table) -> tuple[int, int]:
+    """Count the rows of two versions of a table. The folders that they share are read once."""
+    old, new = set(before.folders()), set(after.folders())
+    scans = (
+        before.read(folders=old - new).selectExpr("true AS is_old", "false AS is_new"),
+        after.read(folders=old & new).selectExpr("true AS is_old", "true AS is_new"),
+        after.read(folders=new - old).selectExpr("false AS is_old", "true AS is_new"),
+    )
+    return reduce(DataFrame.union, scans).agg(F.count_if("is_old"), F.count_if("is_new")).first()
+
+
 def _appended_total(before: Table, after: Table, part: str, column: str) -> int:
     """The sum of a column over what has been appended to a side part between two versions."""
     if not after.has(part):

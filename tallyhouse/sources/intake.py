@@ -26,7 +26,7 @@ from tallyhouse.sources.deliveries import (
     read_whole,
 )
 from tallyhouse.sources.formats import FileFormat
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import stage, stage_with_summary
 
 # A piece's fault in words. ``offset`` is the number of records in the file's earlier pieces.
 _REASON = "coalesce('record ' || (offset + bad_record) || ': ', '') || fault"
@@ -110,11 +110,13 @@ def _parse_whole(files: DataFrame, file_format: FileFormat) -> tuple[DataFrame,
     whole = read_whole(files).withColumn("refusal", refusal)
     summaries, records = _staged(file_format.parse(whole))
     is_set_aside = F.col("fault").eqNullSafe(_OVERSIZED)
+    # Numbering, verdicts and quarantine all read the summaries, which lie among the records.
+    summaries, (any_aside,) = stage_with_summary(summaries, F.bool_or(is_set_aside).alias("any"))
     pieces = summaries.where(~is_set_aside).withColumn("offset", F.lit(0))
     return (
         pieces.selectExpr("*", "records AS file_records", f"{_REASON} AS reason"),
         _positioned(records.withColumn("offset", F.lit(0))),
-        summaries.where(is_set_aside),
+        summaries.where(is_set_aside) if any_aside else summaries.limit(0),
     )
 
 

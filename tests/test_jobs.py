@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.jobs import change_feed, ledger, weekly
+from tallyhouse.jobs import change_feed, ledger, run_all, weekly
 from tallyhouse.jobs.products import (
     NULL_OPERANDS,
     ROLLED_BACK,
@@ -242,6 +242,35 @@ def test_the_content_of_ordinary_files_is_scanned_once(spark, odd_dir):
     assert reads.value == rows.count()
 
 
+def test_ids_verdicts_and_quarantine_share_one_scan_of_the_records(spark, tmp_path, parquet_reads):
+    lines = [f"item {n}" for n in range(500)]
+    table = shop_with(spark, tmp_path, *lines)
+    # The other scan appends the records.
+    assert parquet_reads.value // len(lines) == 2
+    assert tuples(table.read(), "id", "name") == list(enumerate(lines, 1))
+
+
+def test_empty_repeated_and_faulty_files_get_their_verdicts(spark, any_limits):
+    long = "\n".join([HEADER, *["a;1;1"] * 20])
+    # The corrupt bytes are made up for this test.
+    intake = Intake(delivery(spark, HEADER, long, b"\xff", long), PRODUCT_FILES)
+    verdicts = tuples(intake.verdicts(), "file_no", "accepted", "records")
+    assert verdicts == [(10, True, 0), (20, True, 20), (30, False, 0), (40, True, 20)]
+    assert tuples(intake.quarantine(), "file_no", "content") == [(30, b"\xff")]
+    assert Intake(delivery(spark), PRODUCT_FILES).verdicts().isEmpty()
+
+
+def test_the_account_reads_the_rows_that_a_load_has_kept_once(spark, tmp_path, parquet_reads):
+    before = shop_with(spark, tmp_path, *["a"] * 100)
+    after = Warehouse(spark, str(tmp_path)).table(PRODUCTS)
+    delivered = {"product_files": delivery(spark, f"{HEADER}\nb"), "change_log_files": None}
+    load_products(after, delivered["product_files"], "second")
+    reads = parquet_reads.value
+    account = run_all._account(before, after, delivered, "second")
+    assert (account["rows_before"], account["rows_after"]) == (100, 101)
+    assert parquet_reads.value - reads < 200
+
+
 def test_the_account_fails_if_a_row_is_lost(spark, tmp_path, monkeypatch):
     conform = tables.conform
     monkeypatch.setattr(tables, "conform", lambda *given: conform(*given).where("name != 'b'"))
